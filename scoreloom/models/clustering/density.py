@@ -52,8 +52,8 @@ def dbscan(
 
     sites, cells = _divide_into_cells(sites, space, sites_per_cell)
     whole, rim = _pairs_of_cells(cells, space, min_points)
-    sites = checkpoint(_count_neighbours(sites, whole, rim, space).withColumn("core", F.col("n_neighbours") >= min_points))
-    labelled = _label_sites(sites, whole, rim, space)
+    counted = _count_neighbours(sites, whole, rim, space).withColumn("core", F.col("n_neighbours") >= min_points)
+    labelled = _label_sites(checkpoint(counted), whole, rim, space)
     return points.join(labelled, space.axes).select(*df.columns, "n_neighbours", "role", "cluster_id")
 
 
@@ -103,11 +103,11 @@ def _pairs_of_cells(levels: list[DataFrame], space: _Space, min_points: int) ->
     A pair only counts as whole if each cell has enough points to make all points of the other core points.
     """
     reach = math.ceil(space.radius / space.cell_side)
-    lines = [space.grid_line(f"a.low{axis}") for axis in space.axes]
-    steps = ", ".join(f"array{step}".replace(",)", ")") for step in product(range(-reach, reach + 1), repeat=len(lines)))
-    nearby = f"concat_ws(',', {', '.join(f'{line} + step[{index}]' for index, line in enumerate(lines))})"
-    around = levels[0].selectExpr("struct(*) AS a", f"explode(array({steps})) AS step").selectExpr("a", f"{nearby} AS b")
-    pairs = around.toDF("a", "cell").join(levels[0].selectExpr("cell", "struct(*) AS b"), "cell").select("a", "b")
+    steps = F.lit([list(step) for step in product(range(-reach, reach + 1), repeat=len(space.axes))])
+    lines = [f"{space.grid_line(f'a.low{axis}')} + step[{index}]" for index, axis in enumerate(space.axes)]
+    around = levels[0].select(F.struct("*").alias("a"), F.explode(steps).alias("step"))
+    nearby = around.selectExpr("a", f"concat_ws(',', {', '.join(lines)}) AS cell")
+    pairs = nearby.join(levels[0].selectExpr("cell", "struct(*) AS b"), "cell").select("a", "b")
 
     is_whole = space.boxes_enclosed & (F.least("a.points", "b.points") >= min_points)
     verdict = F.when(is_whole, "whole").when(F.col("a.is_small") & F.col("b.is_small"), "rim").otherwise("divide")

@@ -42,8 +42,8 @@ def points_of(df: DataFrame, key: str, seed: int = DEFAULT_SEED) -> Iterator[Blo
     def build(batch: pa.RecordBatch) -> PointBlock:
         return PointBlock(batch["row_seed"].to_numpy(), to_matrix(batch["features"]))
 
-    # Besides its own values, a row takes up its distances to some hundreds of centres.
-    with Blocks(df, key, ["features"], build, count * (width + 400), seed) as blocks:
+    # Besides its own values, a row takes up its distances to a thousand or so centres.
+    with Blocks(df, key, ["features"], build, count * (width + 1_000), seed) as blocks:
         yield blocks
 
 

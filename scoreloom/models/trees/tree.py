@@ -113,7 +113,7 @@ class TreeModel(Step):
 
     def describe(self) -> DataFrame:
         """One readable row per node. ``node_id`` is 1 for the root and 2k and 2k + 1 for the children of k."""
-        names = ", ".join(array_literal([str(level) for level in self.levels.get(name, [""])]) for name in self.features)
+        names = ", ".join(array_literal(map(str, self.levels.get(name, [""]))) for name in self.features)
         return self.nodes.withColumn("value", _node_value()).select(
             *(F.col("tree")[name].alias(name) for name in self.by),
             F.col("node").alias("path"),

@@ -25,7 +25,7 @@ Block = TypeVar("Block")
 Summary = TypeVar("Summary")
 
 # Below the first size a task costs more than its work; above the second it no longer fits executor memory well.
-MIN_CELLS_PER_TASK = 250_000
+MIN_CELLS_PER_TASK = 1_000_000
 MAX_CELLS_PER_TASK = 32_000_000
 _MERGE_FAN_IN = 32
 _UPDATES_PER_CHECKPOINT = 8
@@ -73,9 +73,11 @@ class Blocks(Generic[Block]):
         cells: int,
         seed: int,
     ):
-        shared_folder(df.sparkSession)
-        cores = df.sparkSession.sparkContext.defaultParallelism
+        self.spark = df.sparkSession
+        shared_folder(self.spark)
+        cores = self.spark.sparkContext.defaultParallelism
         self.tasks = max(2, min(cores, cells // MIN_CELLS_PER_TASK), math.ceil(cells / MAX_CELLS_PER_TASK))
+        self.passes_at_once = max(1, cores // self.tasks)
         rows = df.select(row_seed(key, seed).alias("row_seed"), *columns)
         dealt = rows.repartition(self.tasks, "row_seed").sortWithinPartitions("row_seed")
         self._updates = 0

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions.numeric import is_finite
+from scoreloom.functions.numeric import finite
 from scoreloom.functions.sql import literal, quoted
 from scoreloom.operators.columns import floating_columns
 from scoreloom.operators.quantiles import column_quantiles
@@ -22,7 +22,7 @@ def in_range(
     """The value lies between two bounds. Null, NaN and infinities pass only with ``keep_missing``."""
     below = "<=" if inclusive else "<"
     inside = F.expr(f"{literal(low)} {below} {quoted(name)} AND {quoted(name)} {below} {literal(high)}")
-    return inside | F.isnull(quoted(name)) | ~is_finite(name) if keep_missing else inside
+    return inside | finite(name).isNull() if keep_missing else inside
 
 
 def in_quantiles(df: DataFrame, name: str, low: float, high: float, inclusive: bool = True) -> Column:

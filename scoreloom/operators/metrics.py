@@ -174,4 +174,5 @@ def _cumulative_counts(df: DataFrame, label: str, score: str, by: Sequence[str])
     counts = df.groupBy(*by, F.col(score).cast("double").alias("threshold")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )
-    return running_sums(counts, [F.desc("threshold")], {"pos": F.col("pos"), "neg": F.col("neg"), "point": F.lit(1)}, by)
+    sums = {"pos": F.col("pos"), "neg": F.col("neg"), "point": F.lit(1)}
+    return running_sums(counts, [F.desc("threshold")], sums, by)

@@ -4,3 +4,16 @@ A job takes a session and its ``data`` (see :func:`scoreloom.sources.tables.load
 that also deliver reports, models or files take an ``output_dir`` for them. A ``.sql`` file beside a job states the
 same result in DuckDB SQL, and the tests hold the two against each other.
 """
+
+from collections.abc import Callable
+from typing import TypeVar
+
+Job = TypeVar("Job", bound=Callable)
+
+JOBS: dict[str, Callable] = {}
+
+
+def job(function: Job) -> Job:
+    """Offer a function on the command line under its own name. The function itself is unchanged."""
+    JOBS[function.__name__] = function
+    return function

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.operators.matrix import multiply, sparse_matrix
+from scoreloom.plans import job
 from scoreloom.sources.tables import Data, load
 
 
+@job
 def sparse_matrix_product(spark: SparkSession, data: Data) -> DataFrame:
     """Multiply the supplier by order matrix of quantities with the order by part matrix of prices."""
     lines = load(spark, data, "lineitem")

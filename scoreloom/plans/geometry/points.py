@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.models.clustering.density import dbscan
 from scoreloom.operators.profile import scatter_density
+from scoreloom.plans import job
 from scoreloom.sources.output import Output
 from scoreloom.sources.tables import Data, load
 
@@ -15,6 +16,7 @@ RADIUS = 5.0
 MIN_NEIGHBOURS = 10
 
 
+@job
 def density_clusters(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Find the density clusters and the noise among the map's points, and write the size of each."""
     output = Output(spark, "density_clusters", output_dir)
@@ -29,6 +31,7 @@ def cluster_sizes(points: DataFrame) -> DataFrame:
     return points.groupBy("cluster_id").agg(F.count("*").alias("n_points"))
 
 
+@job
 def shape_scatter_density(spark: SparkSession, data: Data) -> DataFrame:
     """Reduce each shape's scatter plot to counts per grid cell and class; unlabelled points count as class -1."""
     points = load(spark, data, "shape_points").fillna({"class_label": -1})

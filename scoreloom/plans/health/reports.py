@@ -13,6 +13,7 @@ from scoreloom.operators.columns import text_columns, without_non_finite
 from scoreloom.operators.correlation import pair_correlations
 from scoreloom.operators.filters import count_rows, in_range
 from scoreloom.operators.quantiles import column_quantiles
+from scoreloom.plans import job
 from scoreloom.runtime import small_frame
 from scoreloom.sources.tables import Data, load
 
@@ -23,6 +24,7 @@ RELATED_MEASURES = (
 )
 
 
+@job
 def health_survey_questions(spark: SparkSession, data: Data) -> DataFrame:
     """Answer ten questions about cohorts, each with the two numbers behind its answer."""
     answers = without_non_finite(_questionnaires(spark, data)).withColumn("systolic", number_pair("blood_pressure")[0])
@@ -43,6 +45,7 @@ def health_survey_questions(spark: SparkSession, data: Data) -> DataFrame:
     return compare(answers, questions).unionByName(weight_by_activity)
 
 
+@job
 def bmi_band_disease_rates(spark: SparkSession, data: Data) -> DataFrame:
     """Compare the rate of chronic disease above the 75th BMI percentile with that from the 30th to the 60th."""
     measured = _questionnaires(spark, data).where(is_finite("bmi"))
@@ -61,23 +64,27 @@ def bmi_band_disease_rates(spark: SparkSession, data: Data) -> DataFrame:
     return small_frame(spark, rows, schema)
 
 
+@job
 def health_value_counts(spark: SparkSession, data: Data) -> DataFrame:
     """The count, share and frequency rank of every answer in the text columns, for bar and pie charts."""
     answers = _questionnaires(spark, data).drop("blood_pressure")
     return profile.value_counts(answers, text_columns(answers))
 
 
+@job
 def health_box_stats(spark: SparkSession, data: Data) -> DataFrame:
     """The box plot numbers of stress and cognitive function for each income level."""
     answers = _questionnaires(spark, data).where("income_level IS NOT NULL")
     return profile.box_stats(answers, ["stress_level", "cognitive_function"], ["income_level"])
 
 
+@job
 def health_pair_correlations(spark: SparkSession, data: Data) -> DataFrame:
     """Measure the relation within three pairs of measures, and class it as positive, negative or weak."""
     return pair_correlations(_questionnaires(spark, data), RELATED_MEASURES)
 
 
+@job
 def health_column_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Every column with its kind, its missing values and its exact number of distinct values."""
     return profile.column_profile(_questionnaires(spark, data))

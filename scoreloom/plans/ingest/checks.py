@@ -10,6 +10,7 @@ from scoreloom.functions.numeric import is_finite
 from scoreloom.functions.vectors import is_complete_vector
 from scoreloom.operators.columns import require_columns, union_all
 from scoreloom.operators.validation import Check, every_class_occurs, every_row, run_checks
+from scoreloom.plans import job
 from scoreloom.sources.schemas import ACTIVITIES, SENSOR_WIDTH
 from scoreloom.sources.tables import Data, load
 
@@ -21,6 +22,7 @@ REQUIRED_COLUMNS = {
 }
 
 
+@job
 def input_validation_report(spark: SparkSession, data: Data) -> DataFrame:
     """One row per check of labels, dates, template ids and vector shapes. Only an absent column stops the report."""
     applications, requests, template, windows = (

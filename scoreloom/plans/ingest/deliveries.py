@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.functions.text import number_pair
+from scoreloom.plans import job
 from scoreloom.runtime import cached
 from scoreloom.sources.delimited import parse_csv
 from scoreloom.sources.lines import accepted, rejected
@@ -35,6 +36,7 @@ DELIVERED_LOAN_COLUMNS = (
 )
 
 
+@job
 def loan_csv_ingest(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Read the ``loans.csv`` files by heading, so that they may reorder, lack or add columns."""
     layout = loan_layout({name: APPLICATION_TYPES[name] for name in DELIVERED_LOAN_COLUMNS})
@@ -42,6 +44,7 @@ def loan_csv_ingest(spark: SparkSession, data: Data, output_dir: str | None = No
     return _store(parsed, Output(spark, "loan_csv_ingest", output_dir))
 
 
+@job
 def health_csv_ingest(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Read the ``health.csv`` files by position, whatever their headings, and split blood pressure into two numbers."""
     parsed = parse_csv(delivered_lines(spark, data, ["health.csv"]), HEALTH_LAYOUT)
@@ -49,12 +52,14 @@ def health_csv_ingest(spark: SparkSession, data: Data, output_dir: str | None =
     return _store(parsed.withColumns(pressures), Output(spark, "health_csv_ingest", output_dir))
 
 
+@job
 def mushroom_csv_ingest(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Read the headerless ``mushrooms.data`` files by position; ``?`` stays an ordinary category."""
     parsed = parse_csv(delivered_lines(spark, data, ["mushrooms.data"]), MUSHROOM_LAYOUT)
     return _store(parsed, Output(spark, "mushroom_csv_ingest", output_dir))
 
 
+@job
 def sensor_text_ingest(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Pair the sensor matrices of each batch with their label files line by line, and stack both splits."""
     output = Output(spark, "sensor_text_ingest", output_dir)

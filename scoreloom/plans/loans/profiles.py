@@ -8,6 +8,7 @@ from scoreloom.functions.dates import iso_date
 from scoreloom.functions.numeric import finite
 from scoreloom.operators import profile
 from scoreloom.operators.ordering import sort_positions
+from scoreloom.plans import job
 from scoreloom.plans.loans.tables import DATE, KEY, RISK, applications
 from scoreloom.sources.schemas import LOAN_NUMBERS
 from scoreloom.sources.tables import Data
@@ -15,28 +16,33 @@ from scoreloom.sources.tables import Data
 PROFILED_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
+@job
 def loan_numeric_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Describe every numeric column exactly, and mark the columns that hold only zeros."""
     return profile.describe(applications(spark, data), [RISK, *LOAN_NUMBERS])
 
 
+@job
 def approx_numeric_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate quartiles, clipping bounds and distinct counts of every numeric column in a single pass."""
     return profile.describe_approximately(applications(spark, data), [RISK, *LOAN_NUMBERS], PROFILED_QUANTILES)
 
 
+@job
 def branch_purpose_crosstab(spark: SparkSession, data: Data) -> DataFrame:
     """Count applications by branch and purpose, with totals per branch, per purpose and overall."""
     table = profile.crosstab(applications(spark, data), "branch_id", "loan_purpose")
     return table.replace({"row_total": "branch_total", "column_total": "purpose_total"}, subset="kind")
 
 
+@job
 def branch_daily_calendar(spark: SparkSession, data: Data) -> DataFrame:
     """Each branch's applications on every day from its first to its last, quiet days included."""
     filed = applications(spark, data).where("branch_id IS NOT NULL").withColumn("calendar_date", iso_date(DATE))
     return profile.daily_calendar(filed, "branch_id", "calendar_date").withColumnRenamed("n_rows", "n_applications")
 
 
+@job
 def loans_sorted_by_amount(spark: SparkSession, data: Data) -> DataFrame:
     """Give every application its position by ascending amount; missing amounts come last."""
     amounts = applications(spark, data).select(KEY, finite("loan_amount").alias("loan_amount"))

@@ -16,6 +16,7 @@ from scoreloom.models.linear_study import HOLDOUT_FOLD, LinearStudy, first_least
 from scoreloom.operators.metrics import regression_scores
 from scoreloom.operators.quantiles import column_quantiles
 from scoreloom.operators.splits import fold_number, holdout
+from scoreloom.plans import job
 from scoreloom.plans.loans.tables import KEY, RISK, applications, with_plausible_risk
 from scoreloom.runtime import side_by_side, small_frame
 from scoreloom.sources.output import Output
@@ -43,6 +44,7 @@ def fit_clipped_ridge(training: DataFrame, carried: Sequence[str] = (KEY, RISK))
     return PipelineModel([*preparation.stages, ridge.fit(preparation.transform(training))])
 
 
+@job
 def least_squares_weights(spark: SparkSession, data: Data) -> DataFrame:
     """The weights of a least squares and a ridge model, with the five strongest of each ranked."""
     error, rows = SquaredError.measure(_numeric_rows(spark, data), RISK), []
@@ -54,6 +56,7 @@ def least_squares_weights(spark: SparkSession, data: Data) -> DataFrame:
     return small_frame(spark, rows, "model_name string, term string, weight double, top_rank int")
 
 
+@job
 def ridge_holdout_metrics(spark: SparkSession, data: Data) -> DataFrame:
     """Score a clipped ridge model and the training mean on a holdout that neither has learned anything from."""
     loans = holdout(with_plausible_risk(applications(spark, data)), KEY)
@@ -64,6 +67,7 @@ def ridge_holdout_metrics(spark: SparkSession, data: Data) -> DataFrame:
     return regression_scores(by_model, RISK, "predicted", ["model_name"]).withColumnRenamed("n_rows", "n_valid")
 
 
+@job
 def gradient_descent_history(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Fit by full gradient descent and give the loss at every step. The final weights are reported by name."""
     error = SquaredError.measure(_numeric_rows(spark, data), RISK)
@@ -75,6 +79,7 @@ def gradient_descent_history(spark: SparkSession, data: Data, output_dir: str |
     return small_frame(spark, rows, "step int, loss double, intercept double, weight_norm double")
 
 
+@job
 def minibatch_descent_fit(spark: SparkSession, data: Data) -> DataFrame:
     """Fit by shuffled mini-batch descent and give the loss and coefficients after every epoch."""
     loans = _numeric_rows(spark, data)
@@ -83,26 +88,31 @@ def minibatch_descent_fit(spark: SparkSession, data: Data) -> DataFrame:
     return small_frame(spark, rows, "epoch int, loss double, intercept double, weights array<double>")
 
 
+@job
 def ridge_alpha_search(spark: SparkSession, data: Data) -> DataFrame:
     """Choose the ridge penalty by five-fold cross-validation of clipped predictions."""
     return _study(spark, data).search_alpha()
 
 
+@job
 def clip_quantile_search(spark: SparkSession, data: Data) -> DataFrame:
     """Choose how far to clip predictions by holdout error, and give the bounds for a final model."""
     return _study(spark, data).search_clip_quantile()
 
 
+@job
 def learning_rate_search(spark: SparkSession, data: Data) -> DataFrame:
     """Choose the learning rate of gradient descent by holdout error."""
     return _study(spark, data).search_learning_rate()
 
 
+@job
 def normalization_comparison(spark: SparkSession, data: Data) -> DataFrame:
     """Compare z-score and min-max scaling by the in-sample error of a ridge model."""
     return LinearStudy.of(_numeric_rows(spark, data).withColumn("fold", F.lit(0)), KEY, RISK).compare_scalings()
 
 
+@job
 def leave_one_out_errors(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Every application's error under a ridge model of all the others, with the errors' mean and spread reported."""
     errors = _study(spark, data, folded=False).leave_one_out(RIDGE_ALPHA)
@@ -111,11 +121,13 @@ def leave_one_out_errors(spark: SparkSession, data: Data, output_dir: str | None
     return errors
 
 
+@job
 def cross_validation_summary(spark: SparkSession, data: Data) -> DataFrame:
     """The mean and spread of a clipped ridge model's squared error, by five folds and by leaving one row out."""
     return summarise_cross_validation(_study(spark, data), RIDGE_ALPHA)
 
 
+@job
 def solver_comparison(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Compare the exact solver, both descents and Spark ML's solver on one holdout."""
     output = Output(spark, "solver_comparison", output_dir)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from scoreloom.features.selection import redundant
 from scoreloom.operators.correlation import correlation_matrix, level_correlations, strongest, target_correlations
 from scoreloom.operators.filters import count_rows, in_fences, in_quantiles, in_range, is_complete
+from scoreloom.plans import job
 from scoreloom.plans.loans.tables import (
     DATE,
     EXPLORED_RISK,
@@ -30,6 +31,7 @@ from scoreloom.sources.tables import Data
 COLLINEAR = 0.95
 
 
+@job
 def target_outlier_flags(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Show for every application which of the row filters would keep it, and report how many each one drops."""
     loans = applications(spark, data)
@@ -54,6 +56,7 @@ def target_outlier_flags(spark: SparkSession, data: Data, output_dir: str | None
     return loans.select(KEY, *(F.coalesce(keeps, F.lit(False)).alias(name) for name, keeps in filters.items()))
 
 
+@job
 def correlated_feature_pruning(spark: SparkSession, data: Data) -> DataFrame:
     """Decide which numeric features are redundant, by a plain rule and by one that respects the target."""
     loans = applications(spark, data).where(in_range(RISK, *VALID_RISK))
@@ -73,6 +76,7 @@ def correlated_feature_pruning(spark: SparkSession, data: Data) -> DataFrame:
     return small_frame(spark, rows, schema)
 
 
+@job
 def top_correlated_features(spark: SparkSession, data: Data, count: int = 30) -> DataFrame:
     """The numeric features and category flags that correlate most strongly with the risk score."""
     loans = with_plausible_risk(applications(spark, data))

@@ -10,6 +10,7 @@ from scoreloom.functions.numeric import is_finite
 from scoreloom.models import stock
 from scoreloom.operators import metrics
 from scoreloom.operators.columns import without_non_finite
+from scoreloom.plans import job
 from scoreloom.plans.loans.tables import APPROVED, KEY, RISK, applications, decided, with_plausible_risk
 from scoreloom.runtime import checkpoint, side_by_side, small_frame
 from scoreloom.sources.tables import Data, load
@@ -17,29 +18,34 @@ from scoreloom.sources.tables import Data, load
 PROBABILITY, PREDICTED_RISK = "approval_prob", "predicted_risk"
 
 
+@job
 def regression_metrics(spark: SparkSession, data: Data) -> DataFrame:
     """MSE, MAE, R² and MAPE of each outside model's risk predictions."""
     scores = metrics.regression_scores(_risk_pairs(spark, data), RISK, PREDICTED_RISK, ["model_name"])
     return scores.withColumnRenamed("n_rows", "n_pairs")
 
 
+@job
 def classification_metrics(spark: SparkSession, data: Data) -> DataFrame:
     """Accuracy, precision, recall, F1 and the exact areas under both curves for each outside model."""
     scores = metrics.classification_scores(_approval_pairs(spark, data), APPROVED, PROBABILITY, ["model_name"])
     return scores.withColumnRenamed("n_rows", "n_pairs")
 
 
+@job
 def score_threshold_curve(spark: SparkSession, data: Data) -> DataFrame:
     """Each outside model's full ROC and precision-recall curve, one point per distinct probability."""
     return metrics.threshold_curve(_approval_pairs(spark, data), APPROVED, PROBABILITY, ["model_name"])
 
 
+@job
 def approx_roc_auc(spark: SparkSession, data: Data) -> DataFrame:
     """ROC AUC for every model and branch, between guaranteed bounds that are at most 0.01 apart."""
     pairs = _approval_pairs(spark, data).where("branch_id IS NOT NULL")
     return metrics.bounded_roc_auc(pairs, APPROVED, PROBABILITY, ["model_name", "branch_id"])
 
 
+@job
 def metric_parity_report(spark: SparkSession, data: Data) -> DataFrame:
     """Set this library's metrics beside Spark ML's on the pooled outside scores.
 

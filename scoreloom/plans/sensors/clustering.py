@@ -17,6 +17,7 @@ from scoreloom.models.pca import Components, PrincipalComponents
 from scoreloom.operators.metrics import adjusted_rand_index
 from scoreloom.operators.profile import crosstab
 from scoreloom.operators.splits import class_labels
+from scoreloom.plans import job
 from scoreloom.plans.geometry.points import MIN_NEIGHBOURS, RADIUS, cluster_sizes
 from scoreloom.plans.sensors.windows import (
     ACTIVITY,
@@ -36,6 +37,7 @@ KMEANS_STARTS = 100
 MAP_COMPONENTS = 50
 
 
+@job
 def sensor_activity_clustering(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Cluster the windows by k-means and by Ward into as many groups as there are activities.
 
@@ -66,6 +68,7 @@ def sensor_activity_clustering(spark: SparkSession, data: Data, output_dir: str
     return clusters
 
 
+@job
 def kmeans_elbow(spark: SparkSession, data: Data) -> DataFrame:
     """The least k-means inertia for one to six clusters; where it stops falling fast is a good number of clusters."""
     counts = range(1, len(ACTIVITIES) + 1)
@@ -75,6 +78,7 @@ def kmeans_elbow(spark: SparkSession, data: Data) -> DataFrame:
     return small_frame(spark, rows, "k int, n_windows bigint, n_components int, inertia double")
 
 
+@job
 def sensor_density_map(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Lay the windows out on a map that keeps neighbours together, and find the density clusters on it.
 

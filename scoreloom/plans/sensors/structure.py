@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreloom.features.numbers import VectorScaler
 from scoreloom.models.pca import PrincipalComponents
 from scoreloom.operators.moments import moments
+from scoreloom.plans import job
 from scoreloom.plans.sensors.windows import ACTIVITY, EXPLAINED_VARIANCE, KEY, usable_windows
 from scoreloom.sources.schemas import SENSOR_WIDTH
 from scoreloom.sources.tables import Data
 
 
+@job
 def sensor_standard_scale(spark: SparkSession, data: Data) -> DataFrame:
     """Standardise the windows of every split with the mean and deviation of the training split."""
     windows = usable_windows(spark, data)
@@ -21,6 +23,7 @@ def sensor_standard_scale(spark: SparkSession, data: Data) -> DataFrame:
     return scaler.transform(windows).selectExpr(KEY, "split_name", "features AS scaled")
 
 
+@job
 def sensor_correlation_matrix(spark: SparkSession, data: Data) -> DataFrame:
     """The correlation of every pair of vector positions, from a single pass over the windows."""
     measured = moments(usable_windows(spark, data), "features")
@@ -31,11 +34,13 @@ def sensor_correlation_matrix(spark: SparkSession, data: Data) -> DataFrame:
     return spark.createDataFrame(pa.table(pairs))
 
 
+@job
 def sensor_pca_variance(spark: SparkSession, data: Data) -> DataFrame:
     """The principal components that together explain 90% of the standardised variance, with each one's share."""
     return PrincipalComponents(EXPLAINED_VARIANCE).fit(usable_windows(spark, data)).describe(spark)
 
 
+@job
 def sensor_pca_projection(spark: SparkSession, data: Data) -> DataFrame:
     """Every window's scores along the principal components that explain 90% of the standardised variance."""
     windows = usable_windows(spark, data)

@@ -16,6 +16,7 @@ from scoreloom.models import stock
 from scoreloom.models.trees.tree import CATEGORICAL, REAL, DecisionTree
 from scoreloom.operators.filters import count_rows
 from scoreloom.operators.splits import holdout, stratified_kfold
+from scoreloom.plans import job
 from scoreloom.runtime import checkpoint, side_by_side, small_frame
 from scoreloom.sources.output import Output
 from scoreloom.sources.schemas import BOARD_CELLS, MUSHROOM_TRAITS
@@ -44,6 +45,7 @@ MUSHROOMS = CategoricalTable("mushrooms", "specimen_id", "edibility", ("e", "p")
 BOARD_GAMES = CategoricalTable("board_games", "game_id", "outcome", ("negative", "positive"), BOARD_CELLS)
 
 
+@job
 def mushroom_tree_holdout(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Grow an unlimited tree with native categorical splits on half of the specimens and classify the other half.
 
@@ -64,6 +66,7 @@ def mushroom_tree_holdout(spark: SparkSession, data: Data, output_dir: str | Non
     return predictions
 
 
+@job
 def mushroom_ordinal_codes(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Replace the label and every trait by its rank among the column's values, and write that ``vocabulary``."""
     specimens = load(spark, data, MUSHROOMS.name)
@@ -74,6 +77,7 @@ def mushroom_ordinal_codes(spark: SparkSession, data: Data, output_dir: str | No
     )
 
 
+@job
 def stratified_kfold_assignment(spark: SparkSession, data: Data) -> DataFrame:
     """Deal the games, which are stored sorted by outcome, into five folds that keep the shares of the outcomes."""
     key, label = BOARD_GAMES.key, BOARD_GAMES.label
@@ -81,6 +85,7 @@ def stratified_kfold_assignment(spark: SparkSession, data: Data) -> DataFrame:
     return stratified_kfold(games, key, label, FOLDS)
 
 
+@job
 def tree_encoding_comparison(spark: SparkSession, data: Data) -> DataFrame:
     """Five-fold accuracy of unlimited trees that take categories natively, as numbers or one-hot, and of Spark ML's."""
     rows = side_by_side(spark, *(partial(_compare_encodings, spark, data, table) for table in (MUSHROOMS, BOARD_GAMES)))

@@ -9,12 +9,14 @@ from scoreloom.features.base import SelectFeatures
 from scoreloom.features.categories import ConstantImputer
 from scoreloom.features.numbers import MedianImputer
 from scoreloom.models.trees.tree import CATEGORICAL, REAL, DecisionTree
+from scoreloom.plans import job
 from scoreloom.plans.loans.tables import APPROVED, RISK, applications, decided, with_plausible_risk
 from scoreloom.runtime import spread
 from scoreloom.sources.schemas import LOAN_NUMBERS, LOAN_TEXTS
 from scoreloom.sources.tables import Data
 
 
+@job
 def mixed_feature_tree(spark: SparkSession, data: Data) -> DataFrame:
     """The nodes of an approval tree of depth 5 on numbers and categories, with limits on split and leaf sizes."""
     features = dict.fromkeys(LOAN_NUMBERS, REAL) | dict.fromkeys(LOAN_TEXTS, CATEGORICAL)
@@ -31,6 +33,7 @@ def mixed_feature_tree(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+@job
 def risk_regression_tree(spark: SparkSession, data: Data) -> DataFrame:
     """The nodes of a squared-error tree of depth 3 for the risk score."""
     learner = DecisionTree(dict.fromkeys(LOAN_NUMBERS, REAL), RISK, regression=True, max_depth=3)

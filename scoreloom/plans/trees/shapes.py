@@ -9,6 +9,7 @@ from scoreloom.functions.numeric import is_finite
 from scoreloom.models.trees.tree import REAL, DecisionTree
 from scoreloom.operators.grids import covering_grid
 from scoreloom.operators.splits import grouped_holdout
+from scoreloom.plans import job
 from scoreloom.runtime import checkpoint
 from scoreloom.sources.tables import Data, load
 
@@ -25,6 +26,7 @@ SETTINGS = {
 }
 
 
+@job
 def tree_regularization_sweep(spark: SparkSession, data: Data) -> DataFrame:
     """Size, training accuracy and test accuracy of each shape's tree under each depth or leaf size limit."""
     settings = [
@@ -42,6 +44,7 @@ def tree_regularization_sweep(spark: SparkSession, data: Data) -> DataFrame:
     return sizes.join(accuracies, by).selectExpr("*", "train_accuracy - test_accuracy AS gap")
 
 
+@job
 def tree_decision_surface(spark: SparkSession, data: Data) -> DataFrame:
     """The class that each shape's tree of depth 5 predicts at every point of a fine grid around its test points."""
     points = _split_points(spark, data)

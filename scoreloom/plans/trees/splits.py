@@ -6,22 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.models.trees.splits import gini_curves, near_best_splits, target_rate_ranks
+from scoreloom.plans import job
 from scoreloom.plans.loans.tables import APPROVED, applications, decided
 from scoreloom.plans.trees.categorical import MUSHROOMS
 from scoreloom.sources.schemas import LOAN_NUMBERS, STUDY_MEASURES
 from scoreloom.sources.tables import Data, load
 
 
+@job
 def student_gini_curves(spark: SparkSession, data: Data) -> DataFrame:
     """The Gini score at every threshold of every study measure, with each measure's best split marked."""
     return gini_curves(load(spark, data, "students").where("uns IN (0, 1)"), STUDY_MEASURES, "uns")
 
 
+@job
 def approx_best_splits(spark: SparkSession, data: Data) -> DataFrame:
     """A provably near-best approval split for every numeric feature, without ordering its values."""
     return near_best_splits(decided(applications(spark, data)), LOAN_NUMBERS, APPROVED)
 
 
+@job
 def category_target_rate_rank(spark: SparkSession, data: Data) -> DataFrame:
     """Rank the values of every mushroom trait by their share of poisonous specimens."""
     ranks = target_rate_ranks(MUSHROOMS.labelled(spark, data), MUSHROOMS.features, F.col(MUSHROOMS.label) == "p")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import shutil
 import tempfile
 import threading
@@ -29,6 +30,10 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Local TCP often adds a 40 ms delay to a short Python task, and iterative fits run thousands of those. On a cluster
+# this setting also needs a short spark.python.unix.domain.socket.dir, so it is left to the operator there.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true", "spark.sql.shuffle.partitions": "8"}
+
 MAX_BROADCAST_ROWS = 200_000
 
 _setup_lock = threading.Lock()
@@ -37,7 +42,8 @@ _shipped_to: set[str] = set()
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session with the settings that suit this library. Any other session works too."""
-    builder = SparkSession.builder.appName("scoreloom").config(map={**SESSION_DEFAULTS, **(settings or {})})
+    local = LOCAL_DEFAULTS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("scoreloom").config(map=SESSION_DEFAULTS | local | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -86,11 +92,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def worker_threads(spark: SparkSession) -> Iterator[Callable[..., list[Any]]]:
+    """A :func:`side_by_side` that keeps its threads for the length of a ``with`` block, for use in a tight loop."""
+    callers = []
+
+    def together(*actions: Callable[[], Any]) -> list[Any]:
+        if len(actions) == 1:
+            return [actions[0]()]
+        # Each action needs a copy of its own of this thread's job group and other local properties.
+        callers.extend(inheritable_thread_target(spark)(operator.call) for _ in actions[len(callers) :])
+        return list(pool.map(operator.call, callers, actions))
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        yield together
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+    with worker_threads(spark) as together:
+        return together(*actions)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:

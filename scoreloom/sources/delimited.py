@@ -14,6 +14,7 @@ from scoreloom.functions.text import csv_fields, parse_as
 # The spellings of a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "None", "null", "NULL")
 
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _FILE = ["batch_id", "file_name"]
 
 
@@ -75,7 +76,7 @@ def absent_columns(lines: DataFrame, layout: CsvLayout) -> list[str]:
 
 def _header_fields(lines: DataFrame) -> DataFrame:
     first_lines = lines.where("line_no = 1 AND line_text != ''")
-    without_mark = first_lines.withColumn("line_text", F.regexp_replace("line_text", r"\A﻿", ""))
+    without_mark = first_lines.withColumn("line_text", F.regexp_replace("line_text", _BYTE_ORDER_MARK, ""))
     return without_mark.select(*_FILE, csv_fields("line_text").alias("fields")).where("fields IS NOT NULL")
 
 

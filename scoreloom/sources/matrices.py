@@ -41,8 +41,8 @@ def pair_matrix_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
 
     def side(prefix: str) -> DataFrame:
-        own = [name for name in parsed.columns if name not in (*_PAIR, "row_no")]
-        return parsed.where(F.col("file_name").startswith(prefix)).select(*_PAIR, "row_no", F.struct(*own).alias(prefix))
+        line = F.struct(*(name for name in parsed.columns if name not in (*_PAIR, "row_no")))
+        return parsed.where(F.col("file_name").startswith(prefix)).select(*_PAIR, "row_no", line.alias(prefix))
 
     pairs = side("x").join(side("y"), [*_PAIR, "row_no"], "full")
     lengths_agree = F.col("x.file_rows").eqNullSafe(F.col("y.file_rows"))

@@ -16,6 +16,7 @@ from scoreloom.features.base import SelectFeatures
 from scoreloom.features.categories import ModeImputer, RareLevelFolder
 from scoreloom.features.numbers import MedianImputer, Winsorizer
 from scoreloom.functions.vectors import vector
+from scoreloom.plans import job
 from scoreloom.plans.loans.tables import KEY, RISK, applications, with_plausible_risk
 from scoreloom.plans.risk.linear import fit_clipped_ridge
 from scoreloom.sources.output import Output
@@ -25,6 +26,7 @@ from scoreloom.sources.tables import Data
 from scoreloom.streaming.tables import append, read_stream
 
 
+@job
 def stream_risk_scoring(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Append a clipped ridge model's risk score for every arriving request to the table ``scores``."""
 
@@ -36,6 +38,7 @@ def stream_risk_scoring(spark: SparkSession, data: Data, output_dir: str | None
     return append(scored.select(KEY, "received_at", F.col("prediction").alias(RISK)), output, "scores")
 
 
+@job
 def stream_request_features(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Append every arriving request to the table ``features``: gaps filled, tails clipped and rare levels folded."""
 

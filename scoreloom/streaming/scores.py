@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.operators.filters import in_range
 from scoreloom.operators.metrics import confusion_counts, confusion_rates
+from scoreloom.plans import job
 from scoreloom.plans.loans.tables import APPROVED, KEY, applications
 from scoreloom.plans.scores.evaluation import PROBABILITY, with_decisions
 from scoreloom.plans.scores.template import read_template
@@ -20,6 +21,7 @@ IDS_PER_PARTITION = 2**24
 _ID_PARTITIONS = 4096
 
 
+@job
 def stream_daily_metrics(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Keep the table ``metrics`` current with each outside model's confusion counts and rates per day.
 
@@ -37,6 +39,7 @@ def stream_daily_metrics(spark: SparkSession, data: Data, output_dir: str | None
     return upsert(metrics, revise, "score_date", Output(spark, "stream_daily_metrics", output_dir), "metrics")
 
 
+@job
 def stream_submission_upsert(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Keep the table ``submission`` at the newest valid probability of each listed loan, and fill the template from it.
 

@@ -1,0 +1,17 @@
+import pytest
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keep Spark from merging or broadcasting small data, so that tiny tables take the paths of large ones."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
+        "spark.sql.files.maxPartitionBytes": "2000",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
