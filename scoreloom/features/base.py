@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NoReturn
 from urllib.parse import unquote
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
@@ -21,6 +22,7 @@ from scoreloom.functions.numeric import finite
 from scoreloom.functions.sql import quoted
 from scoreloom.functions.vectors import vector
 from scoreloom.operators.columns import align_columns, numeric_columns, require_columns
+from scoreloom.runtime import side_by_side
 
 _CARRIED = {"role": "carried"}
 
@@ -98,6 +100,17 @@ class SelectFeatures(Step):
         return dataset.select(*kept).withColumns({name: finite(name) for name in self.features if name in numbers})
 
 
+@dataclass(eq=False)
+class Branches(Learner):
+    """Fit chains of stages at the same time. No chain may read or change the columns that another changes."""
+
+    chains: Sequence[Sequence[Estimator | Transformer]]
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        fits = [partial(Pipeline(stages=list(chain)).fit, dataset) for chain in self.chains]
+        return PipelineModel(side_by_side(dataset.sparkSession, *fits))
+
+
 @dataclass(eq=False)
 class KeepFeatures(Step):
     """Keep only these features, in this order."""

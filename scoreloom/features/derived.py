@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scoreloom.features.base import Learner, Step, numeric_features
 from scoreloom.functions.dates import CALENDAR_PARTS, iso_date
 from scoreloom.functions.numeric import finite_result
-from scoreloom.functions.sql import quoted
+from scoreloom.functions.sql import as_double, quoted
 from scoreloom.operators.columns import melt
 
 LOG_SUFFIX = "_log"
@@ -57,7 +57,7 @@ class Derive(Step):
         columns = set(dataset.columns)
         return dataset.withColumns(
             {
-                name: finite_result(sql.format(*(f"double({quoted(c)})" for c in inputs)), self.otherwise)
+                name: finite_result(sql.format(*map(as_double, inputs)), self.otherwise)
                 for name, (sql, inputs) in self.formulas.items()
                 if columns.issuperset(inputs)
             }

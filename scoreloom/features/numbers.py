@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,8 +59,7 @@ class MedianImputer(Learner):
     columns: Sequence[str] | None = None
 
     def _fit(self, dataset: DataFrame) -> Fill:
-        medians = quantiles(dataset, numeric_features(dataset, self.columns), [0.5])
-        return Fill({name: median or 0.0 for name, (median,) in medians.items()})
+        return _median_fill(quantiles(dataset, numeric_features(dataset, self.columns), [0.5]))
 
 
 @dataclass(eq=False)
@@ -74,14 +74,20 @@ class Clip(Step):
 
 @dataclass(eq=False)
 class Winsorizer(Learner):
-    """Clip to two exact training quantiles, so that long tails cannot dominate a fit."""
+    """Clip to two exact training quantiles, so that long tails cannot dominate a fit.
+
+    With ``impute``, it gives the result of a :class:`MedianImputer` followed by a winsorizer, in half the passes.
+    """
 
     low: float = 0.01
     high: float = 0.99
     columns: Sequence[str] | None = None
+    impute: bool = False
 
-    def _fit(self, dataset: DataFrame) -> Clip:
-        return Clip(quantiles(dataset, numeric_features(dataset, self.columns), [self.low, self.high]))
+    def _fit(self, dataset: DataFrame) -> Transformer:
+        found = quantiles(dataset, numeric_features(dataset, self.columns), [0.5, self.low, self.high], self.impute)
+        clipping = Clip({name: bounds for name, (_, *bounds) in found.items()})
+        return PipelineModel([_median_fill(found), clipping]) if self.impute else clipping
 
 
 @dataclass(eq=False)
@@ -143,5 +149,9 @@ class VectorScaler(Learner):
         return RescaleVector([center for center, _ in terms], [scale for _, scale in terms], self.column)
 
 
+def _median_fill(found: Mapping[str, Sequence[float | None]]) -> Fill:
+    return Fill({name: median or 0.0 for name, (median, *_) in found.items()})
+
+
 def _terms(method: str, stats: ColumnStats) -> list[float | None]:
     return [float(term) for term in center_and_scale(method, stats)] if stats.count else [None, None]

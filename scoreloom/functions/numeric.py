@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scoreloom.functions.sql import literal, quoted
+from scoreloom.functions.sql import as_double, literal, quoted
+
+_LARGEST = literal(sys.float_info.max)
 
 
 def is_finite(name: str) -> Column:
     """True for an ordinary number, false for NaN and infinities, null for null. Parquet can evaluate it."""
-    return F.expr(f"{quoted(name)} > double('-inf') AND {quoted(name)} < double('inf')")
+    return F.expr(f"{quoted(name)} >= -{_LARGEST} AND {quoted(name)} <= {_LARGEST}")
 
 
 def finite_result(formula: str, otherwise: float | None = None) -> Column:
-    """The value of a SQL formula as a double, or ``otherwise`` where it is null, NaN or infinite."""
-    return F.expr(f"if(abs(double({formula})) < double('inf'), double({formula}), {literal(otherwise)})")
+    """The value of a SQL formula on doubles, or ``otherwise`` where it is null, NaN or infinite."""
+    return F.expr(f"if(abs({formula}) <= {_LARGEST}, {formula}, {literal(otherwise)})")
 
 
 def finite(name: str, otherwise: float | None = None) -> Column:
     """A column as a double, with null, NaN and infinities replaced by ``otherwise``."""
-    return finite_result(quoted(name), otherwise)
+    return finite_result(as_double(name), otherwise)
 
 
 def clip(name: str, low: float, high: float) -> Column:

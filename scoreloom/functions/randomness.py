@@ -12,6 +12,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scoreloom.functions.sql import literal, quoted
+
 
 def shuffle_hash(key: str | Column, seed: int) -> Column:
     """Hexadecimal text whose ascending order is the shuffled order of the rows: MD5 of ``<seed>:<key>``."""
@@ -24,15 +26,11 @@ def row_seed(key: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), key)
 
 
-def uniform(*parts: Column) -> Column:
-    """A draw from the open interval (0, 1) that depends on nothing but ``parts``."""
-    return (F.shiftrightunsigned(F.xxhash64(*parts), 12) + 0.5) / 2.0**52
-
-
-def normal(*parts: Column) -> Column:
-    """A standard normal draw that depends on nothing but ``parts``, by the Box-Muller transform."""
-    radius = F.sqrt(-2.0 * F.log(uniform(*parts, F.lit(0))))
-    return radius * F.cos(2.0 * math.pi * uniform(*parts, F.lit(1)))
+def normal_sql(key: str, seed: int, name: str) -> str:
+    """SQL for the row's standard normal draw of the given ``name``, by the Box-Muller transform."""
+    bits = (f"xxhash64({seed}, {quoted(key)}, {literal(name)}, {half})" for half in (0, 1))
+    first, second = (f"(shiftrightunsigned({hashed}, 12) + 0.5D) * {literal(2.0**-52)}" for hashed in bits)
+    return f"sqrt(-2D * ln({first})) * cos({literal(math.tau)} * {second})"
 
 
 def uniform_draws(row_seeds: np.ndarray, streams: int | np.ndarray) -> np.ndarray:
@@ -42,3 +40,9 @@ def uniform_draws(row_seeds: np.ndarray, streams: int | np.ndarray) -> np.ndarra
     bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
     return (((bits ^ (bits >> 31)) >> 12) + 0.5) / 2.0**52
+
+
+def normal_draws(row_seeds: np.ndarray, streams: np.ndarray) -> np.ndarray:
+    """Like :func:`uniform_draws`, from the standard normal distribution."""
+    radius = np.sqrt(-2 * np.log(uniform_draws(row_seeds, 2 * streams)))
+    return radius * np.cos(math.tau * uniform_draws(row_seeds, 2 * streams + 1))

@@ -17,6 +17,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def as_double(name: str) -> str:
+    """A numeric column as a double."""
+    return f"CAST({quoted(name)} AS DOUBLE)"
+
+
 def literal(value: str | float | None) -> str:
     """A text or double constant. Unusual text is spelled in bytes, so data can never be read as SQL."""
     if isinstance(value, str):

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.functions.sql import array_literal, literal, quoted
+from scoreloom.functions.sql import array_literal, as_double, literal, quoted
 from scoreloom.runtime import ship_package
 
 _TERMS_PER_GROUP = 16
@@ -17,7 +17,7 @@ _TERMS_PER_GROUP = 16
 
 def vector(columns: Sequence[str]) -> Column:
     """The named numeric columns as one array of doubles."""
-    return F.expr(f"CAST(array({', '.join(f'double({quoted(name)})' for name in columns)}) AS ARRAY<DOUBLE>)")
+    return F.expr(f"CAST(array({', '.join(map(as_double, columns))}) AS ARRAY<DOUBLE>)")
 
 
 def is_complete_vector(name: str, width: int) -> Column:
@@ -55,13 +55,16 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
 
 
 def map_vectors(
-    spark: SparkSession, vectors: str | Column, function: Callable[[np.ndarray], np.ndarray], result_type: str
+    spark: SparkSession, vectors: str | Column, function: Callable[..., np.ndarray], result_type: str, *more: Column
 ) -> Column:
-    """Apply matrix algebra to each Arrow batch of a vector column; ``function`` gives a value or vector per row."""
+    """Apply matrix algebra to each Arrow batch of a vector column.
+
+    ``function`` takes the batch as a matrix, and any ``more`` numeric columns, and gives a value or vector per row.
+    """
     ship_package(spark)
 
-    def apply(batch):
-        result = function(to_matrix(batch))
+    def apply(*columns):
+        result = function(to_matrix(columns[0]), *(column.to_numpy() for column in columns[1:]))
         return pa.array(result) if result.ndim == 1 else from_matrix(result)
 
-    return F.arrow_udf(apply, result_type)(vectors)
+    return F.arrow_udf(apply, result_type)(vectors, *more)

@@ -8,31 +8,25 @@ The nodes stay a table throughout, because a tree without limits grows with its
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from scoreloom.models.trees.splits import TIE_TOLERANCE, candidate_splits
-from scoreloom.models.trees.subtree import NODE_FIELDS, Rules, grow_branch
+from scoreloom.models.trees.level import split_level, value_buckets
+from scoreloom.models.trees.subtree import NODE_COLUMNS, NODE_FIELDS, Rules, grow_branch
 from scoreloom.operators.columns import union_all
-from scoreloom.operators.ordering import first_of_best
-from scoreloom.runtime import broadcast_if_small, cached, checkpoint, ship_package, shuffle_partitions
-
-NODE_COLUMNS = ["tree", *NODE_FIELDS.names]
-_MAX_VALUE_BUCKETS = 2_000
+from scoreloom.runtime import broadcast_if_small, checkpoint, ship_package, shuffle_partitions
 
 
 def grow(rows: DataFrame, rules: Rules, width: int, task_cells: int) -> DataFrame:
     """The checkpointed table of all nodes of all trees."""
     task_rows = task_cells // width
-    buckets = _value_buckets(rows)
+    buckets = value_buckets(rows)
     levels, branches = [], []
     while True:
-        nodes = _split_level(rows, rules, buckets)
+        nodes = split_level(rows, rules, buckets)
         levels.append(nodes.select(NODE_COLUMNS))
         inner = nodes.where("feature IS NOT NULL")
         n_inner, largest_child = inner.selectExpr("count(*)", "max(greatest(stored_left, stored_right))").first()
@@ -56,72 +50,6 @@ def child_of(rules: Rules) -> Column:
     return F.expr(f"concat(node, if({goes_left}, '0', '1'))")
 
 
-def _split_level(rows: DataFrame, rules: Rules, buckets: Bucketizer) -> DataFrame:
-    """One row per node of this level, with its split if it has one and the rows stored on either side."""
-    rows = rows.withColumn("node_key", F.xxhash64(F.col("tree").cast("string"), "node"))
-    terms = [f"if(y = {index}, double(weight), 0D)" for index in range(rules.n_classes)] or ["weight * y"]
-    sums = [f"sum_{index}" for index in range(len(terms))]
-    aggregates = [F.sum("weight").alias("n"), *(F.expr(f"sum({term})").alias(name) for term, name in zip(terms, sums))]
-    is_categorical = F.col("feature").isin(*rules.categorical)
-    # Categories are ordered by their mean target in the node; numbers share one mean, so their value decides.
-    mean_target = F.when(is_categorical, F.col(sums[-1]) / F.col("n")).otherwise(0.0)
-
-    values = rows.where("length(node) <= max_depth").select(
-        "node_key", "min_leaf", "y", "weight", F.posexplode("x").alias("feature", "value")
-    )
-    squares = F.expr("sum(double(weight))" if rules.n_classes else "sum(weight * y * y)").alias("squares")
-    counted = values.groupBy("node_key", "min_leaf", "feature", "value").agg(*aggregates, squares)
-    with cached(buckets.transform(counted).withColumn("mean_target", mean_target)) as cells:
-        bucket = F.when(is_categorical, 0.0).otherwise(F.col("bucket"))
-        cuts = candidate_splits(cells, ["node_key", "feature"], ["mean_target", "value"], sums, bucket)
-        winners = checkpoint(_best_cuts(cuts, rules))
-
-    # A second, cheap pass counts each node's rows by the side or category that its best cut gives them.
-    value = F.get("x", "feature")
-    side = F.when(is_categorical, value).when(value <= F.col("value"), F.col("value")).otherwise(F.col("next_value"))
-    node = ["tree", "node", "feature", "value", "next_value", "mean_target"]
-    sides = rows.join(broadcast_if_small(winners, winners.count()), "node_key", "left")
-    sides = sides.groupBy(*node, side.alias("side")).agg(
-        *aggregates, F.count("*").alias("stored"), F.min("y").alias("low"), F.max("y").alias("high")
-    )
-    is_left = F.array(mean_target, "side") <= F.array("mean_target", "value")
-    nodes = sides.withColumn("is_left", is_left).groupBy(*node).agg(
-        F.sum("n").alias("n_rows"),
-        F.array(*map(F.sum, sums)).alias("sums"),
-        F.expr("sum(if(is_left, stored, 0))").alias("stored_left"),
-        F.expr("sum(if(is_left, 0, stored))").alias("stored_right"),
-        F.expr("sort_array(collect_list(if(is_left, side, NULL)))").alias("left_codes"),
-        F.expr(f"min(low) < max(high) AND sum(n) >= {rules.min_split}").alias("may_split"),
-    )
-    middle = "value / 2 + next_value / 2"
-    fallback = "value" if rules.threshold_goes_left else "next_value"
-    threshold = F.expr(f"if(value < {middle} AND {middle} < next_value, {middle}, {fallback})")
-    split = {
-        "feature": F.when(F.col("may_split"), F.col("feature")),
-        "threshold": F.when(F.col("may_split") & ~is_categorical, threshold),
-        "left_codes": F.when(F.col("may_split") & is_categorical, F.col("left_codes")),
-    }
-    return checkpoint(nodes.withColumns(split).select(*NODE_COLUMNS, "stored_left", "stored_right"))
-
-
-def _best_cuts(cuts: DataFrame, rules: Rules) -> DataFrame:
-    large_enough = "least(n_left, n_right) >= min_leaf"
-    unit = F.lit(1.0) if rules.n_classes else F.col("impurity_before")
-    cost = F.coalesce(F.try_divide("impurity", TIE_TOLERANCE * unit), F.lit(0.0))
-    allowed = cuts if rules.veto_small_leaves else cuts.where(large_enough)
-    best = first_of_best(allowed, ["node_key"], cost, ["feature", "n_left"])
-    return best.where(large_enough).select("node_key", "feature", "value", "next_value", "mean_target")
-
-
-def _value_buckets(rows: DataFrame) -> Bucketizer:
-    """Ranges that share the feature values among tasks. They come from a sample but only affect the load."""
-    count = min(4 * shuffle_partitions(rows.sparkSession), _MAX_VALUE_BUCKETS)
-    sample = rows.select("x").orderBy(F.rand(0)).limit(10 * count).toArrow()["x"].combine_chunks().flatten()
-    values = np.unique(sample.to_numpy(zero_copy_only=False))
-    cuts = values[np.isfinite(values)][:: max(1, len(values) // count)].tolist() or [0.0]
-    return Bucketizer(splits=[-np.inf, *cuts, np.inf], inputCol="value", outputCol="bucket")
-
-
 def _finish_branches(rows: DataFrame, rules: Rules) -> DataFrame:
     def finish(branch: pa.Table) -> pa.Table:
         return grow_branch(rules, branch)

@@ -21,25 +21,20 @@ from scoreloom.runtime import small_frame
 TIE_TOLERANCE = 1e-12
 
 
-def candidate_splits(
-    cells: DataFrame, by: Sequence[str], order: Sequence[str], sums: Sequence[str], bucket: Column | None = None
-) -> DataFrame:
-    """Every cut between adjacent values, with ``next_value``, ``n_left``, ``n_right`` and ``impurity``.
+def scatter(rows: str, sums: Sequence[str]) -> str:
+    """SQL for the summed squared deviation of some rows from their mean target.
 
-    ``cells`` has one row per group and distinct ``value``, with ``n``, ``squares`` and the target ``sums``.
+    ``rows`` is the SQL for one of their aggregates, with ``{0}`` for its name: ``n``, ``squares`` or one of ``sums``.
     """
-    totals = {name: F.col(name) for name in ("n", "squares", *sums)}
-    cuts = running_sums(cells, order, totals, by, bucket, following="value").where("n_so_far < n_total")
-    explained = " + ".join(f"pow({s}_so_far, 2) / n_left + pow({s}_total - {s}_so_far, 2) / n_right" for s in sums)
-    unsplit = " + ".join(f"pow({s}_total, 2) / n_total" for s in sums)
-    return cuts.selectExpr("*", "n_so_far AS n_left", "n_total - n_so_far AS n_right").selectExpr(
-        *cells.columns,
-        "next_value",
-        "n_left",
-        "n_right",
-        f"greatest((squares_total - ({explained})) / n_total, 0) AS impurity",
-        f"greatest((squares_total - ({unsplit})) / n_total, 0) AS impurity_before",
-    )
+    explained = " + ".join(f"pow({rows.format(name)}, 2)" for name in sums)
+    return f"greatest({rows.format('squares')} - try_divide({explained}, {rows.format('n')}), 0)"
+
+
+def with_impurity(cuts: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """Add ``n_left``, ``n_right`` and the ``impurity`` of the cut after each row, from its running sums and totals."""
+    both_sides = " + ".join(scatter(side, sums) for side in ("{0}_so_far", "{0}_total - {0}_so_far"))
+    sizes = ["n_so_far AS n_left", "n_total - n_so_far AS n_right"]
+    return cuts.selectExpr("*", *sizes, f"({both_sides}) / n_total AS impurity")
 
 
 def gini_curves(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -50,7 +45,9 @@ def gini_curves(df: DataFrame, features: Sequence[str], label: str) -> DataFrame
         F.count_if(F.col(label) == 0).alias("zeros"),
         F.count_if(F.col(label) == 1).alias("ones"),
     )
-    cuts = candidate_splits(cells, ["position"], ["value"], ["zeros", "ones"])
+    sums = {name: F.col(name) for name in ("n", "squares", "zeros", "ones")}
+    summed = running_sums(cells, ["value"], sums, ["position"], following="value")
+    cuts = with_impurity(summed, ["zeros", "ones"]).where("n_right > 0")
     best = first_of_best(cuts, ["position"], F.col("impurity") / TIE_TOLERANCE, ["n_left"])
     return cuts.join(F.broadcast(best.selectExpr("position", "n_left AS best_n_left")), "position").select(
         name_at(features).alias("feature"),
@@ -70,13 +67,13 @@ def near_best_splits(df: DataFrame, features: Sequence[str], label: str, max_exc
     """
     rows = []
     for position, buckets in equal_depth_histograms(df, features, max_excess, label).items():
-        if len(buckets) > 1:
-            sizes, ones = buckets["n"].to_numpy(), buckets["label_sum"].to_numpy(float)
+        if len(buckets.n) > 1:
+            sizes, ones = buckets.n, buckets.n_positive
             n_left, ones_left = sizes.cumsum()[:-1], ones.cumsum()[:-1]
             n_right, ones_right = sizes.sum() - n_left, ones.sum() - ones_left
             mixed = ones_left * (1 - ones_left / n_left) + ones_right * (1 - ones_right / n_right)
             best = int(np.argmin(mixed))
-            threshold = buckets["high"].iloc[best] / 2 + buckets["low"].iloc[best + 1] / 2
+            threshold = buckets.midpoints()[best]
             rows.append((features[position], sizes.sum(), threshold, n_left[best], 2 * mixed[best] / sizes.sum()))
     schema = "feature string, n_rows bigint, threshold double, n_left bigint, impurity double"
     return small_frame(df.sparkSession, rows, schema)

@@ -20,6 +20,7 @@ NODE_FIELDS = pa.schema(
         "left_codes": pa.list_(pa.float64()),
     }
 )
+NODE_COLUMNS = ["tree", *NODE_FIELDS.names]
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,11 @@ class Rules:
     veto_small_leaves: bool
     threshold_goes_left: bool
 
+    @property
+    def sums(self) -> list[str]:
+        """The names of the target sums: one for each class, or one for a regression target."""
+        return [f"sum_{index}" for index in range(max(1, self.n_classes))]
+
 
 def grow_branch(rules: Rules, rows: pa.Table) -> pa.Table:
     """All nodes under the node that these rows belong to, that node included."""

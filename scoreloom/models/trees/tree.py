@@ -153,10 +153,10 @@ class TreeModel(Step):
 
     def _descend_in_tasks(self, rows: DataFrame, nodes: pa.Table) -> DataFrame:
         spark = rows.sparkSession
-        numbered = nodes.append_column("root", pa.array(np.arange(len(nodes), dtype=float)))
+        numbered = nodes.append_column("root", pa.array(np.arange(len(nodes))))
         roots = spark.createDataFrame(numbered.filter(pc.equal(nodes["node"], "1")).select(["tree", "root"]))
-        started = F.array_append("x", F.coalesce("root", F.lit(0.0)))
-        leaf = map_vectors(spark, started, partial(_walk, _NodeArrays.of(nodes), self.rules), "array<double>")
+        walk = partial(_walk, _NodeArrays.of(nodes), self.rules)
+        leaf = map_vectors(spark, "x", walk, "array<double>", F.coalesce("root", F.lit(0)))
         rooted = rows.join(F.broadcast(roots), "tree", "left")
         return rooted.select("row", F.when(F.isnotnull("root"), leaf).alias("leaf"))
 
@@ -197,12 +197,12 @@ class _NodeArrays(NamedTuple):
         )
 
 
-def _walk(nodes: _NodeArrays, rules: Rules, started: np.ndarray) -> np.ndarray:
-    """Move every row from its root, which is its last value, down to a leaf."""
-    at, moving = started[:, -1].astype(np.int64), np.arange(len(started))
+def _walk(nodes: _NodeArrays, rules: Rules, x: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """Move every row from the root of its tree down to a leaf."""
+    at, moving = roots.copy(), np.arange(len(x))
     while len(moving):
         here = at[moving]
-        value, threshold = started[moving, nodes.feature[here]], nodes.threshold[here]
+        value, threshold = x[moving, nodes.feature[here]], nodes.threshold[here]
         goes_left = value <= threshold if rules.threshold_goes_left else value < threshold
         if rules.categorical:
             goes_left |= np.isnan(threshold) & np.isin(_category_key(here, value), nodes.left_keys)

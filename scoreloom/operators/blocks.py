@@ -1,17 +1,16 @@
-"""Passes over a table in which tasks do matrix algebra and return model-sized summaries.
+"""A table as cached NumPy blocks, for fits that make many passes and get a model-sized summary from each.
 
-This is the only module that uses RDDs. An iterative fit makes hundreds of short passes over the same rows, and a
-cached RDD spares each of them query planning and the conversion of rows to arrays.
+This is the only module that computes on RDDs. An iterative fit makes hundreds of short passes over the same rows,
+and a cached RDD spares each of them query planning and the conversion of rows to arrays. For a single pass, use
+:func:`scoreloom.operators.summaries.summarise`.
 """
 
 from __future__ import annotations
 
-import functools
-import gc
 import math
-import operator
 import pickle
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import Any, Generic, TypeVar
 
 import pyarrow as pa
@@ -19,16 +18,15 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 
 from scoreloom.functions.randomness import row_seed
-from scoreloom.runtime import shared_folder, ship_package
+from scoreloom.operators.summaries import MERGE_FAN_IN, Summary
+from scoreloom.runtime import settle_worker, shared_folder, ship_package
 
 Block = TypeVar("Block")
-Summary = TypeVar("Summary")
 
 # Below the first size a task costs more than its work; above the second it no longer fits executor memory well.
 MIN_CELLS_PER_TASK = 1_000_000
 MAX_CELLS_PER_TASK = 32_000_000
-_MERGE_FAN_IN = 32
-_UPDATES_PER_CHECKPOINT = 8
+_UPDATES_PER_CHECKPOINT = 12
 
 
 def add_parts(left: Any, right: Any) -> Any:
@@ -38,30 +36,13 @@ def add_parts(left: Any, right: Any) -> Any:
     return left + right
 
 
-def summarise(
-    df: DataFrame,
-    of_batch: Callable[[pa.RecordBatch], Summary],
-    merge: Callable[[Summary, Summary], Summary] = operator.add,
-) -> Summary | None:
-    """One pass: summarise each Arrow batch and merge the summaries in a tree. Gives ``None`` without rows."""
-
-    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Summary]:
-        summaries = map(of_batch, batches)
-        first = next(summaries, None)
-        if first is not None:
-            yield functools.reduce(merge, summaries, first)
-
-    by_position = df.toDF(*(f"_{index}" for index in range(len(df.columns))))
-    return _merge_in_tree(_python_objects(by_position, of_partition), merge)
-
-
 class Blocks(Generic[Block]):
     """The rows of a table as cached NumPy blocks, for a ``with`` block in which many passes are made.
 
     Rows are dealt and ordered by a hash of their key, so tasks are even, every block is a random share of the table
-    and reruns see the same blocks. ``build`` turns an Arrow batch of ``row_seed`` and ``columns`` into a block.
-    ``cells`` is the number of rows times the numbers in a row. Blocks are checkpointed, so a lost executor costs
-    one read from the shared folder.
+    and reruns see the same blocks. ``build`` turns an Arrow batch of ``row_seed`` and ``columns`` into a block; batches
+    are joined until they have ``min_rows``. ``cells`` is the number of rows times the numbers in a row. Blocks are
+    checkpointed, so a lost executor costs one read from the shared folder.
     """
 
     def __init__(
@@ -72,70 +53,77 @@ class Blocks(Generic[Block]):
         build: Callable[[pa.RecordBatch], Block],
         cells: int,
         seed: int,
+        min_rows: int = 1,
     ):
+        def pickled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _joined(batches, min_rows):
+                yield pa.record_batch({"block": [pickle.dumps(build(batch))]})
+
         self.spark = df.sparkSession
         shared_folder(self.spark)
+        ship_package(self.spark)
         cores = self.spark.sparkContext.defaultParallelism
-        self.tasks = max(2, min(cores, cells // MIN_CELLS_PER_TASK), math.ceil(cells / MAX_CELLS_PER_TASK))
+        waves = math.ceil(cells / MAX_CELLS_PER_TASK / cores)
+        self.tasks = max(2, min(waves * cores, cells // MIN_CELLS_PER_TASK))
         self.passes_at_once = max(1, cores // self.tasks)
+
         rows = df.select(row_seed(key, seed).alias("row_seed"), *columns)
         dealt = rows.repartition(self.tasks, "row_seed").sortWithinPartitions("row_seed")
         self._updates = 0
-        self._blocks = self._stored(_python_objects(dealt, functools.partial(map, build)))
+        self._outdated: list[RDD] = []
+        self._store(dealt.mapInArrow(pickled_blocks, "block binary").rdd.map(lambda row: pickle.loads(row.block)))
+        self._blocks.count()
 
     def __enter__(self) -> Blocks[Block]:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._blocks.unpersist()
+        self._outdated.append(self._blocks)
+        self._release_outdated()
 
     def summarise(
         self, of_block: Callable[[Block], Summary], merge: Callable[[Summary, Summary], Summary] = add_parts
     ) -> Summary | None:
-        """One pass: summarise each block and merge the summaries in a tree."""
-        return _merge_in_tree(self._blocks.map(functools.partial(_in_settled_worker, of_block)), merge)
+        """One pass: summarise each block and merge the summaries in a tree. Gives ``None`` without rows."""
+
+        def add_block(so_far: Summary | None, block: Block) -> Summary:
+            settle_worker()
+            return _merge_present(merge, so_far, of_block(block))
+
+        depth = math.ceil(math.log(self.tasks, MERGE_FAN_IN))
+        summary = self._blocks.treeAggregate(None, add_block, partial(_merge_present, merge), depth)
+        self._release_outdated()
+        return summary
 
     def update(self, change: Callable[[Block], Block]) -> None:
-        """Replace every block by a changed one, for state that belongs to the rows."""
+        """Replace every block by a changed one, for state that belongs to the rows. The next pass does the work."""
         self._updates += 1
-        outdated, self._blocks = self._blocks, self._stored(self._blocks.map(change))
-        outdated.unpersist()
+        self._outdated.append(self._blocks)
+        self._store(self._blocks.map(change))
 
-    def _stored(self, blocks: RDD) -> RDD:
-        blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    def _store(self, blocks: RDD) -> None:
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
             blocks.checkpoint()
-        blocks.count()
-        return blocks
-
-
-def _python_objects(df: DataFrame, of_partition: Callable[[Iterator[pa.RecordBatch]], Iterator[Any]]) -> RDD:
-    ship_package(df.sparkSession)
-
-    def pickled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _settle_worker()
-        for result in of_partition(batch for batch in batches if batch.num_rows):
-            yield pa.record_batch({"object": pa.array([pickle.dumps(result)], pa.binary())})
-
-    return df.mapInArrow(pickled, "object binary").rdd.map(lambda row: pickle.loads(row[0]))
-
-
-def _merge_in_tree(summaries: RDD, merge: Callable[[Summary, Summary], Summary]) -> Summary | None:
-    def merge_present(left: Summary | None, right: Summary | None) -> Summary | None:
-        if left is None or right is None:
-            return right if left is None else left
-        return merge(left, right)
 
-    depth = math.ceil(math.log(max(2, summaries.getNumPartitions()), _MERGE_FAN_IN))
-    return summaries.treeAggregate(None, merge_present, merge_present, depth)
+    def _release_outdated(self) -> None:
+        outdated, self._outdated = self._outdated, []
+        for blocks in outdated:
+            blocks.unpersist()
 
 
-def _in_settled_worker(function: Callable[[Block], Summary], block: Block) -> Summary:
-    _settle_worker()
-    return function(block)
+def _joined(batches: Iterator[pa.RecordBatch], min_rows: int) -> Iterator[pa.RecordBatch]:
+    waiting = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= min_rows:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
-@functools.cache
-def _settle_worker() -> None:
-    """Exempt the imported modules from the garbage collection that follows each task; it outlasts a short pass."""
-    gc.freeze()
+def _merge_present(merge: Callable, left: Summary | None, right: Summary | None) -> Summary | None:
+    if left is None or right is None:
+        return right if left is None else left
+    return merge(left, right)

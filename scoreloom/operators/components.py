@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.runtime import checkpoint, ship_package
+from scoreloom.runtime import checkpoint, lookup_table, ship_package
 
 EDGES_PER_TASK = 2_000_000
 
@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         labelled = merge.join(components.toDF("merged", "component"), "merged", "left")
         components = labelled.select("vertex", F.coalesce("component", "merged").alias("component"))
     components = checkpoint(components)
-    smallest = components.groupBy("component").agg(F.min("vertex").alias("smallest"))
+    smallest = lookup_table(components.groupBy("component").agg(F.min("vertex").alias("smallest")))
     return components.join(smallest, "component").select("vertex", F.col("smallest").alias("component"))
 
 

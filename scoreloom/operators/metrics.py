@@ -15,6 +15,8 @@ from scoreloom.operators.ordering import running_sums
 from scoreloom.runtime import checkpoint
 
 DECISION_THRESHOLD = 0.5
+# The true and the predicted class of each cell.
+CONFUSION_CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 
 
 def regression_scores(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
@@ -29,16 +31,17 @@ def regression_scores(df: DataFrame, label: str, prediction: str, by: Sequence[s
     )
 
 
-def confusion_counts(label: str, score: str, threshold: float = DECISION_THRESHOLD) -> list[Column]:
-    """The aggregates ``tp``, ``fp``, ``fn`` and ``tn`` when class 1 is predicted from ``threshold`` up."""
-    actual, predicted = F.col(label) == 1, F.col(score) >= threshold
-    cells = {"tp": actual & predicted, "fp": ~actual & predicted, "fn": actual & ~predicted, "tn": ~actual & ~predicted}
-    return [F.count_if(cell).alias(name) for name, cell in cells.items()]
+def confusion_cells(label: str, prediction: str, weight: Column) -> dict[str, Column]:
+    """What a row adds to each of the ``CONFUSION_CELLS``: its weight to its own, and 0 to the others."""
+    return {
+        name: F.when((F.col(label) == actual) & (F.col(prediction) == predicted), weight).otherwise(0)
+        for name, (actual, predicted) in CONFUSION_CELLS.items()
+    }
 
 
 def confusion_rates() -> dict[str, Column]:
-    """Accuracy, precision, recall and F1 from the columns of :func:`confusion_counts`; 0 on a zero denominator."""
-    tp, fp, fn, tn = (F.col(name) for name in ("tp", "fp", "fn", "tn"))
+    """Accuracy, precision, recall and F1 from the summed ``CONFUSION_CELLS``; 0 on a zero denominator."""
+    tp, fp, fn, tn = map(F.col, CONFUSION_CELLS)
     return {
         "accuracy": ratio_or_zero(tp + tn, tp + fp + fn + tn),
         "precision": ratio_or_zero(tp, tp + fp),
@@ -153,6 +156,16 @@ def adjusted_rand_index(df: DataFrame, first: str, second: str, by: Sequence[str
     return pairs.select(*by, "n_rows", F.expr(index).alias("adjusted_rand_index"))
 
 
+def class_concentration(df: DataFrame, label: str, cluster: str, by: Sequence[str] = ()) -> DataFrame:
+    """How well each class is kept together: its ``main_cluster``, the smallest on ties, and its ``share`` there."""
+    cells = df.groupBy(*by, label, cluster).agg(F.count("*").alias("n"))
+    return cells.groupBy(*by, label).agg(
+        F.sum("n").alias("n_rows"),
+        F.min_by(cluster, F.struct(-F.col("n"), cluster)).alias("main_cluster"),
+        (F.max("n") / F.sum("n")).alias("share"),
+    )
+
+
 def class_scores(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
     """Precision and recall of every class, with the worst class by each marked, the smallest on ties."""
     cells = df.groupBy(*by, F.col(label).alias("actual"), F.col(prediction).alias("guess")).agg(F.count("*").alias("n"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from scoreloom.functions.vectors import to_matrix
-from scoreloom.operators.blocks import summarise
+from scoreloom.operators.summaries import summarise
 
 MAX_GROUPS = 1_000
 _ROUNDING_NOISE = 1e-12

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from scoreloom.runtime import checkpoint
+from scoreloom.runtime import checkpoint, lookup_table
 
 Order = Sequence[str | Column]
 
@@ -40,16 +40,15 @@ def running_sums(
     rows = df.withColumn("_slice", F.struct(*by, bucket.alias("_bucket")))
 
     summaries = [F.sum(value).alias(f"_{name}") for name, value in sums.items()]
-    buckets = Window.partitionBy(*(F.col("_slice")[name] for name in by)).orderBy("_slice._bucket")
+    buckets = _buckets_of_group(by)
     earlier_buckets = buckets.rowsBetween(Window.unboundedPreceding, -1)
-    all_buckets = buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     inside = Window.partitionBy("_slice").orderBy(*order)
     so_far_inside = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     carried, results = [], []
     for name, value in sums.items():
         carried.append(F.coalesce(F.sum(f"_{name}").over(earlier_buckets), F.lit(0)).alias(f"_{name}_before"))
-        carried.append(F.sum(f"_{name}").over(all_buckets).alias(f"{name}_total"))
+        carried.append(F.sum(f"_{name}").over(_whole(buckets)).alias(f"{name}_total"))
         results.append((F.col(f"_{name}_before") + F.sum(value).over(so_far_inside)).alias(f"{name}_so_far"))
         results.append(F.col(f"{name}_total"))
     if following:
@@ -62,9 +61,23 @@ def running_sums(
 
 
 def ranked(df: DataFrame, order: Order, by: Sequence[str] = (), bucket: Column | None = None) -> DataFrame:
-    """Add each row's 1-based ``rank`` in its group, and the ``group_size``."""
-    counted = running_sums(df, order, {"row": F.lit(1)}, by, bucket)
-    return counted.withColumnsRenamed({"row_so_far": "rank", "row_total": "group_size"})
+    """Add each row's 1-based ``rank`` in its group, and the ``group_size``. Arguments are those of running sums."""
+    if bucket is not None:
+        counted = running_sums(df, order, {"row": F.lit(1)}, by, bucket)
+        return counted.withColumnsRenamed({"row_so_far": "rank", "row_total": "group_size"})
+
+    # The rows of a sorted range partition are numbered consecutively, so they need no second shuffle for a window.
+    in_order = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    place = {"_slice": F.struct(*by, F.spark_partition_id().alias("_bucket")), "_row": F.monotonically_increasing_id()}
+    rows = checkpoint(in_order.withColumns(place))
+    buckets = _buckets_of_group(by)
+    offsets = rows.groupBy("_slice").agg(F.count("*").alias("n"), F.max("_row").alias("last_row")).select(
+        "_slice",
+        (F.sum("n").over(buckets) - F.col("last_row")).alias("_offset"),
+        F.sum("n").over(_whole(buckets)).alias("group_size"),
+    )
+    placed = rows.join(lookup_table(offsets), "_slice")
+    return placed.select(*df.columns, F.expr("_row + _offset AS rank"), "group_size")
 
 
 def sort_positions(df: DataFrame, column: str | int, key: str) -> DataFrame:
@@ -86,3 +99,11 @@ def first_of_best(df: DataFrame, by: Sequence[str], cost: Column, tie_order: Ord
     tied = contenders.withColumn("_least", F.min("_cost").over(group)).where("_cost <= _least + 1")
     first = tied.withColumn("_place", F.row_number().over(group.orderBy(*tie_order))).where("_place = 1")
     return first.select(*df.columns)
+
+
+def _buckets_of_group(by: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*(F.col("_slice")[name] for name in by)).orderBy("_slice._bucket")
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -13,7 +13,7 @@ from scoreloom.functions.sql import quoted
 from scoreloom.operators.columns import floating_columns, melt, name_at, numeric_columns, without_non_finite
 from scoreloom.operators.ordering import running_sums
 from scoreloom.operators.quantiles import grouped_quantiles, quantiles
-from scoreloom.runtime import side_by_side, small_frame
+from scoreloom.runtime import lookup_table, side_by_side, small_frame
 
 
 class ColumnStats(NamedTuple):
@@ -130,6 +130,14 @@ def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
     )
 
 
+def class_histograms(df: DataFrame, columns: Sequence[str], label: str, bins: int = 50) -> DataFrame:
+    """``(feature, bin, label, n_rows)``: every class's counts in equal-width bins over a column's whole range."""
+    values = melt(df, columns, [label])
+    ranges = lookup_table(values.groupBy("position").agg(F.min("value").alias("low"), F.max("value").alias("high")))
+    cell = [name_at(columns).alias("feature"), equal_width_bin("value", "low", "high", bins).alias("bin"), label]
+    return values.join(ranges, "position").groupBy(*cell).agg(F.count("*").alias("n_rows"))
+
+
 def scatter_density(
     df: DataFrame, x: str, y: str, by: Sequence[str] = (), label: str | None = None, bins: int = 50
 ) -> DataFrame:
@@ -137,7 +145,7 @@ def scatter_density(
     points = df.where(is_finite(x) & is_finite(y)).withColumn("_group", F.struct(*by) if by else F.lit(0))
     edges = [edge(axis).alias(f"_{edge.__name__}_{axis}") for axis in (x, y) for edge in (F.min, F.max)]
     if by:
-        framed = points.join(points.groupBy("_group").agg(*edges), "_group")
+        framed = points.join(lookup_table(points.groupBy("_group").agg(*edges)), "_group")
     else:
         framed = points.withColumns({name: F.lit(edge) for name, edge in points.agg(*edges).first().asDict().items()})
     cell = [equal_width_bin(axis, f"_min_{axis}", f"_max_{axis}", bins).alias(f"bin_{axis}") for axis in (x, y)]
@@ -155,7 +163,7 @@ def box_stats(df: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) ->
         "whisker_high": f"greatest(q3, max(value) FILTER (WHERE value <= {high_fence}))",
         "n_outliers": f"sum(if(value < {low_fence} OR value > {high_fence}, n, 0))",
     }
-    measured = counts.join(boxes, "box").groupBy(*boxes.columns).agg(
+    measured = counts.join(lookup_table(boxes), "box").groupBy(*boxes.columns).agg(
         *(F.expr(formula).alias(name) for name, formula in whiskers.items())
     )
     return measured.select("box.*", *boxes.columns[1:], *whiskers)

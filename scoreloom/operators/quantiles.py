@@ -1,53 +1,96 @@
-"""Exact quantiles and equal-depth bins without sorting or shuffling the rows.
+"""Exact quantiles and equal-depth buckets without sorting or shuffling the table.
 
-Spark's exact ``percentile`` keeps every distinct value in one task. Here a first pass counts values on a fixed
-logarithmic grid, and later passes look closer at only the buckets that still matter. Every pass is a map-side
-aggregation whose result is bounded by the grid, not by the data, and a value that fills a third of the table
-ends up as one bucket. The results do not depend on how the rows are partitioned.
+Spark's exact ``percentile`` keeps every distinct value in one task. Here a first pass counts the values by their
+leading bits, and later passes read more bits, but only in the buckets that still matter (a radix selection). The
+result of a pass is bounded by the number of buckets, not by the data, and a value that fills a third of the table
+ends up as one bucket. A million rows take two passes and a trillion about four, however they are partitioned.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.operators.columns import melt
+from scoreloom.functions.vectors import to_matrix, vector
 from scoreloom.operators.ordering import running_sums
-from scoreloom.runtime import small_frame
+from scoreloom.operators.summaries import summarise
 
-# At most 182,000 cells cover all doubles; real columns touch a few hundred.
-_GRID_CELL = "floor(signum(value) * log1p(abs(value)) * 128)"
-_BUCKETS_PER_PASS = 1_000_000
+# The first pass reads the sign, the exponent and seven more bits, which makes buckets less than 1% wide.
+_FIRST_UNREAD_BITS = 45
+_BITS_PER_PASS = 11
+_VALUES_LISTED_PER_PASS = 2_000_000
 
 
-def quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> dict[str, list[float | None]]:
-    """The exact quantiles of each column's finite values, interpolated linearly; ``None`` without values."""
+class Buckets(NamedTuple):
+    """Ascending, disjoint ranges of a column's finite values. The values in each share the leading bits ``prefix``."""
+
+    prefix: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    n: np.ndarray
+    n_positive: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Buckets:
+        """Some of the buckets."""
+        return Buckets(*(field[chosen] for field in self))
+
+    def merge(self, other: Buckets) -> Buckets:
+        """The buckets of both sets of values together."""
+        both = Buckets(*map(np.concatenate, zip(self, other)))
+        both = both.take(np.argsort(both.prefix, kind="stable"))
+        starts, combiners = _run_starts(both.prefix), (np.minimum, np.minimum, np.maximum, np.add, np.add)
+        return Buckets(*(combine.reduceat(field, starts) for combine, field in zip(combiners, both)))
+
+    def holders(self, places: np.ndarray) -> np.ndarray:
+        """The buckets that hold the values just below and just above 0-based, fractional places in sorted order."""
+        return np.searchsorted(self.n.cumsum(), [np.floor(places), np.ceil(places)], side="right")
+
+    def midpoints(self) -> np.ndarray:
+        """The threshold between each bucket and the next."""
+        return self.high[:-1] / 2 + self.low[1:] / 2
+
+
+def quantiles(
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], missing_as_median: bool = False
+) -> dict[str, list[float | None]]:
+    """The exact quantiles of each column's finite values, interpolated linearly; ``None`` without values.
+
+    With ``missing_as_median``, they are those of the column once its other values are replaced by its median.
+    """
     if not all(0 <= probability <= 1 for probability in probabilities):
         raise ValueError("Quantile probabilities must lie from 0 to 1.")
     if not columns:
         return {}
-    parts = int(np.clip(_BUCKETS_PER_PASS // (len(columns) * len(probabilities)), 64, 65_536))
+    listable = _VALUES_LISTED_PER_PASS // (len(columns) * len(probabilities))
 
-    def places(buckets: pd.DataFrame) -> list[Fraction]:
-        return [Fraction(str(probability)) * (int(buckets["n"].sum()) - 1) for probability in probabilities]
+    def neighbours(buckets: Buckets, rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the two values around each quantile, and the weight of the second."""
+        present = int(buckets.n.sum())
+        filled = rows - present if missing_as_median else 0
+        spots = [Fraction(str(probability)) * (present + filled - 1) for probability in probabilities]
+        ranks = np.array([[math.floor(spot) for spot in spots], [math.ceil(spot) for spot in spots]])
+        return np.clip((present - 1) / 2, ranks - filled, ranks), np.array([float(spot % 1) for spot in spots])
 
-    def holders(buckets: pd.DataFrame) -> np.ndarray:
-        ranks = [(math.floor(place), math.ceil(place)) for place in places(buckets)]
-        return np.searchsorted(buckets["n"].to_numpy().cumsum(), ranks, side="right")
+    def bits_to_read(buckets: Buckets, rows: int) -> np.ndarray:
+        is_wanted = np.isin(np.arange(len(buckets.n)), buckets.holders(neighbours(buckets, rows)[0]))
+        return is_wanted * np.where(buckets.n <= listable, 64, _BITS_PER_PASS)
 
-    def interpolated(buckets: pd.DataFrame) -> list[float]:
-        neighbours = buckets["low"].to_numpy()[holders(buckets)].tolist()
-        return [low + (high - low) * float(place % 1) for (low, high), place in zip(neighbours, places(buckets))]
+    def interpolated(buckets: Buckets, rows: int) -> list[float]:
+        places, weights = neighbours(buckets, rows)
+        return _between(*_between(*buckets.low[buckets.holders(places)], places % 1), weights).tolist()
 
-    found = _histograms(melt(df, columns), lambda buckets: parts * np.isin(np.arange(len(buckets)), holders(buckets)))
+    n_rows, found = _histograms(df.select(vector(columns), F.lit(False)), bits_to_read)
     return {
-        name: interpolated(found[position]) if position in found else [None] * len(probabilities)
+        name: interpolated(found[position], n_rows) if position in found else [None] * len(probabilities)
         for position, name in enumerate(columns)
     }
 
@@ -59,17 +102,18 @@ def column_quantiles(df: DataFrame, column: str, probabilities: Sequence[float])
 
 def equal_depth_histograms(
     df: DataFrame, columns: Sequence[str] | Column, max_share: float, label: str | None = None
-) -> dict[int, pd.DataFrame]:
-    """Per column position, ascending buckets ``(low, high, n)`` that hold one value or at most ``max_share`` of all.
+) -> dict[int, Buckets]:
+    """Per column or vector position that has values, buckets that hold one value or at most ``max_share`` of all.
 
-    With a ``label`` column, each bucket also has its ``label_sum``.
+    With a 0/1 ``label`` column, the buckets also count their positives.
     """
 
-    def parts(buckets: pd.DataFrame) -> np.ndarray:
-        excess = buckets["n"].to_numpy() / (max_share * buckets["n"].sum())
-        return np.where(excess > 1, np.ceil(8 * excess), 0)
+    def bits_to_read(buckets: Buckets, _: int) -> np.ndarray:
+        excess = buckets.n / (max_share * buckets.n.sum())
+        return np.where(excess > 1, np.ceil(np.log2(8 * excess)), 0).astype(int)
 
-    return _histograms(melt(df, columns, [F.col(label).alias("label")] if label else []), parts)
+    values = columns if isinstance(columns, Column) else vector(columns)
+    return _histograms(df.select(values, F.col(label).eqNullSafe(1) if label else F.lit(False)), bits_to_read)[1]
 
 
 def grouped_quantiles(counts: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
@@ -83,30 +127,68 @@ def grouped_quantiles(counts: DataFrame, by: Sequence[str], probabilities: Mappi
     return rows.groupBy(*by).agg(F.sum("n").alias("n_rows"), *results)
 
 
-def _histograms(values: DataFrame, parts_for: Callable[[pd.DataFrame], np.ndarray]) -> dict[int, pd.DataFrame]:
-    """Bucket the melted ``values``, then divide buckets into ``parts_for`` parts until it asks for no more."""
-    summaries = [F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n")]
-    if "label" in values.columns:
-        summaries.append(F.sum("label").alias("label_sum"))
-
-    def summarised(groups: GroupedData) -> pd.DataFrame:
-        return groups.agg(*summaries).drop("start", "part").toArrow().to_pandas()
-
-    values = values.withColumn("cell", F.expr(_GRID_CELL))
-    part = F.expr("if(size <= parts, value, floor((value - start) / (stop - start) * parts))").alias("part")
-    table = summarised(values.groupBy("position", "cell"))
-    while len(table):
-        table = table.sort_values(["position", "low"], ignore_index=True)
-        histograms = {int(position): buckets for position, buckets in table.groupby("position")}
-        parts = np.concatenate([parts_for(buckets) for buckets in histograms.values()]).astype(np.int64)
-        to_divide = (parts > 1) & (table["low"] < table["high"])
-        if not to_divide.any():
-            return histograms
-        spans = small_frame(
-            values.sparkSession,
-            table[["position", "cell", "low", "high", "n"]].assign(parts=parts)[to_divide].itertuples(index=False),
-            "position int, cell bigint, start double, stop double, size bigint, parts bigint",
-        )
-        inside = values.join(F.broadcast(spans), ["position", "cell"]).where("value BETWEEN start AND stop")
-        table = pd.concat([table[~to_divide], summarised(inside.groupBy("position", "cell", "start", part))])
-    return {}
+class _Spans(NamedTuple):
+    """The ranges of a column that a pass looks at, and how many trailing bits it leaves unread in each."""
+
+    start: np.ndarray
+    stop: np.ndarray
+    unread_bits: np.ndarray
+
+
+_EVERY_FINITE_VALUE = _Spans(*map(np.atleast_1d, (-sys.float_info.max, sys.float_info.max, _FIRST_UNREAD_BITS)))
+
+
+def _histograms(rows: DataFrame, bits_to_read: Callable[[Buckets, int], np.ndarray]) -> tuple[int, dict[int, Buckets]]:
+    """Count rows of ``(vector, is_positive)`` and bucket each position, until ``bits_to_read`` asks for no more."""
+
+    def merge(left: tuple, right: tuple) -> tuple[int, list[Buckets]]:
+        return left[0] + right[0], [ours.merge(theirs) for ours, theirs in zip(left[1], right[1], strict=True)]
+
+    n_rows, first = summarise(rows, partial(_count_batch, None), merge) or (0, [])
+    histograms = {position: buckets for position, buckets in enumerate(first) if len(buckets.n)}
+    while True:
+        spans = {}
+        for position, buckets in histograms.items():
+            bits = bits_to_read(buckets, n_rows) * (buckets.low < buckets.high)
+            if bits.any():
+                opened, histograms[position] = buckets.take(bits > 0), buckets.take(bits == 0)
+                _, differing_bits = np.frexp(_sortable_bits(opened.high) - _sortable_bits(opened.low))
+                spans[position] = _Spans(opened.low, opened.high, np.maximum(differing_bits - bits[bits > 0], 0))
+        if not spans:
+            return n_rows, histograms
+        for position, finer in zip(spans, summarise(rows, partial(_count_batch, spans), merge)[1]):
+            histograms[position] = histograms[position].merge(finer)
+
+
+def _count_batch(spans: dict[int, _Spans] | None, batch: pa.RecordBatch) -> tuple[int, list[Buckets]]:
+    columns, positives = to_matrix(batch[0]).T, np.flatnonzero(batch[1].to_numpy(zero_copy_only=False))
+    spans = spans or dict.fromkeys(range(len(columns)), _EVERY_FINITE_VALUE)
+    return batch.num_rows, [_count(columns[position], positives, ranges) for position, ranges in spans.items()]
+
+
+def _count(values: np.ndarray, positives: np.ndarray, spans: _Spans) -> Buckets:
+    # Adding 0 turns -0 into 0, which has other bits.
+    ordered, ordered_positives = np.sort(values + 0.0), np.sort(values[positives])
+    first = np.searchsorted(ordered, spans.start)
+    sizes = np.searchsorted(ordered, spans.stop, side="right") - first
+    inside = ordered[np.arange(sizes.sum()) + np.repeat(first + sizes - sizes.cumsum(), sizes)]
+    prefix = _sortable_bits(inside) & np.repeat(-1 << spans.unread_bits, sizes)
+    starts = _run_starts(prefix)
+    n = np.diff(starts, append=len(inside))
+    low, high = inside[starts], inside[starts + n - 1]
+    n_positive = np.searchsorted(ordered_positives, high, side="right") - np.searchsorted(ordered_positives, low)
+    return Buckets(prefix[starts], low, high, n, n_positive)
+
+
+def _sortable_bits(values: np.ndarray) -> np.ndarray:
+    """Integers in the same order as the doubles: their own bits, with the magnitude inverted below zero."""
+    bits = values.view(np.int64)
+    return bits ^ ((bits >> 63) & np.iinfo(np.int64).max)
+
+
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(len(ordered) > 0, ordered[1:] != ordered[:-1]))
+
+
+def _between(low: np.ndarray, high: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    return low + (high - low) * weight

@@ -10,7 +10,7 @@ from scoreloom.functions.text import number_pair
 from scoreloom.operators import profile
 from scoreloom.operators.cohorts import Comparison, compare, exceeds, group_mean_spread, is_balanced, share_above_median
 from scoreloom.operators.columns import text_columns, without_non_finite
-from scoreloom.operators.correlation import pair_correlations
+from scoreloom.operators.correlation import melt_pairs, pair_correlations
 from scoreloom.operators.filters import count_rows, in_range
 from scoreloom.operators.quantiles import column_quantiles
 from scoreloom.plans import job
@@ -84,6 +84,13 @@ def health_pair_correlations(spark: SparkSession, data: Data) -> DataFrame:
     return pair_correlations(_questionnaires(spark, data), RELATED_MEASURES)
 
 
+@job
+def health_scatter_density(spark: SparkSession, data: Data) -> DataFrame:
+    """Reduce the scatter plot of each of three pairs of measures to counts per cell of a 50 by 50 grid."""
+    points = melt_pairs(_questionnaires(spark, data), RELATED_MEASURES)
+    return profile.scatter_density(points, "a", "b", ["column_a", "column_b"])
+
+
 @job
 def health_column_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Every column with its kind, its missing values and its exact number of distinct values."""

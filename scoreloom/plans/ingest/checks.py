@@ -11,8 +11,10 @@ from scoreloom.functions.vectors import is_complete_vector
 from scoreloom.operators.columns import require_columns, union_all
 from scoreloom.operators.validation import Check, every_class_occurs, every_row, run_checks
 from scoreloom.plans import job
+from scoreloom.sources.delimited import headed_cells
+from scoreloom.sources.inference import infer_types
 from scoreloom.sources.schemas import ACTIVITIES, SENSOR_WIDTH
-from scoreloom.sources.tables import Data, load
+from scoreloom.sources.tables import Data, delivered_lines, load
 
 REQUIRED_COLUMNS = {
     "loan_applications": ["risk_score", "loan_approved", "application_date"],
@@ -51,3 +53,13 @@ def input_validation_report(spark: SparkSession, data: Data) -> DataFrame:
     return union_all(
         [run_checks(applications, application_checks), run_checks(ids, id_checks), run_checks(windows, window_checks)]
     )
+
+
+@job
+def delivered_column_types(spark: SparkSession, data: Data) -> DataFrame:
+    """Infer the type of every column in the delivered CSV files, with the counts that show why it is not narrower.
+
+    A new or renamed heading, or text in a numeric column, shows up here before it turns into nulls in a typed table.
+    """
+    cells = headed_cells(delivered_lines(spark, data, ["loans.csv", "health.csv"]))
+    return infer_types(cells, ["file_name", "heading"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.features.base import Assemble, SelectFeatures
 from scoreloom.features.numbers import MedianImputer
+from scoreloom.models.cross_validation import kfold_errors
 from scoreloom.models.linear import LinearRegression, SquaredError, minibatch_descents, with_label
 from scoreloom.models.linear_study import HOLDOUT_FOLD, LinearStudy, first_least, mean_and_std
 from scoreloom.operators.metrics import regression_scores
@@ -127,6 +128,14 @@ def cross_validation_summary(spark: SparkSession, data: Data) -> DataFrame:
     return summarise_cross_validation(_study(spark, data), RIDGE_ALPHA)
 
 
+@job
+def refit_cross_validation(spark: SparkSession, data: Data) -> DataFrame:
+    """Each fold's ridge error when the medians and the scaling are refitted too, so that nothing leaks into a fold."""
+    loans = with_plausible_risk(applications(spark, data)).select(KEY, RISK, *LOAN_NUMBERS)
+    ridge = LinearRegression(RISK, alpha=RIDGE_ALPHA, scaling="z_score")
+    return kfold_errors(Pipeline(stages=[numeric_preparation(), ridge]), loans, KEY, RISK)
+
+
 @job
 def solver_comparison(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Compare the exact solver, both descents and Spark ML's solver on one holdout."""

@@ -1,4 +1,8 @@
-"""Judging the outside models against the true labels. Every score counts, repeated ones too."""
+"""Judging the outside models against the true labels. Every score counts, repeated ones too.
+
+Applications are unique by id, so where one loan has a large share of the scores, Spark's adaptive skew handling can
+split that loan's side of the join over many tasks.
+"""
 
 from __future__ import annotations
 
@@ -70,13 +74,9 @@ def metric_parity_report(spark: SparkSession, data: Data) -> DataFrame:
     return without_non_finite(report).selectExpr("*", "abs(own_value - stock_value) AS difference")
 
 
-def with_decisions(scores: DataFrame, loans: DataFrame) -> DataFrame:
-    """Pair each finite probability, in a table or a stream, with the decision on its application."""
-    return scores.where(is_finite(PROBABILITY)).join(decided(loans), KEY)
-
-
 def _approval_pairs(spark: SparkSession, data: Data) -> DataFrame:
-    return with_decisions(load(spark, data, "outside_scores"), applications(spark, data))
+    scores = load(spark, data, "outside_scores").where(is_finite(PROBABILITY))
+    return scores.join(decided(applications(spark, data)), KEY)
 
 
 def _risk_pairs(spark: SparkSession, data: Data) -> DataFrame:

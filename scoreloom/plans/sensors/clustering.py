@@ -14,7 +14,7 @@ from scoreloom.models.clustering.kmeans import best_kmeans, points_of
 from scoreloom.models.clustering.layout import NeighbourLayout
 from scoreloom.models.clustering.ward import ward
 from scoreloom.models.pca import Components, PrincipalComponents
-from scoreloom.operators.metrics import adjusted_rand_index
+from scoreloom.operators.metrics import adjusted_rand_index, class_concentration
 from scoreloom.operators.profile import crosstab
 from scoreloom.operators.splits import class_labels
 from scoreloom.plans import job
@@ -28,7 +28,7 @@ from scoreloom.plans.sensors.windows import (
     report_left_out,
     usable_windows,
 )
-from scoreloom.runtime import cached, checkpoint, side_by_side, small_frame, spread
+from scoreloom.runtime import cached, checkpoint, lookup_table, side_by_side, small_frame, spread
 from scoreloom.sources.output import Output
 from scoreloom.sources.schemas import ACTIVITIES
 from scoreloom.sources.tables import Data
@@ -41,8 +41,8 @@ MAP_COMPONENTS = 50
 def sensor_activity_clustering(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Cluster the windows by k-means and by Ward into as many groups as there are activities.
 
-    Clusters are numbered by their smallest window. The output folder gets the activity by k-means cluster table and
-    the agreement of both clusterings with the activities.
+    Clusters are numbered by their smallest window. The output folder gets the activity by k-means cluster table, the
+    ``agreement`` of both clusterings with the activities, and each activity's ``concentration`` in a single cluster.
     """
     output = Output(spark, "sensor_activity_clustering", output_dir)
     with _reduced(spark, data, EXPLAINED_VARIANCE) as (components, windows), points_of(windows, KEY) as points:
@@ -64,6 +64,7 @@ def sensor_activity_clustering(spark: SparkSession, data: Data, output_dir: str
         lambda: output.summary(components=components.count, first_share=float(components.shares[:1].sum())),
         lambda: output.table("activity_by_cluster", crosstab(known, ACTIVITY, "kmeans_cluster")),
         lambda: output.table("agreement", adjusted_rand_index(by_method, ACTIVITY, "cluster", ["method"])),
+        lambda: output.table("concentration", class_concentration(by_method, ACTIVITY, "cluster", ["method"])),
     )
     return clusters
 
@@ -88,7 +89,7 @@ def sensor_density_map(spark: SparkSession, data: Data, output_dir: str | None =
         placed = checkpoint(NeighbourLayout(KEY).fit(windows).transform(spread(windows)).drop("features"))
     output = Output(spark, "sensor_density_map", output_dir)
     clustered = output.table("map", dbscan(placed, KEY, ["x1", "x2"], RADIUS, MIN_NEIGHBOURS))
-    sizes = output.table("cluster_sizes", cluster_sizes(clustered))
+    sizes = lookup_table(output.table("cluster_sizes", cluster_sizes(clustered)))
     return clustered.join(sizes, "cluster_id").select(*clustered.columns, F.col("n_points").alias("cluster_size"))
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreloom.features.numbers import VectorScaler
 from scoreloom.models.pca import PrincipalComponents
 from scoreloom.operators.moments import moments
+from scoreloom.operators.profile import scatter_density
 from scoreloom.plans import job
 from scoreloom.plans.sensors.windows import ACTIVITY, EXPLAINED_VARIANCE, KEY, usable_windows
+from scoreloom.runtime import checkpoint
 from scoreloom.sources.schemas import SENSOR_WIDTH
 from scoreloom.sources.tables import Data
 
@@ -46,3 +48,12 @@ def sensor_pca_projection(spark: SparkSession, data: Data) -> DataFrame:
     windows = usable_windows(spark, data)
     components = PrincipalComponents(EXPLAINED_VARIANCE).fit(windows)
     return components.transform(windows).selectExpr(KEY, ACTIVITY, "features AS scores")
+
+
+@job
+def sensor_component_scatter(spark: SparkSession, data: Data) -> DataFrame:
+    """Count each activity's windows on a grid over the first two principal components; unlabelled ones count as 0."""
+    windows = usable_windows(spark, data).fillna({ACTIVITY: 0})
+    scores = PrincipalComponents(2).fit(windows).transform(windows)
+    points = checkpoint(scores.selectExpr(ACTIVITY, "get(features, 0) AS first", "get(features, 1) AS second"))
+    return scatter_density(points, "first", "second", label=ACTIVITY)

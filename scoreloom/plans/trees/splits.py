@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.models.trees.splits import gini_curves, near_best_splits, target_rate_ranks
+from scoreloom.operators.profile import class_histograms
 from scoreloom.plans import job
 from scoreloom.plans.loans.tables import APPROVED, applications, decided
 from scoreloom.plans.trees.categorical import MUSHROOMS
@@ -16,7 +17,13 @@ from scoreloom.sources.tables import Data, load
 @job
 def student_gini_curves(spark: SparkSession, data: Data) -> DataFrame:
     """The Gini score at every threshold of every study measure, with each measure's best split marked."""
-    return gini_curves(load(spark, data, "students").where("uns IN (0, 1)"), STUDY_MEASURES, "uns")
+    return gini_curves(_graded_students(spark, data), STUDY_MEASURES, "uns")
+
+
+@job
+def student_class_histograms(spark: SparkSession, data: Data) -> DataFrame:
+    """How both classes of students spread along every study measure, which shows why one measure splits them best."""
+    return class_histograms(_graded_students(spark, data), STUDY_MEASURES, "uns")
 
 
 @job
@@ -30,3 +37,7 @@ def category_target_rate_rank(spark: SparkSession, data: Data) -> DataFrame:
     """Rank the values of every mushroom trait by their share of poisonous specimens."""
     ranks = target_rate_ranks(MUSHROOMS.labelled(spark, data), MUSHROOMS.features, F.col(MUSHROOMS.label) == "p")
     return ranks.withColumnsRenamed({"n_positive": "n_poisonous", "positive_share": "poisonous_share"})
+
+
+def _graded_students(spark: SparkSession, data: Data) -> DataFrame:
+    return load(spark, data, "students").where("uns IN (0, 1)")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import functools
+import gc
 import operator
 import shutil
 import tempfile
 import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from pathlib import Path
 from typing import Any
 
@@ -18,16 +20,22 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SESSION_DEFAULTS = {
+# Settings that only affect speed and can be changed in a running session.
+SQL_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a method of over 8,000 bytes, so wide projections run far faster outside a fused stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.maxFields": "34",
+}
+
+STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles a longer method, so very wide projections run faster outside a fused stage.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column expression takes some twenty calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Local TCP often adds a 40 ms delay to a short Python task, and iterative fits run thousands of those. On a cluster
@@ -35,6 +43,7 @@ SESSION_DEFAULTS = {
 LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true", "spark.sql.shuffle.partitions": "8"}
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 _setup_lock = threading.Lock()
 _shipped_to: set[str] = set()
@@ -43,8 +52,16 @@ _shipped_to: set[str] = set()
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session with the settings that suit this library. Any other session works too."""
     local = LOCAL_DEFAULTS if master and master.startswith("local") else {}
-    builder = SparkSession.builder.appName("scoreloom").config(map=SESSION_DEFAULTS | local | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("scoreloom").config(map=STARTUP_DEFAULTS | local | (settings or {}))
+    return with_sql_defaults((builder.master(master) if master else builder).getOrCreate())
+
+
+def with_sql_defaults(spark: SparkSession) -> SparkSession:
+    """Give a session those of the ``SQL_DEFAULTS`` that nobody has set on it."""
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -87,6 +104,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
 
 
+def for_many_passes(scan: DataFrame) -> AbstractContextManager[DataFrame]:
+    """A small scan, :func:`spread` and :func:`cached`. A large one is cheaper to read again than to keep."""
+    dealt = spread(scan)
+    return nullcontext(scan) if dealt is scan else cached(dealt)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -134,6 +157,18 @@ def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
     return df.hint("broadcast") if rows <= MAX_BROADCAST_ROWS else df
 
 
+def lookup_table(df: DataFrame) -> DataFrame:
+    """Compute a narrow table that a large one will be joined to, and broadcast it if it turns out to be small.
+
+    Left alone, Spark would learn its size only after shuffling the large side, often by a handful of keys. A table
+    that is not small is checkpointed for a shuffle join, in which Spark splits the hot keys.
+    """
+    head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if len(head) > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+        return checkpoint(df)
+    return df.sparkSession.createDataFrame(head, df.schema).hint("broadcast")
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, whether or not the executors have it installed."""
     context = spark.sparkContext
@@ -146,6 +181,12 @@ def ship_package(spark: SparkSession) -> None:
             _shipped_to.add(context.applicationId)
 
 
+@functools.cache
+def settle_worker() -> None:
+    """In a task, exempt the imported modules from the garbage collection after each task; it outlasts a short one."""
+    gc.freeze()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything matches ``path`` on the file system that Spark would read it from."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

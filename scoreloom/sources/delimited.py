@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.sql import array_literal, literal, quoted
 from scoreloom.functions.text import csv_fields, parse_as
+from scoreloom.runtime import lookup_table
 
 # The spellings of a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "None", "null", "NULL")
@@ -46,7 +47,7 @@ def parse_csv(lines: DataFrame, layout: CsvLayout) -> DataFrame:
             F.size("fields").alias("width"),
             F.expr(f"transform({_headings(layout)}, h -> int(array_position(fields, h)) - 1)").alias("places"),
         )
-        data = data.join(headers, _FILE, "left")
+        data = data.join(lookup_table(headers), _FILE, "left")
         places = [f"places[{index}]" for index in range(len(layout.types))]
     else:
         data = data.withColumn("width", F.lit(len(layout.types)))
@@ -65,6 +66,15 @@ def parse_csv(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     return data.selectExpr(*lines.columns, reason, *texts).withColumns(typed)
 
 
+def headed_cells(lines: DataFrame) -> DataFrame:
+    """``(batch_id, file_name, heading, value)`` for every column of the lines that :func:`parse_csv` would accept."""
+    headers = lookup_table(_header_fields(lines).withColumnRenamed("fields", "headings"))
+    data = lines.where("line_no != 1 AND line_text != ''").withColumn("fields", csv_fields("line_text"))
+    fitting = data.join(headers, _FILE).where("fields IS NOT NULL AND size(fields) <= size(headings)")
+    cells = fitting.select(*_FILE, F.inline(F.arrays_zip("headings", "fields")).alias("heading", "value"))
+    return cells.replace(list(NULL_TOKENS), None, "value")
+
+
 def absent_columns(lines: DataFrame, layout: CsvLayout) -> list[str]:
     """The columns of a layout whose heading no file has."""
     if not layout.headings:

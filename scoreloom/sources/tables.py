@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.operators.ordering import ranked
-from scoreloom.runtime import checkpoint, path_exists
+from scoreloom.runtime import checkpoint, path_exists, with_sql_defaults
 from scoreloom.sources import schemas
 from scoreloom.sources.delimited import CsvLayout, absent_columns, parse_csv
+from scoreloom.sources.inference import read_csv
 from scoreloom.sources.lines import accepted, read_lines, rejected
 from scoreloom.sources.matrices import pair_matrix_lines, parse_matrix_lines
 from scoreloom.sources.output import log
@@ -27,7 +28,7 @@ def loan_layout(types: Mapping[str, str]) -> CsvLayout:
 HEALTH_LAYOUT = CsvLayout(schemas.HEALTH_TYPES)
 MUSHROOM_LAYOUT = CsvLayout(dict.fromkeys(("edibility", *schemas.MUSHROOM_TRAITS), "string"), has_header=False)
 
-# The key and file layout of every table that may be delivered as CSV.
+# The key and file layout of the tables whose CSV form is known. Any other gets its types from its values.
 _CSV_TABLES = {
     "loan_applications": ("loan_id", loan_layout(schemas.APPLICATION_TYPES)),
     "loan_requests": ("loan_id", loan_layout(schemas.REQUEST_TYPES)),
@@ -45,16 +46,15 @@ def load(spark: SparkSession, data: Data, table: str) -> DataFrame:
 
     In a folder it is ``<table>.parquet``, or else a text delivery named ``<table>.csv``, ``<table>.data`` or
     ``<table>``; each may be a file or a folder. Text is parsed once and checkpointed. Rows without a key are
-    numbered from 0 in file order.
+    numbered from 0 in file order. Every job starts here, so this is also where a session that was not built by
+    this library gets its :func:`~scoreloom.runtime.with_sql_defaults`.
     """
-    path = locate(spark, data, table)
+    path = locate(with_sql_defaults(spark), data, table)
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
     if table == "sensor_windows":
         return _read_sensor_files(spark, path)
-    if table not in _CSV_TABLES:
-        raise ValueError(f"{table} can only be read from a path that ends in .parquet, not from {path}.")
-    return _read_csv_files(spark, path, *_CSV_TABLES[table])
+    return _read_csv_files(spark, path, *_CSV_TABLES[table]) if table in _CSV_TABLES else read_csv(spark, path)
 
 
 def locate(spark: SparkSession, data: Data, table: str) -> str:

@@ -12,9 +12,9 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.features.base import SelectFeatures
+from scoreloom.features.base import Branches, SelectFeatures
 from scoreloom.features.categories import ModeImputer, RareLevelFolder
-from scoreloom.features.numbers import MedianImputer, Winsorizer
+from scoreloom.features.numbers import Winsorizer
 from scoreloom.functions.vectors import vector
 from scoreloom.plans import job
 from scoreloom.plans.loans.tables import KEY, RISK, applications, with_plausible_risk
@@ -44,8 +44,8 @@ def stream_request_features(spark: SparkSession, data: Data, output_dir: str | N
 
     def fit() -> PipelineModel:
         inputs = SelectFeatures([*LOAN_NUMBERS, *LOAN_TEXTS], [KEY])
-        cleaning = Pipeline(stages=[inputs, MedianImputer(), Winsorizer(), RareLevelFolder(), ModeImputer()])
-        return cleaning.fit(applications(spark, data))
+        cleaning = Branches([[Winsorizer(impute=True)], [RareLevelFolder(), ModeImputer()]])
+        return Pipeline(stages=[inputs, cleaning]).fit(applications(spark, data))
 
     output = Output(spark, "stream_request_features", output_dir)
     cleaned = _fitted_once(fit, output).transform(read_stream(spark, data, "loan_requests", REQUEST_TYPES))

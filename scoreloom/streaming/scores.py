@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scoreloom.functions.numeric import is_finite
 from scoreloom.operators.filters import in_range
-from scoreloom.operators.metrics import confusion_counts, confusion_rates
+from scoreloom.operators.metrics import CONFUSION_CELLS, DECISION_THRESHOLD, confusion_cells, confusion_rates
 from scoreloom.plans import job
-from scoreloom.plans.loans.tables import APPROVED, KEY, applications
-from scoreloom.plans.scores.evaluation import PROBABILITY, with_decisions
+from scoreloom.plans.loans.tables import APPROVED, KEY, applications, decided
+from scoreloom.plans.scores.evaluation import PROBABILITY
 from scoreloom.plans.scores.template import read_template
 from scoreloom.sources.output import Output
 from scoreloom.sources.schemas import SCORE_TYPES
@@ -25,18 +26,22 @@ _ID_PARTITIONS = 4096
 def stream_daily_metrics(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Keep the table ``metrics`` current with each outside model's confusion counts and rates per day.
 
-    There is no watermark, because a late score must still count towards its own day. The state is four counts per
-    model and day.
+    There is no watermark, because a late score must still count towards its own day. The table is the only state.
     """
-    day = ["model_name", "score_date"]
+    decisions, day = decided(applications(spark, data)).select(KEY, APPROVED), ["model_name", "score_date"]
 
-    def revise(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, day, "left_anti").unionByName(changed)
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*day).agg(*(F.sum(n).alias(n) for n in CONFUSION_CELLS)).withColumns(confusion_rates())
 
-    pairs = with_decisions(read_stream(spark, data, "outside_scores", SCORE_TYPES), applications(spark, data))
-    dated = pairs.withColumn("score_date", F.col("scored_at").cast("date"))
-    metrics = dated.groupBy(*day).agg(*confusion_counts(APPROVED, PROBABILITY)).withColumns(confusion_rates())
-    return upsert(metrics, revise, "score_date", Output(spark, "stream_daily_metrics", output_dir), "metrics")
+    def count(scores: DataFrame) -> DataFrame:
+        # Counting before the join keeps a loan with very many scores from being a hot key.
+        verdict = (F.col(PROBABILITY) >= DECISION_THRESHOLD).cast("int").alias("predicted")
+        pairs = scores.groupBy(KEY, *day, verdict).count().join(decisions, KEY)
+        return add_up(pairs.withColumns(confusion_cells(APPROVED, "predicted", F.col("count"))))
+
+    usable = read_stream(spark, data, "outside_scores", SCORE_TYPES).where(is_finite(PROBABILITY))
+    dated = usable.select(KEY, "model_name", PROBABILITY, F.col("scored_at").cast("date").alias("score_date"))
+    return upsert(dated, count, add_up, "score_date", Output(spark, "stream_daily_metrics", output_dir), "metrics")
 
 
 @job
@@ -48,12 +53,15 @@ def stream_submission_upsert(spark: SparkSession, data: Data, output_dir: str |
     template, output = read_template(spark, data), Output(spark, "stream_submission_upsert", output_dir)
     newest_first = Window.partitionBy(KEY).orderBy(F.desc("scored_at"), F.desc(APPROVED), "model_name")
 
-    def keep_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    def newest(scores: DataFrame) -> DataFrame:
         # Spark applies the rank limit before the shuffle, so a loan with very many scores is no hot key.
-        placed = stored.unionByName(arrived).withColumn("place", F.row_number().over(newest_first))
-        return placed.where("place = 1").drop("place").join(template, KEY, "left_semi")
+        return scores.withColumn("place", F.row_number().over(newest_first)).where("place = 1").drop("place")
+
+    def newest_listed(scores: DataFrame) -> DataFrame:
+        return newest(scores).join(template, KEY, "left_semi")
 
     valid = read_stream(spark, data, "outside_scores", SCORE_TYPES).where(in_range(PROBABILITY, 0, 1))
     id_range = F.expr(f"pmod({KEY} DIV {IDS_PER_PARTITION}, {_ID_PARTITIONS})").alias("id_range")
-    scores = valid.select(KEY, F.col(PROBABILITY).alias(APPROVED), "model_name", "scored_at", id_range)
-    return template.join(upsert(scores, keep_newest, "id_range", output, "submission").drop("id_range"), KEY, "left")
+    arriving = valid.select(KEY, F.col(PROBABILITY).alias(APPROVED), "model_name", "scored_at", id_range)
+    stored = upsert(arriving, newest_listed, newest, "id_range", output, "submission")
+    return template.join(stored.drop("id_range"), KEY, "left")

@@ -19,6 +19,8 @@ from scoreloom.sources.tables import Data, locate
 MAX_BYTES_PER_BATCH = 64 * 2**30
 _MAX_PARTITIONS_PER_BATCH = 100_000
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def read_stream(spark: SparkSession, data: Data, table: str, types: Mapping[str, str]) -> DataFrame:
     """The Parquet files of a table, present and future, as a stream with a declared schema."""
@@ -35,31 +37,32 @@ def append(stream: DataFrame, output: Output, name: str) -> DataFrame:
 
 
 def upsert(
-    stream: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], partition: str, output: Output, name: str
+    stream: DataFrame, changes_in: Transform, combine: Transform, partition: str, output: Output, name: str
 ) -> DataFrame:
     """Merge each batch into a partitioned Parquet table, and return that table.
 
-    ``merge`` takes the stored rows of the partitions that a batch touches, and the batch, and gives their new rows.
-    Those are staged in full before any partition is replaced. A batch that is replayed after a failure finds its
-    staged rows and only repeats the replacement, so nothing is lost or applied twice.
+    ``changes_in`` turns a batch into rows like the table's. They are stacked with the stored rows of the partitions
+    they touch, and ``combine`` reduces those to one row per key. The result is staged in full before any partition is
+    replaced. A batch that is replayed after a failure finds its staged rows and only repeats the replacement, so
+    nothing is lost or applied twice.
     """
     spark, table, staging = output.spark, output.path(name), output.path(f"staging/{name}")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        staged = f"{staging}/batch={batch_id}"
-        with cached(batch):
-            touched = collect_at_most(batch.select(partition).distinct(), _MAX_PARTITIONS_PER_BATCH, "partitions")
-            if not touched:
-                return
-            if not (path_exists(spark, staged) and path_exists(spark, f"{staging}/_SUCCESS")):
-                stored = _stored(batch, table).where(F.col(partition).isin([row[0] for row in touched]))
-                merged = merge(stored, batch).withColumn("batch", F.lit(batch_id))
+        staged, changes = f"{staging}/batch={batch_id}", changes_in(batch)
+        if not (path_exists(spark, staged) and path_exists(spark, f"{staging}/_SUCCESS")):
+            with cached(changes):
+                touched = collect_at_most(changes.select(partition).distinct(), _MAX_PARTITIONS_PER_BATCH, "partitions")
+                if not touched:
+                    return
+                stored = _stored(changes, table).where(F.col(partition).isin([row[0] for row in touched]))
+                merged = combine(changes.unionByName(stored)).withColumn("batch", F.lit(batch_id))
                 merged.write.option("partitionOverwriteMode", "static").parquet(staging, "overwrite", "batch")
-        replacement = _stored(batch, staged).hint("rebalance", partition)
+        replacement = _stored(changes, staged).hint("rebalance", partition)
         replacement.write.option("partitionOverwriteMode", "dynamic").parquet(table, "overwrite", partition)
 
-    _run(stream.writeStream.outputMode("update").foreachBatch(apply), output, name)
-    return _stored(stream, table)
+    _run(stream.writeStream.foreachBatch(apply), output, name)
+    return _stored(changes_in(small_frame(spark, [], stream.schema)), table)
 
 
 def _run(writer: DataStreamWriter, output: Output, name: str) -> None:

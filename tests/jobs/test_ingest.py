@@ -1,6 +1,7 @@
 import csv
 import math
 from decimal import Decimal, InvalidOperation
+from itertools import zip_longest
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,7 @@ import pytest
 
 from scoreloom.plans.health.reports import health_survey_questions
 from scoreloom.plans.ingest import deliveries
-from scoreloom.plans.ingest.checks import input_validation_report
+from scoreloom.plans.ingest.checks import delivered_column_types, input_validation_report
 from scoreloom.sources.schemas import HEALTH_TYPES
 from tests.tables import assert_same, read, to_pandas
 
@@ -47,6 +48,23 @@ def write_files(lines: pd.DataFrame, folder) -> str:
     return str(folder)
 
 
+def test_delivered_column_types(spark, data):
+    cells = []
+    for (name, _), lines in read(data, "landing_lines").sort_values("line_no").groupby(["file_name", "batch_id"]):
+        if name.endswith(".csv"):
+            header, *rows = filter(None, map(fields_of, lines.line_text))
+            cells += [(name, *cell) for row in rows if len(row) <= len(header) for cell in zip_longest(header, row)]
+    expected = []
+    for column, texts in pd.DataFrame(cells).groupby([0, 1])[2]:
+        values = [text for text in texts if typed(text, "string") is not None]
+        numbers = [text for text in values if typed(text, "double") is not None]
+        whole = [text for text in numbers if text.strip(" +-").isdigit() and abs(int(text)) < 2**63]
+        kind = "string" if not values or numbers != values else "double" if whole != values else "bigint"
+        expected.append((*column, len(texts) - len(values), len(values), len(numbers), len(whole), kind))
+    result = delivered_column_types(spark, data)
+    assert_same(result, pd.DataFrame(expected, columns=result.columns), ["file_name", "heading"])
+
+
 @pytest.mark.parametrize("file_name", CSV_JOBS)
 def test_csv_lines_are_read_as_the_csv_module_reads_them(spark, data, tmp_path, file_name):
     result = CSV_JOBS[file_name](spark, data, tmp_path)

@@ -57,6 +57,16 @@ def test_weights(spark, data, rows):
     assert result.weight[result.term == "legacy_fee"].tolist() == [0, 0]
 
 
+def test_refitted_folds_learn_nothing_from_their_own_rows(spark, data, rows):
+    expected = []
+    for fold in range(5):
+        own = rows.fold == fold
+        filled = brute.filled(rows.loans[NUMBERS], rows.loans[NUMBERS][~own]).to_numpy()
+        x = brute.z_score(filled, filled[~own])
+        expected.append((fold, own.sum(), brute.mse(brute.ridge(x[~own], rows.y[~own], 1), x[own], rows.y[own])))
+    assert_same(linear.refit_cross_validation(spark, data), pd.DataFrame(expected, columns=["fold", "n_rows", "mse"]))
+
+
 def test_holdout_metrics_use_training_statistics_only(spark, data, rows):
     held_out = brute.is_held_out(rows.loans.loan_id)
     x = brute.filled(rows.loans[NUMBERS], rows.loans[NUMBERS][~held_out]).to_numpy()

@@ -46,6 +46,13 @@ def test_principal_components(spark, data, windows, vectors):
     assert_same(structure.sensor_pca_projection(spark, data), expected, atol=1e-8)
 
 
+def test_component_scatter(spark, data, windows, scores):
+    first, second = np.minimum(50 * (scores - scores.min(axis=0)) / np.ptp(scores, axis=0), 49).astype(int).T[:2]
+    cells = pd.DataFrame({"bin_first": first, "bin_second": second, "activity": windows.activity.fillna(0)})
+    expected = cells.value_counts().reset_index(name="n_points")
+    assert_same(structure.sensor_component_scatter(spark, data), expected, list(cells))
+
+
 def test_elbow(spark, data, scores):
     elbow = to_pandas(clustering.kmeans_elbow(spark, data))
     assert elbow[["k", "n_windows", "n_components"]].to_numpy().tolist() == [[k, *scores.shape] for k in range(1, 7)]
@@ -65,6 +72,7 @@ def test_clusterings_are_as_tight_as_single_machine_ones(spark, data, windows, s
     assert summary(tmp_path)["components"] == scores.shape[1]
     assert summary(tmp_path, "windows")["broken_vector"] == len(read(data, "sensor_windows")) - len(windows)
     assert pd.read_parquet(tmp_path / "agreement").adjusted_rand_index.between(0.2, 1).tolist() == [True, True]
+    assert pd.read_parquet(tmp_path / "concentration").share.between(1 / 6, 1).sum() == 12
     totals = pd.read_parquet(tmp_path / "activity_by_cluster").groupby("kind").n_rows.sum()
     assert totals.tolist() == [windows.activity.between(1, 6).sum()] * 4
 

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from scoreloom.models.trees import level
 from scoreloom.models.trees.splits import gini_curves
 from scoreloom.models.trees.tree import CATEGORICAL, REAL, DecisionTree
 from tests import brute
@@ -48,6 +49,21 @@ def test_levels_on_the_cluster_and_branches_in_tasks_make_the_same_tree(spark, m
     assert_same(learner.fit(spark.createDataFrame(mixed)).describe().select(columns), expected[columns])
 
 
+@pytest.mark.parametrize("regression", [False, True])
+def test_pruning_by_coarse_buckets_never_loses_the_best_cut(spark, monkeypatch, regression):
+    monkeypatch.setattr(level, "BUCKETS_PER_FEATURE", 12)
+    random, size = np.random.default_rng(1), 6000
+    rows = pd.DataFrame({"g": np.arange(size) % 30, "a": random.normal(size=size), "b": random.random(size).round(2)})
+    rows["y"] = (rows.g / 10 * np.sin(rows.g * rows.a / 8) + random.normal(size=size)).round().clip(-1, 1)
+    learner = DecisionTree({"a": REAL, "b": REAL}, "y", regression=regression, max_depth=1, min_leaf=3, by=["g"])
+    roots = learner.fit(spark.createDataFrame(rows)).describe().where("node_id = 1").select("g", "feature", "threshold")
+    expected = [
+        {"g": g, **brute.tree(part[["a", "b"]], part.y.to_numpy(), depth=1, min_leaf=3, regression=regression)[1]}
+        for g, part in rows.groupby("g")
+    ]
+    assert_same(roots, pd.DataFrame(expected)[roots.columns])
+
+
 def test_both_ways_of_predicting_send_unseen_and_missing_values_right(spark, mixed):
     model = DecisionTree(FEATURES, "label", max_depth=3).fit(spark.createDataFrame(mixed))
     new = mixed.assign(kind=mixed.kind.where(mixed.id % 3 > 0, "unseen"), a=mixed.a.where(mixed.id % 4 > 0))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreloom.features.base import NotFittedError
+from scoreloom.models import svm
 from scoreloom.models.cross_validation import kfold_errors, leave_one_out_errors
 from scoreloom.models.linear import LinearRegression
 from scoreloom.models.linear_study import LinearStudy
@@ -74,7 +75,10 @@ def test_leave_one_out_equals_refits_even_for_a_row_that_decides_a_weight_alone(
     assert LinearStudy.of(rows.where("id = 0"), "id", "y").leave_one_out(1).first()[2:] == (None, None)
 
 
-def test_support_vector_machines_reach_the_optimum(spark):
+@pytest.mark.parametrize("newton_width", [3, 10], ids=["quasi_newton", "newton"])
+def test_support_vector_machines_reach_the_optimum(spark, monkeypatch, newton_width):
+    monkeypatch.setattr(svm, "_MAX_NEWTON_WIDTH", newton_width)
+    monkeypatch.setattr(svm, "_LEADING_AXES", 2)
     random = np.random.default_rng(0)
     y = random.integers(0, 3, 300)
     x = random.normal(size=(300, 4)) * [1, 10, 0.1, 0] + y[:, None] ** [1, 3, 0, 0]

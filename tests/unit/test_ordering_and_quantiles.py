@@ -4,7 +4,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from scoreloom.operators.ordering import first_of_best, running_sums, sort_positions
+from scoreloom import runtime
+from scoreloom.operators import quantiles as quantiles_module
+from scoreloom.operators.ordering import first_of_best, ranked, running_sums, sort_positions
 from scoreloom.operators.quantiles import equal_depth_histograms, grouped_quantiles, quantiles
 from tests.tables import assert_same
 
@@ -34,6 +36,17 @@ def test_running_sums_cross_buckets_of_hot_and_null_groups(spark):
     assert_same(running_sums(shuffled, ["x"], {"w": F.col("w")}, ["g"], following="x"), expected)
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_ranks_cross_the_partitions_of_hot_and_null_groups(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", broadcast_limit)
+    random = np.random.default_rng(0)
+    groups = random.choice(np.array(["hot", "cold", None]), 900, p=[0.8, 0.1, 0.1])
+    rows = pd.DataFrame({"x": random.permutation(900), "g": groups})
+    grouped = rows.groupby("g", dropna=False).x
+    expected = rows.assign(rank=grouped.rank(ascending=False), group_size=grouped.transform("size"))
+    assert_same(ranked(spark.createDataFrame(rows), [F.desc("x")], ["g"]), expected)
+
+
 def test_sorting_by_column_number_puts_nulls_last_and_ties_by_key(spark):
     rows = spark.createDataFrame([(4, None), (3, 2.0), (1, None), (2, 2.0), (5, -1.0)], "id int, x double")
     assert [row.id for row in sort_positions(rows, 1, "id").orderBy("sort_position").collect()] == [5, 2, 3, 1, 4]
@@ -45,12 +58,22 @@ def test_near_ties_go_to_the_first(spark):
     assert sorted(best.select("g", "place").collect()) == [("a", 2), ("b", 2)]
 
 
-def test_quantiles_are_exact_on_hard_distributions(spark, hard_columns):
+@pytest.mark.parametrize("listed_per_pass", [0, 2_000_000])
+def test_quantiles_are_exact_on_hard_distributions(spark, monkeypatch, hard_columns, listed_per_pass):
+    monkeypatch.setattr(quantiles_module, "_VALUES_LISTED_PER_PASS", listed_per_pass)
     found = quantiles(spark.createDataFrame(pa.table(hard_columns)).repartition(5), list(hard_columns), PROBABILITIES)
     for name, values in hard_columns.items():
         assert found[name] == pytest.approx(np.quantile(values[np.isfinite(values)], PROBABILITIES), rel=1e-12, abs=0)
 
 
+def test_quantiles_of_columns_filled_with_their_median(spark):
+    values = np.random.default_rng(0).normal(size=101)
+    table = pd.DataFrame({f"has_{n}": np.where(np.arange(101) < n, values, np.nan) for n in (1, 2, 40, 99)})
+    probabilities = [step / 40 for step in range(41)]
+    found = quantiles(spark.createDataFrame(table), list(table), probabilities, missing_as_median=True)
+    np.testing.assert_allclose(pd.DataFrame(found), table.fillna(table.median()).quantile(probabilities))
+
+
 def test_quantiles_of_few_values(spark):
     values = [(1, 7, None), (2, None, None), (4, None, None), (10, None, None)]
     rows = spark.createDataFrame(values, "a int, b int, c int")
@@ -63,7 +86,7 @@ def test_equal_depth_buckets_are_light_or_single_valued(spark, hard_columns):
     histograms = equal_depth_histograms(spark.createDataFrame(pa.table(columns)), list(columns), 0.01)
     for position, values in enumerate(columns.values()):
         buckets, finite = histograms[position], np.isfinite(values).sum()
-        assert buckets.n.sum() == finite and (buckets.low.to_numpy()[1:] > buckets.high.to_numpy()[:-1]).all()
+        assert buckets.n.sum() == finite and (buckets.low[1:] > buckets.high[:-1]).all()
         assert ((buckets.n <= 0.01 * finite) | (buckets.low == buckets.high)).all()
 
 

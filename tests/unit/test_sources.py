@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from scoreloom import cli, runtime
 from scoreloom.sources.delimited import CsvLayout, parse_csv
+from scoreloom.sources.inference import read_csv
 from scoreloom.sources.lines import accepted, read_lines, rejected
 from scoreloom.sources.output import Output
 from scoreloom.sources.tables import load
@@ -47,6 +48,14 @@ def test_a_header_is_never_data_and_a_headerless_file_loses_no_line(spark, tmp_p
     assert load(spark, str(tmp_path), "mushrooms").collect() == [(0, "p", *"?" * 22)]
 
 
+def test_types_are_inferred_past_every_spelling_of_missing(spark, tmp_path):
+    (tmp_path / "any.csv").write_text('n,Size (cm/s.),note,empty\n1,NA,7,\nNone, 2.5 ,"a,""b""",null\n3,4,?,\n')
+    table = load(spark, str(tmp_path), "any")
+    assert table.dtypes == [("n", "bigint"), ("Size (cm/s.)", "double"), ("note", "string"), ("empty", "string")]
+    assert table.collect() == [(1, None, "7", None), (None, 2.5, 'a,"b"', None), (3, 4, "?", None)]
+    assert read_csv(spark, f"{tmp_path}/any.csv", names=list("abcd")).first().a == "n"
+
+
 def test_sensor_windows_from_matrix_files(spark, tmp_path):
     for split, labels in (("train", [3, 1]), ("test", [6])):
         (tmp_path / split).mkdir()
@@ -77,6 +86,14 @@ def test_outputs_default_to_the_shared_folder(spark):
     assert Output(spark, "test").folder.startswith(runtime.shared_folder(spark))
 
 
+def test_sql_defaults_never_replace_a_setting(spark):
+    other = spark.newSession()
+    chosen, left_open = list(runtime.SQL_DEFAULTS)[:2]
+    other.conf.set(chosen, "false")
+    runtime.with_sql_defaults(other)
+    assert (other.conf.get(chosen), other.conf.get(left_open)) == ("false", runtime.SQL_DEFAULTS[left_open])
+
+
 def test_command_line(spark, small_data, tmp_path, capsys):
     cli.main([])
     assert "stratified_holdout_split" in capsys.readouterr().out
