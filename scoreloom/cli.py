@@ -1,10 +1,11 @@
-"""Run a job from the command line: ``python -m scoreloom JOB --data FOLDER --output FOLDER``."""
+"""Run a job from the command line: ``scoreloom JOB --data FOLDER --output FOLDER``."""
 
 from __future__ import annotations
 
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -27,27 +28,45 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and write its main result as the table ``result``; without a job, list them all."""
     jobs = all_jobs()
-    parser = argparse.ArgumentParser(prog="scoreloom", description="Run a job, or list the jobs if none is named.")
-    parser.add_argument("job", nargs="?", choices=jobs, metavar="JOB")
+    parser = _parser(list(jobs))
+    options = parser.parse_args(arguments)
+    if options.help:
+        print(inspect.getdoc(jobs[options.job]) if options.job else parser.format_help())
+    elif options.job is None:
+        for name, function in jobs.items():
+            print(f"{name:32} {inspect.getdoc(function).splitlines()[0]}")
+    elif options.output and (options.data or options.table):
+        _run(jobs[options.job], options)
+    else:
+        parser.error("a job needs --output, and --data or --table")
+
+
+def _parser(names: list[str]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("scoreloom", description="Run a job, or list them all.", add_help=False)
+    parser.add_argument("job", nargs="?", choices=names, metavar="JOB")
+    parser.add_argument("-h", "--help", action="store_true", help="show this help, or what the named job does")
     inputs = parser.add_mutually_exclusive_group()
     inputs.add_argument("--data", metavar="FOLDER", help="the folder that holds the input tables under their names")
-    inputs.add_argument("--table", action="append", metavar="NAME=PATH", help="one input table; may be repeated")
+    inputs.add_argument("--table", action="append", type=_pair, metavar="NAME=PATH", help="one input table")
     parser.add_argument("--output", metavar="FOLDER", help="where the result and the reports go")
+    parser.add_argument("--set", action="append", type=_pair, metavar="NAME=NUMBER", help="a job's optional argument")
     parser.add_argument("--master", help="a Spark master such as local[8]; leave it out under spark-submit")
-    options = parser.parse_args(arguments)
+    return parser
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, sign, value = text.partition("=")
+    if not sign:
+        raise argparse.ArgumentTypeError(f"{text!r} has no '='")
+    return name, value
 
-    if options.job is None:
-        for name, function in jobs.items():
-            print(f"{name:32} {inspect.getdoc(function).splitlines()[0]}")
-        return
-    if not options.output or not (options.data or options.table):
-        parser.error("a job needs --output, and --data or --table")
-    if not all("=" in entry for entry in options.table or ()):
-        parser.error("--table takes NAME=PATH")
 
+def _run(function: Callable[..., DataFrame], options: argparse.Namespace) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("scoreloom").setLevel(logging.INFO)
-    spark, function = build_session(options.master), jobs[options.job]
-    data = options.data or dict(entry.split("=", 1) for entry in options.table)
-    reports = {"output_dir": options.output} if "output_dir" in inspect.signature(function).parameters else {}
-    Output(spark, options.job, options.output).table("result", function(spark, data, **reports)).show(truncate=40)
+    settings = {name: json.loads(value) for name, value in options.set or ()}
+    if "output_dir" in inspect.signature(function).parameters:
+        settings["output_dir"] = options.output
+    spark = build_session(options.master)
+    result = function(spark, options.data or dict(options.table), **settings)
+    Output(spark, options.job, options.output).table("result", result).show(truncate=40)

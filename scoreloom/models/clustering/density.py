@@ -12,6 +12,8 @@ import math
 from collections.abc import Sequence
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from scoreloom.functions.numeric import is_finite
 from scoreloom.functions.sql import literal
 from scoreloom.operators.columns import union_all
 from scoreloom.operators.components import connected_components
-from scoreloom.runtime import checkpoint, shuffle_partitions
+from scoreloom.runtime import checkpoint, ship_package, shuffle_partitions
 
 NOISE = -1
 SITES_PER_CELL = 48
@@ -52,18 +54,19 @@ def dbscan(
 
     sites, cells = _divide_into_cells(sites, space, sites_per_cell)
     whole, rim = _pairs_of_cells(cells, space, min_points)
-    counted = _count_neighbours(sites, whole, rim, space).withColumn("core", F.col("n_neighbours") >= min_points)
-    labelled = _label_sites(checkpoint(counted), whole, rim, space)
+    packed = _packed(sites.withColumn("core", F.lit(False)), space)
+    touching = checkpoint(_contacts(rim, packed, packed, space).select("a", "b", "both_full", "sites.site", "reached"))
+    counted = _count_neighbours(sites, whole, touching).withColumn("core", F.col("n_neighbours") >= min_points)
+    labelled = _label_sites(checkpoint(counted), whole, touching, space)
     return points.join(labelled, space.axes).select(*df.columns, "n_neighbours", "role", "cluster_id")
 
 
 class _Space:
-    """Distance tests on two structs ``a`` and ``b``, which are sites or the boxes of cells."""
+    """The grid, and distance tests on the bounding boxes of two cells ``a`` and ``b``."""
 
     def __init__(self, axes: list[str], radius: float):
         self.axes, self.radius = axes, radius
         self.cell_side = 0.99 * radius / math.sqrt(len(axes))
-        self.sites_touch = self.within("a.{0} - b.{0}")
         self.boxes_touch = self.within("greatest(a.low{0} - b.high{0}, b.low{0} - a.high{0}, 0D)")
         self.boxes_enclosed = self.within("greatest(a.high{0} - b.low{0}, b.high{0} - a.low{0})")
 
@@ -98,66 +101,95 @@ def _divide_into_cells(sites: DataFrame, space: _Space, sites_per_cell: int) ->
 
 
 def _pairs_of_cells(levels: list[DataFrame], space: _Space, min_points: int) -> tuple[DataFrame, DataFrame]:
-    """The ordered pairs ``(a, b)`` of cells that are wholly in reach, and of small cells that are partly in reach.
+    """The ordered pairs of cells that are wholly in reach, and those of small cells that are partly in reach.
 
-    A pair only counts as whole if each cell has enough points to make all points of the other core points.
+    ``a`` and ``b`` name the cells by their first site. A cell is full if it has enough points to make all within
+    reach of them core points, and a pair only counts as whole if both cells are full.
     """
     reach = math.ceil(space.radius / space.cell_side)
     steps = F.lit([list(step) for step in product(range(-reach, reach + 1), repeat=len(space.axes))])
-    lines = [f"{space.grid_line(f'a.low{axis}')} + step[{index}]" for index, axis in enumerate(space.axes)]
-    around = levels[0].select(F.struct("*").alias("a"), F.explode(steps).alias("step"))
-    nearby = around.selectExpr("a", f"concat_ws(',', {', '.join(lines)}) AS cell")
-    pairs = nearby.join(levels[0].selectExpr("cell", "struct(*) AS b"), "cell").select("a", "b")
-
-    is_whole = space.boxes_enclosed & (F.least("a.points", "b.points") >= min_points)
-    verdict = F.when(is_whole, "whole").when(F.col("a.is_small") & F.col("b.is_small"), "rim").otherwise("divide")
-    judged = [checkpoint(pairs.where(space.boxes_touch).withColumn("verdict", verdict))]
+    lines = {f"line{axis}": space.grid_line(f"low{axis}") for axis in space.axes}
+    placed = levels[0].selectExpr("struct(*) AS b", *(f"{line} AS {name}" for name, line in lines.items()))
+    around = placed.withColumn("step", F.explode(steps))
+    nearby = around.selectExpr("b AS a", *(f"{name} + step[{index}] AS {name}" for index, name in enumerate(lines)))
+
+    def judge(pairs: DataFrame) -> DataFrame:
+        both_full = F.expr(f"least(a.points, b.points) >= {min_points}")
+        verdict = F.when(space.boxes_enclosed & both_full, "whole").when(F.expr("a.is_small AND b.is_small"), "rim")
+        near = pairs.where(space.boxes_touch).withColumns({"both_full": both_full, "verdict": verdict})
+        ends = ["a.first_site AS a", "b.first_site AS b", "a.cell AS a_cell", "b.points AS b_points"]
+        return checkpoint(near.selectExpr(*ends, "both_full", "verdict", "if(isnull(verdict), (a, b), NULL) AS open"))
+
+    judged = [judge(nearby.join(placed, list(lines)))]
     for finer in levels[1:]:
-        pairs, parts = judged[-1].where("verdict = 'divide'"), finer.selectExpr("struct(*) AS part")
+        pairs, parts = judged[-1].where("verdict IS NULL").select("open.*"), finer.selectExpr("struct(*) AS part")
         for end in "ab":
-            pairs = pairs.join(parts, F.col(f"{end}.cell") == F.col("part.parent"), "left")
-            pairs = pairs.withColumn(end, F.coalesce("part", end)).select("a", "b")
-        judged.append(checkpoint(pairs.where(space.boxes_touch).withColumn("verdict", verdict)))
+            dealt = pairs.repartition(shuffle_partitions(pairs.sparkSession), f"{end}.cell")
+            divided = dealt.join(parts, F.col(f"{end}.cell") == F.col("part.parent"), "left")
+            pairs = divided.withColumn(end, F.coalesce("part", end)).select("a", "b")
+        judged.append(judge(pairs))
     everything = union_all(judged)
-    return everything.where("verdict = 'whole'"), everything.where("verdict = 'rim'")
+    return everything.where("verdict = 'whole'"), everything.where("verdict = 'rim'").select("a", "b", "both_full")
 
 
-def _rim_contacts(rim: DataFrame, left: DataFrame, right: DataFrame, space: _Space) -> DataFrame:
-    """The pairs of neighbouring sites ``(a, b)`` across rim cells; a cell's sites travel as one short array."""
-
-    def packed(sites: DataFrame, end: str) -> DataFrame:
-        site = F.struct(*(name for name in sites.columns if name != "cell"))
-        return sites.groupBy(F.col("cell").alias(f"{end}_cell")).agg(F.collect_list(site).alias(f"{end}_sites"))
-
-    cells = rim.selectExpr("a.cell AS a_cell", "b.cell AS b_cell").join(packed(right, "b"), "b_cell")
-    both = cells.repartition(shuffle_partitions(rim.sparkSession), "a_cell").join(packed(left, "a"), "a_cell")
-    return both.withColumn("a", F.explode("a_sites")).withColumn("b", F.explode("b_sites")).where(space.sites_touch)
-
-
-def _count_neighbours(sites: DataFrame, whole: DataFrame, rim: DataFrame, space: _Space) -> DataFrame:
-    places = sites.select("cell", "site", "weight", *space.axes)
-    from_rim = _rim_contacts(rim, places, places, space).selectExpr("a.site AS site", "b.weight AS n")
-    credits = whole.groupBy(F.col("a.cell").alias("ancestor")).agg(F.sum("b.points").alias("n"))
-    from_whole = sites.select("site", F.explode("lineage").alias("ancestor")).join(credits, "ancestor")
-    counts = from_rim.union(from_whole.select("site", "n")).groupBy("site").agg(F.sum("n").alias("n_neighbours"))
-    return sites.join(counts, "site")
-
+def _packed(sites: DataFrame, space: _Space) -> DataFrame:
+    """One row per small cell: its first site as ``id``, its first core site as ``anchor``, and its few ``sites``."""
+    return sites.groupBy("cell", "lineage").agg(
+        F.min("site").alias("id"),
+        F.expr("min(site) FILTER (WHERE core) AS anchor"),
+        F.collect_list(F.struct("site", "core", "weight", *space.axes)).alias("sites"),
+    )
 
-def _label_sites(sites: DataFrame, whole: DataFrame, rim: DataFrame, space: _Space) -> DataFrame:
-    """Cluster the cells, each represented by its smallest core site, the ``anchor``, and pass that on to the sites."""
-    anchors = sites.where("core").groupBy("cell", "lineage").agg(F.min("site").alias("anchor"))
-    places = sites.join(anchors.drop("lineage"), "cell", "left").select("cell", "site", "core", "anchor", *space.axes)
-    # A site that is not core has fewer than min_points neighbours, so listing its contacts is cheap.
-    contacts = _rim_contacts(rim, places, places.where("core"), space)
-    links = checkpoint(contacts.selectExpr("a.core", "if(a.core, a.anchor, a.site) AS a", "b.anchor AS b").distinct())
 
-    enclosed = whole.selectExpr("a.cell AS ancestor", "a.first_site AS b").distinct()
-    members = anchors.selectExpr("anchor AS a", "explode(lineage) AS ancestor").join(enclosed, "ancestor")
-    edges = [links.where("core"), whole.selectExpr("a.first_site AS a", "b.first_site AS b"), members]
+def _contacts(pairs: DataFrame, left: DataFrame, right: DataFrame, space: _Space) -> DataFrame:
+    """The pairs of cells that touch, with the ``sites`` of ``a`` and the weight that each has ``reached`` in ``b``."""
+    axes, radius = space.axes, space.radius
+    ship_package(pairs.sparkSession)
+    # Were it marked deterministic, Spark would evaluate it once for the filter and once more for the result.
+    in_reach = F.arrow_udf(lambda a, b: _weight_in_reach(a, b, axes, radius), "array<bigint>").asNondeterministic()
+    with_b = pairs.join(right.selectExpr("id AS b", "anchor AS b_anchor", "sites AS b_sites"), "b")
+    dealt = with_b.repartition(shuffle_partitions(pairs.sparkSession), "a")
+    both = dealt.join(left.selectExpr("id AS a", "anchor", "sites"), "a")
+    return both.withColumn("reached", in_reach("sites", "b_sites")).where("array_max(reached) > 0")
+
+
+def _weight_in_reach(a: pa.ListArray, b: pa.ListArray, axes: list[str], radius: float) -> pa.ListArray:
+    """For every site in ``a``, the weight of the sites in the same row of ``b`` that lie within the radius."""
+    a_sizes, b_sizes = a.value_lengths().to_numpy(), b.value_lengths().to_numpy()
+    here, there = ([side.flatten().field(axis).to_numpy() for axis in axes] for side in (a, b))
+    weights, reached = b.flatten().field("weight").to_numpy(), np.zeros(a_sizes.sum(), np.int64)
+    partners, first_partner = b_sizes.repeat(a_sizes), (b_sizes.cumsum() - b_sizes).repeat(a_sizes)
+    for turn in range(b_sizes.max(initial=0)):
+        sites = np.flatnonzero(partners > turn)
+        others = first_partner[sites] + turn
+        squares = sum(np.square(x[sites] - y[others]) for x, y in zip(here, there))
+        reached[sites] += weights[others] * (squares <= radius * radius)
+    return pa.ListArray.from_arrays(np.append(0, a_sizes.cumsum()).astype(np.int32), reached)
+
+
+def _count_neighbours(sites: DataFrame, whole: DataFrame, touching: DataFrame) -> DataFrame:
+    from_rim = touching.selectExpr("inline(arrays_zip(site, reached))")
+    credits = whole.groupBy("a_cell").agg(F.sum("b_points").alias("reached"))
+    from_whole = sites.selectExpr("site", "explode(lineage) AS a_cell").join(credits, "a_cell").select(from_rim.columns)
+    return sites.join(from_rim.union(from_whole).groupBy("site").agg(F.sum("reached").alias("n_neighbours")), "site")
+
+
+def _label_sites(sites: DataFrame, whole: DataFrame, touching: DataFrame, space: _Space) -> DataFrame:
+    """Cluster the cells, each represented by its anchor, and pass that on to the sites."""
+    cells = _packed(sites, space)
+    cores = cells.where("anchor IS NOT NULL").withColumn("sites", F.expr("filter(sites, s -> s.core)"))
+    # Two full cells that touch are linked. For any other pair it matters which of the sites are core.
+    contacts = _contacts(touching.where("NOT both_full").select("a", "b"), cells, cores, space)
+    by_site = contacts.selectExpr("anchor", "b_anchor", "inline(arrays_zip(sites, reached)) AS (s, n)").where("n > 0")
+    links = checkpoint(by_site.selectExpr("s.core", "if(s.core, anchor, s.site) AS a", "b_anchor AS b").distinct())
+
+    enclosed = whole.selectExpr("a_cell", "a AS b").distinct()
+    members = cores.selectExpr("anchor AS a", "explode(lineage) AS a_cell").join(enclosed, "a_cell")
+    edges = [links.where("core"), touching.where("both_full"), whole, members]
     components = connected_components(union_all(part.select("a", "b") for part in edges))
 
-    touched = places.where("core").select("site", "anchor").union(links.where("NOT core").select("a", "b"))
-    named = touched.join(components, F.col("anchor") == F.col("vertex"), "left")
+    anchored = cores.selectExpr("explode(sites.site) AS site", "anchor").union(links.where("NOT core").select("a", "b"))
+    named = anchored.join(components, F.col("anchor") == F.col("vertex"), "left")
     clusters = named.groupBy("site").agg(F.min(F.coalesce("component", "anchor")).alias("cluster_id"))
     return sites.join(clusters, "site", "left").select(
         *space.axes,

@@ -138,6 +138,8 @@ class SquaredError:
         """Minimise the summed squared error plus ``alpha`` times the summed squared weights.
 
         The intercept is free. Among equally good solutions this is the shortest, and constant features get 0.
+        Without a penalty, a mix of standardised features counts as constant if it varies a million times less than
+        the mix that varies most.
         """
         weights = self.penalised_inverse(alpha) @ (self.rows.scatter[:-1, -1] / self.scale)
         return self.model(weights, self.rows.mean[-1] - weights @ self._scaled_mean(), bounds)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import Any, Generic, TypeVar
 
 import pyarrow as pa
@@ -72,7 +72,7 @@ class Blocks(Generic[Block]):
         self._updates = 0
         self._outdated: list[RDD] = []
         self._store(dealt.mapInArrow(pickled_blocks, "block binary").rdd.map(lambda row: pickle.loads(row.block)))
-        self._blocks.count()
+        self._count = self._blocks.count()
 
     def __enter__(self) -> Blocks[Block]:
         return self
@@ -83,17 +83,15 @@ class Blocks(Generic[Block]):
 
     def summarise(
         self, of_block: Callable[[Block], Summary], merge: Callable[[Summary, Summary], Summary] = add_parts
-    ) -> Summary | None:
-        """One pass: summarise each block and merge the summaries in a tree. Gives ``None`` without rows."""
-
-        def add_block(so_far: Summary | None, block: Block) -> Summary:
-            settle_worker()
-            return _merge_present(merge, so_far, of_block(block))
-
-        depth = math.ceil(math.log(self.tasks, MERGE_FAN_IN))
-        summary = self._blocks.treeAggregate(None, add_block, partial(_merge_present, merge), depth)
+    ) -> Summary:
+        """One pass: summarise each block and merge the summaries, in a tree unless they are few."""
+        summaries = self._blocks.map(partial(_in_settled_worker, of_block))
+        if self._count <= min(self.tasks, MERGE_FAN_IN):
+            merged = reduce(merge, summaries.collect())
+        else:
+            merged = summaries.treeReduce(merge, depth=math.ceil(math.log(self.tasks, MERGE_FAN_IN)))
         self._release_outdated()
-        return summary
+        return merged
 
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block by a changed one, for state that belongs to the rows. The next pass does the work."""
@@ -123,7 +121,6 @@ def _joined(batches: Iterator[pa.RecordBatch], min_rows: int) -> Iterator[pa.Rec
         yield pa.concat_batches(waiting)
 
 
-def _merge_present(merge: Callable, left: Summary | None, right: Summary | None) -> Summary | None:
-    if left is None or right is None:
-        return right if left is None else left
-    return merge(left, right)
+def _in_settled_worker(function: Callable[[Block], Summary], block: Block) -> Summary:
+    settle_worker()
+    return function(block)

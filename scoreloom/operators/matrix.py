@@ -1,4 +1,4 @@
-"""Products of sparse matrices that are held as tables of ``(row_id, column_id, value)``."""
+"""Products of sparse matrices that are held as tables of ``(row_id, column_id, value)``. Repeated entries add up."""
 
 from __future__ import annotations
 
@@ -6,40 +6,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numeric import is_finite
-from scoreloom.runtime import checkpoint, shuffle_partitions
+from scoreloom.runtime import checkpoint, lookup_table, shuffle_partitions
 
 TILE_SIDE = 1_000
 
 
 def sparse_matrix(df: DataFrame, row: str, column: str, value: str) -> DataFrame:
-    """Sum the finite values of ``df`` into one entry per non-null row and column index."""
+    """The finite values of ``df`` that have both indices, as the entries of a matrix."""
     usable = df.where(F.col(row).isNotNull() & F.col(column).isNotNull() & is_finite(value))
-    indices = F.col(row).alias("row_id"), F.col(column).alias("column_id")
-    return usable.groupBy(*indices).agg(F.sum(F.col(value).cast("double")).alias("value"))
+    return usable.select(row, column, F.col(value).cast("double")).toDF("row_id", "column_id", "value")
 
 
 def multiply(left: DataFrame, right: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
     """The matrix product, with an entry wherever a row and a column share an inner index.
 
-    An inner index contributes the outer product of its entries on both sides. Where a side has more than
-    ``tile_side`` of them, that product is cut into tiles which go to different tasks.
+    An inner index contributes the outer product of its entries on both sides. If any has more than ``tile_side``
+    entries on one side, such products are cut into tiles which go to different tasks.
     """
-    a = left.selectExpr("row_id", "column_id AS inner_id", "value AS a")
+    a = left.selectExpr("column_id AS inner_id", "row_id", "value AS a")
     b = right.selectExpr("row_id AS inner_id", "column_id", "value AS b")
-    sides = a.selectExpr("inner_id", "1 AS in_a", "0 AS in_b").union(b.selectExpr("inner_id", "0", "1"))
-    bands = [F.ceil(F.sum(f"in_{side}") / tile_side).alias(f"{side}_bands") for side in "ab"]
-    heavy = checkpoint(sides.groupBy("inner_id").agg(*bands).where("a_bands * b_bands > 1"))
-
-    if heavy.isEmpty():
-        terms = a.join(b, "inner_id")
+    if _heavy_indices(a, b, tile_side).isEmpty():
+        # One shuffle of each side serves both the sums and the join.
+        terms = _summed(a.repartition("inner_id")).join(_summed(b.repartition("inner_id")), "inner_id")
     else:
-        tile, tasks = ["inner_id", "a_band", "b_band"], shuffle_partitions(left.sparkSession)
+        a, b = checkpoint(_summed(a)), checkpoint(_summed(b))
+        heavy, tile = lookup_table(_heavy_indices(a, b, tile_side)), ["inner_id", "a_band", "b_band"]
         a_tiles = _in_tiles(a.join(heavy, "inner_id", "left"), "row_id", own="a", other="b")
         b_tiles = _in_tiles(b.join(heavy, "inner_id", "left"), "column_id", own="b", other="a")
+        tasks = shuffle_partitions(left.sparkSession)
         terms = a_tiles.repartition(tasks, *tile).join(b_tiles.repartition(tasks, *tile), tile)
     return terms.groupBy("row_id", "column_id").agg(F.sum(F.col("a") * F.col("b")).alias("value"))
 
 
+def _heavy_indices(a: DataFrame, b: DataFrame, tile_side: int) -> DataFrame:
+    """The inner indices that need more than one tile, with the number of bands that each side is cut into."""
+    sides = a.selectExpr("inner_id", "1 AS in_a", "0 AS in_b").union(b.selectExpr("inner_id", "0", "1"))
+    bands = [F.expr(f"greatest(ceil(sum(in_{side}) / {tile_side}), 1) AS {side}_bands") for side in "ab"]
+    return sides.groupBy("inner_id").agg(*bands).where("a_bands > 1 OR b_bands > 1")
+
+
+def _summed(entries: DataFrame) -> DataFrame:
+    *indices, value = entries.columns
+    return entries.groupBy(*indices).agg(F.sum(value).alias(value))
+
+
 def _in_tiles(entries: DataFrame, outer_index: str, own: str, other: str) -> DataFrame:
     """Put each entry into one band of its own side, and repeat it for every band of the other side."""
 

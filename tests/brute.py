@@ -49,10 +49,10 @@ def _mean(x: np.ndarray) -> np.ndarray:
     return np.where(np.ptp(x, axis=0) > 0, x.mean(axis=0), x[0])
 
 
-def ridge(x: np.ndarray, y: np.ndarray, alpha: float) -> tuple[np.ndarray, float]:
+def ridge(x: np.ndarray, y: np.ndarray, alpha: float, rank_cutoff=1e-9) -> tuple[np.ndarray, float]:
     """Weights and intercept, from the rows themselves rather than from their moments."""
     system = np.vstack([x - x.mean(axis=0), math.sqrt(alpha) * np.eye(x.shape[1])])
-    weights = np.linalg.lstsq(system, np.append(y - y.mean(), np.zeros(x.shape[1])), rcond=1e-9)[0]
+    weights = np.linalg.lstsq(system, np.append(y - y.mean(), np.zeros(x.shape[1])), rcond=rank_cutoff)[0]
     return weights, y.mean() - x.mean(axis=0) @ weights
 
 
@@ -256,6 +256,31 @@ def tree(x, y, node=1, depth=99, min_split=2, min_leaf=1, veto=False, regression
     return nodes
 
 
+def residual_boosting(x: np.ndarray, y: np.ndarray, new: np.ndarray, rounds=150, rate=0.1, depth=3) -> np.ndarray:
+    """The probabilities of the ``new`` rows under regression trees that try every midpoint."""
+    start = np.log(y.mean() / (1 - y.mean()))
+    log_odds, new_log_odds = np.full(len(x), start), np.full(len(new), start)
+
+    def grow(residuals, orders, new_rows, levels):
+        values, sums = np.take_along_axis(x.T, orders, axis=1), residuals[orders].cumsum(axis=1)
+        is_cut, n_left = values[:, 1:] > values[:, :-1], np.arange(1, orders.shape[1])
+        if not levels or not is_cut.any():
+            log_odds[orders[0]] += rate * residuals[orders[0]].mean()
+            new_log_odds[new_rows] += rate * residuals[orders[0]].mean()
+            return
+        explained = sums[:, :-1] ** 2 / n_left + (sums[:, -1:] - sums[:, :-1]) ** 2 / n_left[::-1]
+        feature, place = np.unravel_index(np.where(is_cut, explained, -1).argmax(), is_cut.shape)
+        threshold = values[feature, place : place + 2].mean()
+        for side in (np.less_equal, np.greater):
+            part = orders[side(x[:, feature], threshold)[orders]].reshape(len(orders), -1)
+            grow(residuals, part, new_rows[side(new[new_rows, feature], threshold)], levels - 1)
+
+    by_value = np.argsort(x.T)
+    for _ in range(rounds):
+        grow(y - 1 / (1 + np.exp(-log_odds)), by_value, np.arange(len(new)), depth)
+    return 1 / (1 + np.exp(-new_log_odds))
+
+
 def leaves(nodes: dict, x: pd.DataFrame, threshold_goes_left=True) -> list[int]:
     found = []
     for row in x.to_dict("records"):

@@ -206,11 +206,15 @@ def test_submission(spark, data, engineered, tmp_path):
     (alpha,) = scores.alpha.unique()
     errors = {candidate: rows.fold_errors(candidate, rows.bounds).mean() for candidate in ALPHAS}
     assert errors[alpha] == pytest.approx(min(errors.values()), rel=1e-4)
-    weights, intercept = brute.ridge(rows.x, rows.y, alpha)
-    predicted = np.clip(brute.z_score(x[~training], x[training]) @ weights + intercept, *rows.bounds)
-    expected = pd.DataFrame({"loan_id": loans.loan_id[~training], "risk_score": predicted, "alpha": alpha})
-    # Without a penalty, nearly collinear features leave the solution partly open.
-    assert_same(scores, expected, atol=1e-5 if alpha else 0.5)
+
+    def predicted(penalty):
+        weights, intercept = brute.ridge(rows.x, rows.y, penalty, rank_cutoff=1e-6)
+        return np.clip(brute.z_score(x[~training], x[training]) @ weights + intercept, *rows.bounds)
+
+    expected = pd.DataFrame({"loan_id": loans.loan_id[~training], "risk_score": predicted(alpha), "alpha": alpha})
+    # These features are collinear to every degree, so without a penalty the solution depends on the rank cutoff.
+    assert_same(scores, expected, atol=1e-5 if alpha else 1e-3)
+    assert alpha or np.sqrt(np.mean(np.square(predicted(0) - predicted(0.01)))) < rows.y.std() / 5
 
     header, *lines = submission_lines(tmp_path)
     assert header == "ID,RiskScore"

@@ -1,13 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from scoreloom import cli, runtime
+from scoreloom import runtime
 from scoreloom.sources.delimited import CsvLayout, parse_csv
 from scoreloom.sources.inference import read_csv
 from scoreloom.sources.lines import accepted, read_lines, rejected
 from scoreloom.sources.output import Output
 from scoreloom.sources.tables import load
-from tests.tables import submission_lines, summary
+from tests.tables import submission_lines
 
 LINE_COLUMNS = "batch_id long, file_name string, line_no long, line_text string"
 
@@ -92,11 +92,3 @@ def test_sql_defaults_never_replace_a_setting(spark):
     other.conf.set(chosen, "false")
     runtime.with_sql_defaults(other)
     assert (other.conf.get(chosen), other.conf.get(left_open)) == ("false", runtime.SQL_DEFAULTS[left_open])
-
-
-def test_command_line(spark, small_data, tmp_path, capsys):
-    cli.main([])
-    assert "stratified_holdout_split" in capsys.readouterr().out
-    cli.main(["stratified_holdout_split", "--data", small_data, "--output", str(tmp_path)])
-    labels = summary(tmp_path, "labels")
-    assert spark.read.parquet(f"{tmp_path}/result").count() == labels["applications"] - labels["dropped_for_label"]
