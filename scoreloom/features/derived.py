@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, compress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -112,8 +112,8 @@ class Expander(Learner):
     def _fit(self, dataset: DataFrame) -> Derive:
         columns = numeric_features(dataset)
         plain = [name for name in columns if not name.endswith(LOG_SUFFIX) and name + LOG_SUFFIX not in columns]
-        minima = dict(melt(dataset, plain).groupBy("position").agg(F.min("value")).collect())
-        formulas = _logarithms([name for position, name in enumerate(plain) if minima.get(position, 0) > 0])
+        are_positive = dataset.selectExpr(*(f"min({quoted(name)}) > 0" for name in plain)).first() if plain else []
+        formulas = _logarithms(list(compress(plain, are_positive)))
         formulas |= {f"{name}^2": power(name, 2) for name in columns[: self.squares]}
         formulas |= {f"{a}*{b}": product(a, b) for a, b in combinations(columns[: self.products], 2)}
         return Derive(formulas, otherwise=0.0)

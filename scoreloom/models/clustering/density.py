@@ -24,9 +24,9 @@ from scoreloom.operators.components import connected_components
 from scoreloom.runtime import checkpoint, ship_package, shuffle_partitions
 
 NOISE = -1
-SITES_PER_CELL = 48
+SITES_PER_CELL = 128
 MAX_DIMENSIONS = 3
-_PARTS_PER_AXIS = 4
+_MAX_PARTS_PER_AXIS = 6
 _LAST_GRID_LINE = 2**50
 
 
@@ -83,7 +83,9 @@ def _divide_into_cells(sites: DataFrame, space: _Space, sites_per_cell: int) ->
     grid_cell = F.expr(f"concat_ws(',', {', '.join(map(space.grid_line, space.axes))})")
     sites = sites.withColumn("cell", grid_cell).withColumn("lineage", F.array("cell"))
     box = [end(axis).alias(side + axis) for axis in space.axes for side, end in (("low", F.min), ("high", F.max))]
-    part = [f"coalesce(width_bucket({x}, low{x}, high{x}, {_PARTS_PER_AXIS}), 0)" for x in space.axes]
+    # Parts should be about half full: the smaller they are, the more pairs of them there are to compare.
+    parts = f"least(floor(pow(sites / {sites_per_cell}, {1 / len(space.axes)})) + 2, {_MAX_PARTS_PER_AXIS})"
+    part = [f"coalesce(width_bucket({x}, low{x}, high{x}, {parts}), 0)" for x in space.axes]
     settled, levels = [], []
     while True:
         sites = checkpoint(sites)

@@ -2,7 +2,7 @@
 
 The squared error of any linear model is a function of the :class:`Moments` of ``[features, label]``. One pass over
 the rows therefore serves the exact solution for every penalty and every step of gradient descent. Only mini-batch
-descent has to visit the rows again, once per epoch.
+descent has to visit the rows again.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ SOLVERS = ("exact", "gradient", "minibatch")
 MIN_STEPS = 12
 LOSS_TOLERANCE = 1e-4
 _RANK_TOLERANCE = 1e-12
+_MAX_EPOCHS_PER_PASS = 12
+_TOLERATED_DRIFT = 1.002
 
 
 def with_label(features: str, label: str) -> Column:
@@ -185,43 +187,58 @@ def minibatch_descents(
 ) -> list[list[DescentState]]:
     """The epochs of a mini-batch descent for each learning rate; all rates share the passes.
 
-    In an epoch, every block of rows is reshuffled and descends on its own, and the results are averaged by row count
-    (Zinkevich et al., 2010). Each state holds the exact loss over all rows after its epoch.
+    In an epoch, every block of rows is reshuffled and descends on its own. The state after it is their average by
+    row count (Zinkevich et al., 2010), with its exact loss over all rows. A pass runs several epochs before the blocks
+    start again from that average. It is cut short, and the next is shorter, once their drifting apart raises a loss.
     """
 
-    def build(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def build(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         matrix = to_matrix(batch["vector"])
-        design = np.column_stack([(matrix[:, :-1] - error.center) / error.scale, np.ones(len(matrix))])
-        return batch["row_seed"].to_numpy(), design, matrix[:, -1:].copy()
+        scaled = (matrix[:, :-1] - error.center) / error.scale
+        return batch["row_seed"].to_numpy(), np.column_stack([scaled, np.ones(len(matrix)), matrix[:, -1]])
+
+    def state_at(point: np.ndarray) -> DescentState:
+        return DescentState(error.loss(point[:-1], point[-1]), float(point[-1]), point[:-1])
 
     width = len(error.scale) + 1
-    coefficients, histories = np.zeros((width, len(rates))), [[] for _ in rates]
-    running = list(range(len(rates)))
+    coefficients, histories = np.zeros((len(rates), width)), [[] for _ in rates]
+    running, epoch, stride = list(range(len(rates))), 0, 2
     with Blocks(df, key, [vectors.alias("vector")], build, error.rows.count * width, seed) as blocks:
-        for epoch in range(max_epochs):
-            one_epoch = partial(_run_epoch, epoch, coefficients[:, running], np.take(rates, running), batch_size)
-            coefficients[:, running] = blocks.summarise(one_epoch) / error.rows.count
-            for index in list(running):
-                weights, intercept = coefficients[:-1, index].copy(), float(coefficients[-1, index])
-                loss = error.loss(weights, intercept)
-                if math.isfinite(loss):
-                    histories[index].append(DescentState(loss, intercept, weights))
-                if not math.isfinite(loss) or _has_settled(histories[index], tolerance):
-                    running.remove(index)
-            if not running:
-                break
+        while running and epoch < max_epochs:
+            epochs, starters = range(epoch, min(epoch + stride, max_epochs)), list(running)
+            descend = partial(_run_epochs, epochs, coefficients[starters], np.take(rates, starters), batch_size)
+            for points in blocks.summarise(descend) / error.rows.count:
+                states = {index: state_at(point) for index, point in zip(starters, points) if index in running}
+                if epoch > epochs[0] and any(_has_drifted(histories[i][epochs[0] :], states[i]) for i in states):
+                    break
+                coefficients[starters], epoch = points, epoch + 1
+                for index, state in states.items():
+                    if math.isfinite(state.loss):
+                        histories[index].append(state)
+                    if not math.isfinite(state.loss) or _has_settled(histories[index], tolerance):
+                        running.remove(index)
+            stride = min(2 * (epoch - epochs[0]), _MAX_EPOCHS_PER_PASS)
     return histories
 
 
-def _run_epoch(epoch: int, start: np.ndarray, rates: np.ndarray, batch_size: int, block: tuple) -> np.ndarray:
-    row_seeds, design, labels = block
-    order = np.argsort(uniform_draws(row_seeds, epoch))
-    design, labels, coefficients = design[order], labels[order], start.copy()
-    with np.errstate(all="ignore"):
-        for first in range(0, len(design), batch_size):
-            x, y = design[first : first + batch_size], labels[first : first + batch_size]
-            coefficients -= (2 / len(x)) * rates * (x.T @ (x @ coefficients - y))
-        return coefficients * len(design)
+@np.errstate(all="ignore")
+def _run_epochs(epochs: range, start: np.ndarray, rates: np.ndarray, batch_size: int, block: tuple) -> np.ndarray:
+    """The coefficients ``[epoch, rate, term]`` after each epoch, times the block's row count."""
+    row_seeds, rows = block
+    # With a fixed coefficient of -1 on the label, one product gives the residuals.
+    coefficients, path = np.column_stack([start, np.full(len(start), -1.0)]), []
+    steps = 2 * np.outer(rates, np.arange(rows.shape[1]) < start.shape[1])
+    for epoch in epochs:
+        order = np.argsort(uniform_draws(row_seeds, epoch))
+        for first in range(0, len(rows), batch_size):
+            batch = rows.take(order[first : first + batch_size], axis=0)
+            coefficients -= steps * ((coefficients @ batch.T / len(batch)) @ batch)
+        path.append(coefficients[:, :-1] * len(rows))
+    return np.array(path)
+
+
+def _has_drifted(earlier_in_pass: Sequence[DescentState], state: DescentState) -> bool:
+    return not state.loss <= _TOLERATED_DRIFT * min(earlier.loss for earlier in earlier_in_pass)
 
 
 def _has_settled(history: Sequence[DescentState], tolerance: float) -> bool:

@@ -60,7 +60,11 @@ def _promising_buckets(rows: DataFrame, rules: Rules, buckets: Bucketizer) -> Da
         for extent, end in frames.items()
     ]
     by_node = counted.withColumn("mean_target", _mean_target(rules)).repartition("node_key")
-    cuts = with_impurity(by_node.selectExpr("*", *running, f"lead(low) OVER ({in_order}) AS next_value"), rules.sums)
+    summed = by_node.selectExpr("*", *running, f"lead(low) OVER ({in_order}) AS next_value")
+    if rules.one_hot:
+        alone = {name: F.when(_is_categorical(rules), F.col(name)) for name in _terms(rules)}
+        summed = summed.withColumns({f"{n}_so_far": F.coalesce(own, f"{n}_so_far") for n, own in alone.items()})
+    cuts = with_impurity(summed, rules.sums)
 
     outside = " + ".join(scatter(side, rules.sums) for side in ("{0}_so_far - {0}", "{0}_total - {0}_so_far"))
     best = F.min(F.when(_is_candidate(rules), F.col("impurity"))).over(Window.partitionBy("node_key"))
@@ -98,7 +102,7 @@ def _cuts_inside(rows: DataFrame, spans: DataFrame, rules: Rules, buckets: Bucke
 def _best_cuts(cuts: DataFrame, rules: Rules) -> DataFrame:
     unit = "1" if rules.n_classes else f"{scatter('{0}_total', rules.sums)} / n_total"
     cost = F.expr(f"coalesce(try_divide(impurity, {TIE_TOLERANCE} * {unit}), 0)")
-    best = first_of_best(cuts.where(_is_candidate(rules)), ["node_key"], cost, ["feature", "n_left"])
+    best = first_of_best(cuts.where(_is_candidate(rules)), ["node_key"], cost, ["feature", "mean_target", "value"])
     return best.where(_has_large_leaves()).select(*_FEATURE_OF_NODE, "value", "next_value", "mean_target")
 
 
@@ -110,7 +114,8 @@ def _nodes(rows: DataFrame, best_cuts: DataFrame, rules: Rules) -> DataFrame:
     sides = rows.join(best_cuts, "node_key", "left").groupBy(*node, side.alias("side")).agg(
         *_aggregates(rules), F.count("*").alias("stored"), F.min("y").alias("low"), F.max("y").alias("high")
     )
-    is_left = F.array(_mean_target(rules), "side") <= F.array("mean_target", "value")
+    is_in_prefix = F.array(_mean_target(rules), "side") <= F.array("mean_target", "value")
+    is_left = F.expr("side = value") if rules.one_hot else is_in_prefix
     nodes = sides.withColumn("is_left", is_left).groupBy(*node).agg(
         F.sum("n").alias("n_rows"),
         F.array(*map(F.sum, rules.sums)).alias("sums"),
@@ -147,7 +152,9 @@ def _is_categorical(rules: Rules) -> Column:
 
 
 def _mean_target(rules: Rules) -> Column:
-    """Categories are ordered by their mean target in the node; numbers share one mean, so their value decides."""
+    """Categories are ordered by their mean target in the node. Where all share one mean, their value decides."""
+    if rules.one_hot or not rules.categorical:
+        return F.lit(0.0)
     return F.when(_is_categorical(rules), F.expr(f"{rules.sums[-1]} / n")).otherwise(0.0)
 
 

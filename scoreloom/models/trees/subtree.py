@@ -29,6 +29,7 @@ class Rules:
 
     n_classes: int
     categorical: tuple[int, ...]
+    one_hot: bool
     min_split: int
     veto_small_leaves: bool
     threshold_goes_left: bool
@@ -65,37 +66,42 @@ def grow_branch(rules: Rules, rows: pa.Table) -> pa.Table:
 def _best_split(
     rules: Rules, x: np.ndarray, target: np.ndarray, weight: np.ndarray, min_leaf: int
 ) -> tuple[dict, np.ndarray] | None:
-    """Score all cuts of all features at once; arrays are indexed by feature, then by place in its order."""
-    n = weight.sum()
-    keys = x.T.copy()
-    for feature in rules.categorical:
-        keys[feature] = _rank_by_mean_target(keys[feature], target[:, -1], weight)
+    """Score the cuts of all features at once. They are listed by feature, then in the order of their ties."""
+    n, categorical = weight.sum(), list(rules.categorical)
+    keys, deviation = x.T.copy(), target - weight @ target / n
+    if categorical and not rules.one_hot:
+        keys[categorical] = _rank_by_mean_target(keys[categorical].astype(int), target[:, -1], weight)
     order = np.argsort(keys, axis=1)
     ordered = np.take_along_axis(keys, order, axis=1)
-    n_left = weight[order].cumsum(axis=1)[:, :-1].astype(float)
-    large_enough = np.minimum(n_left, n - n_left) >= min_leaf
-    allowed = (ordered[:, :-1] < ordered[:, 1:]) & (large_enough | rules.veto_small_leaves)
-    if not allowed.any():
+    features, places = np.nonzero(np.column_stack([ordered[:, :-1] < ordered[:, 1:], np.ones(len(keys), bool)]))
+    left = np.array([term[order].cumsum(axis=1)[features, places] for term in (weight, *(weight * deviation.T))])
+    if rules.one_hot:
+        follows_category = np.flatnonzero((features[1:] == features[:-1]) & np.isin(features[1:], categorical)) + 1
+        left[:, follows_category] -= left[:, follows_category - 1]
+
+    smaller_side = np.minimum(left[0], n - left[0])
+    allowed = np.flatnonzero(smaller_side >= (1 if rules.veto_small_leaves else max(min_leaf, 1)))
+    if not len(allowed):
         return None
-
-    deviation = target - weight @ target / n
-    imbalance = sum(np.square((weight * column)[order].cumsum(axis=1)[:, :-1]) for column in deviation.T)
-    gain = np.where(allowed, imbalance / (n_left * (n - n_left)), -np.inf)
+    n_left, *imbalances = left[:, allowed]
+    gain = np.square(imbalances).sum(axis=0) / (n_left * (n - n_left))
     unit = 1.0 if rules.n_classes else weight @ np.square(deviation[:, 0]) / n
-    feature, place = np.unravel_index(np.argmax(gain >= gain.max() - TIE_TOLERANCE * unit), gain.shape)
-    if not large_enough[feature, place]:
+    best = allowed[np.argmax(gain >= gain.max() - TIE_TOLERANCE * unit)]
+    if smaller_side[best] < min_leaf:
         return None
 
-    low, high = ordered[feature, place], ordered[feature, place + 1]
-    goes_left = keys[feature] <= low
-    if feature in rules.categorical:
-        return {"feature": int(feature), "left_codes": np.unique(x[goes_left, feature]).tolist()}, goes_left
+    feature, low = int(features[best]), ordered[features[best], places[best]]
+    if feature in categorical:
+        goes_left = keys[feature] == low if rules.one_hot else keys[feature] <= low
+        return {"feature": feature, "left_codes": np.unique(x[goes_left, feature]).tolist()}, goes_left
+    high = ordered[feature, places[best] + 1]
     middle = low / 2 + high / 2
     threshold = middle if low < middle < high else low if rules.threshold_goes_left else high
-    return {"feature": int(feature), "threshold": float(threshold)}, goes_left
+    return {"feature": feature, "threshold": float(threshold)}, keys[feature] <= low
 
 
 def _rank_by_mean_target(codes: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    _, level = np.unique(codes, return_inverse=True)
-    mean = np.bincount(level, weight * target) / np.bincount(level, weight)
-    return np.argsort(np.argsort(mean, kind="stable"))[level]
+    """Replace the codes ``[feature, row]`` by numbers that order a feature's categories by mean target, then code."""
+    cells = codes + (codes.max() + 1) * np.arange(len(codes))[:, None]
+    totals, sizes = (np.bincount(cells.ravel(), np.tile(term, len(codes))) for term in (weight * target, weight))
+    return np.argsort(np.argsort(totals / np.maximum(sizes, 1), kind="stable"))[cells]

@@ -21,7 +21,7 @@ from scoreloom.functions.vectors import map_vectors, to_matrix
 from scoreloom.models.trees.growth import child_of, grow
 from scoreloom.models.trees.subtree import Rules
 from scoreloom.operators.columns import name_at, require_columns, union_all
-from scoreloom.operators.splits import class_labels
+from scoreloom.operators.splits import class_labels, class_number
 from scoreloom.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, cached, checkpoint
 
 REAL, CATEGORICAL = "real", "categorical"
@@ -41,6 +41,9 @@ class DecisionTree(Learner):
     columns that hold each tree's setting. ``min_leaf`` normally rules out candidates; with ``veto_small_leaves`` the
     best candidate is found first, and the node becomes a leaf if that one breaks the limit. ``weight`` names a column
     of positive whole row counts. A value equal to a threshold goes left unless ``threshold_goes_left`` is false.
+
+    With ``one_hot``, a categorical split sends a single category left. That predicts like a tree on one-hot flags,
+    without the flags being built.
     """
 
     features: Mapping[str, str]
@@ -52,6 +55,7 @@ class DecisionTree(Learner):
     min_leaf: int | str = 1
     veto_small_leaves: bool = False
     threshold_goes_left: bool = True
+    one_hot: bool = False
     by: Sequence[str] = ()
     weight: str | None = None
     task_cells: int = TASK_CELLS
@@ -64,11 +68,13 @@ class DecisionTree(Learner):
         categorical = [name for name, kind in self.features.items() if kind == CATEGORICAL]
         levels = sorted_levels(labelled, categorical)
         classes, offset, y = self._target(labelled)
-        if categorical and len(classes) > 2:
+        if categorical and not self.one_hot and len(classes) > 2:
             raise ValueError(f"Categorical splits need two classes, but {self.label} has {len(classes)}.")
 
         positions = tuple(index for index, name in enumerate(self.features) if name in levels)
-        rules = Rules(len(classes), positions, self.min_split, self.veto_small_leaves, self.threshold_goes_left)
+        rules = Rules(
+            len(classes), positions, self.one_hot, self.min_split, self.veto_small_leaves, self.threshold_goes_left
+        )
         rows = labelled.select(
             _tree_key(self.by).alias("tree"),
             F.lit("1").alias("node"),
@@ -89,9 +95,11 @@ class DecisionTree(Learner):
             return [], offset, F.col(self.label) - offset
         found = class_labels(labelled, self.label)
         classes = found if self.classes is None else sorted(self.classes)
-        if not classes or not set(found) <= set(classes):
+        if not classes:
+            raise ValueError("There are no rows to fit.")
+        if not set(found) <= set(classes):
             raise ValueError(f"{self.label} must hold the classes {classes}, but holds {found}.")
-        return classes, 0.0, F.array_position(F.lit(classes), F.col(self.label)) - 1
+        return classes, 0.0, class_number(self.label, classes)
 
 
 @dataclass(eq=False)

@@ -11,6 +11,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import accumulate
 from typing import Any, Generic, TypeVar
 
 import pyarrow as pa
@@ -26,7 +27,7 @@ Block = TypeVar("Block")
 # Below the first size a task costs more than its work; above the second it no longer fits executor memory well.
 MIN_CELLS_PER_TASK = 1_000_000
 MAX_CELLS_PER_TASK = 32_000_000
-_UPDATES_PER_CHECKPOINT = 12
+_UPDATES_PER_CHECKPOINT = 10
 
 
 def add_parts(left: Any, right: Any) -> Any:
@@ -41,8 +42,8 @@ class Blocks(Generic[Block]):
 
     Rows are dealt and ordered by a hash of their key, so tasks are even, every block is a random share of the table
     and reruns see the same blocks. ``build`` turns an Arrow batch of ``row_seed`` and ``columns`` into a block; batches
-    are joined until they have ``min_rows``. ``cells`` is the number of rows times the numbers in a row. Blocks are
-    checkpointed, so a lost executor costs one read from the shared folder.
+    are joined until they have ``min_rows``. ``cells`` is the number of rows times the numbers in a row. The blocks of a
+    lost executor are rebuilt as they were, and regular checkpoints limit how many updates that has to repeat.
     """
 
     def __init__(
@@ -71,7 +72,8 @@ class Blocks(Generic[Block]):
         dealt = rows.repartition(self.tasks, "row_seed").sortWithinPartitions("row_seed")
         self._updates = 0
         self._outdated: list[RDD] = []
-        self._store(dealt.mapInArrow(pickled_blocks, "block binary").rdd.map(lambda row: pickle.loads(row.block)))
+        built = dealt.mapInArrow(pickled_blocks, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+        self._blocks = built.persist(StorageLevel.MEMORY_AND_DISK)
         self._count = self._blocks.count()
 
     def __enter__(self) -> Blocks[Block]:
@@ -95,12 +97,24 @@ class Blocks(Generic[Block]):
 
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block by a changed one, for state that belongs to the rows. The next pass does the work."""
-        self._updates += 1
-        self._outdated.append(self._blocks)
-        self._store(self._blocks.map(change))
+        self._replace(self._blocks.map(change))
+
+    def update_numbered(self, change: Callable[[int, Block], Block], size: Callable[[Block], int]) -> None:
+        """Like :meth:`update`, but ``change`` is first told how many rows come before the block in the whole table."""
+        task_sizes = self._blocks.mapPartitions(lambda blocks: [sum(map(size, blocks))]).collect()
+        task_starts = list(accumulate(task_sizes, initial=0))
+
+        def changed(task: int, blocks: Iterator[Block]) -> Iterator[Block]:
+            start = task_starts[task]
+            for block in blocks:
+                yield change(start, block)
+                start += size(block)
 
-    def _store(self, blocks: RDD) -> None:
-        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._replace(self._blocks.mapPartitionsWithIndex(changed))
+
+    def _replace(self, blocks: RDD) -> None:
+        self._outdated.append(self._blocks)
+        self._blocks, self._updates = blocks.persist(StorageLevel.MEMORY_AND_DISK), self._updates + 1
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
             blocks.checkpoint()
 

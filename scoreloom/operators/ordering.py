@@ -66,18 +66,21 @@ def ranked(df: DataFrame, order: Order, by: Sequence[str] = (), bucket: Column |
         counted = running_sums(df, order, {"row": F.lit(1)}, by, bucket)
         return counted.withColumnsRenamed({"row_so_far": "rank", "row_total": "group_size"})
 
-    # The rows of a sorted range partition are numbered consecutively, so they need no second shuffle for a window.
     in_order = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    place = {"_slice": F.struct(*by, F.spark_partition_id().alias("_bucket")), "_row": F.monotonically_increasing_id()}
-    rows = checkpoint(in_order.withColumns(place))
-    buckets = _buckets_of_group(by)
-    offsets = rows.groupBy("_slice").agg(F.count("*").alias("n"), F.max("_row").alias("last_row")).select(
+    rows = checkpoint(in_order.withColumns({"_task": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+    return ranked_in_place(rows, by, "_task", "_row").drop("_task", "_row")
+
+
+def ranked_in_place(df: DataFrame, by: Sequence[str], bucket: str, row: str) -> DataFrame:
+    """:func:`ranked` without a shuffle, if ``row`` already counts up by one within each ``bucket`` of a group."""
+    rows, buckets = df.withColumn("_slice", F.struct(*by, F.col(bucket).alias("_bucket"))), _buckets_of_group(by)
+    offsets = rows.groupBy("_slice").agg(F.count("*").alias("n"), F.max(row).alias("last_row")).select(
         "_slice",
         (F.sum("n").over(buckets) - F.col("last_row")).alias("_offset"),
         F.sum("n").over(_whole(buckets)).alias("group_size"),
     )
-    placed = rows.join(lookup_table(offsets), "_slice")
-    return placed.select(*df.columns, F.expr("_row + _offset AS rank"), "group_size")
+    rank = (F.col(row) + F.col("_offset")).alias("rank")
+    return rows.join(lookup_table(offsets), "_slice").select(*df.columns, rank, "group_size")
 
 
 def sort_positions(df: DataFrame, column: str | int, key: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.randomness import shuffle_hash
+from scoreloom.functions.sql import array_literal
 from scoreloom.operators.ordering import ranked
 from scoreloom.runtime import collect_at_most, shuffle_partitions
 
@@ -68,7 +69,7 @@ def stratified_holdout(
         rounded_up = by_remainder[: wanted - sum(whole.values())]
         return {stratum: [whole[stratum] + (stratum in rounded_up)] for stratum in sizes}
 
-    stratum, hashed = F.array_position(F.lit(classes), F.col(label)).cast("int") - 1, shuffle_hash(key, seed)
+    stratum, hashed = class_number(label, classes), shuffle_hash(key, seed)
     cuts = hash_cuts(df.where(stratum >= 0), hashed, stratum, quotas)
     cut = F.get(F.lit([cuts.get(index, [""])[0] for index in range(len(classes))]), stratum)
     return _with_split_name(df, hashed < cut)
@@ -79,16 +80,22 @@ def kfold(df: DataFrame, key: str, folds: int = 5, seed: int = DEFAULT_SEED) ->
     return df.withColumn("fold", fold_number(df, key, folds, seed))
 
 
-def fold_number(df: DataFrame, key: str, folds: int = 5, seed: int = DEFAULT_SEED) -> Column:
-    """The expression behind :func:`kfold`. It needs only the key, so it also fits any projection of ``df``."""
+def fold_number(
+    df: DataFrame, key: str, folds: int = 5, seed: int = DEFAULT_SEED, stratum: Column | None = None
+) -> Column:
+    """The expression behind :func:`kfold`. It needs only the key, so it also fits any projection of ``df``.
+
+    With a ``stratum`` such as a :func:`class_number`, the rows of each stratum are cut into folds of their own.
+    """
     _check_folds(folds)
 
     def ends(sizes: Mapping[int, int]) -> dict[int, list[int]]:
         return {s: [i * (n // folds) + min(i, n % folds) for i in range(1, folds)] for s, n in sizes.items()}
 
-    hashed = shuffle_hash(key, seed)
-    cuts = hash_cuts(df, hashed, F.lit(0), ends).get(0, [])
-    return sum(((hashed >= cut).cast("int") for cut in cuts), F.lit(0))
+    hashed, stratum = shuffle_hash(key, seed), F.lit(0) if stratum is None else stratum
+    cuts = hash_cuts(df, hashed, stratum, ends)
+    by_stratum = [cuts.get(number, [""] * (folds - 1)) for number in range(max(cuts, default=0) + 1)]
+    return sum((hashed >= F.expr(array_literal(cut))[stratum]).cast("int") for cut in zip(*by_stratum))
 
 
 def stratified_kfold(df: DataFrame, key: str, label: str, folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -118,6 +125,11 @@ def class_labels(df: DataFrame, label: str) -> list:
     return sorted(row[0] for row in collect_at_most(present, MAX_CLASSES, f"classes in {label}"))
 
 
+def class_number(label: str, classes: Sequence) -> Column:
+    """The 0-based place of a row's label among the classes, or -1."""
+    return F.array_position(F.lit(list(classes)), F.col(label)).cast("int") - 1
+
+
 def hash_cuts(
     df: DataFrame, hashed: Column, stratum: Column, counts_for: Callable[[Mapping[int, int]], Mapping[int, list[int]]]
 ) -> dict[int, list[str]]:

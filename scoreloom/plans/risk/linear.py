@@ -125,7 +125,8 @@ def leave_one_out_errors(spark: SparkSession, data: Data, output_dir: str | None
 @job
 def cross_validation_summary(spark: SparkSession, data: Data) -> DataFrame:
     """The mean and spread of a clipped ridge model's squared error, by five folds and by leaving one row out."""
-    return summarise_cross_validation(_study(spark, data), RIDGE_ALPHA)
+    study = _study(spark, data)
+    return summarise_cross_validation(study, RIDGE_ALPHA, *study.fold_errors([RIDGE_ALPHA]))
 
 
 @job
@@ -143,9 +144,8 @@ def solver_comparison(spark: SparkSession, data: Data, output_dir: str | None =
     return compare_solvers(_study(spark, data), RIDGE_ALPHA, LOAN_NUMBERS, output)
 
 
-def summarise_cross_validation(study: LinearStudy, alpha: float) -> DataFrame:
+def summarise_cross_validation(study: LinearStudy, alpha: float, fold_errors: Sequence[float | None]) -> DataFrame:
     """``(scheme, n_scores, mean_mse, std_mse)`` for the schemes ``kfold`` and ``leave_one_out``."""
-    (fold_errors,) = study.fold_errors([alpha])
     by_fold = [("kfold", sum(error is not None for error in fold_errors), *mean_and_std(fold_errors))]
     by_row = study.leave_one_out(alpha).agg(
         F.lit("leave_one_out"), F.count("squared_error"), F.avg("squared_error"), F.stddev_pop("squared_error")

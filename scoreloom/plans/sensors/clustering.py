@@ -35,6 +35,8 @@ from scoreloom.sources.tables import Data
 
 KMEANS_STARTS = 100
 MAP_COMPONENTS = 50
+# The map does not grow with the windows. Rounding places to this step bounds the work of clustering it.
+MAP_STEP = 0.25
 
 
 @job
@@ -86,7 +88,8 @@ def sensor_density_map(spark: SparkSession, data: Data, output_dir: str | None =
     One row per usable window with its place, its role, its cluster (-1 for noise) and that cluster's size.
     """
     with _reduced(spark, data, MAP_COMPONENTS) as (_, windows):
-        placed = checkpoint(NeighbourLayout(KEY).fit(windows).transform(spread(windows)).drop("features"))
+        placed = NeighbourLayout(KEY).fit(windows).transform(spread(windows)).drop("features")
+        placed = checkpoint(placed.withColumns({x: F.rint(F.col(x) / MAP_STEP) * MAP_STEP for x in ("x1", "x2")}))
     output = Output(spark, "sensor_density_map", output_dir)
     clustered = output.table("map", dbscan(placed, KEY, ["x1", "x2"], RADIUS, MIN_NEIGHBOURS))
     sizes = lookup_table(output.table("cluster_sizes", cluster_sizes(clustered)))

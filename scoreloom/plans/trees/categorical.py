@@ -10,7 +10,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.features.categories import ConstantImputer, Flags, OrdinalEncoder, level_code, sorted_levels
+from scoreloom.features.categories import ConstantImputer, OrdinalEncoder, level_code, sorted_levels
 from scoreloom.functions.vectors import vector
 from scoreloom.models import stock
 from scoreloom.models.trees.tree import CATEGORICAL, REAL, DecisionTree
@@ -104,17 +104,19 @@ def _compare_encodings(spark: SparkSession, data: Data, table: CategoricalTable)
         spark,
         lambda: _cross_validated_accuracy(rows, CATEGORICAL),
         lambda: _cross_validated_accuracy(coded, REAL),
-        lambda: _cross_validated_accuracy(Flags(levels).transform(rows), REAL),
+        lambda: _cross_validated_accuracy(rows, CATEGORICAL, one_hot=True),
         lambda: _stock_accuracy(coded.withColumn("features", vector(table.features))),
     )
     return table.name, *accuracies
 
 
-def _cross_validated_accuracy(rows: DataFrame, kind: str) -> float | None:
+def _cross_validated_accuracy(rows: DataFrame, kind: str, one_hot: bool = False) -> float | None:
     """Grow the trees of all folds together; each row trains every tree but that of its own fold."""
     features = {name: kind for name in rows.columns if name not in ("fold", "label", "weight")}
     other_folds = F.array_remove(F.lit(list(range(FOLDS))), F.col("fold"))
-    learner = DecisionTree(features, "label", classes=[0, 1], threshold_goes_left=False, by=["fold"], weight="weight")
+    learner = DecisionTree(
+        features, "label", classes=[0, 1], threshold_goes_left=False, one_hot=one_hot, by=["fold"], weight="weight"
+    )
     scored = learner.fit(rows.withColumn("fold", F.explode(other_folds))).transform(rows)
     accuracy = F.expr("sum(weight * int(prediction = label)) / sum(weight)")
     return scored.groupBy("fold").agg(accuracy.alias("accuracy")).agg(F.avg("accuracy")).first()[0]

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.operators.ordering import ranked
+from scoreloom.operators.ordering import ranked, ranked_in_place
+from scoreloom.runtime import checkpoint, lookup_table
 
 
 def read_lines(spark: SparkSession, path: str, pattern: str = "*", batch_per_folder: bool = False) -> DataFrame:
     """Number the lines of a file, or of all files under a folder whose names match ``pattern``.
 
     Every file is a batch of its own, or with ``batch_per_folder`` every folder; batches are numbered in path order
-    and ``path`` is kept beside them. A large file is still read in parallel, because each split numbers its own
-    lines and adds the line counts of the splits before it.
+    and ``path`` is kept beside them. A large file is still read in parallel and never shuffled, because each split
+    numbers its own lines and adds the line counts of the splits before it.
     """
     text = spark.read.text(path, pathGlobFilter=pattern, recursiveFileLookup=True).select(
         F.col("value").alias("line_text"),
@@ -22,10 +23,12 @@ def read_lines(spark: SparkSession, path: str, pattern: str = "*", batch_per_fol
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_order"),
     )
-    text = text.withColumn("batch", F.regexp_replace("path", "/[^/]*$", "") if batch_per_folder else F.col("path"))
+    batch = F.regexp_replace("path", "/[^/]*$", "") if batch_per_folder else F.col("path")
+    # The read order depends on how Spark packs the splits into tasks, which may differ between two scans.
+    text = checkpoint(text.withColumn("batch", batch))
     batches = ranked(text.select("batch").distinct(), ["batch"]).select("batch", F.col("rank").alias("batch_id"))
-    numbered = ranked(text, ["read_order"], ["path"], bucket=F.col("split_start"))
-    return numbered.join(batches, "batch").selectExpr("batch_id", "file_name", "rank AS line_no", "line_text", "path")
+    numbered = ranked_in_place(text, ["path"], "split_start", "read_order").join(lookup_table(batches), "batch")
+    return numbered.selectExpr("batch_id", "file_name", "rank AS line_no", "line_text", "path")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

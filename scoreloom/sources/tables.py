@@ -79,7 +79,7 @@ def delivered_lines(spark: SparkSession, data: Data, file_names: list[str]) -> D
 
 
 def _read_csv_files(spark: SparkSession, path: str, key: str, layout: CsvLayout) -> DataFrame:
-    lines = checkpoint(read_lines(spark, path))
+    lines = read_lines(spark, path)
     parsed = parse_csv(lines, layout)
     _warn_of(rejected(parsed), path)
     return _keyed(accepted(parsed).drop(*absent_columns(lines, layout)), key, ["batch_id", "line_no"])

@@ -64,6 +64,19 @@ def test_pruning_by_coarse_buckets_never_loses_the_best_cut(spark, monkeypatch,
     assert_same(roots, pd.DataFrame(expected)[roots.columns])
 
 
+@pytest.mark.parametrize("task_cells", [200, 10_000])
+def test_splitting_off_single_categories_predicts_like_a_tree_on_flags(spark, mixed, task_cells):
+    rows = mixed.assign(grade=mixed.coarse.astype(str), y=mixed.label + (mixed.id % 5 == 0))
+    new = rows.assign(kind=rows.kind.where(rows.id % 3 > 0, "unseen"))
+    seen_flags, new_flags = (table[["a"]].join(brute.flags(table[["kind", "grade"]], ..., 0)) for table in (rows, new))
+    nodes = brute.tree(seen_flags, rows.y.to_numpy(), depth=4)
+    features = {"a": REAL, "kind": CATEGORICAL, "grade": CATEGORICAL}
+    learner = DecisionTree(features, "y", max_depth=4, one_hot=True, task_cells=task_cells)
+    scored = learner.fit(spark.createDataFrame(rows)).transform(spark.createDataFrame(new))
+    expected = new[["id"]].assign(prediction=brute.tree_predictions(nodes, new_flags))
+    assert_same(scored.select("id", "prediction"), expected)
+
+
 def test_both_ways_of_predicting_send_unseen_and_missing_values_right(spark, mixed):
     model = DecisionTree(FEATURES, "label", max_depth=3).fit(spark.createDataFrame(mixed))
     new = mixed.assign(kind=mixed.kind.where(mixed.id % 3 > 0, "unseen"), a=mixed.a.where(mixed.id % 4 > 0))

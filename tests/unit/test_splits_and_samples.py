@@ -31,6 +31,12 @@ def test_stratified_holdout_uses_largest_remainders(spark):
     assert Counter(column(valid, "label")) == {"a": 2, "b": 1, "c": 1}
 
 
+def test_each_stratum_is_cut_into_folds_of_its_own(spark):
+    rows = spark.range(500).withColumn("stratum", F.expr("if(id < 489, 0, 2)"))
+    folded = rows.withColumn("fold", splits.fold_number(rows, "id", stratum=F.col("stratum")))
+    assert column(folded, "fold") == [*brute.folds(range(489)), *brute.folds(range(489, 500))]
+
+
 def test_sample_sizes():
     assert [sample_size(100, size) for size in (0.29, 0.001, 1.0, 2.5, 7, 500, 0)] == [29, 1, 100, 100, 7, 100, 1]
     assert sample_size(0, 0.8) == 0
