@@ -8,12 +8,13 @@ the ones that later stages add depending on the data. A fitted step skips the co
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, replace
 from functools import partial
-from typing import NoReturn
+from typing import Any, NoReturn
 from urllib.parse import unquote
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.param import Param
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
@@ -43,12 +44,25 @@ class Step(Transformer):
 class Learner(Estimator):
     """A stage that aggregates training rows in ``fit`` and returns a :class:`Step`.
 
-    Its fields are its settings; ``dataclasses.replace`` gives a variation.
+    Its fields are its settings. ``dataclasses.replace`` gives a variation, and so does a Spark ML parameter grid
+    over ``getParam(name)``.
     """
 
     def __post_init__(self) -> None:
         Estimator.__init__(self)
 
+    def getParam(self, paramName: str) -> Param:
+        """A setting as a key for ``ParamGridBuilder`` and ``fit``."""
+        if paramName not in (field.name for field in fields(self)):
+            raise ValueError(f"{type(self).__name__} has no setting {paramName!r}.")
+        return Param(self, paramName, "")
+
+    def copy(self, extra: Mapping[Param, Any] | None = None) -> Learner:
+        """This learner with those of the ``extra`` settings that are its own."""
+        variation = replace(self, **{key.name: value for key, value in (extra or {}).items() if key.parent == self.uid})
+        variation.uid = self.uid
+        return variation
+
     def transform(self, dataset: DataFrame) -> NoReturn:
         """Refuse: only the model that ``fit`` returns can transform."""
         raise NotFittedError(f"{type(self).__name__} is not fitted. Call fit() and use the model that it returns.")
@@ -106,6 +120,10 @@ class Branches(Learner):
 
     chains: Sequence[Sequence[Estimator | Transformer]]
 
+    def copy(self, extra: Mapping[Param, Any] | None = None) -> Branches:
+        """These chains with the ``extra`` settings of their stages."""
+        return Branches([[stage.copy(extra) for stage in chain] for chain in self.chains])
+
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         fits = [partial(Pipeline(stages=list(chain)).fit, dataset) for chain in self.chains]
         return PipelineModel(side_by_side(dataset.sparkSession, *fits))

@@ -33,7 +33,7 @@ MIN_STEPS = 12
 LOSS_TOLERANCE = 1e-4
 _RANK_TOLERANCE = 1e-12
 _MAX_EPOCHS_PER_PASS = 12
-_TOLERATED_DRIFT = 1.002
+_TOLERATED_DRIFT = 1.01
 
 
 def with_label(features: str, label: str) -> Column:

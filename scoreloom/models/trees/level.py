@@ -34,43 +34,56 @@ def value_buckets(rows: DataFrame) -> Bucketizer:
 
 def split_level(rows: DataFrame, rules: Rules, buckets: Bucketizer) -> DataFrame:
     """One row per node of this level, with its split if it has one and the rows stored on either side."""
-    rows = rows.withColumn("node_key", F.xxhash64(F.col("tree").cast("string"), "node"))
+    # A hash skips null fields, so the text form of a tree's key is hashed as well.
+    rows = rows.withColumn("node_key", F.xxhash64("tree", F.col("tree").cast("string"), "node"))
     splittable = rows.where("length(node) <= max_depth")
-    cuts = checkpoint(_promising_buckets(splittable, rules, buckets))
+    cuts = checkpoint(_promising(_cuts_between_buckets(splittable, rules, buckets), rules))
     spans = lookup_table(_open_spans(cuts, rules))
     if not spans.isEmpty():
         cuts = cuts.unionByName(_cuts_inside(splittable, spans, rules, buckets), allowMissingColumns=True)
     return checkpoint(_nodes(rows, lookup_table(_best_cuts(cuts, rules)), rules))
 
 
-def _promising_buckets(rows: DataFrame, rules: Rules, buckets: Bucketizer) -> DataFrame:
-    """The buckets that end in one of the node's best cuts, or that are open: they may hide a cut that is as good."""
+def _cuts_between_buckets(rows: DataFrame, rules: Rules, buckets: Bucketizer) -> DataFrame:
+    """One row per node, feature and bucket from ``low`` to ``value``, with the impurity of the cut after it."""
     values = rows.select("node_key", "min_leaf", "y", "weight", F.posexplode_outer("x").alias("feature", "value"))
     bucket = F.when(_is_categorical(rules), F.col("value")).otherwise(F.col("bucket")).alias("bucket")
+    extremes = ["min(value) AS low", "max(value) AS value", "min(y) AS least_y", "max(y) AS greatest_y"]
     counted = buckets.transform(values).groupBy(*_FEATURE_OF_NODE, "min_leaf", bucket).agg(
-        *_aggregates(rules), F.min("value").alias("low"), F.max("value").alias("value")
+        *_aggregates(rules), *map(F.expr, extremes)
     )
 
     # A node has a bounded number of buckets however many rows it has, so plain windows will do.
+    by_node = counted.withColumn("mean_target", _mean_target(rules)).repartition("node_key")
     in_order = "PARTITION BY node_key, feature ORDER BY mean_target, value"
-    frames = {"so_far": "CURRENT ROW", "total": "UNBOUNDED FOLLOWING"}
     running = [
         f"sum({name}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND {end}) AS {name}_{extent}"
         for name in _terms(rules)
-        for extent, end in frames.items()
+        for extent, end in (("so_far", "CURRENT ROW"), ("total", "UNBOUNDED FOLLOWING"))
     ]
-    by_node = counted.withColumn("mean_target", _mean_target(rules)).repartition("node_key")
     summed = by_node.selectExpr("*", *running, f"lead(low) OVER ({in_order}) AS next_value")
     if rules.one_hot:
-        alone = {name: F.when(_is_categorical(rules), F.col(name)) for name in _terms(rules)}
-        summed = summed.withColumns({f"{n}_so_far": F.coalesce(own, f"{n}_so_far") for n, own in alone.items()})
-    cuts = with_impurity(summed, rules.sums)
+        for name in _terms(rules):
+            left_side = F.when(_is_categorical(rules), F.col(name)).otherwise(F.col(f"{name}_so_far"))
+            summed = summed.withColumn(f"{name}_so_far", left_side)
+    return with_impurity(summed, rules.sums)
+
 
+def _promising(cuts: DataFrame, rules: Rules) -> DataFrame:
+    """The buckets that end in one of their node's best cuts, or that are open: they may hide a cut that is as good.
+
+    A pure node has none. All its cuts are equally good, so it would keep every value in play.
+    """
+    node = Window.partitionBy("node_key")
+    best = F.coalesce(F.min(F.when(_is_candidate(rules), F.col("impurity"))).over(node), F.lit(np.inf))
     outside = " + ".join(scatter(side, rules.sums) for side in ("{0}_so_far - {0}", "{0}_total - {0}_so_far"))
-    best = F.min(F.when(_is_candidate(rules), F.col("impurity"))).over(Window.partitionBy("node_key"))
-    bar = F.coalesce(best, F.lit(np.inf)) + F.expr(f"{_ROUNDING_MARGIN} * squares_total / n_total")
-    judged = cuts.withColumn("bar", bar).selectExpr("*", f"low < value AND ({outside}) / n_total <= bar AS is_open")
-    return judged.where("is_open OR impurity <= bar")
+    judged = cuts.select(
+        "*",
+        (best + F.expr(f"{_ROUNDING_MARGIN} * squares_total / n_total")).alias("bar"),
+        (F.min("least_y").over(node) == F.max("greatest_y").over(node)).alias("is_pure"),
+    )
+    is_open = F.expr(f"low < value AND ({outside}) / n_total <= bar")
+    return judged.withColumn("is_open", is_open).where("NOT is_pure AND (is_open OR impurity <= bar)")
 
 
 def _open_spans(cuts: DataFrame, rules: Rules) -> DataFrame:

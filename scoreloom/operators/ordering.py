@@ -9,13 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreloom.runtime import checkpoint, lookup_table
+from scoreloom.runtime import checkpoint, lookup_table, shuffle_partitions
 
 Order = Sequence[str | Column]
 
+_SLICE = ["_group", "_bucket"]
+_BUCKETS = "PARTITION BY _group ORDER BY _bucket"
+_EARLIER_BUCKETS = f"{_BUCKETS} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL_BUCKETS = f"{_BUCKETS} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def running_sums(
     df: DataFrame,
@@ -32,32 +37,25 @@ def running_sums(
     anew on every evaluation. ``following`` names an ascending column whose value in the next row is added as
     ``next_<following>``.
     """
-    columns = df.columns
     if bucket is None:
-        df = checkpoint(df.repartitionByRange(*by, *order).withColumn("_bucket", F.spark_partition_id()))
-        bucket = F.col("_bucket")
-    # Inside a struct, null group keys compare equal in the join.
-    rows = df.withColumn("_slice", F.struct(*by, bucket.alias("_bucket")))
-
-    summaries = [F.sum(value).alias(f"_{name}") for name, value in sums.items()]
-    buckets = _buckets_of_group(by)
-    earlier_buckets = buckets.rowsBetween(Window.unboundedPreceding, -1)
-    inside = Window.partitionBy("_slice").orderBy(*order)
+        ranges = checkpoint(df.repartitionByRange(*by, *order).withColumn("_bucket", F.spark_partition_id()))
+        rows = _sliced(ranges, by)
+        offsets = lookup_table(_offsets(rows, sums, following))
+        # There are only as many ranges as tasks, so hashing them would give some tasks several and others none.
+        rows = rows.repartitionById(shuffle_partitions(df.sparkSession), "_bucket")
+    else:
+        rows = _sliced(df.withColumn("_bucket", F.struct(bucket)), by)
+        offsets = _offsets(rows, sums, following)
+
+    inside = Window.partitionBy(*_SLICE).orderBy(*order)
     so_far_inside = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    carried, results = [], []
+    results = []
     for name, value in sums.items():
-        carried.append(F.coalesce(F.sum(f"_{name}").over(earlier_buckets), F.lit(0)).alias(f"_{name}_before"))
-        carried.append(F.sum(f"_{name}").over(_whole(buckets)).alias(f"{name}_total"))
         results.append((F.col(f"_{name}_before") + F.sum(value).over(so_far_inside)).alias(f"{name}_so_far"))
-        results.append(F.col(f"{name}_total"))
+        results.append(f"{name}_total")
     if following:
-        summaries.append(F.min(following).alias("_first"))
-        carried.append(F.lead("_first").over(buckets).alias("_next_first"))
         results.append(F.coalesce(F.lead(following).over(inside), "_next_first").alias(f"next_{following}"))
-
-    offsets = rows.groupBy("_slice").agg(*summaries).select("_slice", *carried)
-    return rows.join(offsets, "_slice").select(*columns, *results)
+    return rows.join(offsets, _SLICE).select(*df.columns, *results)
 
 
 def ranked(df: DataFrame, order: Order, by: Sequence[str] = (), bucket: Column | None = None) -> DataFrame:
@@ -73,14 +71,12 @@ def ranked(df: DataFrame, order: Order, by: Sequence[str] = (), bucket: Column |
 
 def ranked_in_place(df: DataFrame, by: Sequence[str], bucket: str, row: str) -> DataFrame:
     """:func:`ranked` without a shuffle, if ``row`` already counts up by one within each ``bucket`` of a group."""
-    rows, buckets = df.withColumn("_slice", F.struct(*by, F.col(bucket).alias("_bucket"))), _buckets_of_group(by)
-    offsets = rows.groupBy("_slice").agg(F.count("*").alias("n"), F.max(row).alias("last_row")).select(
-        "_slice",
-        (F.sum("n").over(buckets) - F.col("last_row")).alias("_offset"),
-        F.sum("n").over(_whole(buckets)).alias("group_size"),
+    rows = _sliced(df.withColumn("_bucket", F.col(bucket)), by)
+    offsets = rows.groupBy(*_SLICE).agg(F.count("*").alias("n"), F.max(row).alias("last_row")).selectExpr(
+        *_SLICE, f"sum(n) OVER ({_BUCKETS}) - last_row AS _offset", f"sum(n) OVER ({_ALL_BUCKETS}) AS group_size"
     )
     rank = (F.col(row) + F.col("_offset")).alias("rank")
-    return rows.join(lookup_table(offsets), "_slice").select(*df.columns, rank, "group_size")
+    return rows.join(lookup_table(offsets), _SLICE).select(*df.columns, rank, "group_size")
 
 
 def sort_positions(df: DataFrame, column: str | int, key: str) -> DataFrame:
@@ -104,9 +100,18 @@ def first_of_best(df: DataFrame, by: Sequence[str], cost: Column, tie_order: Ord
     return first.select(*df.columns)
 
 
-def _buckets_of_group(by: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*(F.col("_slice")[name] for name in by)).orderBy("_slice._bucket")
+def _sliced(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Inside a struct, null group keys compare equal in a join."""
+    return df.withColumn("_group", F.struct(*by) if by else F.lit(0))
 
 
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _offsets(rows: DataFrame, sums: Mapping[str, Column], following: str | None) -> DataFrame:
+    """For each bucket of a group: the sums before it and in the whole group, and the first value of the next."""
+    summaries, carried = [F.sum(value).alias(f"_{name}") for name, value in sums.items()], []
+    for name in sums:
+        carried.append(f"coalesce(sum(_{name}) OVER ({_EARLIER_BUCKETS}), 0) AS _{name}_before")
+        carried.append(f"sum(_{name}) OVER ({_ALL_BUCKETS}) AS {name}_total")
+    if following:
+        summaries.append(F.min(following).alias("_first"))
+        carried.append(f"lead(_first) OVER ({_BUCKETS}) AS _next_first")
+    return rows.groupBy(*_SLICE).agg(*summaries).selectExpr(*_SLICE, *carried)

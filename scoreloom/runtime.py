@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import gc
 import operator
+import os
 import shutil
 import tempfile
 import threading
@@ -13,9 +14,10 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from pathlib import Path
 from typing import Any
+from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark import SparkFiles, inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,7 +48,7 @@ MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 _setup_lock = threading.Lock()
-_shipped_to: set[str] = set()
+_shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -99,9 +101,12 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal a scan of a few small files over all cores before heavy per-row work. Large scans are left alone."""
+    """Deal a small scan over all cores before heavy per-row work. Large scans are left alone.
+
+    Spark cuts even a small file into a split per core, but only the splits that get a Parquet row group have rows.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
+    return df.repartition(cores) if df.rdd.getNumPartitions() <= cores else df
 
 
 def for_many_passes(scan: DataFrame) -> AbstractContextManager[DataFrame]:
@@ -171,14 +176,18 @@ def lookup_table(df: DataFrame) -> DataFrame:
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, whether or not the executors have it installed."""
-    context = spark.sparkContext
+    context, package = spark.sparkContext, Path(__file__).parent
     with _setup_lock:
-        if context.applicationId not in _shipped_to:
-            package = Path(__file__).parent
-            if package.is_dir():
-                target = Path(SparkFiles.getRootDirectory(), "outgoing", package.name)
-                context.addPyFile(shutil.make_archive(str(target), "zip", package.parent, package.name))
-            _shipped_to.add(context.applicationId)
+        if context in _shipped_to or not package.is_dir():
+            return
+        target = Path(SparkFiles.getRootDirectory(), "outgoing", package.name)
+        archive = shutil.make_archive(str(target), "zip", package.parent, package.name)
+        context.addPyFile(archive)
+        if context.master.startswith("local"):
+            # A local session that isolates its artifacts hides the context's files from its tasks.
+            search_path = filter(None, [context.environment.get("PYTHONPATH"), archive])
+            context.environment["PYTHONPATH"] = os.pathsep.join(search_path)
+        _shipped_to.add(context)
 
 
 @functools.cache

@@ -38,7 +38,7 @@ def parse_csv(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     Lines with an unclosed quote, too many fields or no usable header are rejected. Short lines are padded with
     nulls, and an unreadable number is null. Text is kept as it is.
     """
-    data = lines.where("line_text != ''").withColumn("fields", csv_fields("line_text"))
+    data = _with_fields(lines.where("line_text != ''"))
     if layout.has_header:
         data = data.where("line_no != 1")
     if layout.headings:
@@ -69,7 +69,7 @@ def parse_csv(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 def headed_cells(lines: DataFrame) -> DataFrame:
     """``(batch_id, file_name, heading, value)`` for every column of the lines that :func:`parse_csv` would accept."""
     headers = lookup_table(_header_fields(lines).withColumnRenamed("fields", "headings"))
-    data = lines.where("line_no != 1 AND line_text != ''").withColumn("fields", csv_fields("line_text"))
+    data = _with_fields(lines.where("line_no != 1 AND line_text != ''"))
     fitting = data.join(headers, _FILE).where("fields IS NOT NULL AND size(fields) <= size(headings)")
     cells = fitting.select(*_FILE, F.inline(F.arrays_zip("headings", "fields")).alias("heading", "value"))
     return cells.replace(list(NULL_TOKENS), None, "value")
@@ -84,6 +84,11 @@ def absent_columns(lines: DataFrame, layout: CsvLayout) -> list[str]:
     return [name for name in layout.types if layout.headings[name] not in found]
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Exploding a single element splits each line once; Spark would copy a plain column into every filter on it."""
+    return lines.withColumn("fields", F.explode_outer(F.array(csv_fields("line_text"))))
+
+
 def _header_fields(lines: DataFrame) -> DataFrame:
     first_lines = lines.where("line_no = 1 AND line_text != ''")
     without_mark = first_lines.withColumn("line_text", F.regexp_replace("line_text", _BYTE_ORDER_MARK, ""))

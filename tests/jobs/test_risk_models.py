@@ -7,7 +7,7 @@ from scoreloom.plans.risk.submission import risk_score_submission
 from scoreloom.sources.saved_models import load_model
 from tests import brute
 from tests.brute import NUMBERS, TEXTS
-from tests.tables import assert_same, read, submission_lines, summary, to_pandas
+from tests.tables import assert_same, read, submission_lines, summary, to_pandas, write_loans_as_csv
 
 ALPHAS = [0, 0.01, 0.05, 0.1, 0.2, 0.3, 0.5, 0.8, 1]
 
@@ -223,3 +223,11 @@ def test_submission(spark, data, engineered, tmp_path):
     assert all(len(pd.read_parquet(tmp_path / name)) for name in reports)
     rescored = load_model(spark, f"{tmp_path}/model").transform(spark.read.parquet(f"{data}/loan_requests.parquet"))
     assert_same(rescored.selectExpr("loan_id", "prediction AS risk_score"), scores[["loan_id", "risk_score"]])
+
+
+def test_submission_from_csv_files_that_lack_columns(spark, small_data, tmp_path):
+    files = write_loans_as_csv(small_data, tmp_path / "in", without=["age", "monthly_income", "education_level"])
+    scores = to_pandas(risk_score_submission(spark, files, tmp_path / "out")).set_index("loan_id").risk_score
+    requests = read(small_data, "loan_requests").set_index("loan_id")
+    assert sorted(scores.index) == sorted(requests.index) and scores.notna().all()
+    assert scores.corr(requests.credit_score) < -0.2

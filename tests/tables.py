@@ -47,6 +47,16 @@ def write_roughened(source: Path, target: Path) -> str:
     return str(target)
 
 
+def write_loans_as_csv(data: str, target: Path, without: list[str]) -> str:
+    """Deliver the loan tables as CSV files with CamelCase headings, lacking some columns."""
+    target.mkdir()
+    for table in ("loan_applications", "loan_requests", "submission_template"):
+        rows = read(data, table).drop(columns=without, errors="ignore")
+        headings = ["ID" if name == "loan_id" else name.title().replace("_", "") for name in rows]
+        rows.to_csv(target / f"{table}.csv", header=headings, index=False)
+    return str(target)
+
+
 def read(data: str, table: str) -> pd.DataFrame:
     """A table in pandas, with infinities made missing."""
     frame = pq.read_table(f"{data}/{table}.parquet").to_pandas()

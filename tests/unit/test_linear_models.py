@@ -1,9 +1,12 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
-from scoreloom.features.base import NotFittedError
+from scoreloom.features.base import Branches, NotFittedError
 from scoreloom.models import svm
 from scoreloom.models.cross_validation import kfold_errors, leave_one_out_errors
 from scoreloom.models.linear import LinearRegression
@@ -59,6 +62,21 @@ def test_misuse_is_refused(spark):
         LinearRegression("y").fit(rows.limit(0))
 
 
+def test_spark_ml_can_search_a_learners_settings(spark, noisy_line):
+    learner = LinearRegression("y")
+    grid = ParamGridBuilder().addGrid(learner.getParam("alpha"), [1e4, 1.0]).build()
+    search = CrossValidator(
+        estimator=Pipeline(stages=[Branches([[learner]])]),
+        estimatorParamMaps=grid,
+        evaluator=RegressionEvaluator(labelCol="y", metricName="mse"),
+        numFolds=2,
+    )
+    overpenalised, fitting = search.fit(table(spark, *noisy_line)).avgMetrics
+    assert overpenalised > 4 * fitting and learner.alpha == 0
+    with pytest.raises(ValueError, match="no setting 'beta'"):
+        learner.getParam("beta")
+
+
 def test_folds_from_moments_equal_refits(spark, noisy_line):
     rows, learner = table(spark, *noisy_line), LinearRegression("y", alpha=5, bounds=[0, 6])
     refitted = [row.mse for row in kfold_errors(learner, rows, "id", "y").collect()]

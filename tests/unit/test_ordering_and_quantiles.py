@@ -8,6 +8,7 @@ from scoreloom import runtime
 from scoreloom.operators import quantiles as quantiles_module
 from scoreloom.operators.ordering import first_of_best, ranked, running_sums, sort_positions
 from scoreloom.operators.quantiles import equal_depth_histograms, grouped_quantiles, quantiles
+from scoreloom.operators.splits import shuffled_rank
 from tests.tables import assert_same
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -47,6 +48,21 @@ def test_ranks_cross_the_partitions_of_hot_and_null_groups(spark, monkeypatch, b
     assert_same(ranked(spark.createDataFrame(rows), [F.desc("x")], ["g"]), expected)
 
 
+@pytest.mark.parametrize(
+    "in_order",
+    [
+        lambda rows: sort_positions(rows, "x", "id"),
+        lambda rows: running_sums(rows, ["x", "id"], {"n": F.lit(1)}, ["g"]),
+        lambda rows: shuffled_rank(rows, "id", by=["g"]),
+    ],
+    ids=["sorted", "summed", "shuffled"],
+)
+def test_one_value_in_one_group_is_still_shared_among_tasks(spark, in_order):
+    rows = spark.range(8000).selectExpr("id", "if(id % 10 > 0, 0, id) AS x", "id % 50 > 0 AS g")
+    tasks = in_order(rows).withColumn("task", F.spark_partition_id()).toArrow().to_pandas().task
+    assert tasks.value_counts(normalize=True).max() < 0.5
+
+
 def test_sorting_by_column_number_puts_nulls_last_and_ties_by_key(spark):
     rows = spark.createDataFrame([(4, None), (3, 2.0), (1, None), (2, 2.0), (5, -1.0)], "id int, x double")
     assert [row.id for row in sort_positions(rows, 1, "id").orderBy("sort_position").collect()] == [5, 2, 3, 1, 4]

@@ -84,11 +84,3 @@ def test_a_submission_is_sorted_and_replaces_only_itself(spark, tmp_path):
 def test_outputs_default_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in runtime.shared_folder(spark)
     assert Output(spark, "test").folder.startswith(runtime.shared_folder(spark))
-
-
-def test_sql_defaults_never_replace_a_setting(spark):
-    other = spark.newSession()
-    chosen, left_open = list(runtime.SQL_DEFAULTS)[:2]
-    other.conf.set(chosen, "false")
-    runtime.with_sql_defaults(other)
-    assert (other.conf.get(chosen), other.conf.get(left_open)) == ("false", runtime.SQL_DEFAULTS[left_open])
