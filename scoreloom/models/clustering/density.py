@@ -21,13 +21,14 @@ from scoreloom.functions.numeric import is_finite
 from scoreloom.functions.sql import literal
 from scoreloom.operators.columns import union_all
 from scoreloom.operators.components import connected_components
-from scoreloom.runtime import checkpoint, ship_package, shuffle_partitions
+from scoreloom.runtime import checkpoint, lookup_table, ship_package, shuffle_partitions
 
 NOISE = -1
 SITES_PER_CELL = 128
 MAX_DIMENSIONS = 3
 _MAX_PARTS_PER_AXIS = 6
 _LAST_GRID_LINE = 2**50
+_COMPARISONS_PER_CHUNK = 12_000
 
 
 def dbscan(
@@ -56,8 +57,9 @@ def dbscan(
     whole, rim = _pairs_of_cells(cells, space, min_points)
     packed = _packed(sites.withColumn("core", F.lit(False)), space)
     touching = checkpoint(_contacts(rim, packed, packed, space).select("a", "b", "both_full", "sites.site", "reached"))
-    counted = _count_neighbours(sites, whole, touching).withColumn("core", F.col("n_neighbours") >= min_points)
-    labelled = _label_sites(checkpoint(counted), whole, touching, space)
+    enclosed = lookup_table(whole.groupBy("a_cell", "a").agg(F.sum("b_points").alias("reached")))
+    counted = _count_neighbours(sites, enclosed, touching).withColumn("core", F.col("n_neighbours") >= min_points)
+    labelled = _label_sites(checkpoint(counted), whole, enclosed, touching, space)
     return points.join(labelled, space.axes).select(*df.columns, "n_neighbours", "role", "cluster_id")
 
 
@@ -94,7 +96,7 @@ def _divide_into_cells(sites: DataFrame, space: _Space, sites_per_cell: int) ->
         )
         is_small = (F.col("sites") <= sites_per_cell) & space.within("high{0} - low{0}")
         levels.append(checkpoint(summary.withColumn("is_small", is_small)))
-        crowded = levels[-1].where("NOT is_small")
+        crowded = lookup_table(levels[-1].where("NOT is_small"))
         if crowded.isEmpty():
             return union_all([*settled, sites]), levels
         settled.append(checkpoint(sites.join(crowded, "cell", "left_anti")))
@@ -161,22 +163,27 @@ def _weight_in_reach(a: pa.ListArray, b: pa.ListArray, axes: list[str], radius:
     here, there = ([side.flatten().field(axis).to_numpy() for axis in axes] for side in (a, b))
     weights, reached = b.flatten().field("weight").to_numpy(), np.zeros(a_sizes.sum(), np.int64)
     partners, first_partner = b_sizes.repeat(a_sizes), (b_sizes.cumsum() - b_sizes).repeat(a_sizes)
-    for turn in range(b_sizes.max(initial=0)):
-        sites = np.flatnonzero(partners > turn)
-        others = first_partner[sites] + turn
-        squares = sum(np.square(x[sites] - y[others]) for x, y in zip(here, there))
-        reached[sites] += weights[others] * (squares <= radius * radius)
+    # Sites with about equally many partners are compared together, in chunks that fit the processor's cache.
+    for sites in np.array_split(np.argsort(partners, kind="stable"), 1 + partners.sum() // _COMPARISONS_PER_CHUNK):
+        turns = np.arange(partners[sites].max(initial=0))
+        others = first_partner[sites, None] + turns
+        squares = sum(np.square(x[sites, None] - y.take(others, mode="clip")) for x, y in zip(here, there))
+        is_neighbour = (squares <= radius * radius) & (turns < partners[sites, None])
+        reached[sites] = (weights.take(others, mode="clip") * is_neighbour).sum(axis=1)
     return pa.ListArray.from_arrays(np.append(0, a_sizes.cumsum()).astype(np.int32), reached)
 
 
-def _count_neighbours(sites: DataFrame, whole: DataFrame, touching: DataFrame) -> DataFrame:
+def _count_neighbours(sites: DataFrame, enclosed: DataFrame, touching: DataFrame) -> DataFrame:
+    """Add up what a site reaches on the rim, and what the ``enclosed`` cells that it lies in reach as a whole."""
     from_rim = touching.selectExpr("inline(arrays_zip(site, reached))")
-    credits = whole.groupBy("a_cell").agg(F.sum("b_points").alias("reached"))
-    from_whole = sites.selectExpr("site", "explode(lineage) AS a_cell").join(credits, "a_cell").select(from_rim.columns)
-    return sites.join(from_rim.union(from_whole).groupBy("site").agg(F.sum("reached").alias("n_neighbours")), "site")
+    from_whole = sites.selectExpr("site", "explode(lineage) AS a_cell").join(enclosed, "a_cell")
+    reached = from_rim.union(from_whole.select(from_rim.columns))
+    return sites.join(reached.groupBy("site").agg(F.sum("reached").alias("n_neighbours")), "site")
 
 
-def _label_sites(sites: DataFrame, whole: DataFrame, touching: DataFrame, space: _Space) -> DataFrame:
+def _label_sites(
+    sites: DataFrame, whole: DataFrame, enclosed: DataFrame, touching: DataFrame, space: _Space
+) -> DataFrame:
     """Cluster the cells, each represented by its anchor, and pass that on to the sites."""
     cells = _packed(sites, space)
     cores = cells.where("anchor IS NOT NULL").withColumn("sites", F.expr("filter(sites, s -> s.core)"))
@@ -185,8 +192,7 @@ def _label_sites(sites: DataFrame, whole: DataFrame, touching: DataFrame, space:
     by_site = contacts.selectExpr("anchor", "b_anchor", "inline(arrays_zip(sites, reached)) AS (s, n)").where("n > 0")
     links = checkpoint(by_site.selectExpr("s.core", "if(s.core, anchor, s.site) AS a", "b_anchor AS b").distinct())
 
-    enclosed = whole.selectExpr("a_cell", "a AS b").distinct()
-    members = cores.selectExpr("anchor AS a", "explode(lineage) AS a_cell").join(enclosed, "a_cell")
+    members = cores.selectExpr("anchor AS b", "explode(lineage) AS a_cell").join(enclosed, "a_cell")
     edges = [links.where("core"), touching.where("both_full"), whole, members]
     components = connected_components(union_all(part.select("a", "b") for part in edges))
 

@@ -197,28 +197,46 @@ def minibatch_descents(
         scaled = (matrix[:, :-1] - error.center) / error.scale
         return batch["row_seed"].to_numpy(), np.column_stack([scaled, np.ones(len(matrix)), matrix[:, -1]])
 
-    def state_at(point: np.ndarray) -> DescentState:
-        return DescentState(error.loss(point[:-1], point[-1]), float(point[-1]), point[:-1])
-
-    width = len(error.scale) + 1
-    coefficients, histories = np.zeros((len(rates), width)), [[] for _ in rates]
-    running, epoch, stride = list(range(len(rates))), 0, 2
-    with Blocks(df, key, [vectors.alias("vector")], build, error.rows.count * width, seed) as blocks:
-        while running and epoch < max_epochs:
-            epochs, starters = range(epoch, min(epoch + stride, max_epochs)), list(running)
-            descend = partial(_run_epochs, epochs, coefficients[starters], np.take(rates, starters), batch_size)
-            for points in blocks.summarise(descend) / error.rows.count:
-                states = {index: state_at(point) for index, point in zip(starters, points) if index in running}
-                if epoch > epochs[0] and any(_has_drifted(histories[i][epochs[0] :], states[i]) for i in states):
-                    break
-                coefficients[starters], epoch = points, epoch + 1
-                for index, state in states.items():
-                    if math.isfinite(state.loss):
-                        histories[index].append(state)
-                    if not math.isfinite(state.loss) or _has_settled(histories[index], tolerance):
-                        running.remove(index)
-            stride = min(2 * (epoch - epochs[0]), _MAX_EPOCHS_PER_PASS)
-    return histories
+    descents, epoch, stride = [_Descent(rate, error, tolerance) for rate in rates], 0, 2
+    with Blocks(df, key, [vectors.alias("vector")], build, error.rows.count * (len(error.scale) + 1), seed) as blocks:
+        while epoch < max_epochs and (running := [descent for descent in descents if not descent.is_finished]):
+            epochs = range(epoch, min(epoch + stride, max_epochs))
+            points, own_rates = np.array([d.point for d in running]), np.array([d.rate for d in running])
+            path = blocks.summarise(partial(_run_epochs, epochs, points, own_rates, batch_size)) / error.rows.count
+            steady = min(descent.steady_epochs(path[:, index]) for index, descent in enumerate(running))
+            for index, descent in enumerate(running):
+                descent.follow(path[:steady, index])
+            epoch, stride = epoch + steady, min(2 * steady, _MAX_EPOCHS_PER_PASS)
+    return [descent.history for descent in descents]
+
+
+class _Descent:
+    """One learning rate's mini-batch descent between passes. A point holds the weights and then the intercept."""
+
+    def __init__(self, rate: float, error: SquaredError, tolerance: float):
+        self.rate, self.error, self.tolerance = rate, error, tolerance
+        self.point = np.zeros(len(error.scale) + 1)
+        self.history: list[DescentState] = []
+        self.is_finished = False
+
+    def steady_epochs(self, points: np.ndarray) -> int:
+        """How many epochs of a pass, at least the first, come before the loss drifts upwards."""
+        losses = np.array([self._state(point).loss for point in points])
+        is_steady = losses[1:] <= _TOLERATED_DRIFT * np.minimum.accumulate(losses)[:-1]
+        return 1 + int(is_steady.cumprod().sum())
+
+    def follow(self, points: np.ndarray) -> None:
+        """Record these epochs, up to the one that settles or before one whose loss is not finite."""
+        for point in points:
+            self.point, state = point, self._state(point)
+            if math.isfinite(state.loss):
+                self.history.append(state)
+            self.is_finished = not math.isfinite(state.loss) or _has_settled(self.history, self.tolerance)
+            if self.is_finished:
+                return
+
+    def _state(self, point: np.ndarray) -> DescentState:
+        return DescentState(self.error.loss(point[:-1], point[-1]), float(point[-1]), point[:-1])
 
 
 @np.errstate(all="ignore")
@@ -237,10 +255,6 @@ def _run_epochs(epochs: range, start: np.ndarray, rates: np.ndarray, batch_size:
     return np.array(path)
 
 
-def _has_drifted(earlier_in_pass: Sequence[DescentState], state: DescentState) -> bool:
-    return not state.loss <= _TOLERATED_DRIFT * min(earlier.loss for earlier in earlier_in_pass)
-
-
 def _has_settled(history: Sequence[DescentState], tolerance: float) -> bool:
     return len(history) >= MIN_STEPS and abs(history[-1].loss - history[-2].loss) < tolerance
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from scoreloom.models.trees.level import split_level, value_buckets
 from scoreloom.models.trees.subtree import NODE_COLUMNS, NODE_FIELDS, Rules, grow_branch
 from scoreloom.operators.columns import union_all
+from scoreloom.operators.filters import count_rows
 from scoreloom.runtime import broadcast_if_small, checkpoint, ship_package, shuffle_partitions
 
 
@@ -24,23 +25,27 @@ def grow(rows: DataFrame, rules: Rules, width: int, task_cells: int) -> DataFram
     """The checkpointed table of all nodes of all trees."""
     task_rows = task_cells // width
     buckets = value_buckets(rows)
-    levels, branches = [], []
+    is_small, is_large = F.col("pending").between(1, task_rows), F.col("pending") > task_rows
+    finished, branches = [], []
     while True:
         nodes = split_level(rows, rules, buckets)
-        levels.append(nodes.select(NODE_COLUMNS))
         inner = nodes.where("feature IS NOT NULL")
-        n_inner, largest_child = inner.selectExpr("count(*)", "max(greatest(stored_left, stored_right))").first()
-        if not n_inner:
-            break
-        children = rows.join(broadcast_if_small(inner, n_inner), ["tree", "node"]).withColumn("node", child_of(rules))
-        stored = F.expr("if(endswith(node, '0'), stored_left, stored_right)")
-        branches.append(children.where(stored <= task_rows).select(rows.columns))
-        if largest_child <= task_rows:
+        sides = inner.selectExpr("tree", "node", "posexplode(children) AS (side, child)")
+        children = sides.selectExpr("tree", "node || side AS node", "child.*")
+        finished += [nodes.select(NODE_COLUMNS), children.where("pending = 0").drop("pending")]
+        counts = count_rows(children, {"small": is_small, "large": is_large})
+
+        moved = rows.join(broadcast_if_small(inner, counts["rows"] // 2), ["tree", "node"])
+        moved = moved.withColumn("node", child_of(rules))
+        moved = moved.withColumn("pending", F.expr("children[int(right(node, 1))].pending"))
+        if counts["small"]:
+            branches.append(moved.where(is_small).select(rows.columns))
+        if not counts["large"]:
             break
-        rows = checkpoint(children.where(stored > task_rows).select(rows.columns))
+        rows = checkpoint(moved.where(is_large).select(rows.columns))
     if branches:
-        levels.append(_finish_branches(union_all(branches), rules))
-    return checkpoint(union_all(levels))
+        finished.append(_finish_branches(union_all(branches), rules))
+    return checkpoint(union_all(finished))
 
 
 def child_of(rules: Rules) -> Column:

@@ -26,14 +26,18 @@ _FEATURE_OF_NODE = ["node_key", "feature"]
 
 def value_buckets(rows: DataFrame) -> Bucketizer:
     """Buckets that are about equally deep in every feature. They come from a sample, but only affect the speed."""
-    sample = rows.select("x").orderBy(F.rand(0)).limit(_SAMPLED_ROWS_PER_BUCKET * BUCKETS_PER_FEATURE).toArrow()
+    wanted = _SAMPLED_ROWS_PER_BUCKET * BUCKETS_PER_FEATURE
+    sample = rows.select("x").sample(wanted / max(rows.count(), wanted), seed=0).limit(2 * wanted).toArrow()
     values = np.sort(to_matrix(sample["x"].combine_chunks()), axis=0) if len(sample) else np.empty(0)
     edges = np.unique(np.append(values[::_SAMPLED_ROWS_PER_BUCKET] + 0.0, [-np.inf, 0.0, 1.0, np.inf]))
     return Bucketizer(splits=edges.tolist(), inputCol="value", outputCol="bucket")
 
 
 def split_level(rows: DataFrame, rules: Rules, buckets: Bucketizer) -> DataFrame:
-    """One row per node of this level, with its split if it has one and the rows stored on either side."""
+    """One row per node of this level, with its split and its two ``children`` if it has any.
+
+    A child has ``n_rows``, ``sums`` and the number of its table rows that are ``pending``, none if it is a leaf.
+    """
     # A hash skips null fields, so the text form of a tree's key is hashed as well.
     rows = rows.withColumn("node_key", F.xxhash64("tree", F.col("tree").cast("string"), "node"))
     splittable = rows.where("length(node) <= max_depth")
@@ -123,7 +127,7 @@ def _nodes(rows: DataFrame, best_cuts: DataFrame, rules: Rules) -> DataFrame:
     """Count each node's rows by the side or category that its best cut gives them."""
     is_categorical, value = _is_categorical(rules), F.get("x", "feature")
     side = F.when(is_categorical, value).when(value <= F.col("value"), F.col("value")).otherwise(F.col("next_value"))
-    node = ["tree", "node", "feature", "value", "next_value", "mean_target"]
+    node = ["tree", "node", "max_depth", "feature", "value", "next_value", "mean_target"]
     sides = rows.join(best_cuts, "node_key", "left").groupBy(*node, side.alias("side")).agg(
         *_aggregates(rules), F.count("*").alias("stored"), F.min("y").alias("low"), F.max("y").alias("high")
     )
@@ -132,10 +136,9 @@ def _nodes(rows: DataFrame, best_cuts: DataFrame, rules: Rules) -> DataFrame:
     nodes = sides.withColumn("is_left", is_left).groupBy(*node).agg(
         F.sum("n").alias("n_rows"),
         F.array(*map(F.sum, rules.sums)).alias("sums"),
-        F.expr("sum(if(is_left, stored, 0))").alias("stored_left"),
-        F.expr("sum(if(is_left, 0, stored))").alias("stored_right"),
-        F.expr("sort_array(collect_list(if(is_left, side, NULL)))").alias("left_codes"),
-        F.expr(f"min(low) < max(high) AND sum(n) >= {rules.min_split}").alias("may_split"),
+        F.expr(f"array({_child('is_left', rules)}, {_child('NOT is_left', rules)}) AS children"),
+        F.expr("sort_array(collect_list(if(is_left, side, NULL))) AS left_codes"),
+        F.expr(f"{_may_split('true', rules)} AS may_split"),
     )
     middle = "value / 2 + next_value / 2"
     fallback = "value" if rules.threshold_goes_left else "next_value"
@@ -145,7 +148,18 @@ def _nodes(rows: DataFrame, best_cuts: DataFrame, rules: Rules) -> DataFrame:
         "threshold": F.when(F.col("may_split") & ~is_categorical, threshold),
         "left_codes": F.when(F.col("may_split") & is_categorical, F.col("left_codes")),
     }
-    return nodes.withColumns(split).select(*NODE_COLUMNS, "stored_left", "stored_right")
+    return nodes.withColumns(split).select(*NODE_COLUMNS, "children")
+
+
+def _child(is_own_side: str, rules: Rules) -> str:
+    n, stored, *sums = (f"sum(if({is_own_side}, {name}, 0))" for name in ("n", "stored", *rules.sums))
+    pending = f"if(length(node) < max_depth AND {_may_split(is_own_side, rules)}, {stored}, 0)"
+    return f"named_struct('n_rows', {n}, 'sums', array({', '.join(sums)}), 'pending', {pending})"
+
+
+def _may_split(is_own_side: str, rules: Rules) -> str:
+    low, high, n = (f"if({is_own_side}, {name}, NULL)" for name in ("low", "high", "n"))
+    return f"min({low}) < max({high}) AND sum({n}) >= {rules.min_split}"
 
 
 def _terms(rules: Rules) -> dict[str, str]:

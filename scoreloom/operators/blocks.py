@@ -26,7 +26,7 @@ Block = TypeVar("Block")
 
 # Below the first size a task costs more than its work; above the second it no longer fits executor memory well.
 MIN_CELLS_PER_TASK = 1_000_000
-MAX_CELLS_PER_TASK = 32_000_000
+MAX_BYTES_PER_TASK = 256 * 2**20
 _UPDATES_PER_CHECKPOINT = 10
 
 
@@ -41,9 +41,11 @@ class Blocks(Generic[Block]):
     """The rows of a table as cached NumPy blocks, for a ``with`` block in which many passes are made.
 
     Rows are dealt and ordered by a hash of their key, so tasks are even, every block is a random share of the table
-    and reruns see the same blocks. ``build`` turns an Arrow batch of ``row_seed`` and ``columns`` into a block; batches
-    are joined until they have ``min_rows``. ``cells`` is the number of rows times the numbers in a row. The blocks of a
-    lost executor are rebuilt as they were, and regular checkpoints limit how many updates that has to repeat.
+    and reruns see the same blocks. The blocks of a lost executor are rebuilt as they were, and regular checkpoints
+    limit how many updates that has to repeat.
+
+    ``build`` turns an Arrow batch of ``row_seed`` and ``columns`` into a block; batches are joined until they have
+    ``min_rows``. ``cells`` is the number of rows times the numbers in a row, and each takes ``cell_bytes`` in a block.
     """
 
     def __init__(
@@ -55,6 +57,7 @@ class Blocks(Generic[Block]):
         cells: int,
         seed: int,
         min_rows: int = 1,
+        cell_bytes: int = 8,
     ):
         def pickled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in _joined(batches, min_rows):
@@ -64,7 +67,7 @@ class Blocks(Generic[Block]):
         shared_folder(self.spark)
         ship_package(self.spark)
         cores = self.spark.sparkContext.defaultParallelism
-        waves = math.ceil(cells / MAX_CELLS_PER_TASK / cores)
+        waves = math.ceil(cells * cell_bytes / MAX_BYTES_PER_TASK / cores)
         self.tasks = max(2, min(waves * cores, cells // MIN_CELLS_PER_TASK))
         self.passes_at_once = max(1, cores // self.tasks)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.numeric import ratio_or_zero
 from scoreloom.operators.ordering import running_sums
-from scoreloom.runtime import checkpoint
+from scoreloom.runtime import checkpoint, lookup_table
 
 DECISION_THRESHOLD = 0.5
 # The true and the predicted class of each cell.
@@ -117,7 +117,7 @@ def bounded_roc_auc(
     )
     estimates = checkpoint(estimates.where("estimate IS NOT NULL"))
 
-    too_wide = estimates.where(F.col("gap") > 0.99 * max_gap).select("group")
+    too_wide = lookup_table(estimates.where(F.col("gap") > 0.99 * max_gap).select("group"))
     exact = classification_scores(rows.join(too_wide, "group", "left_semi"), "label", "score", ["group"])
     return estimates.join(exact.select("group", F.col("roc_auc").alias("exact")), "group", "left").selectExpr(
         "group.*",

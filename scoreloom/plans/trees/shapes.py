@@ -10,7 +10,7 @@ from scoreloom.models.trees.tree import REAL, DecisionTree
 from scoreloom.operators.grids import covering_grid
 from scoreloom.operators.splits import grouped_holdout
 from scoreloom.plans import job
-from scoreloom.runtime import checkpoint
+from scoreloom.runtime import checkpoint, lookup_table
 from scoreloom.sources.tables import Data, load
 
 AXES = {"x1": REAL, "x2": REAL}
@@ -50,7 +50,8 @@ def tree_decision_surface(spark: SparkSession, data: Data) -> DataFrame:
     points = _split_points(spark, data)
     training, test = points.where("split_name = 'train'"), points.where("split_name = 'valid'")
     trees = DecisionTree(AXES, "class_label", max_depth=5, by=["shape"]).fit(training)
-    grid = covering_grid(test.join(training.select("shape").distinct(), "shape", "left_semi"), *AXES, by=["shape"])
+    with_a_tree = lookup_table(trees.describe().select("shape").distinct())
+    grid = covering_grid(test.join(with_a_tree, "shape"), *AXES, by=["shape"])
     return trees.transform(grid).selectExpr("shape", "i", "j", "prediction AS predicted")
 
 

@@ -166,7 +166,7 @@ def lookup_table(df: DataFrame) -> DataFrame:
     """Compute a narrow table that a large one will be joined to, and broadcast it if it turns out to be small.
 
     Left alone, Spark would learn its size only after shuffling the large side, often by a handful of keys. A table
-    that is not small is checkpointed for a shuffle join, in which Spark splits the hot keys.
+    that is not small is checkpointed, because Spark does not split the hot keys of a join with a fresh aggregate.
     """
     head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if len(head) > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:

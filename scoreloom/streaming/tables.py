@@ -1,7 +1,8 @@
 """Reading a table as a stream, and keeping result tables current from one.
 
 Every stream here works off the files that have arrived and then stops. Its progress is kept in the job's output
-folder, so running the job again with that folder picks up where it left off.
+folder, so running the job again with that folder picks up where it left off. A table and its progress belong
+together: to start over, use a new output folder.
 """
 
 from __future__ import annotations
