@@ -77,7 +77,10 @@ class Blocks(Generic[Block]):
         self._outdated: list[RDD] = []
         built = dealt.mapInArrow(pickled_blocks, "block binary").rdd.map(lambda row: pickle.loads(row.block))
         self._blocks = built.persist(StorageLevel.MEMORY_AND_DISK)
-        self._count = self._blocks.count()
+        if waves <= 1:
+            # Every task carries the lineage with it, which shows in passes as short as these.
+            built.checkpoint()
+        self._count = built.count()
 
     def __enter__(self) -> Blocks[Block]:
         return self
