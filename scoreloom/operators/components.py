@@ -48,17 +48,24 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("bigint(least(a, b)) AS a", "bigint(greatest(a, b)) AS b").distinct()
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook the root of each edge's larger end under the smaller root and flatten the trees, until no edge crosses."""
-    parts = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not parts:
-        return
-    vertices, ends = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
-    root = np.arange(len(vertices))
+def merge_roots(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The smallest vertex of each one's component, once the edges ``ends`` (2 x n) are added to the forest ``root``.
+
+    The root of each edge's larger end is hooked under the smaller root and the trees are flattened, until no edge
+    crosses.
+    """
+    root, ends = root.copy(), root[ends]
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root[root] != root).any():
             root = root[root]
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch({"vertex": vertices, "component": vertices[root]})
+    return root
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
+    if parts:
+        vertices, ends = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
+        yield pa.record_batch({"vertex": vertices, "component": vertices[merge_roots(np.arange(len(vertices)), ends)]})
