@@ -42,6 +42,7 @@ _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 # A container counts the text of those inside it at this rate, so the tightest one around the article wins.
 _NESTED_SHARE = 0.75
+_SLIGHT_SHARE = 0.25
 
 
 @dataclass(slots=True)
@@ -94,8 +95,14 @@ class Page:
         return max(self.containers, key=lambda container: container.score * container.bonus)
 
     def text_at(self, path: str) -> str:
-        """The blocks inside all containers with this path, one to a line."""
-        chosen = (container for container in self.containers if container.path == path)
+        """The blocks inside the containers with this path, one to a line.
+
+        Cells and divisions without a class share a path whatever they hold, so the slight ones of those are left out.
+        """
+        chosen = [container for container in self.containers if container.path == path]
+        if chosen and path.endswith((">div", ">td")):
+            least = _SLIGHT_SHARE * max(container.score for container in chosen)
+            chosen = [container for container in chosen if container.score >= least]
         return "\n".join(block for container in chosen for block in self.blocks[container.first : container.end])
 
     def _start_tag(self, tag: str, attributes: str) -> None:
