@@ -28,6 +28,8 @@ _PADDING = -1
 _WINDOWS_AT_ONCE = 1024
 _BATCH_OF_CLASS = (24, 8)
 _NETWORK_RATE, _EMBEDDING_RATE = 0.03, 0.05
+# Training allows for this share of harmless texts being labelled toxic, so that it does not learn those by heart.
+_LABEL_NOISE = 0.02
 
 
 @dataclass(frozen=True)
@@ -116,7 +118,9 @@ def train(texts: pa.Array, classes: np.ndarray, steps: int, random: np.random.Ge
 
         used, renumbered = _compact(spellings, candidates[worst])
         logits, backward = recurrent.logits_and_backward(weights, *_inputs(embeddings.vectors(used), renumbered))
-        gradients, d_inputs = backward((recurrent.sigmoid(logits) - targets) / len(batch))
+        scores = recurrent.sigmoid(logits)
+        truly_toxic = targets * scores / (scores + _LABEL_NOISE * (1 - scores))
+        gradients, d_inputs = backward((scores - truly_toxic) / len(batch))
         optimiser.step(gradients, pace * _NETWORK_RATE)
         d_vectors = [np.bincount(renumbered.T.ravel() + 1, own.ravel())[1:] for own in d_inputs.transpose(1, 0, 2)]
         embeddings.descend(used, pace * _EMBEDDING_RATE * np.float32(d_vectors))
