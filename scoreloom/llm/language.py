@@ -8,6 +8,7 @@ the highest cosine, and is rejected if that centroid is much further away than i
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,11 @@ from pyspark.sql import functions as F
 from scoreloom.llm.texts import chunks, id_and_text, map_texts, sample_per_label
 from scoreloom.llm.words import SPACE, letters_and_digits
 from scoreloom.operators.summaries import summarise
-from scoreloom.runtime import collect_at_most
 
 UNDETERMINED = "und"
 GRAM_BYTES = (2, 3, 4)
 FEATURE_BITS = 14
-MAX_CENTROIDS = 2048
+MAX_LANGUAGES = 256
 
 _CHUNK_ROWS = 64
 _KMEANS_STEPS = 10
@@ -60,6 +60,8 @@ class LanguageIdentifier:
         least = np.zeros_like(self.least_cosine)
         for language, own in means.sort_values("size_class").groupby("language"):
             least[language] = np.interp(np.arange(least.shape[1]), [0, *own["size_class"]], [0, *own["mean"]])
+        # A few short texts may happen to lie on a centroid, but no more is asked of a text than of larger ones.
+        least = np.minimum.accumulate(least[:, ::-1], axis=1)[:, ::-1]
         return replace(self, least_cosine=(1 - tolerance) * least)
 
     def _nearest(self, texts: DataFrame) -> DataFrame:
@@ -86,15 +88,16 @@ def fit_language_identifier(
     label: str = "lang",
     centroids_per_language: int = 4,
     sample_per_language: int = 1000,
-    tolerance: float = 0.6,
+    tolerance: float = 2 / 3,
     key: str = "doc_id",
     text: str = "text",
 ) -> LanguageIdentifier:
-    """Learn the languages of the rows that have a ``label``; texts without a letter teach nothing.
+    """Learn the languages of the rows that have a ``label``; texts without a letter give no centroid.
 
     Document frequencies and the usual cosines come from all those rows. Only the centroids are fitted on a sample, of
     at most ``sample_per_language`` whole texts in one task per language. A text will be rejected if its cosine falls
-    short of the mean for its language and size by more than the share ``tolerance``.
+    short of the mean for its language and size by more than the share ``tolerance``. More than ``MAX_LANGUAGES`` labels
+    are an error, which bounds the model that goes to every task.
     """
     labelled = id_and_text(docs, key, text, label=F.col(label).cast("string")).where("label IS NOT NULL")
     idf = _inverse_document_frequencies(labelled)
@@ -110,7 +113,7 @@ def fit_language_identifier(
 
     sample = sample_per_label(labelled, labelled, sample_per_language)
     fitted = sample.groupBy("label").applyInArrow(cluster, "label string, centroid binary")
-    rows = sorted(collect_at_most(fitted, MAX_CENTROIDS, "centroids"))
+    rows = sorted(fitted.collect())
     languages = sorted({row.label for row in rows})
     identifier = LanguageIdentifier(
         languages,
@@ -132,14 +135,26 @@ def spherical_kmeans(vectors: np.ndarray, k: int) -> np.ndarray:
     return centroids
 
 
-def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
-    def frequencies(batch: pa.RecordBatch) -> np.ndarray:
-        parts = chunks([batch.rename_columns(["text"])], max_rows=_CHUNK_ROWS)
-        return np.append(sum((_gram_counts(part["text"]) > 0).sum(axis=0, dtype=np.int32) for part in parts), len(batch))
+def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
+    """Every language counts equally, or the n-grams of the most frequent one would weigh least in a mixed text."""
 
-    totals = summarise(texts.select("text"), frequencies)
-    totals = np.zeros(2**FEATURE_BITS + 1) if totals is None else totals
-    return (1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))).astype(np.float32)
+    def merge(left: dict, right: dict) -> dict[str, np.ndarray]:
+        if len(left.keys() | right.keys()) > MAX_LANGUAGES:
+            raise ValueError(f"Found more than {MAX_LANGUAGES} languages.")
+        return left | {label: left.get(label, 0) + counts for label, counts in right.items()}
+
+    def of_chunk(chunk: pa.RecordBatch) -> dict[str, np.ndarray]:
+        """Per language, the number of texts with each feature, and last that of all its texts."""
+        occurs, labels = _gram_counts(chunk["text"]) > 0, chunk["label"].to_numpy(zero_copy_only=False)
+        own = {label: occurs[labels == label] for label in set(labels)}
+        return {label: np.append(rows.sum(axis=0, dtype=np.int32), len(rows)) for label, rows in own.items()}
+
+    def of_batch(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        return reduce(merge, map(of_chunk, chunks([batch.rename_columns(["text", "label"])], max_rows=_CHUNK_ROWS)))
+
+    totals = summarise(labelled.select("text", "label"), of_batch, merge) or {"": np.zeros(2**FEATURE_BITS + 1)}
+    shares = [(1 + counts[:-1]) / (1 + counts[-1]) for _, counts in sorted(totals.items())]
+    return (1 - np.log(np.mean(shares, axis=0))).astype(np.float32)
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:
