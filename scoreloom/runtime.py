@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import functools
 import gc
+import logging
 import operator
 import os
 import shutil
-import tempfile
 import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -17,10 +17,15 @@ from typing import Any
 from weakref import WeakSet
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import SparkContext, SparkFiles, inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+
+log = logging.getLogger("scoreloom")
 
 # Settings that only affect speed and can be changed in a running session.
 SQL_DEFAULTS = {
@@ -69,7 +74,7 @@ def with_sql_defaults(spark: SparkSession) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then uses its own scratch folder, which Spark removes at exit.
     """
     context = spark.sparkContext
     with _setup_lock:
@@ -77,7 +82,7 @@ def shared_folder(spark: SparkSession) -> str:
             configured = spark.conf.get("spark.checkpoint.dir", None)
             if not configured and not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="scoreloom-"))
+            context.setCheckpointDir(configured or str(Path(SparkFiles.getRootDirectory(), "shared")))
         return context.getCheckpointDir()
 
 
@@ -142,6 +147,17 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return together(*actions)
 
 
+@contextmanager
+def interruptible(what: str) -> Iterator[None]:
+    """End a ``with`` block early, and carry on after it, on a keyboard interrupt or when its Spark job is cancelled."""
+    try:
+        yield
+    except (KeyboardInterrupt, Py4JJavaError, PySparkException) as error:
+        if not isinstance(error, KeyboardInterrupt) and "SPARK_JOB_CANCELLED" not in str(error):
+            raise
+        log.warning("%s was interrupted.", what)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """Turn model-sized rows into a DataFrame whose size the optimizer knows."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -158,20 +174,37 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
-    """Mark a join side of known, narrow ``rows`` for broadcast; a larger one is left to a shuffle join."""
+    """Mark a join side of so many ``rows``, all of a small fixed width, for broadcast; a larger one is shuffled."""
     return df.hint("broadcast") if rows <= MAX_BROADCAST_ROWS else df
 
 
+def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether a table may be sent to every task. Its rows and bytes are counted where they lie."""
+    rows, size = df.select(F.struct("*").alias("row")).agg(F.count("*"), F.sum(_bytes(F.col("row"), df.schema))).first()
+    return rows <= (MAX_BROADCAST_ROWS if max_rows is None else max_rows) and (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    content = F.lit(0).cast("bigint")
+    if isinstance(kind, StructType):
+        content = sum((_bytes(value[field.name], field.dataType) for field in kind), content)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, content, lambda total, element: total + _bytes(element, kind.elementType))
+    elif isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    else:
+        return F.lit(8)
+    return 8 + F.coalesce(content, F.lit(0))
+
+
 def lookup_table(df: DataFrame) -> DataFrame:
     """Compute a narrow table that a large one will be joined to, and broadcast it if it turns out to be small.
 
-    Left alone, Spark would learn its size only after shuffling the large side, often by a handful of keys. A table
-    that is not small is checkpointed, because Spark does not split the hot keys of a join with a fresh aggregate.
+    Left alone, Spark would learn its size only after shuffling the large side, often by a handful of keys. And it
+    would not split the hot keys of a join with a fresh aggregate, as it does with a checkpointed one.
     """
-    head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if len(head) > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return checkpoint(df)
-    return df.sparkSession.createDataFrame(head, df.schema).hint("broadcast")
+    table = checkpoint(df)
+    return table.hint("broadcast") if is_small(table) else table
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -198,6 +231,11 @@ def settle_worker() -> None:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything matches ``path`` on the file system that Spark would read it from."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return any(matching_paths(spark, path))
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern on the file system that Spark would read them from."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     matches = location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location)
-    return matches is not None and len(matches) > 0
+    return (status.getPath().toString() for status in matches or ())

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import logging
 import uuid
 from functools import partial
 from typing import Any
@@ -11,11 +10,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.runtime import shared_folder, side_by_side
+from scoreloom.runtime import log, shared_folder, side_by_side
 from scoreloom.sources.saved_models import save_model, write_text
 
-log = logging.getLogger("scoreloom")
-
 
 class Output:
     """Writes each deliverable to a subfolder of ``folder``, replacing the same deliverable of an earlier run.
@@ -32,9 +29,9 @@ class Output:
         """Where a deliverable goes."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, df: DataFrame) -> DataFrame:
+    def table(self, name: str, df: DataFrame, partition: str | None = None) -> DataFrame:
         """Write a Parquet table and return it as stored, so that later steps do not compute it again."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        df.write.option("partitionOverwriteMode", "static").parquet(self.path(name), "overwrite", partition)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def tables(self, **frames: DataFrame) -> list[DataFrame]:

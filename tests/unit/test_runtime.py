@@ -30,6 +30,12 @@ def test_a_lookup_table_is_broadcast_only_within_its_limit(spark, monkeypatch, c
     assert join in capsys.readouterr().out and joined.count() == size
 
 
+@pytest.mark.parametrize("cell", ["repeat('x', {})", "array(struct(repeat('x', {})))", "array_repeat(id, int({} / 8))"])
+def test_few_rows_are_not_small_if_they_are_wide(spark, monkeypatch, cell):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 1000)
+    assert [runtime.is_small(spark.range(2).selectExpr(cell.format(size))) for size in (400, 600)] == [True, False]
+
+
 def test_an_inner_block_leaves_its_callers_cache_alone(spark):
     rows = spark.range(7)
     with runtime.cached(rows):
