@@ -23,15 +23,39 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data(request, tmp_path_factory) -> str:
+def data_root() -> Path:
+    """The folder that holds the tables at each size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data(request, data_root, tmp_path_factory) -> str:
     """The folder of tables that the jobs read."""
-    source = Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+    source = data_root / request.config.getoption("--tables")
     if request.config.getoption("--as-is"):
         return str(source)
     return write_roughened(source, tmp_path_factory.mktemp("tables"))
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
+def small_data(data_root) -> str:
     """The smallest tables, for tests of what a job writes or refuses."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keep Spark from merging or broadcasting small data, so that tiny tables take the paths of large ones."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
+        "spark.sql.files.maxPartitionBytes": "2000",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
