@@ -32,8 +32,6 @@ SOLVERS = ("exact", "gradient", "minibatch")
 MIN_STEPS = 12
 LOSS_TOLERANCE = 1e-4
 _RANK_TOLERANCE = 1e-12
-_MAX_EPOCHS_PER_PASS = 12
-_TOLERATED_DRIFT = 1.01
 
 
 def with_label(features: str, label: str) -> Column:
@@ -187,9 +185,9 @@ def minibatch_descents(
 ) -> list[list[DescentState]]:
     """The epochs of a mini-batch descent for each learning rate; all rates share the passes.
 
-    In an epoch, every block of rows is reshuffled and descends on its own. The state after it is their average by
-    row count (Zinkevich et al., 2010), with its exact loss over all rows. A pass runs several epochs before the blocks
-    start again from that average. It is cut short, and the next is shorter, once their drifting apart raises a loss.
+    An epoch is one pass, in which every block of rows is reshuffled and descends on its own. The state after it is
+    their average by row count (Zinkevich et al., 2010), with its exact loss over all rows, and all blocks start the
+    next epoch from there. Blocks and shuffles follow from the keys, so they are the same on any cluster.
     """
 
     def build(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -197,62 +195,34 @@ def minibatch_descents(
         scaled = (matrix[:, :-1] - error.center) / error.scale
         return batch["row_seed"].to_numpy(), np.column_stack([scaled, np.ones(len(matrix)), matrix[:, -1]])
 
-    descents, epoch, stride = [_Descent(rate, error, tolerance) for rate in rates], 0, 2
-    with Blocks(df, key, [vectors.alias("vector")], build, error.rows.count * (len(error.scale) + 1), seed) as blocks:
-        while epoch < max_epochs and (running := [descent for descent in descents if not descent.is_finished]):
-            epochs = range(epoch, min(epoch + stride, max_epochs))
-            points, own_rates = np.array([d.point for d in running]), np.array([d.rate for d in running])
-            path = blocks.summarise(partial(_run_epochs, epochs, points, own_rates, batch_size)) / error.rows.count
-            steady = min(descent.steady_epochs(path[:, index]) for index, descent in enumerate(running))
-            for index, descent in enumerate(running):
-                descent.follow(path[:steady, index])
-            epoch, stride = epoch + steady, min(2 * steady, _MAX_EPOCHS_PER_PASS)
-    return [descent.history for descent in descents]
-
-
-class _Descent:
-    """One learning rate's mini-batch descent between passes. A point holds the weights and then the intercept."""
-
-    def __init__(self, rate: float, error: SquaredError, tolerance: float):
-        self.rate, self.error, self.tolerance = rate, error, tolerance
-        self.point = np.zeros(len(error.scale) + 1)
-        self.history: list[DescentState] = []
-        self.is_finished = False
-
-    def steady_epochs(self, points: np.ndarray) -> int:
-        """How many epochs of a pass, at least the first, come before the loss drifts upwards."""
-        losses = np.array([self._state(point).loss for point in points])
-        is_steady = losses[1:] <= _TOLERATED_DRIFT * np.minimum.accumulate(losses)[:-1]
-        return 1 + int(is_steady.cumprod().sum())
-
-    def follow(self, points: np.ndarray) -> None:
-        """Record these epochs, up to the one that settles or before one whose loss is not finite."""
-        for point in points:
-            self.point, state = point, self._state(point)
-            if math.isfinite(state.loss):
-                self.history.append(state)
-            self.is_finished = not math.isfinite(state.loss) or _has_settled(self.history, self.tolerance)
-            if self.is_finished:
-                return
-
-    def _state(self, point: np.ndarray) -> DescentState:
-        return DescentState(self.error.loss(point[:-1], point[-1]), float(point[-1]), point[:-1])
+    histories: list[list[DescentState]] = [[] for _ in rates]
+    points, running = np.zeros((len(rates), len(error.scale) + 1)), list(range(len(rates)))
+    with Blocks(df, key, [vectors.alias("vector")], build, error.rows.count * points.shape[1], seed) as blocks:
+        for epoch in range(max_epochs):
+            descend = partial(_run_epoch, epoch, points[running], np.take(rates, running), batch_size)
+            points[running] = blocks.summarise(descend) / error.rows.count
+            for number in running:
+                weights, intercept = points[number, :-1].copy(), float(points[number, -1])
+                if math.isfinite(loss := error.loss(weights, intercept)):
+                    histories[number].append(DescentState(loss, intercept, weights))
+            running = [n for n in running if len(histories[n]) > epoch and not _has_settled(histories[n], tolerance)]
+            if not running:
+                break
+    return histories
 
 
 @np.errstate(all="ignore")
-def _run_epochs(epochs: range, start: np.ndarray, rates: np.ndarray, batch_size: int, block: tuple) -> np.ndarray:
-    """The coefficients ``[epoch, rate, term]`` after each epoch, times the block's row count."""
+def _run_epoch(epoch: int, start: np.ndarray, rates: np.ndarray, batch_size: int, block: tuple) -> np.ndarray:
+    """For each rate, the weights and then the intercept after the epoch, times the block's row count."""
     row_seeds, rows = block
     # With a fixed coefficient of -1 on the label, one product gives the residuals.
-    coefficients, path = np.column_stack([start, np.full(len(start), -1.0)]), []
+    coefficients = np.column_stack([start, np.full(len(start), -1.0)])
     steps = 2 * np.outer(rates, np.arange(rows.shape[1]) < start.shape[1])
-    for epoch in epochs:
-        order = np.argsort(uniform_draws(row_seeds, epoch))
-        for first in range(0, len(rows), batch_size):
-            batch = rows.take(order[first : first + batch_size], axis=0)
-            coefficients -= steps * ((coefficients @ batch.T / len(batch)) @ batch)
-        path.append(coefficients[:, :-1] * len(rows))
-    return np.array(path)
+    order = np.argsort(uniform_draws(row_seeds, epoch))
+    for first in range(0, len(rows), batch_size):
+        batch = rows.take(order[first : first + batch_size], axis=0)
+        coefficients -= steps * ((coefficients @ batch.T / len(batch)) @ batch)
+    return coefficients[:, :-1] * len(rows)
 
 
 def _has_settled(history: Sequence[DescentState], tolerance: float) -> bool:

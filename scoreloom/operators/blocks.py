@@ -11,21 +11,25 @@ import math
 import pickle
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
-from itertools import accumulate
+from itertools import accumulate, groupby
 from typing import Any, Generic, TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import CPickleSerializer
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from scoreloom.functions.randomness import row_seed
 from scoreloom.operators.summaries import MERGE_FAN_IN, Summary
 from scoreloom.runtime import settle_worker, shared_folder, ship_package
 
 Block = TypeVar("Block")
+State = TypeVar("State")
 
-# Below the first size a task costs more than its work; above the second it no longer fits executor memory well.
-MIN_CELLS_PER_TASK = 1_000_000
+# A task with less than one such block costs more than its work; one with more bytes does not fit executor memory well.
+CELLS_PER_BLOCK = 1_000_000
 MAX_BYTES_PER_TASK = 256 * 2**20
 _UPDATES_PER_CHECKPOINT = 10
 
@@ -40,12 +44,12 @@ def add_parts(left: Any, right: Any) -> Any:
 class Blocks(Generic[Block]):
     """The rows of a table as cached NumPy blocks, for a ``with`` block in which many passes are made.
 
-    Rows are dealt and ordered by a hash of their key, so tasks are even, every block is a random share of the table
-    and reruns see the same blocks. The blocks of a lost executor are rebuilt as they were, and regular checkpoints
-    limit how many updates that has to repeat.
+    A hash of its key decides which block a row is in, and where. The number of blocks follows from the size of the
+    table alone. So every block is a random share of the table, the same on any cluster, and is rebuilt as it was when
+    its executor is lost. The cluster only decides how many blocks go to a task.
 
-    ``build`` turns an Arrow batch of ``row_seed`` and ``columns`` into a block; batches are joined until they have
-    ``min_rows``. ``cells`` is the number of rows times the numbers in a row, and each takes ``cell_bytes`` in a block.
+    ``build`` turns an Arrow batch of ``row_seed`` and ``columns`` into a block. ``cells`` is the number of rows times
+    the numbers in a row, and each takes ``cell_bytes`` in the shuffle and in a block.
     """
 
     def __init__(
@@ -56,91 +60,135 @@ class Blocks(Generic[Block]):
         build: Callable[[pa.RecordBatch], Block],
         cells: int,
         seed: int,
-        min_rows: int = 1,
         cell_bytes: int = 8,
     ):
         def pickled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _joined(batches, min_rows):
+            for batch in _whole_blocks(batches):
                 yield pa.record_batch({"block": [pickle.dumps(build(batch))]})
 
         self.spark = df.sparkSession
         shared_folder(self.spark)
         ship_package(self.spark)
         cores = self.spark.sparkContext.defaultParallelism
-        waves = math.ceil(cells * cell_bytes / MAX_BYTES_PER_TASK / cores)
-        self.tasks = max(2, min(waves * cores, cells // MIN_CELLS_PER_TASK))
+        waves = max(1, math.ceil(cells * cell_bytes / MAX_BYTES_PER_TASK / cores))
+        self.count = 2 ** round(math.log2(max(cells / CELLS_PER_BLOCK, 2)))
+        self.tasks = min(self.count, max(2, waves * cores))
         self.passes_at_once = max(1, cores // self.tasks)
 
         rows = df.select(row_seed(key, seed).alias("row_seed"), *columns)
-        dealt = rows.repartition(self.tasks, "row_seed").sortWithinPartitions("row_seed")
-        self._updates = 0
-        self._outdated: list[RDD] = []
-        built = dealt.mapInArrow(pickled_blocks, "block binary").rdd.map(lambda row: pickle.loads(row.block))
-        self._blocks = built.persist(StorageLevel.MEMORY_AND_DISK)
-        if waves <= 1:
+        rows = rows.withColumn("block_no", F.pmod("row_seed", F.lit(self.count)))
+        task = F.expr(f"int(block_no * {self.tasks} DIV {self.count})")
+        dealt = rows.repartitionById(self.tasks, task).sortWithinPartitions("block_no", "row_seed")
+        self.rdd = _kept(dealt.mapInArrow(pickled_blocks, "block binary").rdd.map(lambda row: pickle.loads(row.block)))
+        if waves == 1:
             # Every task carries the lineage with it, which shows in passes as short as these.
-            built.checkpoint()
-        self._count = built.count()
+            self.rdd.checkpoint()
+        self.rdd.count()
 
     def __enter__(self) -> Blocks[Block]:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._outdated.append(self._blocks)
-        self._release_outdated()
+        self.rdd.unpersist()
 
     def summarise(
         self, of_block: Callable[[Block], Summary], merge: Callable[[Summary, Summary], Summary] = add_parts
     ) -> Summary:
-        """One pass: summarise each block and merge the summaries, in a tree unless they are few."""
-        summaries = self._blocks.map(partial(_in_settled_worker, of_block))
-        if self._count <= min(self.tasks, MERGE_FAN_IN):
-            merged = reduce(merge, summaries.collect())
-        else:
-            merged = summaries.treeReduce(merge, depth=math.ceil(math.log(self.tasks, MERGE_FAN_IN)))
-        self._release_outdated()
-        return merged
-
-    def update(self, change: Callable[[Block], Block]) -> None:
-        """Replace every block by a changed one, for state that belongs to the rows. The next pass does the work."""
-        self._replace(self._blocks.map(change))
-
-    def update_numbered(self, change: Callable[[int, Block], Block], size: Callable[[Block], int]) -> None:
-        """Like :meth:`update`, but ``change`` is first told how many rows come before the block in the whole table."""
-        task_sizes = self._blocks.mapPartitions(lambda blocks: [sum(map(size, blocks))]).collect()
+        """One pass: summarise each block and merge the summaries, in a tree unless the tasks are few."""
+        return _one_pass(self.rdd, self.tasks, of_block, merge)
+
+    def with_states(self, initial: Callable[[Block], State]) -> BlockStates[Block, State]:
+        """Give each block a state."""
+        return BlockStates(self, self.rdd.map(initial))
+
+    def with_numbered_states(
+        self, initial: Callable[[int, Block], State], size: Callable[[Block], int]
+    ) -> BlockStates[Block, State]:
+        """Like :meth:`with_states`, but ``initial`` is first told how many rows the blocks before this one have."""
+        task_sizes = self.rdd.mapPartitions(lambda blocks: [sum(map(size, blocks))]).collect()
         task_starts = list(accumulate(task_sizes, initial=0))
 
-        def changed(task: int, blocks: Iterator[Block]) -> Iterator[Block]:
+        def states(task: int, blocks: Iterator[Block]) -> Iterator[State]:
             start = task_starts[task]
             for block in blocks:
-                yield change(start, block)
+                yield initial(start, block)
                 start += size(block)
 
-        self._replace(self._blocks.mapPartitionsWithIndex(changed))
+        return BlockStates(self, self.rdd.mapPartitionsWithIndex(states))
+
+
+class BlockStates(Generic[Block, State]):
+    """What a fit keeps for each block during a ``with`` block, such as the scores of its rows.
+
+    States are cached and checkpointed apart from the blocks, which never change. The checkpoints limit how many
+    updates the loss of an executor makes Spark repeat.
+    """
+
+    def __init__(self, blocks: Blocks[Block], states: RDD):
+        self._blocks, self._updates = blocks, 0
+        self._outdated: list[RDD] = []
+        self._hold(states)
+
+    def __enter__(self) -> BlockStates[Block, State]:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._outdated.append(self._states)
+        self._release_outdated()
+
+    def summarise(
+        self, of_block: Callable[[Block, State], Summary], merge: Callable[[Summary, Summary], Summary] = add_parts
+    ) -> Summary:
+        """One pass over the blocks together with their states."""
+        merged = _one_pass(self._pairs, self._blocks.tasks, partial(_on_pair, of_block), merge)
+        self._release_outdated()
+        return merged
 
-    def _replace(self, blocks: RDD) -> None:
-        self._outdated.append(self._blocks)
-        self._blocks, self._updates = blocks.persist(StorageLevel.MEMORY_AND_DISK), self._updates + 1
+    def update(self, change: Callable[[Block, State], State]) -> None:
+        """Replace every state by a changed one. The next pass does the work."""
+        self._outdated.append(self._states)
+        self._hold(self._pairs.map(partial(_on_pair, change)))
+        self._updates += 1
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
-            blocks.checkpoint()
+            self._states.checkpoint()
+
+    def _hold(self, states: RDD) -> None:
+        self._states = _kept(states)
+        self._pairs = self._blocks.rdd.zip(self._states)
 
     def _release_outdated(self) -> None:
         outdated, self._outdated = self._outdated, []
-        for blocks in outdated:
-            blocks.unpersist()
+        for states in outdated:
+            states.unpersist()
 
 
-def _joined(batches: Iterator[pa.RecordBatch], min_rows: int) -> Iterator[pa.RecordBatch]:
-    waiting = []
-    for batch in filter(len, batches):
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= min_rows:
-            yield pa.concat_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.concat_batches(waiting)
+def _kept(rdd: RDD) -> RDD:
+    """Cache the items unbatched, which lets the JVM zip two such RDDs without sending them through Python first."""
+    return rdd._reserialize(CPickleSerializer()).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _in_settled_worker(function: Callable[[Block], Summary], block: Block) -> Summary:
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, starts, sizes = np.unique(batch["block_no"].to_numpy(), return_index=True, return_counts=True)
+            yield from map(batch.slice, starts, sizes)
+
+    for _, same_block in groupby(parts(), lambda part: part["block_no"][0].as_py()):
+        yield pa.concat_batches(list(same_block))
+
+
+def _one_pass(rdd: RDD, tasks: int, of_item: Callable, merge: Callable[[Summary, Summary], Summary]) -> Summary:
+    summaries = rdd.mapPartitionsWithIndex(partial(_summarise_task, of_item, merge))
+    if tasks <= MERGE_FAN_IN:
+        return reduce(merge, summaries.collect())
+    return summaries.treeReduce(merge, depth=math.ceil(math.log(tasks, MERGE_FAN_IN)))
+
+
+def _summarise_task(of_item: Callable, merge: Callable, _task: int, items: Iterator) -> list:
     settle_worker()
-    return function(block)
+    summaries = map(of_item, items)
+    return [reduce(merge, summaries, first) for first in summaries]
+
+
+def _on_pair(function: Callable, pair: tuple) -> Any:
+    return function(*pair)

@@ -7,13 +7,16 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from scoreloom.features.base import Branches, NotFittedError
+from scoreloom.functions.randomness import row_seed, uniform_draws
 from scoreloom.models import svm
 from scoreloom.models.cross_validation import kfold_errors, leave_one_out_errors
 from scoreloom.models.linear import LinearRegression
 from scoreloom.models.linear_study import LinearStudy
 from scoreloom.models.svm import LinearSvm
-from scoreloom.operators.splits import kfold
+from scoreloom.operators import blocks
+from scoreloom.operators.splits import DEFAULT_SEED, kfold
 from tests import brute
+from tests.clusters import pretend_cores
 
 
 def table(spark, x, y):
@@ -52,6 +55,24 @@ def test_descents_converge_and_stop_when_they_diverge(spark, noisy_line, solver)
     assert 0 < len(diverged.losses) < 30 and np.isfinite(diverged.losses).all()
 
 
+@pytest.mark.parametrize(("cores", "batch_rows"), [(2, 10_000), (3, 37)])
+def test_shares_follow_the_keys_and_restart_from_their_mean(spark, noisy_line, monkeypatch, cores, batch_rows):
+    monkeypatch.setattr(blocks, "CELLS_PER_BLOCK", 400)
+    rows, (x, y) = table(spark, *noisy_line), noisy_line
+    design, point = np.column_stack([x, np.ones(len(y))]), np.zeros(4)
+    seeds = rows.orderBy("id").select(row_seed("id", DEFAULT_SEED)).toArrow()[0].to_numpy()
+    for epoch in range(3):
+        start, point, order = point, np.zeros(4), np.argsort(uniform_draws(seeds, epoch))
+        for share in (order[seeds[order] % 4 == number] for number in range(4)):
+            own = start.copy()
+            for batch in np.split(share, range(32, len(share), 32)):
+                own -= 0.02 * design[batch].T @ (design[batch] @ own - y[batch]) / len(batch)
+            point += own * len(share) / len(y)
+    with pretend_cores(spark, cores, batch_rows):
+        model = LinearRegression("y", solver="minibatch", key="id", max_steps=3).fit(rows)
+    assert (*model.weights, model.intercept) == pytest.approx(point, rel=1e-12)
+
+
 def test_misuse_is_refused(spark):
     rows = table(spark, [1], [1])
     with pytest.raises(NotFittedError):
