@@ -4,6 +4,9 @@ Rows are ``(tree, node, x, y, weight, max_depth, min_leaf)``. A node is named by
 child appends ``0`` for left or ``1`` for right. One set of jobs splits all large nodes of a level in all trees.
 Below the root, a node of at most ``task_cells`` feature values is handed to one task, which finishes its branch.
 The nodes stay a table throughout, because a tree without limits grows with its data.
+
+The rows are never written again. Every pass reads them as they were given and routes them through the splits that
+have been found, with one look-up per level.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from scoreloom.models.trees.level import split_level, value_buckets
 from scoreloom.models.trees.subtree import NODE_COLUMNS, NODE_FIELDS, Rules, grow_branch
 from scoreloom.operators.columns import union_all
 from scoreloom.operators.filters import count_rows
-from scoreloom.runtime import broadcast_if_small, checkpoint, ship_package, shuffle_partitions
+from scoreloom.runtime import checkpoint, lookup_table, ship_package, shuffle_partitions
 
 
 def grow(rows: DataFrame, rules: Rules, width: int, task_cells: int) -> DataFrame:
@@ -26,28 +29,33 @@ def grow(rows: DataFrame, rules: Rules, width: int, task_cells: int) -> DataFram
     task_rows = task_cells // width
     buckets = value_buckets(rows)
     is_small, is_large = F.col("pending").between(1, task_rows), F.col("pending") > task_rows
-    finished, branches = [], []
+    finished, small_nodes, routed = [], 0, rows.withColumn("pending", F.lit(task_rows + 1))
     while True:
-        nodes = split_level(rows, rules, buckets)
+        nodes = split_level(routed.where(is_large).drop("pending"), rules, buckets)
         inner = nodes.where("feature IS NOT NULL")
         sides = inner.selectExpr("tree", "node", "posexplode(children) AS (side, child)")
         children = sides.selectExpr("tree", "node || side AS node", "child.*")
         finished += [nodes.select(NODE_COLUMNS), children.where("pending = 0").drop("pending")]
         counts = count_rows(children, {"small": is_small, "large": is_large})
-
-        moved = rows.join(broadcast_if_small(inner, counts["rows"] // 2), ["tree", "node"])
-        moved = moved.withColumn("node", child_of(rules))
-        moved = moved.withColumn("pending", F.expr("children[int(right(node, 1))].pending"))
-        if counts["small"]:
-            branches.append(moved.where(is_small).select(rows.columns))
+        small_nodes += counts["small"]
+        routed = _one_level_down(routed, inner, rules, stays=is_small)
         if not counts["large"]:
             break
-        rows = checkpoint(moved.where(is_large).select(rows.columns))
-    if branches:
-        finished.append(_finish_branches(union_all(branches), rules))
+    if small_nodes:
+        finished.append(_finish_branches(routed.drop("pending"), rules))
     return checkpoint(union_all(finished))
 
 
+def _one_level_down(rows: DataFrame, inner: DataFrame, rules: Rules, stays: Column) -> DataFrame:
+    """Move the rows of the ``inner`` nodes to their children. Of the others, only those that ``stays`` marks go on."""
+    splits = inner.selectExpr("tree", "node", "feature", "threshold", "left_codes", "children.pending AS sizes")
+    is_split = F.isnotnull("feature")
+    moved = rows.join(lookup_table(splits), ["tree", "node"], "left")
+    moved = moved.withColumn("node", F.when(is_split, child_of(rules)).otherwise(F.col("node")))
+    pending = F.when(is_split, F.expr("sizes[int(right(node, 1))]")).when(stays, F.col("pending"))
+    return moved.withColumn("pending", pending).where("pending > 0").select(rows.columns)
+
+
 def child_of(rules: Rules) -> Column:
     """The child of ``node`` that a row belongs to, once the row is joined to the node's split."""
     below = "<=" if rules.threshold_goes_left else "<"

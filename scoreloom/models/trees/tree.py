@@ -22,7 +22,7 @@ from scoreloom.models.trees.growth import child_of, grow
 from scoreloom.models.trees.subtree import Rules
 from scoreloom.operators.columns import name_at, require_columns, union_all
 from scoreloom.operators.splits import class_labels, class_number
-from scoreloom.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, cached, checkpoint
+from scoreloom.runtime import MAX_BROADCAST_ROWS, cached, checkpoint, is_small, lookup_table
 
 REAL, CATEGORICAL = "real", "categorical"
 TASK_CELLS = 2_000_000
@@ -43,7 +43,8 @@ class DecisionTree(Learner):
     of positive whole row counts. A value equal to a threshold goes left unless ``threshold_goes_left`` is false.
 
     With ``one_hot``, a categorical split sends a single category left. That predicts like a tree on one-hot flags,
-    without the flags being built.
+    without the flags being built. A node of at most ``task_cells`` values, by default ``TASK_CELLS``, is finished by
+    one task; the tree is the same for any such number.
     """
 
     features: Mapping[str, str]
@@ -58,7 +59,7 @@ class DecisionTree(Learner):
     one_hot: bool = False
     by: Sequence[str] = ()
     weight: str | None = None
-    task_cells: int = TASK_CELLS
+    task_cells: int | None = None
 
     def _fit(self, dataset: DataFrame) -> TreeModel:
         unknown = sorted(set(self.features.values()) - {REAL, CATEGORICAL})
@@ -85,7 +86,7 @@ class DecisionTree(Learner):
             _setting(self.min_leaf, 1).alias("min_leaf"),
         )
         with cached(rows):
-            nodes = grow(rows, rules, len(self.features), self.task_cells)
+            nodes = grow(rows, rules, len(self.features), self.task_cells or TASK_CELLS)
         return TreeModel(nodes, list(self.features), levels, classes, offset, rules, self.by)
 
     def _target(self, labelled: DataFrame) -> tuple[list, float, Column]:
@@ -107,7 +108,7 @@ class TreeModel(Step):
     """Adds ``prediction``, ``leaf_depth`` and, for classes, their ``probability`` in the order of ``classes``.
 
     A leaf predicts its mean, or its majority with the smallest class on ties. Up to ``max_shipped_nodes`` nodes are
-    sent to every task. Larger trees stay a table, and the rows descend it with one join per level.
+    sent to every task if their bytes allow. Larger trees stay a table, which the rows descend with one join per level.
     """
 
     nodes: DataFrame
@@ -143,8 +144,8 @@ class TreeModel(Step):
             _feature_vector(self.features, self.levels).alias("x"),
         )
         nodes = self.nodes.withColumn("leaf", F.array_prepend(_node_value(), (F.length("node") - 1).cast("double")))
-        shipped = nodes.limit(self.max_shipped_nodes + 1).toArrow()
-        if 0 < len(shipped) <= self.max_shipped_nodes:
+        shipped = nodes.toArrow() if is_small(nodes, self.max_shipped_nodes) else None
+        if shipped:
             arrived = self._descend_in_tasks(rows, shipped)
         else:
             arrived = self._descend_by_joins(rows, nodes)
@@ -169,10 +170,10 @@ class TreeModel(Step):
         return rooted.select("row", F.when(F.isnotnull("root"), leaf).alias("leaf"))
 
     def _descend_by_joins(self, rows: DataFrame, nodes: DataFrame) -> DataFrame:
-        level_sizes = dict(nodes.groupBy(F.length("node")).count().collect()) or {1: 0}
+        levels = nodes.agg(F.max(F.length("node"))).first()[0] or 1
         rows, arrived = rows.withColumn("node", F.lit("1")), []
-        for length, size in sorted(level_sizes.items()):
-            level = broadcast_if_small(nodes.where(F.length("node") == length), size)
+        for length in range(1, levels + 1):
+            level = lookup_table(nodes.where(F.length("node") == length))
             step = {"leaf": F.when(F.isnull("feature"), F.col("leaf")), "node": child_of(self.rules)}
             moved = rows.join(level, ["tree", "node"], "left").withColumns(step)
             moved = checkpoint(moved.select(*rows.columns, "leaf", F.isnull("feature").alias("arrived")))
