@@ -8,13 +8,14 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from scoreloom import plans, streaming
 from scoreloom.runtime import build_session
 from scoreloom.sources.output import Output
+from scoreloom.sources.tables import Audited
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -25,9 +26,9 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(plans.JOBS.items()))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and write its main result as the table ``result``; without a job, list them all."""
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    """Run one of the ``jobs`` and write its main result as the table ``result``; without a job, list them all."""
+    jobs = jobs or all_jobs()
     parser = _parser(list(jobs))
     options = parser.parse_args(arguments)
     if options.help:
@@ -49,7 +50,7 @@ def _parser(names: list[str]) -> argparse.ArgumentParser:
     inputs.add_argument("--data", metavar="FOLDER", help="the folder that holds the input tables under their names")
     inputs.add_argument("--table", action="append", type=_pair, metavar="NAME=PATH", help="one input table")
     parser.add_argument("--output", metavar="FOLDER", help="where the result and the reports go")
-    parser.add_argument("--set", action="append", type=_pair, metavar="NAME=NUMBER", help="a job's optional argument")
+    parser.add_argument("--set", action="append", type=_pair, metavar="NAME=VALUE", help="a job's optional argument")
     parser.add_argument("--master", help="a Spark master such as local[8]; leave it out under spark-submit")
     return parser
 
@@ -61,12 +62,21 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _setting(text: str) -> object:
+    """A number, a truth value or a list if it is written as in JSON, or else the text itself."""
+    try:
+        return json.loads(text)
+    except json.JSONDecodeError:
+        return text
+
+
 def _run(function: Callable[..., DataFrame], options: argparse.Namespace) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("scoreloom").setLevel(logging.INFO)
-    settings = {name: json.loads(value) for name, value in options.set or ()}
+    settings = {name: _setting(value) for name, value in options.set or ()}
     if "output_dir" in inspect.signature(function).parameters:
         settings["output_dir"] = options.output
     spark = build_session(options.master)
-    result = function(spark, options.data or dict(options.table), **settings)
-    Output(spark, options.job, options.output).table("result", result).show(truncate=40)
+    output = Output(spark, options.job, options.output)
+    result = function(spark, Audited(options.data or dict(options.table), output), **settings)
+    output.table("result", result).show(truncate=40)

@@ -1,12 +1,13 @@
 """Typed tables from delivered text files.
 
-``data`` holds either the table ``landing_lines`` or the files themselves, one subfolder per batch. Every job writes
-the accepted rows as ``rows``, and the refused lines with their reasons as ``rejected``.
+``data`` holds either the table ``landing_lines`` or the files themselves, one subfolder per batch. Every job parses
+them once. It writes the accepted rows as ``lines/status=accepted``, and the others with their reasons as ``rejected``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoreloom.functions.text import number_pair
 from scoreloom.plans import job
@@ -66,8 +67,12 @@ def sensor_text_ingest(spark: SparkSession, data: Data, output_dir: str | None =
     lines = delivered_lines(spark, data, list(MATRIX_FILES))
     with cached(parse_matrix_lines(lines, SENSOR_WIDTH, ACTIVITIES)) as parsed:
         rows, refused = pair_matrix_lines(parsed)
-        return output.tables(rows=rows.withColumnRenamed("label", "activity"), rejected=rejected(refused))[0]
+        output.table("rejected", rejected(refused))
+        return output.table("lines/status=accepted", rows.withColumnRenamed("label", "activity"))
 
 
 def _store(parsed: DataFrame, output: Output) -> DataFrame:
-    return output.tables(rows=accepted(parsed), rejected=rejected(parsed))[0]
+    status = F.when(F.isnull("reason"), "accepted").otherwise("rejected")
+    lines = output.table("lines", parsed.withColumn("status", status), partition="status")
+    output.table("rejected", rejected(lines.where("status = 'rejected'")))
+    return accepted(lines.where("status = 'accepted'")).drop("status")

@@ -9,7 +9,7 @@ from scoreloom.functions.vectors import is_complete_vector
 from scoreloom.operators.filters import count_rows
 from scoreloom.sources.output import Output
 from scoreloom.sources.schemas import ACTIVITIES, SENSOR_WIDTH
-from scoreloom.sources.tables import Data, load
+from scoreloom.sources.tables import Data, count_rejected, load
 
 KEY, ACTIVITY = "window_id", "activity"
 EXPLAINED_VARIANCE = 0.9
@@ -35,7 +35,12 @@ def is_activity(column: str = ACTIVITY) -> Column:
     return F.col(column).isin(*ACTIVITIES)
 
 
-def report_left_out(windows: DataFrame, output: Output) -> None:
-    """Record how many windows have a broken vector, and how many of the others have no known activity."""
+def report_left_out(windows: DataFrame, data: Data, output: Output) -> None:
+    """Record how many windows were lost to unreadable lines, have a broken vector, or have no known activity."""
     flaws = {"broken_vector": ~is_whole(), "unknown_activity": is_whole() & ~is_activity().eqNullSafe(True)}
-    output.summary("windows", **count_rows(windows, flaws))
+    output.summary(
+        "windows",
+        **count_rows(windows, flaws),
+        rejected_lines=count_rejected(data, "sensor_windows"),
+        rejected_windows=count_rejected(data, "sensor_windows", file_prefix="x_"),
+    )

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.sql import array_literal, literal, quoted
 from scoreloom.functions.text import csv_fields, parse_as
-from scoreloom.runtime import lookup_table
+from scoreloom.runtime import collect_at_most, lookup_table
 
 # The spellings of a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "None", "null", "NULL")
 
+MAX_HEADINGS = 10_000
+
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _FILE = ["batch_id", "file_name"]
 
@@ -27,7 +29,7 @@ class CsvLayout:
     taken by position.
     """
 
-    types: Mapping[str, str]
+    types: Mapping[str, str | None]
     has_header: bool = True
     headings: Mapping[str, str] | None = None
 
@@ -36,7 +38,7 @@ def parse_csv(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """One row per non-empty data line, with the layout's columns and the ``reason`` if the line is rejected.
 
     Lines with an unclosed quote, too many fields or no usable header are rejected. Short lines are padded with
-    nulls, and an unreadable number is null. Text is kept as it is.
+    nulls, and an unreadable number is null. Text is kept as it is. Only a rejected line keeps its ``line_text``.
     """
     data = _with_fields(lines.where("line_text != ''"))
     if layout.has_header:
@@ -63,7 +65,8 @@ def parse_csv(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         for name, place in zip(layout.types, places)
     ]
     typed = {name: parse_as(name, data_type) for name, data_type in layout.types.items()}
-    return data.selectExpr(*lines.columns, reason, *texts).withColumns(typed)
+    parsed = data.selectExpr(*lines.columns, reason, *texts).withColumns(typed)
+    return parsed.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
 
 
 def headed_cells(lines: DataFrame) -> DataFrame:
@@ -75,13 +78,11 @@ def headed_cells(lines: DataFrame) -> DataFrame:
     return cells.replace(list(NULL_TOKENS), None, "value")
 
 
-def absent_columns(lines: DataFrame, layout: CsvLayout) -> list[str]:
-    """The columns of a layout whose heading no file has."""
-    if not layout.headings:
-        return []
-    known = _header_fields(lines).selectExpr(f"explode(array_intersect(fields, {_headings(layout)}))").distinct()
-    found = {row[0] for row in known.collect()}
-    return [name for name in layout.types if layout.headings[name] not in found]
+def all_headings(lines: DataFrame) -> list[str]:
+    """The headings that any of the files has, in the order of the earliest place that each has."""
+    places = _header_fields(lines).selectExpr("posexplode(fields) AS (place, heading)").groupBy("heading").min("place")
+    found = collect_at_most(places, MAX_HEADINGS, "headings")
+    return [heading for heading, _ in sorted(found, key=lambda row: row[::-1])]
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:

@@ -7,25 +7,69 @@ in it would come out as text.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.text import parse_as
-from scoreloom.sources.delimited import NULL_TOKENS
+from scoreloom.runtime import checkpoint
+from scoreloom.sources.delimited import CsvLayout, all_headings, parse_csv
+from scoreloom.sources.lines import accepted, read_lines, rejected
+
+UNDECLARED = CsvLayout({}, headings={})
+FILE_ORDER = ["_batch_id", "_line_no"]
 
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
 
 
+class CsvTable(NamedTuple):
+    """The accepted ``rows``, which begin with the columns of their ``FILE_ORDER``, and the ``rejected`` lines."""
+
+    rows: DataFrame
+    rejected: DataFrame
+
+
 def read_csv(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
-    """Read CSV files with a header, or without one if the columns' ``names`` are given. Types follow from all rows."""
-    raw = spark.read.csv(path, header=names is None, escape='"', enforceSchema=False)
-    names = names or raw.columns
-    texts = raw.toDF(*(f"_{index}" for index in range(len(names)))).replace(list(NULL_TOKENS), None)
-    cells = texts.select(F.posexplode(F.array(*texts.columns)).alias("position", "value"))
-    types = dict(infer_types(cells, ["position"]).select("position", "data_type").collect())
-    typed = texts.select(*(parse_as(name, types.get(index, "string")) for index, name in enumerate(texts.columns)))
-    return typed.toDF(*names)
+    """Read CSV files with a header, or without one if the columns' ``names`` are given. Types follow from all rows.
+
+    A malformed line is an error. To set such lines aside instead, use :func:`parse_table`.
+    """
+    table = parse_table(read_lines(spark, path), CsvLayout(dict.fromkeys(names), False) if names else UNDECLARED)
+    if flaw := table.rejected.first():
+        raise ValueError(f"Line {flaw.line_no} of {flaw.path} is malformed: {flaw.reason}.")
+    return table.rows.drop(*FILE_ORDER)
+
+
+def parse_table(lines: DataFrame, layout: CsvLayout = UNDECLARED) -> CsvTable:
+    """Parse CSV lines once, and infer the type of every column for which the layout gives none.
+
+    A layout with headings loses the columns that no file has, and gains those that the files have besides.
+    """
+    types, headings = layout.types, layout.headings
+    if headings is not None:
+        found = all_headings(lines)
+        headings = {name: heading for name, heading in headings.items() if heading in found}
+        for heading in found:
+            if heading and heading not in headings.values() and heading.lower() not in map(str.lower, headings):
+                headings[heading] = heading
+        types = {name: types.get(name) for name in headings}
+
+    # Until the end, columns go by their places, whatever characters their names have.
+    names = {f"_{place}": name for place, name in enumerate(types)}
+    plain_headings = headings and {place: headings[name] for place, name in names.items()}
+    plain_types = {place: types[name] or "string" for place, name in names.items()}
+    parsed = checkpoint(parse_csv(lines, CsvLayout(plain_types, layout.has_header, plain_headings)))
+    rows = _with_inferred_types(accepted(parsed), [place for place, name in names.items() if not types[name]])
+    return CsvTable(rows.select("batch_id", "line_no", *names).toDF(*FILE_ORDER, *types), rejected(parsed))
+
+
+def _with_inferred_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    if not columns:
+        return rows
+    cells = rows.select(F.posexplode(F.array(*columns)).alias("position", "value"))
+    types = infer_types(cells, ["position"]).select("position", "data_type").collect()
+    return rows.withColumns({columns[position]: parse_as(columns[position], kind) for position, kind in types})
 
 
 def infer_types(cells: DataFrame, by: Sequence[str]) -> DataFrame:

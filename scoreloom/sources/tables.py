@@ -3,21 +3,45 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.operators.ordering import ranked
-from scoreloom.runtime import checkpoint, path_exists, with_sql_defaults
+from scoreloom.runtime import checkpoint, log, path_exists, with_sql_defaults
 from scoreloom.sources import schemas
-from scoreloom.sources.delimited import CsvLayout, absent_columns, parse_csv
-from scoreloom.sources.inference import read_csv
-from scoreloom.sources.lines import accepted, read_lines, rejected
+from scoreloom.sources.delimited import CsvLayout
+from scoreloom.sources.inference import FILE_ORDER, UNDECLARED, parse_table
+from scoreloom.sources.lines import read_lines, rejected
 from scoreloom.sources.matrices import pair_matrix_lines, parse_matrix_lines
-from scoreloom.sources.output import log
+from scoreloom.sources.output import Output
+
+
+@dataclass(frozen=True)
+class Audited:
+    """Tables for which the text lines that cannot be read are kept in an ``output``, and listed in ``rejected``."""
+
+    tables: str | Mapping[str, str]
+    output: Output
+    rejected: dict[str, DataFrame] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, data: Data, output: Output) -> Audited:
+        """Audit the tables, unless they already are."""
+        return data if isinstance(data, Audited) else cls(data, output)
+
+    def keep(self, table: str, lines: DataFrame) -> None:
+        """Write a table's rejected lines as ``rejected/<table>``, and their counts as ``rejections/<table>``."""
+        self.rejected[table] = self.output.table(f"rejected/{table}", lines)
+        reasons = dict(sorted(self.rejected[table].groupBy("reason").count().collect()))
+        self.output.summary(f"rejections/{table}", lines=sum(reasons.values()), reasons=reasons)
+        if reasons:
+            log.warning("Lines of %s were rejected: %s. See %s.", table, reasons, self.output.path("rejected"))
+
 
 # A folder that holds the tables under their names, or the path of each table.
-Data = str | Mapping[str, str]
+Data = str | Mapping[str, str] | Audited
 
 
 def loan_layout(types: Mapping[str, str]) -> CsvLayout:
@@ -46,19 +70,30 @@ def load(spark: SparkSession, data: Data, table: str) -> DataFrame:
 
     In a folder it is ``<table>.parquet``, or else a text delivery named ``<table>.csv``, ``<table>.data`` or
     ``<table>``; each may be a file or a folder. Text is parsed once and checkpointed. Rows without a key are
-    numbered from 0 in file order. Every job starts here, so this is also where a session that was not built by
-    this library gets its :func:`~scoreloom.runtime.with_sql_defaults`.
+    numbered from 0 in file order. Rejected lines go to the output of :class:`Audited` data, or else to a new one in
+    the shared folder. Every job starts here, so this is also where a session that was not built by this library gets
+    its :func:`~scoreloom.runtime.with_sql_defaults`.
     """
     path = locate(with_sql_defaults(spark), data, table)
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
     if table == "sensor_windows":
-        return _read_sensor_files(spark, path)
-    return _read_csv_files(spark, path, *_CSV_TABLES[table]) if table in _CSV_TABLES else read_csv(spark, path)
+        rows, refused = _read_sensor_files(spark, path)
+    else:
+        rows, refused = _read_csv_files(spark, path, table)
+    Audited.of(data, Output(spark, "load")).keep(table, refused)
+    return rows
+
+
+def count_rejected(data: Data, table: str, file_prefix: str = "") -> int:
+    """How many lines :func:`load` rejected from a table of :class:`Audited` data, in the files whose names begin so."""
+    lines = data.rejected.get(table) if isinstance(data, Audited) else None
+    return 0 if lines is None else lines.where(F.col("file_name").startswith(file_prefix)).count()
 
 
 def locate(spark: SparkSession, data: Data, table: str) -> str:
     """The path that :func:`load` reads a table from."""
+    data = _unaudited(data)
     if isinstance(data, Mapping):
         candidates = [str(data[table])] if table in data else []
     else:
@@ -71,6 +106,7 @@ def locate(spark: SparkSession, data: Data, table: str) -> str:
 
 def delivered_lines(spark: SparkSession, data: Data, file_names: list[str]) -> DataFrame:
     """The lines of the files with these names, from the table ``landing_lines`` or from the files under a folder."""
+    data = _unaudited(data)
     if isinstance(data, Mapping) or path_exists(spark, f"{data}/landing_lines.parquet"):
         lines = load(spark, data, "landing_lines")
     else:
@@ -78,28 +114,25 @@ def delivered_lines(spark: SparkSession, data: Data, file_names: list[str]) -> D
     return lines.where(F.col("file_name").isin(file_names))
 
 
-def _read_csv_files(spark: SparkSession, path: str, key: str, layout: CsvLayout) -> DataFrame:
-    lines = read_lines(spark, path)
-    parsed = parse_csv(lines, layout)
-    _warn_of(rejected(parsed), path)
-    return _keyed(accepted(parsed).drop(*absent_columns(lines, layout)), key, ["batch_id", "line_no"])
+def _unaudited(data: Data) -> str | Mapping[str, str]:
+    return data.tables if isinstance(data, Audited) else data
+
 
+def _read_csv_files(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
+    key, layout = _CSV_TABLES.get(table, (None, UNDECLARED))
+    rows, refused = parse_table(read_lines(spark, path), layout)
+    return _keyed(rows, key, FILE_ORDER), refused
 
-def _read_sensor_files(spark: SparkSession, path: str) -> DataFrame:
+
+def _read_sensor_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     lines = read_lines(spark, path, "[xXyY]_*.txt", batch_per_folder=True).withColumn("file_name", F.lower("file_name"))
     rows, refused = pair_matrix_lines(checkpoint(parse_matrix_lines(lines, schemas.SENSOR_WIDTH, schemas.ACTIVITIES)))
-    _warn_of(refused, path)
     windows = rows.withColumn("is_test", F.col("split_name") == "test").withColumnRenamed("label", "activity")
-    return _keyed(windows, "window_id", ["is_test", "batch_id", "row_no"])
-
-
-def _keyed(rows: DataFrame, key: str, file_order: list[str]) -> DataFrame:
-    if key not in rows.columns:
-        rows = ranked(rows, file_order).select((F.col("rank") - 1).alias(key), *rows.columns)
-    return checkpoint(rows.drop(*file_order))
+    return _keyed(windows, "window_id", ["is_test", "batch_id", "row_no"]), rejected(refused)
 
 
-def _warn_of(refused: DataFrame, path: str) -> None:
-    reasons = dict(refused.groupBy("reason").count().collect())
-    if reasons:
-        log.warning("Lines of %s were left out: %s", path, reasons)
+def _keyed(rows: DataFrame, key: str | None, file_order: list[str]) -> DataFrame:
+    if key is None or key in rows.columns:
+        return rows.drop(*file_order)
+    numbered = ranked(rows.select(*file_order, F.struct("*").alias("row")), file_order)
+    return numbered.select((F.col("rank") - 1).alias(key), "row.*").drop(*file_order)

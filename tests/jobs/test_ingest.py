@@ -91,6 +91,19 @@ def test_csv_lines_are_read_as_the_csv_module_reads_them(spark, data, tmp_path,
     assert set(zip(aside.batch_id, aside.line_no)) == refused and aside.reason.notna().all()
 
 
+def test_a_delivery_is_read_once(spark, small_data, tmp_path, monkeypatch):
+    lines, seen = deliveries.delivered_lines(spark, small_data, ["mushrooms.data"]), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(deliveries, "delivered_lines", lambda *_: lines.mapInArrow(counted, lines.schema))
+    rows = deliveries.mushroom_csv_ingest(spark, small_data, tmp_path).count()
+    assert seen.value == lines.count() and len(pd.read_parquet(tmp_path / "lines/status=accepted")) == rows
+
+
 def test_sensor_lines_pair_up_by_position(spark, data, tmp_path):
     lines = read(data, "landing_lines").sort_values("line_no")
     lines = lines[lines.file_name.str.endswith(".txt") & (lines.line_text.str.strip() != "")]

@@ -6,8 +6,8 @@ from scoreloom.sources.delimited import CsvLayout, parse_csv
 from scoreloom.sources.inference import read_csv
 from scoreloom.sources.lines import accepted, read_lines, rejected
 from scoreloom.sources.output import Output
-from scoreloom.sources.tables import load
-from tests.tables import submission_lines
+from scoreloom.sources.tables import Audited, count_rejected, load
+from tests.tables import submission_lines, summary
 
 LINE_COLUMNS = "batch_id long, file_name string, line_no long, line_text string"
 
@@ -56,6 +56,21 @@ def test_types_are_inferred_past_every_spelling_of_missing(spark, tmp_path):
     assert read_csv(spark, f"{tmp_path}/any.csv", names=list("abcd")).first().a == "n"
 
 
+def test_malformed_lines_are_kept_or_refused_but_never_cut_short(spark, tmp_path):
+    # A made-up, deliberately broken delivery.
+    (tmp_path / "any.csv").write_text('reason,line_no\n1,2\n3,4,5\n"6,7\n')
+    data = Audited(str(tmp_path), Output(spark, "test", tmp_path / "out"))
+    assert [row.asDict() for row in load(spark, data, "any").collect()] == [{"reason": 1, "line_no": 2}]
+    kept = spark.read.parquet(f"{tmp_path}/out/rejected/any").select("file_name", "line_no", "line_text", "reason")
+    assert sorted(kept.collect()) == [
+        ("any.csv", 3, "3,4,5", "too many fields"),
+        ("any.csv", 4, '"6,7', "unclosed quote"),
+    ]
+    assert summary(tmp_path / "out", "rejections/any")["lines"] == count_rejected(data, "any") == 2
+    with pytest.raises(ValueError, match="Line 3 of .*any.csv is malformed"):
+        read_csv(spark, f"{tmp_path}/any.csv")
+
+
 def test_sensor_windows_from_matrix_files(spark, tmp_path):
     for split, labels in (("train", [3, 1]), ("test", [6])):
         (tmp_path / split).mkdir()
