@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -18,11 +19,14 @@ from scoreloom.functions.randomness import uniform_draws
 from scoreloom.functions.vectors import map_vectors, to_matrix
 from scoreloom.operators.blocks import Blocks
 from scoreloom.operators.splits import DEFAULT_SEED
+from scoreloom.runtime import log
 
 MAX_ITERATIONS = 300
 # A start has settled when an iteration lowers its inertia by less than this share.
 INERTIA_TOLERANCE = 1e-6
-_SUMMARY_ITERATIONS = 5
+_SUMMARY_TOLERANCE = 1e-3
+# Unless a number is asked for, n rows are summarised by 8 * sqrt(n) groups, within these limits.
+SUMMARY_GROUPS = (400, 2000)
 
 
 class PointBlock(NamedTuple):
@@ -98,15 +102,16 @@ def best_kmeans(points: Blocks[PointBlock], cluster_counts: Sequence[int], start
     seeds = _spread_out_seeds(points, max(cluster_counts), starts)
     runs = [seeds[: starts if count > 1 else 1, :count].copy() for count in cluster_counts]
     models = []
-    for centers, (inertia, _) in zip(runs, _lloyd(points, runs, MAX_ITERATIONS)):
+    for centers, (inertia, _) in zip(runs, _lloyd(points, runs, INERTIA_TOLERANCE)):
         best = int(inertia.argmin())
         model = NearestCenter(centers[best], np.arange(centers.shape[1]), float(inertia[best]))
         models.append(models[-1] if models and models[-1].inertia < model.inertia else model)
     return models
 
 
-def micro_clusters(points: Blocks[PointBlock], limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Summarise all rows by at most ``limit`` small groups; gives their centres and sizes."""
+def micro_clusters(points: Blocks[PointBlock], limit: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Summarise all rows by at most ``limit`` small k-means groups; gives their centres and sizes."""
+    limit = limit or int(np.clip(8 * math.sqrt(points.summarise(lambda block: len(block.vectors))), *SUMMARY_GROUPS))
 
     def first_distinct(row_seeds: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(row_seeds)
@@ -117,7 +122,7 @@ def micro_clusters(points: Blocks[PointBlock], limit: int) -> tuple[np.ndarray,
         lambda block: first_distinct(*block), lambda *pair: first_distinct(*map(np.concatenate, zip(*pair)))
     )
     centers = seeds[None].copy()
-    ((_, (sizes,)),) = _lloyd(points, [centers], _SUMMARY_ITERATIONS)
+    ((_, (sizes,)),) = _lloyd(points, [centers], _SUMMARY_TOLERANCE)
     return centers[0, sizes > 0], sizes[sizes > 0]
 
 
@@ -145,15 +150,18 @@ def _spread_out_seeds(points: Blocks[PointBlock], count: int, starts: int) -> np
     return chosen
 
 
-def _lloyd(points: Blocks[PointBlock], runs: list[np.ndarray], iterations: int) -> list[tuple[np.ndarray, np.ndarray]]:
+def _lloyd(points: Blocks[PointBlock], runs: list[np.ndarray], tolerance: float) -> list[tuple[np.ndarray, ...]]:
     """Move the centres ``[start, centre]`` of each run in place; gives each start's inertia and cluster sizes."""
     results = [(np.full(len(centers), np.inf), np.zeros(centers.shape[:2])) for centers in runs]
     moving = [np.arange(len(centers)) for centers in runs]
-    for iteration in range(1, iterations + 1):
+    for iteration in range(1, MAX_ITERATIONS + 1):
         measured = points.summarise(partial(_assign, [centers[starts] for centers, starts in zip(runs, moving)]))
         for number, (inertia, sizes, sums) in enumerate(measured):
             starts, (last_inertia, last_sizes) = moving[number], results[number]
-            goes_on = (inertia < last_inertia[starts] * (1 - INERTIA_TOLERANCE)) & (iteration < iterations)
+            goes_on = inertia < last_inertia[starts] * (1 - tolerance)
+            if iteration == MAX_ITERATIONS and goes_on.any():
+                log.warning("%d k-means starts had not settled after %d iterations.", goes_on.sum(), iteration)
+                goes_on[:] = False
             last_inertia[starts], last_sizes[starts] = inertia, sizes
             means = np.where(sizes[..., None] > 0, sums / np.maximum(sizes, 1)[..., None], runs[number][starts])
             moving[number] = starts[goes_on]

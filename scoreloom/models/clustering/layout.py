@@ -1,7 +1,8 @@
 """A two-dimensional map that keeps neighbours together: t-SNE with landmarks (van der Maaten and Hinton, 2008).
 
-Plain t-SNE compares all rows with each other. Here the cluster reduces the rows to a fixed number of landmarks, the
-landmarks are laid out, and then every row finds its own place among them inside the task that holds it.
+Plain t-SNE compares all rows with each other. Here the cluster reduces the rows to landmarks, the landmarks are laid
+out, and then every row finds its own place among them inside the task that holds it. As with plain t-SNE, the area of
+the map grows with the rows, so that a distance on it means the same for a table of any size.
 """
 
 from __future__ import annotations
@@ -21,24 +22,40 @@ from scoreloom.operators.splits import DEFAULT_SEED
 _PHASES = ((150, 12.0, 0.5), (450, 1.0, 0.8))
 _PLACEMENT_STEPS = 15
 _BISECTIONS = 20
+# A row's remoteness is its distance to its third nearest landmark, because a stray row may be a landmark itself.
+_REMOTENESS_RANK = 3
+_STRAY_FACTOR = 3.0
+_DENSITY_NEIGHBOURS = 8
 
 
 @dataclass(eq=False)
 class LandmarkMap(Step):
-    """Adds ``x1`` and ``x2``: the spot where a row's neighbours on the map are its neighbours among the landmarks."""
+    """Adds ``x1`` and ``x2``: the spot where a row's neighbours on the map are its neighbours among the landmarks.
+
+    Spots are multiplied by ``zoom``. A row that is more remote than ``stray_distance`` has no neighbours to be near,
+    so it is moved off the inhabited part of the map, the further the more remote it is.
+    """
 
     landmarks: np.ndarray
     spots: np.ndarray
     perplexity: float
+    zoom: float
+    stray_distance: float
 
     def place(self, matrix: np.ndarray) -> np.ndarray:
         """Start each vector of a batch at its nearest landmark and descend its own divergence."""
-        wanted = _affinities(squared_distances(matrix, self.landmarks), self.perplexity)
+        distances = squared_distances(matrix, self.landmarks)
+        wanted = _affinities(distances, self.perplexity)
         spots = self.spots[wanted.argmax(axis=1)]
         for _ in range(_PLACEMENT_STEPS):
             nearness = 1 / (1 + squared_distances(spots, self.spots))
             spots = spots + _pull(spots, self.spots, (wanted - nearness / nearness.sum(axis=1)[:, None]) * nearness)
-        return spots
+
+        remoteness = _remoteness(distances)
+        strays, rim = remoteness > self.stray_distance, 2 * np.linalg.norm(self.spots, axis=1).max()
+        outwards = spots[strays] / np.linalg.norm(spots[strays], axis=1, keepdims=True)
+        spots[strays] = outwards * rim * remoteness[strays, None] / self.stray_distance
+        return spots * self.zoom
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         placed = dataset.withColumn("_spot", map_vectors(dataset.sparkSession, "features", self.place, "array<double>"))
@@ -47,18 +64,39 @@ class LandmarkMap(Step):
 
 @dataclass(eq=False)
 class NeighbourLayout(Learner):
-    """Fit a :class:`LandmarkMap`. ``perplexity`` is about the number of landmarks that count as neighbours."""
+    """Fit a :class:`LandmarkMap` whose inhabited parts hold about ``density`` rows per unit of area.
+
+    By default the number of ``landmarks`` grows with the square root of the rows. ``perplexity`` is about how many of
+    them count as neighbours. A row is a stray if it is three times as remote as the rows are on average.
+    """
 
     key: str
     perplexity: float = 40.0
-    landmarks: int = 400
+    landmarks: int | None = None
+    density: float = 0.5
     seed: int = DEFAULT_SEED
 
     def _fit(self, dataset: DataFrame) -> LandmarkMap:
         with points_of(dataset, self.key, self.seed) as points:
-            landmarks, _ = micro_clusters(points, self.landmarks)
+            landmarks, sizes = micro_clusters(points, self.landmarks)
+            remoteness = points.summarise(lambda block: _remoteness(squared_distances(block.vectors, landmarks)).sum())
         perplexity = max(1.0, min(self.perplexity, len(landmarks) / 3))
-        return LandmarkMap(landmarks, _lay_out(landmarks, perplexity, self.seed), perplexity)
+        spots = _lay_out(landmarks, perplexity, self.seed)
+        zoom = float(np.sqrt(_usual_density(spots, sizes) / self.density))
+        return LandmarkMap(landmarks, spots, perplexity, zoom, _STRAY_FACTOR * remoteness / sizes.sum() or np.inf)
+
+
+def _remoteness(distances: np.ndarray) -> np.ndarray:
+    place = min(_REMOTENESS_RANK, distances.shape[1]) - 1
+    return np.sqrt(np.partition(distances, place, axis=1)[:, place])
+
+
+def _usual_density(spots: np.ndarray, sizes: np.ndarray) -> float:
+    """The median number of rows per unit of area in the discs that hold each landmark's nearest ones."""
+    distances = squared_distances(spots, spots)
+    nearest = np.argsort(distances, axis=1)[:, :_DENSITY_NEIGHBOURS]
+    areas = np.pi * np.take_along_axis(distances, nearest, axis=1).max(axis=1)
+    return float(np.median(sizes[nearest].sum(axis=1) / areas.clip(1e-6)))
 
 
 def _lay_out(landmarks: np.ndarray, perplexity: float, seed: int) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Ward agglomeration over small groups of rows.
 
 Merging single rows takes time and memory that grow with the square of the table. The rise in squared error that a
-merge causes depends only on the sizes and centres of the two sides, so the cluster first reduces the rows to a fixed
-number of small groups, and only those are merged.
+merge causes depends only on the sizes and centres of the two sides, so the cluster first reduces the rows to small
+groups, and only those are merged. By default their number grows with the square root of the rows.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from scoreloom.models.clustering.kmeans import NearestCenter, PointBlock, micro_
 from scoreloom.operators.blocks import Blocks
 from scoreloom.operators.splits import DEFAULT_SEED
 
-DEFAULT_GROUPS = 300
-
 
 @dataclass(eq=False)
 class Ward(Learner):
@@ -26,7 +24,7 @@ class Ward(Learner):
 
     key: str
     clusters: int
-    groups: int = DEFAULT_GROUPS
+    groups: int | None = None
     seed: int = DEFAULT_SEED
 
     def _fit(self, dataset: DataFrame) -> NearestCenter:
@@ -34,16 +32,18 @@ class Ward(Learner):
             return ward(points, self.clusters, self.groups)
 
 
-def ward(points: Blocks[PointBlock], clusters: int, groups: int = DEFAULT_GROUPS) -> NearestCenter:
+def ward(points: Blocks[PointBlock], clusters: int, groups: int | None = None) -> NearestCenter:
     """Fit :class:`Ward` on points that are already cached."""
     group_centers, sizes = micro_clusters(points, groups)
     centers, labels = group_centers.copy(), np.arange(len(sizes))
-    while len(sizes) > clusters:
-        rise = squared_distances(centers, centers) * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
-        np.fill_diagonal(rise, np.inf)
+    rise = squared_distances(centers, centers) * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
+    np.fill_diagonal(rise, np.inf)
+    for _ in range(len(sizes) - clusters):
         kept, merged = sorted(np.unravel_index(rise.argmin(), rise.shape))
         centers[kept] = np.average(centers[[kept, merged]], axis=0, weights=sizes[[kept, merged]])
         sizes[kept] += sizes[merged]
-        centers, sizes = np.delete(centers, merged, axis=0), np.delete(sizes, merged)
-        labels = np.where(labels == merged, kept, labels - (labels > merged))
-    return NearestCenter(group_centers, labels)
+        labels[labels == merged] = kept
+        rise[merged] = rise[:, merged] = np.inf
+        to_others = squared_distances(centers, centers[kept]) * sizes * sizes[kept] / (sizes + sizes[kept])
+        rise[kept] = rise[:, kept] = np.where(np.isinf(rise[kept]), np.inf, to_others)
+    return NearestCenter(group_centers, np.unique(labels, return_inverse=True)[1])

@@ -25,8 +25,8 @@ from scoreloom.plans.sensors.windows import (
     KEY,
     all_windows,
     is_activity,
+    is_whole,
     report_left_out,
-    usable_windows,
 )
 from scoreloom.runtime import cached, checkpoint, lookup_table, side_by_side, small_frame, spread
 from scoreloom.sources.output import Output
@@ -35,24 +35,25 @@ from scoreloom.sources.tables import Data
 
 KMEANS_STARTS = 100
 MAP_COMPONENTS = 50
-# The map does not grow with the windows. Rounding places to this step bounds the work of clustering it.
-MAP_STEP = 0.25
 
 
 @job
-def sensor_activity_clustering(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
+def sensor_activity_clustering(
+    spark: SparkSession, data: Data, output_dir: str | None = None, ward_groups: int | None = None
+) -> DataFrame:
     """Cluster the windows by k-means and by Ward into as many groups as there are activities.
 
     Clusters are numbered by their smallest window. The output folder gets the activity by k-means cluster table, the
     ``agreement`` of both clusterings with the activities, and each activity's ``concentration`` in a single cluster.
+    Ward starts from ``ward_groups`` small groups; by default 8 times the square root of the windows, from 400 to 2,000.
     """
-    output = Output(spark, "sensor_activity_clustering", output_dir)
-    with _reduced(spark, data, EXPLAINED_VARIANCE) as (components, windows), points_of(windows, KEY) as points:
+    delivered, output = all_windows(spark, data), Output(spark, "sensor_activity_clustering", output_dir)
+    with _reduced(delivered, EXPLAINED_VARIANCE) as (components, windows), points_of(windows, KEY) as points:
         count = max(1, len(class_labels(windows.where(is_activity()), ACTIVITY)))
         by_kmeans, by_ward = side_by_side(
             spark,
             lambda: best_kmeans(points, [count], KMEANS_STARTS)[0].numbered_by(windows, KEY),
-            lambda: ward(points, count).numbered_by(windows, KEY),
+            lambda: ward(points, count, ward_groups).numbered_by(windows, KEY),
         )
         grouped = replace(by_kmeans, column="kmeans_cluster").transform(windows)
         grouped = replace(by_ward, column="ward_cluster").transform(grouped)
@@ -62,7 +63,7 @@ def sensor_activity_clustering(spark: SparkSession, data: Data, output_dir: str
     by_method = known.unpivot(ACTIVITY, ["kmeans_cluster", "ward_cluster"], "method", "cluster")
     side_by_side(
         spark,
-        lambda: report_left_out(all_windows(spark, data), output),
+        lambda: report_left_out(delivered, data, output),
         lambda: output.summary(components=components.count, first_share=float(components.shares[:1].sum())),
         lambda: output.table("activity_by_cluster", crosstab(known, ACTIVITY, "kmeans_cluster")),
         lambda: output.table("agreement", adjusted_rand_index(by_method, ACTIVITY, "cluster", ["method"])),
@@ -74,22 +75,26 @@ def sensor_activity_clustering(spark: SparkSession, data: Data, output_dir: str
 @job
 def kmeans_elbow(spark: SparkSession, data: Data) -> DataFrame:
     """The least k-means inertia for one to six clusters; where it stops falling fast is a good number of clusters."""
-    counts = range(1, len(ACTIVITIES) + 1)
-    with _reduced(spark, data, EXPLAINED_VARIANCE) as (components, windows), points_of(windows, KEY) as points:
+    delivered, counts = all_windows(spark, data), range(1, len(ACTIVITIES) + 1)
+    with _reduced(delivered, EXPLAINED_VARIANCE) as (components, windows), points_of(windows, KEY) as points:
         n_windows, models = windows.count(), best_kmeans(points, counts, KMEANS_STARTS)
     rows = [(k, n_windows, components.count, model.inertia) for k, model in zip(counts, models)]
     return small_frame(spark, rows, "k int, n_windows bigint, n_components int, inertia double")
 
 
 @job
-def sensor_density_map(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
+def sensor_density_map(
+    spark: SparkSession, data: Data, output_dir: str | None = None, landmarks: int | None = None
+) -> DataFrame:
     """Lay the windows out on a map that keeps neighbours together, and find the density clusters on it.
 
-    One row per usable window with its place, its role, its cluster (-1 for noise) and that cluster's size.
+    One row per usable window with its place, its role, its cluster (-1 for noise) and that cluster's size. The map's
+    area grows with the windows. They place themselves among ``landmarks``; by default 8 times the square root of their
+    number, from 400 to 2,000.
     """
-    with _reduced(spark, data, MAP_COMPONENTS) as (_, windows):
-        placed = NeighbourLayout(KEY).fit(windows).transform(spread(windows)).drop("features")
-        placed = checkpoint(placed.withColumns({x: F.rint(F.col(x) / MAP_STEP) * MAP_STEP for x in ("x1", "x2")}))
+    with _reduced(all_windows(spark, data), MAP_COMPONENTS) as (_, windows):
+        layout = NeighbourLayout(KEY, landmarks=landmarks).fit(windows)
+        placed = checkpoint(layout.transform(spread(windows)).drop("features"))
     output = Output(spark, "sensor_density_map", output_dir)
     clustered = output.table("map", dbscan(placed, KEY, ["x1", "x2"], RADIUS, MIN_NEIGHBOURS))
     sizes = lookup_table(output.table("cluster_sizes", cluster_sizes(clustered)))
@@ -97,8 +102,8 @@ def sensor_density_map(spark: SparkSession, data: Data, output_dir: str | None =
 
 
 @contextmanager
-def _reduced(spark: SparkSession, data: Data, keep: int | float) -> Iterator[tuple[Components, DataFrame]]:
-    windows = usable_windows(spark, data).select(KEY, ACTIVITY, "features")
+def _reduced(delivered: DataFrame, keep: int | float) -> Iterator[tuple[Components, DataFrame]]:
+    windows = delivered.where(is_whole()).select(KEY, ACTIVITY, "features")
     components = PrincipalComponents(keep).fit(windows)
     with cached(components.transform(windows)) as reduced:
         yield components, reduced
