@@ -15,11 +15,7 @@ from scoreloom.plans.scores.template import read_template
 from scoreloom.sources.output import Output
 from scoreloom.sources.schemas import SCORE_TYPES
 from scoreloom.sources.tables import Data
-from scoreloom.streaming.tables import read_stream, upsert
-
-# Loans are stored by ranges of their id. New scores are mostly for new loans, so a batch rewrites few ranges.
-IDS_PER_PARTITION = 2**24
-_ID_PARTITIONS = 4096
+from scoreloom.streaming.tables import read_stream, upsert, upsert_by_log
 
 
 @job
@@ -61,7 +57,5 @@ def stream_submission_upsert(spark: SparkSession, data: Data, output_dir: str |
         return newest(scores).join(template, KEY, "left_semi")
 
     valid = read_stream(spark, data, "outside_scores", SCORE_TYPES).where(in_range(PROBABILITY, 0, 1))
-    id_range = F.expr(f"pmod({KEY} DIV {IDS_PER_PARTITION}, {_ID_PARTITIONS})").alias("id_range")
-    arriving = valid.select(KEY, F.col(PROBABILITY).alias(APPROVED), "model_name", "scored_at", id_range)
-    stored = upsert(arriving, newest_listed, newest, "id_range", output, "submission")
-    return template.join(stored.drop("id_range"), KEY, "left")
+    arriving = valid.select(KEY, F.col(PROBABILITY).alias(APPROVED), "model_name", "scored_at")
+    return template.join(upsert_by_log(arriving, newest_listed, newest, output, "submission"), KEY, "left")

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from scoreloom.runtime import cached, collect_at_most, path_exists, small_frame
+from scoreloom.runtime import cached, collect_at_most, matching_paths, path_exists, small_frame
 from scoreloom.sources.output import Output
 from scoreloom.sources.tables import Data, locate
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
+BATCHES_PER_SNAPSHOT = 32
 _MAX_PARTITIONS_PER_BATCH = 100_000
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -66,6 +67,38 @@ def upsert(
     return _stored(changes_in(small_frame(spark, [], stream.schema)), table)
 
 
+def upsert_by_log(stream: DataFrame, changes_in: Transform, newest: Transform, output: Output, name: str) -> DataFrame:
+    """Like :func:`upsert` for a large table, of which a batch changes little and in which one row per key wins.
+
+    A batch only adds its own winners under ``changes``. Every ``BATCHES_PER_SNAPSHOT`` batches, they are compacted into
+    a new folder under ``snapshots``. The table is what ``newest`` keeps of the last snapshot and the changes after it;
+    earlier folders are never read again. A row that is written twice wins once, so a replayed batch changes nothing.
+    """
+    spark, table = output.spark, output.path(name)
+    empty = changes_in(small_frame(spark, [], stream.schema))
+
+    def finished(kind: str) -> list[int]:
+        markers = matching_paths(spark, f"{table}/{kind}/*/_SUCCESS")
+        return sorted(int(marker.split("/")[-2]) for marker in markers)
+
+    def current_folders() -> list[str]:
+        last = finished("snapshots")[-1:]
+        later = [batch_id for batch_id in finished("changes") if [batch_id] > last]
+        return [f"{table}/snapshots/{n}" for n in last] + [f"{table}/changes/{n}" for n in later]
+
+    def merged(folders: list[str]) -> DataFrame:
+        return newest(spark.read.schema(empty.schema).parquet(*folders)) if folders else empty
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if not path_exists(spark, f"{table}/changes/{batch_id}/_SUCCESS"):
+            changes_in(batch).write.parquet(f"{table}/changes/{batch_id}", "append")
+        if len(folders := current_folders()) > BATCHES_PER_SNAPSHOT:
+            merged(folders).write.parquet(f"{table}/snapshots/{batch_id}", "append")
+
+    _run(stream.writeStream.foreachBatch(apply), output, name)
+    return merged(current_folders())
+
+
 def _run(writer: DataStreamWriter, output: Output, name: str) -> None:
     resumable = writer.option("checkpointLocation", output.path(f"progress/{name}"))
     resumable.trigger(availableNow=True).start().awaitTermination()
