@@ -115,10 +115,13 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
-    """``(bin, low, high, n_rows)`` for equal-width bins over a column's finite values, empty bins included."""
+def histogram(df: DataFrame, column: str, bins: int = 50, span: Sequence[float | None] | None = None) -> DataFrame:
+    """``(bin, low, high, n_rows)`` for equal-width bins over a column's finite values, empty bins included.
+
+    Passing their least and greatest as the ``span`` saves a pass.
+    """
     values = melt(df, [column])
-    low, high = values.agg(F.min("value"), F.max("value")).first()
+    low, high = span or values.agg(F.min("value"), F.max("value")).first()
     limits = {"start": F.lit(low).cast("double"), "stop": F.lit(high).cast("double")}
     counts = values.withColumns(limits).groupBy(equal_width_bin("value", "start", "stop", bins).alias("bin")).count()
     every_bin = small_frame(df.sparkSession, [(index,) for index in range(bins)], "bin int").withColumns(limits)
@@ -157,16 +160,27 @@ def box_stats(df: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) ->
     values = melt(df, measures, by).select(F.struct(name_at(measures).alias("measure"), *by).alias("box"), "value")
     counts = values.groupBy("box", "value").agg(F.count("*").alias("n"))
     boxes = grouped_quantiles(counts, ["box"], {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    return _with_whiskers(counts.join(lookup_table(boxes), "box"))
+
+
+def box_from_quartiles(df: DataFrame, measure: str, quartiles: Sequence[float | None]) -> DataFrame:
+    """The :func:`box_stats` of a whole column whose quartiles are already known, from one pass."""
+    known = {name: F.lit(value).cast("double") for name, value in zip(("q1", "median", "q3"), quartiles, strict=True)}
+    box = F.struct(F.lit(measure).alias("measure"))
+    return _with_whiskers(melt(df, [measure]).withColumns({"box": box, "n": F.lit(1), **known}))
+
+
+def _with_whiskers(counts: DataFrame) -> DataFrame:
     low_fence, high_fence = "q1 - 1.5D * (q3 - q1)", "q3 + 1.5D * (q3 - q1)"
     whiskers = {
         "whisker_low": f"least(q1, min(value) FILTER (WHERE value >= {low_fence}))",
         "whisker_high": f"greatest(q3, max(value) FILTER (WHERE value <= {high_fence}))",
         "n_outliers": f"sum(if(value < {low_fence} OR value > {high_fence}, n, 0))",
     }
-    measured = counts.join(lookup_table(boxes), "box").groupBy(*boxes.columns).agg(
-        *(F.expr(formula).alias(name) for name, formula in whiskers.items())
+    measured = counts.groupBy("box", "q1", "median", "q3").agg(
+        F.sum("n").alias("n_rows"), *(F.expr(formula).alias(name) for name, formula in whiskers.items())
     )
-    return measured.select("box.*", *boxes.columns[1:], *whiskers)
+    return measured.select("box.*", "n_rows", "q1", "median", "q3", *whiskers)
 
 
 def crosstab(df: DataFrame, row: str, column: str) -> DataFrame:
