@@ -100,6 +100,17 @@ def feature_names(preparation: PipelineModel) -> list[str]:
     return [unquote(name) for name in assembly.columns]
 
 
+@dataclass(eq=False)
+class Conform(Step):
+    """Give some columns the SQL ``types`` that they had in training. An absent column or unfit value becomes null."""
+
+    types: Mapping[str, str]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        given = {name: F.col(quoted(name)) if name in dataset.columns else F.lit(None) for name in self.types}
+        return dataset.withColumns({name: given[name].try_cast(kind) for name, kind in self.types.items()})
+
+
 @dataclass(eq=False)
 class SelectFeatures(Step):
     """Keep the ``carried`` columns as they are and the ``features``, whose numbers become finite doubles or null."""

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.operators.columns import require_columns
+from scoreloom.operators.columns import numeric_columns, require_columns
 from scoreloom.operators.filters import in_range
+from scoreloom.sources.schemas import APPLICATION_TYPES, REQUEST_TYPES
 from scoreloom.sources.tables import Data, load
 
 KEY, RISK, APPROVED, DATE = "loan_id", "risk_score", "loan_approved", "application_date"
@@ -27,6 +28,12 @@ def requests(spark: SparkSession, data: Data) -> DataFrame:
     return load(spark, data, "loan_requests")
 
 
+def added_features(loans: DataFrame) -> dict[str, str]:
+    """The columns that a table has beyond the usual ones: as ``double`` if they are numeric, or else as ``string``."""
+    usual, numbers = APPLICATION_TYPES | REQUEST_TYPES, set(numeric_columns(loans))
+    return {name: "double" if name in numbers else "string" for name in loans.columns if name not in usual}
+
+
 def has_plausible_risk() -> Column:
     """The risk score is present and not a wild value."""
     return in_range(RISK, *PLAUSIBLE_RISK, inclusive=False)

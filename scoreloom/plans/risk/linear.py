@@ -16,7 +16,7 @@ from scoreloom.models.linear import LinearRegression, SquaredError, minibatch_de
 from scoreloom.models.linear_study import HOLDOUT_FOLD, LinearStudy, first_least, mean_and_std
 from scoreloom.operators.metrics import regression_scores
 from scoreloom.operators.quantiles import column_quantiles
-from scoreloom.operators.splits import fold_number, holdout
+from scoreloom.operators.splits import DEFAULT_SEED, fold_number, holdout
 from scoreloom.plans import job
 from scoreloom.plans.loans.tables import KEY, RISK, applications, with_plausible_risk
 from scoreloom.runtime import side_by_side, small_frame
@@ -58,9 +58,11 @@ def least_squares_weights(spark: SparkSession, data: Data) -> DataFrame:
 
 
 @job
-def ridge_holdout_metrics(spark: SparkSession, data: Data) -> DataFrame:
+def ridge_holdout_metrics(
+    spark: SparkSession, data: Data, holdout_share: float = 0.2, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Score a clipped ridge model and the training mean on a holdout that neither has learned anything from."""
-    loans = holdout(with_plausible_risk(applications(spark, data)), KEY)
+    loans = holdout(with_plausible_risk(applications(spark, data)), KEY, holdout_share, seed)
     training, valid = loans.where("split_name = 'train'"), loans.where("split_name = 'valid'")
     model, (mean,) = side_by_side(spark, lambda: fit_clipped_ridge(training), training.agg(F.avg(RISK)).first)
     predictions = model.transform(valid).withColumns({"ridge": F.col("prediction"), "mean_baseline": F.lit(mean)})
@@ -90,9 +92,9 @@ def minibatch_descent_fit(spark: SparkSession, data: Data) -> DataFrame:
 
 
 @job
-def ridge_alpha_search(spark: SparkSession, data: Data) -> DataFrame:
+def ridge_alpha_search(spark: SparkSession, data: Data, folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Choose the ridge penalty by five-fold cross-validation of clipped predictions."""
-    return _study(spark, data).search_alpha()
+    return _study(spark, data, folds, seed).search_alpha()
 
 
 @job
@@ -116,25 +118,26 @@ def normalization_comparison(spark: SparkSession, data: Data) -> DataFrame:
 @job
 def leave_one_out_errors(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Every application's error under a ridge model of all the others, with the errors' mean and spread reported."""
-    errors = _study(spark, data, folded=False).leave_one_out(RIDGE_ALPHA)
+    output = Output(spark, "leave_one_out_errors", output_dir)
+    errors = output.table("errors", _study(spark, data, folds=1).leave_one_out(RIDGE_ALPHA))
     mean, std = errors.agg(F.avg("squared_error"), F.stddev_pop("squared_error")).first()
-    Output(spark, "leave_one_out_errors", output_dir).summary(mean_squared_error=mean, std_squared_error=std)
+    output.summary(mean_squared_error=mean, std_squared_error=std)
     return errors
 
 
 @job
-def cross_validation_summary(spark: SparkSession, data: Data) -> DataFrame:
+def cross_validation_summary(spark: SparkSession, data: Data, folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """The mean and spread of a clipped ridge model's squared error, by five folds and by leaving one row out."""
-    study = _study(spark, data)
+    study = _study(spark, data, folds, seed)
     return summarise_cross_validation(study, RIDGE_ALPHA, *study.fold_errors([RIDGE_ALPHA]))
 
 
 @job
-def refit_cross_validation(spark: SparkSession, data: Data) -> DataFrame:
+def refit_cross_validation(spark: SparkSession, data: Data, folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each fold's ridge error when the medians and the scaling are refitted too, so that nothing leaks into a fold."""
     loans = with_plausible_risk(applications(spark, data)).select(KEY, RISK, *LOAN_NUMBERS)
     ridge = LinearRegression(RISK, alpha=RIDGE_ALPHA, scaling="z_score")
-    return kfold_errors(Pipeline(stages=[numeric_preparation(), ridge]), loans, KEY, RISK)
+    return kfold_errors(Pipeline(stages=[numeric_preparation(), ridge]), loans, KEY, RISK, folds, seed)
 
 
 @job
@@ -179,12 +182,12 @@ def _numeric_rows(spark: SparkSession, data: Data) -> DataFrame:
     return numeric_preparation().fit(loans).transform(loans)
 
 
-def _study(spark: SparkSession, data: Data, folded: bool = True) -> LinearStudy:
+def _study(spark: SparkSession, data: Data, folds: int = 5, seed: int = DEFAULT_SEED) -> LinearStudy:
     loans = with_plausible_risk(applications(spark, data))
     preparation, bounds, fold = side_by_side(
         spark,
         lambda: numeric_preparation().fit(loans),
         lambda: column_quantiles(loans, RISK, CLIP_QUANTILES),
-        lambda: fold_number(loans, KEY) if folded else F.lit(0),
+        lambda: fold_number(loans, KEY, folds, seed) if folds > 1 else F.lit(0),
     )
-    return LinearStudy.of(preparation.transform(loans).withColumn("fold", fold), KEY, RISK, bounds=bounds)
+    return LinearStudy.of(preparation.transform(loans).withColumn("fold", fold), KEY, RISK, folds, bounds)

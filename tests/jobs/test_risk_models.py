@@ -227,7 +227,13 @@ def test_submission(spark, data, engineered, tmp_path):
 
 def test_submission_from_csv_files_that_lack_columns(spark, small_data, tmp_path):
     files = write_loans_as_csv(small_data, tmp_path / "in", without=["age", "monthly_income", "education_level"])
+    with open(f"{files}/loan_requests.csv", "a") as delivery:
+        # A made-up, deliberately broken request.
+        delivery.write('77,"left open\n')
     scores = to_pandas(risk_score_submission(spark, files, tmp_path / "out")).set_index("loan_id").risk_score
     requests = read(small_data, "loan_requests").set_index("loan_id")
     assert sorted(scores.index) == sorted(requests.index) and scores.notna().all()
     assert scores.corr(requests.credit_score) < -0.2
+    rejected = pd.read_parquet(tmp_path / "out/rejected/loan_requests")[["file_name", "line_no", "reason"]]
+    assert rejected.to_numpy().tolist() == [["loan_requests.csv", len(requests) + 2, "unclosed quote"]]
+    assert summary(tmp_path / "out", "scoring")["rejected_request_lines"] == 1
