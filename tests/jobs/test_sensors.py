@@ -2,8 +2,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from scoreloom.models import stock
 from scoreloom.plans.geometry.points import density_clusters
-from scoreloom.plans.sensors import clustering, recognition, structure
+from scoreloom.plans.sensors import clustering, ensembles, recognition, structure
 from tests import brute
 from tests.tables import assert_same, read, summary, to_pandas
 
@@ -61,8 +62,10 @@ def test_elbow(spark, data, scores):
     assert elbow.inertia.tolist() == pytest.approx([brute.kmeans_inertia(scores, k) for k in elbow.k], rel=0.02)
 
 
-def test_clusterings_are_as_tight_as_single_machine_ones(spark, data, windows, scores, tmp_path):
-    found = to_pandas(clustering.sensor_activity_clustering(spark, data, tmp_path)).sort_values("window_id")
+@pytest.mark.parametrize("windows_per_group", [None, 10])
+def test_clusterings_are_as_tight_as_single_machine_ones(spark, data, windows, scores, tmp_path, windows_per_group):
+    groups = windows_per_group and len(windows) // windows_per_group
+    found = to_pandas(clustering.sensor_activity_clustering(spark, data, tmp_path, groups)).sort_values("window_id")
     assert_same(found[["window_id", "activity"]], windows[["window_id", "activity"]])
     assert found.kmeans_cluster.unique().tolist() == found.ward_cluster.unique().tolist() == list(range(6))
     assert brute.within_cluster_squares(scores, found.kmeans_cluster) <= 1.02 * brute.kmeans_inertia(scores, 6)
@@ -77,6 +80,21 @@ def test_clusterings_are_as_tight_as_single_machine_ones(spark, data, windows, s
     assert totals.tolist() == [windows.activity.between(1, 6).sum()] * 4
 
 
+def test_a_short_line_of_a_matrix_file_is_kept_and_counted(spark, windows, vectors, tmp_path):
+    lines = [" ".join(map(str, vector)) for vector in vectors[:20]]
+    lines[3] = "0.5 0.25"
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "x_train.txt").write_text("\n".join(lines))
+    (tmp_path / "in" / "y_train.txt").write_text("1\n2\n" * 10)
+    clusters = clustering.sensor_activity_clustering(spark, {"sensor_windows": tmp_path / "in"}, tmp_path / "out")
+    report, rejected = summary(tmp_path / "out", "windows"), pd.read_parquet(tmp_path / "out/rejected/sensor_windows")
+    assert (clusters.count(), report["rejected_windows"], report["rejected_lines"]) == (19, 1, 2)
+    assert sorted(zip(rejected.file_name, rejected.line_no, rejected.reason)) == [
+        ("x_train.txt", 4, "not 561 finite numbers"),
+        ("y_train.txt", 4, "its partner line is unreadable"),
+    ]
+
+
 def test_map_keeps_neighbours_together_and_is_clustered_exactly(spark, data, windows, scores):
     placed = to_pandas(clustering.sensor_density_map(spark, data)).sort_values("window_id", ignore_index=True)
     spots = placed[["x1", "x2"]].to_numpy()
@@ -99,6 +117,32 @@ def test_recognition(spark, data, windows, tmp_path):
     assert pd.read_parquet(tmp_path / "classes")[["worst_precision", "worst_recall"]].sum().tolist() == [1, 1]
 
 
+def test_bagged_trees_and_machines_recognise_the_activities(spark, data, windows, tmp_path):
+    found, labelled = to_pandas(ensembles.multiclass_bagging(spark, data, tmp_path)), windows.dropna(subset="activity")
+    classes = sorted(labelled.activity[labelled.split_name == "train"].unique())
+    assert summary(tmp_path)["classes"] == classes
+    for name, least_accuracy in (("tree", 0.8), ("svm", 0.85)):
+        own = found[found.base_model == name]
+        shares = np.stack(own.probabilities)
+        assert_same(own[["window_id", "activity"]], labelled[labelled.split_name == "test"][["window_id", "activity"]])
+        assert np.allclose(shares.sum(axis=1), 1) and (own.predicted == np.take(classes, shares.argmax(axis=1))).all()
+        assert summary(tmp_path)["accuracy"][name] == pytest.approx((own.predicted == own.activity).mean())
+        assert summary(tmp_path)["accuracy"][name] >= least_accuracy
+    assert np.allclose(shares * 10, np.rint(shares * 10))
+
+
+def test_bagging_ignores_the_order_of_the_rows_and_needs_training_windows(spark, small_data, tmp_path):
+    def bagged(data):
+        bases = {"stump": stock.gini_tree(ensembles.CLASS_NO, max_depth=2)}
+        return ensembles.multiclass_bagging(spark, data, bases=bases, members=2, size=9, replace=True)
+
+    rows = spark.read.parquet(f"{small_data}/sensor_windows.parquet")
+    rows.repartition(3).write.parquet(f"{tmp_path}/dealt.parquet")
+    rows.where("split_name = 'test'").write.parquet(f"{tmp_path}/test.parquet")
+    assert_same(bagged({"sensor_windows": tmp_path / "dealt.parquet"}), to_pandas(bagged(small_data)), ["window_id"])
+    assert bagged({"sensor_windows": tmp_path / "test.parquet"}).isEmpty()
+
+
 def test_tradeoff(spark, data, scores):
     table = to_pandas(recognition.svm_pca_tradeoff(spark, data))
     best = table[table.is_best]
