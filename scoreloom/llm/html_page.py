@@ -17,6 +17,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses to read a number of thousands of digits, and no such number is a character.
 _OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
 
 # Element names, by the part that they play in a page.
@@ -145,7 +146,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if not self._open[-1].is_furniture:
-            decoded = unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+            decoded = unescape(_OVERLONG_REFERENCE.sub("&#xFFFD;", text)) if "&" in text else text
             self._texts.append(decoded)
             self._link_length += len(decoded) if self._open_tags["a"] else 0
 

@@ -99,8 +99,8 @@ class LicenseScanner:
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, range]]:
         """A text, a template, and a band of the word numbers at which the template could begin."""
         places, fingerprints = self._index.find(words)
-        hits = np.stack([words.text_of(places), self._template_of[fingerprints], places - self._offset_of[fingerprints]])
-        covered = (-1, -1, 0)
+        shifts = places - self._offset_of[fingerprints]
+        hits, covered = np.stack([words.text_of(places), self._template_of[fingerprints], shifts]), (-1, -1, 0)
         for text, number, shift in sorted(set(zip(*hits.tolist()))):
             if (text, number, shift) > covered:
                 # A longer template can drift further from its first fingerprint.

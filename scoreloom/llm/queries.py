@@ -105,6 +105,20 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+JOBS = (
+    quality_by_perplexity,
+    toxicity_scores,
+    token_file_digests,
+    benchmark_contamination,
+    near_duplicate_groups,
+    license_matches,
+    exact_duplicate_groups,
+    page_main_texts,
+    language_predictions,
+    packed_sequences,
+)
+
+
 def _texts(spark: SparkSession, data: Data, table: str) -> DataFrame:
     return spread(load(spark, data, table))
 

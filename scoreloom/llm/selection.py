@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from scoreloom.llm.storage import stored
-from scoreloom.runtime import broadcast_if_small
+from scoreloom.runtime import MAX_BROADCAST_BYTES
+
+_MAX_BROADCAST_IDS = MAX_BROADCAST_BYTES // 16
 
 
 def with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -29,4 +31,5 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 def _filter(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """The ids are counted first, so that the texts stay where they are unless there are too many to broadcast."""
     ids = stored(ids.select("doc_id"))
-    return docs.join(broadcast_if_small(ids, ids.count()), docs["doc_id"] == ids["doc_id"], how)
+    ids = ids.hint("broadcast") if ids.count() <= _MAX_BROADCAST_IDS else ids
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
