@@ -108,8 +108,8 @@ def _set_test(threshold: float, width: int, members: pa.Table) -> Callable[[np.n
     sets = [own for chunk in chunks(members.to_batches()) for own in sketches.shingle_sets(chunk["text"], width)]
 
     def is_link(left: np.ndarray, right: np.ndarray) -> bool:
-        shared = int(np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right))
-        return least.denominator * shared >= least.numerator * (len(left) + len(right) - shared)
+        shared = len(left) and int(np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right))
+        return shared > 0 and least.denominator * shared >= least.numerator * (len(left) + len(right) - shared)
 
     def are_similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         passed = may_be_similar(left, right)

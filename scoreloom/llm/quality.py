@@ -24,7 +24,8 @@ def classify_quality(
 
     The threshold is the exact ``quantile``, interpolated linearly, of the perplexities of all rows of the language.
     Rows up to and on it are kept. Rows with a null language form a language of their own. A text without words has no
-    perplexity and is not kept. A repeated row counts and is returned each time.
+    perplexity and is not kept. A repeated row counts and is returned each time. Documents that the model was trained
+    on are familiar to it, so they rank first and are kept.
     """
     if not 0 <= quantile <= 1:
         raise ValueError("The quantile must lie from 0 to 1.")
