@@ -1,3 +1,3 @@
 """From raw tables to scored tables on Apache Spark: profiling, features, models and evaluation."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
