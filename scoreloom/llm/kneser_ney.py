@@ -25,13 +25,14 @@ from scoreloom.llm.arrays import bounds_of, mix, owners, ranges, run_bounds
 from scoreloom.llm.storage import stored
 from scoreloom.llm.texts import Batches, chunks, id_and_text, map_batches
 from scoreloom.llm.words import Words
+from scoreloom.operators.columns import union_all
 from scoreloom.operators.summaries import summarise
 from scoreloom.runtime import shuffle_partitions
 
 BOUNDARY, RARE, FIRST_WORD = 0, 1, 2
 MAX_VOCABULARY = 2**16 - FIRST_WORD
 
-_GROUP_BYTES = 16 * 2**20
+_GROUP_BYTES = 4 * 2**20
 _GROUP_ROWS = 2**16
 # Log probabilities are summed as integers, which gives the same total in any order.
 _COST_UNITS_PER_NAT = 1024
@@ -115,16 +116,22 @@ class TrigramModel:
     unigrams: np.ndarray
     discounts: np.ndarray
 
-    def perplexity(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    def perplexity(self, docs: DataFrame, key: str = "doc_id", text: str = "text", waves: int = 2) -> DataFrame:
         """Per ``doc_id``: its ``n_tokens`` (the words and the end) and the ``perplexity`` of a token.
 
-        Rows that share an id are scored together. The join has about ``spark.sql.shuffle.partitions`` shards.
+        Rows that share an id are scored together. The join has about ``spark.sql.shuffle.partitions`` shards and takes
+        some three bytes of shuffle space per word. All documents are scored, but in ``waves``, each of which frees that
+        space for the next.
         """
-        spark, tasks = docs.sparkSession, shuffle_partitions(docs.sparkSession)
-        shards = self._context_shards(tasks)
+        texts, shards = id_and_text(docs, key, text), self._context_shards(shuffle_partitions(docs.sparkSession))
+        wave = F.pmod(F.xxhash64("doc_id"), F.lit(waves))
+        return union_all(stored(self._score(texts.where(wave == number), shards)) for number in range(waves))
+
+    def _score(self, texts: DataFrame, shards: ContextShards) -> DataFrame:
+        spark, tasks = texts.sparkSession, len(shards.copies)
         trigrams = packed.redeal(self.trigrams, shards.deal_trigrams).withColumn("order", F.lit(3))
         bigrams = packed.redeal(self.bigrams, shards.deal_bigrams).withColumn("order", F.lit(2))
-        questions = _questions(id_and_text(docs, key, text), spark.sparkContext.broadcast(self.vocabulary), shards)
+        questions = _questions(texts, spark.sparkContext.broadcast(self.vocabulary), shards)
         unigrams, discounts, rare_words = self.unigrams, self.discounts, self.vocabulary.n_rare_words + 1
 
         def join(counts: pa.Table, asked: pa.Table) -> pa.Table:
@@ -149,7 +156,7 @@ class TrigramModel:
 
         def loads(batch: pa.RecordBatch) -> np.ndarray:
             blocks = (packed.unpack(block.as_py()) for block in batch[0])
-            return sum(np.bincount(single.of_context(middle, first), count, tasks) for middle, first, _, count in blocks)
+            return sum(np.bincount(single.of_context(*context), count, tasks) for *context, _, count in blocks)
 
         load = summarise(self.trigrams.select("block"), loads)
         return single if load is None else ContextShards(single.ways, (load // load.mean()).clip(1).astype(np.int64))

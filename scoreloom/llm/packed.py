@@ -21,37 +21,37 @@ Columns = Sequence[np.ndarray]
 
 BLOCKS = "shard int, block binary"
 
+# Byte planes hold few real repeats, and chance ones cost more than they save, so the search for them is cut short.
+_ENTROPY_CODING = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_FAST, hash_log=6, min_match=7)
+
 
 def pack(keys: Columns, values: Columns = ()) -> bytes:
     """Compress columns of integers. Any rows come back unchanged, but those sorted by ``keys`` take the least room."""
-    coded, continues = [], np.ones(max(len(keys[0]) - 1, 0), bool)
+    parts, restarts = [], np.arange(len(keys[0])) == 0
     for column in keys:
-        # A key is a step from the one above for as long as the keys to its left stay the same.
-        steps = column.copy()
-        steps[1:] -= column[:-1] * continues
-        continues &= steps[1:] == 0
-        coded.append(steps)
-    compress = zstandard.ZstdCompressor(level=1).compress
-    planes = [
-        (column.dtype.str, [compress(plane.tobytes()) for plane in _byte_planes(np.ascontiguousarray(column))])
-        for column in (*coded, *values)
-    ]
+        # A key is a step from the one above for as long as the keys to its left stay the same. Steps are much smaller
+        # than the keys that start afresh, so the two are compressed apart.
+        steps = np.diff(column, prepend=column[:1])
+        parts += [column[restarts], steps[~restarts]]
+        restarts |= steps != 0
+    compress = zstandard.ZstdCompressor(compression_params=_ENTROPY_CODING).compress
+    planes = [(part.dtype.str, [compress(plane) for plane in _byte_planes(part)]) for part in (*parts, *values)]
     return pickle.dumps((len(keys), planes))
 
 
 def unpack(block: bytes) -> list[np.ndarray]:
     """The keys and then the values of a block."""
-    n_keys, stored_columns = pickle.loads(block)
-    decompress, columns = zstandard.ZstdDecompressor().decompress, []
-    for dtype, planes in stored_columns:
-        planes = [np.frombuffer(decompress(plane), np.uint8) for plane in planes]
-        columns.append(np.stack(planes, axis=1).ravel().view(dtype))
-    restarts = np.arange(len(columns[0])) == 0
-    for place, steps in enumerate(columns[:n_keys]):
-        totals, starts = np.cumsum(steps, dtype=steps.dtype), np.flatnonzero(restarts)
-        columns[place] = totals - np.repeat(totals[starts] - steps[starts], np.diff(starts, append=len(steps)))
-        restarts |= steps != 0
-    return columns
+    n_keys, stored_parts = pickle.loads(block)
+    decompress = zstandard.ZstdDecompressor().decompress
+    parts = [_from_byte_planes(list(map(decompress, planes)), np.dtype(dtype)) for dtype, planes in stored_parts]
+    keys, restarts = [], np.arange(len(parts[0]) + len(parts[1])) == 0
+    for fresh, steps in zip(parts[: 2 * n_keys : 2], parts[1::2]):
+        all_steps, starts = np.zeros(len(restarts), steps.dtype), np.flatnonzero(restarts)
+        all_steps[~restarts] = steps
+        totals = np.cumsum(all_steps, dtype=steps.dtype)
+        keys.append(totals + np.repeat(fresh - totals[starts], np.diff(starts, append=len(totals))))
+        restarts |= all_steps != 0
+    return keys + parts[2 * n_keys :]
 
 
 def unpack_all(blocks: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
@@ -110,5 +110,15 @@ def sum_shards(blocks: DataFrame, n_keys: int) -> DataFrame:
     return blocks.groupBy("shard").applyInArrow(add_up, BLOCKS)
 
 
-def _byte_planes(column: np.ndarray) -> np.ndarray:
-    return column.view(np.uint8).reshape(-1, column.itemsize).T
+def _byte_planes(column: np.ndarray) -> list[bytes]:
+    """The lowest byte of every number, then the next, and so on up to the highest that is not always 0."""
+    numbers = np.ascontiguousarray(column).view(f"<u{column.itemsize}")
+    used = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
+    return [numbers.view(np.uint8)[byte :: column.itemsize].tobytes() for byte in range(used)]
+
+
+def _from_byte_planes(planes: list[bytes], dtype: np.dtype) -> np.ndarray:
+    column = np.zeros(len(planes[0]), dtype)
+    for byte, plane in enumerate(planes):
+        column.view(np.uint8)[byte :: dtype.itemsize] = np.frombuffer(plane, np.uint8)
+    return column
