@@ -68,9 +68,11 @@ def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES, max_
 def sample_per_label(texts: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """``doc_id, text, label, draw`` for at most ``size`` documents of each label in ``labels (doc_id, label)``.
 
-    Those whose ids have the lowest hashes are taken, and ``draw`` counts them from 1. Only ids are ranked, each task
-    passing on its own best, so neither a frequent label nor the texts cause a large shuffle.
+    Those whose ids have the lowest hashes are taken, and ``draw`` counts them from 1. Each label's count tells which
+    hashes have a chance, so only about twice ``size`` ids are ranked however frequent it is, and no other text moves.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = labels.select("doc_id", "label", F.row_number().over(order).alias("draw")).where(F.col("draw") <= size)
-    return texts.select("doc_id", "text").join(lookup_table(drawn), "doc_id")
+    ticket = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    counted = labels.select("doc_id", "label").join(lookup_table(labels.groupBy("label").count()), "label")
+    shortlist = counted.where(ticket * F.col("count") < 2 * size + 100).drop("count").distinct()
+    ranked = shortlist.withColumn("draw", F.row_number().over(Window.partitionBy("label").orderBy(ticket, "doc_id")))
+    return texts.select("doc_id", "text").join(lookup_table(ranked.where(F.col("draw") <= size)), "doc_id")
