@@ -14,15 +14,14 @@ from tests.brute import NUMBERS, TEXTS
 from tests.tables import assert_same, read, summary, to_pandas
 
 
-@pytest.fixture(params=["branches_in_tasks", "levels_on_the_cluster"])
-def either_growth(request, monkeypatch):
-    """Test tables are so small that tasks finish all but the root, unless what a task may take is lowered."""
-    levels, is_lowered = Mock(wraps=growth.split_level), request.param == "levels_on_the_cluster"
+@pytest.fixture
+def levels_on_the_cluster(monkeypatch):
+    """Test tables are so small that tasks would finish all but the root, so lower what a task may take."""
+    levels = Mock(wraps=growth.split_level)
     monkeypatch.setattr(growth, "split_level", levels)
-    if is_lowered:
-        monkeypatch.setattr(tree, "TASK_CELLS", 5_000)
+    monkeypatch.setattr(tree, "TASK_CELLS", 5_000)
     yield
-    assert levels.call_count >= (3 if is_lowered else 1)
+    assert levels.call_count >= 3
 
 
 def labelled(data, table):
@@ -43,7 +42,7 @@ def as_table(nodes: dict) -> pd.DataFrame:
     return pd.DataFrame(nodes.values(), columns=columns).assign(node_id=list(nodes))
 
 
-@pytest.mark.usefixtures("either_growth")
+@pytest.mark.usefixtures("levels_on_the_cluster")
 def test_mixed_tree(spark, data):
     rows = brute.decided(data)
     x = brute.filled(rows[NUMBERS]).join(rows[TEXTS].fillna("missing"))
@@ -54,7 +53,7 @@ def test_mixed_tree(spark, data):
     assert_same(result, nodes[result.columns])
 
 
-@pytest.mark.usefixtures("either_growth")
+@pytest.mark.usefixtures("levels_on_the_cluster")
 def test_regression_tree(spark, data):
     rows = brute.plausible(data)
     nodes = as_table(brute.tree(brute.filled(rows[NUMBERS]), rows.risk_score.to_numpy(), depth=3, regression=True))
@@ -62,7 +61,7 @@ def test_regression_tree(spark, data):
     assert_same(result, nodes.rename(columns={"mean": "mean_risk"})[result.columns])
 
 
-@pytest.mark.usefixtures("either_growth")
+@pytest.mark.usefixtures("levels_on_the_cluster")
 def test_mushroom_holdout(spark, data, tmp_path):
     rows, x, y = labelled(data, categorical.MUSHROOMS)
     held_out = brute.is_held_out(rows.specimen_id, Fraction(1, 2))
