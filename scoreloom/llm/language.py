@@ -7,7 +7,7 @@ the highest cosine, and is rejected if that centroid is much further away than i
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.functions.sql import array_literal
+from scoreloom.llm.storage import stored
 from scoreloom.llm.texts import chunks, id_and_text, map_texts, sample_per_label
 from scoreloom.llm.words import SPACE, letters_and_digits
 from scoreloom.operators.summaries import summarise
@@ -27,79 +29,122 @@ MAX_LANGUAGES = 256
 
 _CHUNK_ROWS = 64
 _KMEANS_STEPS = 10
-_NEAREST = "doc_id bigint, language int, size_class int, lang_pred string, score double, rejected boolean"
+_SIZE_CLASSES = FEATURE_BITS + 2
+_NEAREST = "doc_id bigint, label string, language int, size_class int, lang_pred string, score double"
 
 
 @dataclass(frozen=True)
-class LanguageIdentifier:
-    """A fitted identifier; see :func:`fit_language_identifier`.
+class LanguageSettings:
+    """How an identifier is fitted.
 
-    ``least_cosine[language, size class]`` is where rejection begins. A text's size class is the number of binary
-    digits in its count of distinct features, because the cosine grows with that count.
+    Only the centroids come from a sample, of at most ``sample_per_language`` whole texts in one task per language. A
+    text is rejected if its cosine falls short of the usual one for its language and size by the share ``tolerance``.
     """
 
+    centroids_per_language: int = 4
+    sample_per_language: int = 1000
+    tolerance: float = 2 / 3
+
+
+@dataclass(frozen=True)
+class Centroids:
+    """The unit ``vectors`` of all languages, the number of each one's ``language``, and the weights of the features."""
+
     languages: list[str]
     idf: np.ndarray
-    centroids: np.ndarray
-    language_of_centroid: np.ndarray
-    least_cosine: np.ndarray
+    vectors: np.ndarray
+    language: np.ndarray
 
-    def predict(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-        """Per row: ``doc_id``, ``lang_pred``, ``score`` (the cosine with the nearest centroid) and ``rejected``.
+    def nearest(self, texts: DataFrame) -> DataFrame:
+        """For each ``doc_id, text, label``: the nearest language, its cosine, and the text's size class.
 
-        A rejected text still names its nearest language; ties go to the first in sorted order. A text without a
-        letter, and any text if no language was learned, is ``und`` with score 0 and rejected. A repeated row is
-        returned each time. This is one pass without a shuffle.
+        That is the number of binary digits in its count of distinct features, with which the cosine grows.
         """
-        return self._nearest(id_and_text(docs, key, text)).drop("language", "size_class")
-
-    def calibrated(self, texts: DataFrame, tolerance: float) -> LanguageIdentifier:
-        """Set the least cosines from the mean ones of all ``texts (doc_id, text)``."""
-        nearest = self._nearest(texts).where("language >= 0")
-        means = nearest.groupBy("language", "size_class").agg(F.avg("score").alias("mean")).toPandas()
-        least = np.zeros_like(self.least_cosine)
-        for language, own in means.sort_values("size_class").groupby("language"):
-            least[language] = np.interp(np.arange(least.shape[1]), [0, *own["size_class"]], [0, *own["mean"]])
-        # A few short texts may happen to lie on a centroid, but no more is asked of a text than of larger ones.
-        least = np.minimum.accumulate(least[:, ::-1], axis=1)[:, ::-1]
-        return replace(self, least_cosine=(1 - tolerance) * least)
-
-    def _nearest(self, texts: DataFrame) -> DataFrame:
         shared = texts.sparkSession.sparkContext.broadcast(self)
         return map_texts(texts, lambda chunk: shared.value._classify(chunk), _NEAREST, _CHUNK_ROWS)
 
     def _classify(self, chunk: pa.RecordBatch) -> dict:
         counts = _gram_counts(chunk["text"])
-        size_class = np.frexp([np.count_nonzero(row) for row in counts > 0])[1]
-        language, score, rejected = np.full(len(chunk), -1), np.zeros(len(chunk)), np.ones(len(chunk), bool)
+        language, score = np.full(len(chunk), -1), np.zeros(len(chunk))
         if self.languages:
             known = _has_letter(chunk["text"])
-            cosines = (_unit_vectors(counts, self.idf) @ self.centroids.T)[known]
-            language[known] = self.language_of_centroid[cosines.argmax(axis=1)]
-            score[known] = cosines.max(axis=1).clip(0, 1)
-            rejected[known] = score[known] <= self.least_cosine[language[known], size_class[known]]
-        names = np.array([*self.languages, UNDETERMINED], object)[language]
-        found = {"language": language, "size_class": size_class, "lang_pred": names}
-        return {"doc_id": chunk["doc_id"], **found, "score": score, "rejected": rejected}
+            cosines = (_unit_vectors(counts, self.idf) @ self.vectors.T)[known]
+            language[known], score[known] = self.language[cosines.argmax(axis=1)], cosines.max(axis=1).clip(0, 1)
+        return {
+            "doc_id": chunk["doc_id"],
+            "label": chunk["label"],
+            "language": language,
+            "size_class": np.frexp([np.count_nonzero(row) for row in counts > 0])[1],
+            "lang_pred": np.array([*self.languages, UNDETERMINED], object)[language],
+            "score": score,
+        }
+
+
+@dataclass(frozen=True)
+class LanguageIdentifier:
+    """Centroids, and the cosine ``[language, size class]`` up to which a text is rejected."""
+
+    centroids: Centroids
+    limits: np.ndarray
+
+    @classmethod
+    def calibrated(cls, centroids: Centroids, nearest: DataFrame, tolerance: float) -> LanguageIdentifier:
+        """Set the limits from the mean cosines of all labelled rows of :meth:`Centroids.nearest`."""
+        learned = nearest.where("language >= 0 AND label IS NOT NULL")
+        means = learned.groupBy("language", "size_class").agg(F.avg("score").alias("mean")).toPandas()
+        usual = np.zeros((max(len(centroids.languages), 1), _SIZE_CLASSES))
+        for language, own in means.sort_values("size_class").groupby("language"):
+            usual[language] = np.interp(np.arange(_SIZE_CLASSES), [0, *own["size_class"]], [0, *own["mean"]])
+        # A few short texts may happen to lie on a centroid, but no more is asked of a text than of larger ones.
+        return cls(centroids, (1 - tolerance) * np.minimum.accumulate(usual[:, ::-1], axis=1)[:, ::-1])
+
+    def predict(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+        """Per row: ``doc_id``, ``lang_pred``, ``score`` (the cosine with the nearest centroid) and ``rejected``.
+
+        A rejected text still names its nearest language; ties go to the first in sorted order. A text without a
+        letter, and any text if no language was learned, is ``und`` with score 0 and rejected. A repeated row is
+        returned each time. This is one pass without a shuffle.
+        """
+        return self.decide(self.centroids.nearest(id_and_text(docs, key, text, label=F.lit(None).cast("string"))))
+
+    def decide(self, nearest: DataFrame) -> DataFrame:
+        """Turn the rows of :meth:`Centroids.nearest` into predictions."""
+        limit = f"get({array_literal(self.limits.ravel())}, language * {_SIZE_CLASSES} + size_class)"
+        return nearest.selectExpr("doc_id", "lang_pred", "score", f"(score > {limit}) IS NOT TRUE AS rejected")
 
 
 def fit_language_identifier(
     docs: DataFrame,
-    label: str = "lang",
-    centroids_per_language: int = 4,
-    sample_per_language: int = 1000,
-    tolerance: float = 2 / 3,
+    settings: LanguageSettings = LanguageSettings(),
     key: str = "doc_id",
     text: str = "text",
+    label: str = "lang",
 ) -> LanguageIdentifier:
     """Learn the languages of the rows that have a ``label``; texts without a letter give no centroid.
 
-    Document frequencies and the usual cosines come from all those rows. Only the centroids are fitted on a sample, of
-    at most ``sample_per_language`` whole texts in one task per language. A text will be rejected if its cosine falls
-    short of the mean for its language and size by more than the share ``tolerance``. More than ``MAX_LANGUAGES`` labels
-    are an error, which bounds the model that goes to every task.
+    Document frequencies and the usual cosines come from all those rows. More than ``MAX_LANGUAGES`` labels are an
+    error, which bounds the model that goes to every task.
     """
     labelled = id_and_text(docs, key, text, label=F.col(label).cast("string")).where("label IS NOT NULL")
+    centroids = _fit_centroids(labelled, settings)
+    return LanguageIdentifier.calibrated(centroids, centroids.nearest(labelled), settings.tolerance)
+
+
+def identify_languages(
+    docs: DataFrame,
+    settings: LanguageSettings = LanguageSettings(),
+    key: str = "doc_id",
+    text: str = "text",
+    label: str = "lang",
+) -> DataFrame:
+    """What :func:`fit_language_identifier` of these rows would predict for them all, but with one pass less."""
+    texts = id_and_text(docs, key, text, label=F.col(label).cast("string"))
+    centroids = _fit_centroids(texts.where("label IS NOT NULL"), settings)
+    nearest = stored(centroids.nearest(texts))
+    return LanguageIdentifier.calibrated(centroids, nearest, settings.tolerance).decide(nearest)
+
+
+def _fit_centroids(labelled: DataFrame, settings: LanguageSettings) -> Centroids:
     idf = _inverse_document_frequencies(labelled)
 
     def cluster(sample: pa.Table) -> pa.Table:
@@ -108,21 +153,14 @@ def fit_language_identifier(
         for chunk in chunks(usable.to_batches(), max_rows=_CHUNK_ROWS):
             vectors[filled : filled + len(chunk)] = _unit_vectors(_gram_counts(chunk["text"]), idf)
             filled += len(chunk)
-        found = [centroid.tobytes() for centroid in spherical_kmeans(vectors, centroids_per_language)]
+        found = [centroid.tobytes() for centroid in spherical_kmeans(vectors, settings.centroids_per_language)]
         return pa.table({"label": sample["label"][: len(found)], "centroid": pa.array(found, pa.binary())})
 
-    sample = sample_per_label(labelled, labelled, sample_per_language)
-    fitted = sample.groupBy("label").applyInArrow(cluster, "label string, centroid binary")
-    rows = sorted(fitted.collect())
+    sample = sample_per_label(labelled, labelled, settings.sample_per_language).distinct()
+    rows = sorted(sample.groupBy("label").applyInArrow(cluster, "label string, centroid binary").collect())
     languages = sorted({row.label for row in rows})
-    identifier = LanguageIdentifier(
-        languages,
-        idf,
-        centroids=np.array([np.frombuffer(row.centroid, np.float32) for row in rows]),
-        language_of_centroid=np.array([languages.index(row.label) for row in rows]),
-        least_cosine=np.zeros((len(languages), FEATURE_BITS + 2)),
-    )
-    return identifier.calibrated(labelled.drop("label"), tolerance)
+    vectors = np.array([np.frombuffer(row.centroid, np.float32) for row in rows])
+    return Centroids(languages, idf, vectors, np.array([languages.index(row.label) for row in rows]))
 
 
 def spherical_kmeans(vectors: np.ndarray, k: int) -> np.ndarray:

@@ -11,7 +11,7 @@ from scoreloom.llm.decontamination import find_contamination
 from scoreloom.llm.exact_duplicates import exact_duplicates
 from scoreloom.llm.html_text import extract_main_text
 from scoreloom.llm.kneser_ney import fit_trigram_model
-from scoreloom.llm.language import fit_language_identifier
+from scoreloom.llm.language import identify_languages
 from scoreloom.llm.licenses import scan_licenses
 from scoreloom.llm.near_duplicates import near_duplicates
 from scoreloom.llm.packing import pack_pieces
@@ -90,7 +90,7 @@ def page_main_texts(spark: SparkSession, data: Data) -> DataFrame:
 def language_predictions(spark: SparkSession, data: Data) -> DataFrame:
     """Each document's language. A quarter of the documents is ``held_out`` of training, to judge the predictions by."""
     docs, held_out = _texts(spark, data, "documents"), _in_fold(2, of=4)
-    predicted = fit_language_identifier(docs.where(~held_out)).predict(docs)
+    predicted = identify_languages(docs.withColumn("lang", F.when(~held_out, F.col("lang"))))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 

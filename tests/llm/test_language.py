@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from scoreloom.llm.language import fit_language_identifier, spherical_kmeans
+from scoreloom.llm.language import LanguageSettings, fit_language_identifier, identify_languages, spherical_kmeans
 from tests.llm.corpus import by_id, numbered, prose, table, with_odd_rows
 
 # The language "mixed" is written in two scripts.
@@ -13,7 +13,8 @@ SCRIPTS = list(LABELS)
 def identifier(spark):
     texts = [prose(n, 5 + 3 * n, SCRIPTS[n % 3]) for n in range(90)] + [prose(1, 50, "cc"), "123", None]
     languages = [LABELS[SCRIPTS[n % 3]] for n in range(90)] + [None, "digits", "plain"]
-    return fit_language_identifier(table(spark, numbered(texts), lang=languages), sample_per_language=40)
+    docs = table(spark, numbered(texts), lang=languages)
+    return fit_language_identifier(docs, LanguageSettings(sample_per_language=40))
 
 
 def test_clusters_of_unit_vectors():
@@ -24,7 +25,7 @@ def test_clusters_of_unit_vectors():
 def test_held_out_texts_of_any_length_and_script_are_recognised(spark, identifier):
     texts = [prose(200 + n, 200_000 if n == 4 else 4 + 5 * n, SCRIPTS[n % 3]) for n in range(30)]
     found = by_id(identifier.predict(table(spark, numbered([*texts, texts[9].upper().replace(" ", " ### 7 ")]))))
-    assert identifier.languages == ["mixed", "plain"]
+    assert identifier.centroids.languages == ["mixed", "plain"]
     assert [found[n].lang_pred for n in range(30)] == [LABELS[SCRIPTS[n % 3]] for n in range(30)]
     assert not any(row.rejected for row in found.values()) and found[4].score > 0.95
     assert found[30].score == pytest.approx(found[9].score)
@@ -45,4 +46,4 @@ def test_without_training_rows_nothing_is_determined(spark):
 
 def test_equally_near_languages_go_to_the_first(spark):
     docs = table(spark, numbered(["same text"] * 2), lang=["y", "x"])
-    assert {row[1::2] for row in fit_language_identifier(docs).predict(docs).collect()} == {("x", False)}
+    assert {row[1::2] for row in identify_languages(docs).collect()} == {("x", False)}
