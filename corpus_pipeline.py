@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.llm.decontamination import find_contamination
 from scoreloom.llm.exact_duplicates import exact_duplicates
-from scoreloom.llm.language import fit_language_identifier
+from scoreloom.llm.language import identify_languages
 from scoreloom.llm.near_duplicates import near_duplicates
 from scoreloom.llm.queries import packing_plan
 from scoreloom.llm.selection import one_row_per_id, without_ids
@@ -23,8 +23,7 @@ from scoreloom.sources.tables import load
 
 def drop_rejected_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that have a ``lang``, and drop texts that are near none or have no letter."""
-    texts = spread(docs)
-    return without_ids(docs, fit_language_identifier(texts).predict(texts).where("rejected"))
+    return without_ids(docs, identify_languages(spread(docs)).where("rejected"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
