@@ -41,8 +41,9 @@ _FURNITURE_WORDS = frozenset(
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
-# A container counts the text of those inside it at this rate, so the tightest one around the article wins.
-_NESTED_SHARE = 0.75
+# A container counts the text of those inside it at this rate, so the tightest one around most of the text wins.
+# Sections, and the parts of an article element, belong together and count for more.
+_NESTED_SHARE, _PART_SHARE = 0.5, 0.8
 _SLIGHT_SHARE = 0.25
 
 
@@ -120,7 +121,8 @@ class Page:
         if tag in _CONTAINERS and len(container.path) < self._MAX_PATH_LENGTH:
             container = Container(f"{container.path}>{step}", container, bonus, len(self.blocks))
             self.containers.append(container)
-        self._open.append(_Element(tag, container, inside_furniture or is_furniture))
+        # Some sites wrap the whole page in a form or a sidebar layout; the main element is content even there.
+        self._open.append(_Element(tag, container, is_furniture or inside_furniture and tag != "main"))
         self._open_tags[tag] += 1
 
     def _end_tag(self, tag: str) -> None:
@@ -141,7 +143,8 @@ class Page:
         self._open_tags[tag] -= 1
         if container is not self._open[-1].container:
             container.end = len(self.blocks)
-            container.parent.score += _NESTED_SHARE * container.score
+            is_part = tag == "section" or self._open_tags["article"]
+            container.parent.score += container.score * (_PART_SHARE if is_part else _NESTED_SHARE)
         return tag
 
     def _add_text(self, text: str) -> None:
