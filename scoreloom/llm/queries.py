@@ -95,7 +95,7 @@ def language_predictions(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data: Data, tokenizer_dir: str | None = None) -> DataFrame:
-    """The :func:`packing_plan` of all documents."""
+    """Where each piece of each document goes when all are packed into as few sequences as possible."""
     return packing_plan(_texts(spark, data, "documents"), tokenizer_dir)
 
 
