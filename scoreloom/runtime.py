@@ -23,7 +23,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 log = logging.getLogger("scoreloom")
 
@@ -190,6 +190,9 @@ def _bytes(value: Column, kind: DataType) -> Column:
         content = sum((_bytes(value[field.name], field.dataType) for field in kind), content)
     elif isinstance(kind, ArrayType):
         content = F.aggregate(value, content, lambda total, element: total + _bytes(element, kind.elementType))
+    elif isinstance(kind, MapType):
+        keys, values = F.map_keys(value), F.map_values(value)
+        content = _bytes(keys, ArrayType(kind.keyType)) + _bytes(values, ArrayType(kind.valueType))
     elif isinstance(kind, (StringType, BinaryType)):
         content = F.octet_length(value)
     else:
