@@ -1,7 +1,7 @@
 """A word trigram model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-The counts cover all training text and stay in sharded tables; only the vocabulary, of bounded size, goes to every
-task. To score a corpus, its trigrams and the counts are dealt to the same shards by their context and joined there.
+The vocabulary is open: the counts cover every word of all training text, and stay in sharded tables. To score a
+corpus, its trigrams and the counts are dealt to the same shards by their context and joined there.
 
 Trigrams are held as ``(middle, first, word)``, so that sorting brings each context together, and the contexts that
 fall back on the same bigrams next to each other.
@@ -21,49 +21,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm import packed
-from scoreloom.llm.arrays import bounds_of, mix, owners, ranges, run_bounds
+from scoreloom.llm.arrays import GOLDEN, bounds_of, mix, owners, ranges
 from scoreloom.llm.storage import stored
-from scoreloom.llm.texts import Batches, chunks, id_and_text, map_batches
-from scoreloom.llm.words import Words
+from scoreloom.llm.texts import Batches, id_and_text, map_batches
+from scoreloom.llm.word_ids import MAX_SHORT_IDS, WordIds, fit_word_ids, is_short
 from scoreloom.operators.columns import union_all
 from scoreloom.operators.summaries import summarise
 from scoreloom.runtime import shuffle_partitions
 
-BOUNDARY, RARE, FIRST_WORD = 0, 1, 2
-MAX_VOCABULARY = 2**16 - FIRST_WORD
-
-_GROUP_BYTES = 4 * 2**20
-_GROUP_ROWS = 2**16
 # Log probabilities are summed as integers, which gives the same total in any order.
 _COST_UNITS_PER_NAT = 1024
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The hashes of the words that have an id, most frequent first, the ``uses`` of each id, and the other words."""
-
-    words: pd.Index
-    uses: np.ndarray
-    n_rare_words: int
-
-    def trigrams(self, batches: Batches) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-        """For groups of documents: their ids, and sorted ``middle, first, word, document`` for each word and end."""
-        for group in chunks(batches, _GROUP_BYTES, _GROUP_ROWS):
-            parts, done = [], 0
-            for chunk in chunks([group]):
-                words = Words.between_spaces(chunk["text"])
-                # The index answers -1 for a word that it lacks, which makes that word RARE.
-                ids = (self.words.get_indexer(words.hashes) + FIRST_WORD).astype("<u2")
-                word = np.insert(ids, words.bounds[1:], BOUNDARY)
-                middle = np.roll(word, 1)
-                first = np.roll(middle, 1) * (middle != BOUNDARY)
-                document = (done + owners(np.diff(words.bounds) + 1)).astype("<u2")
-                parts.append(np.stack([document, word, first, middle], axis=1).ravel().view("<u8"))
-                done += len(chunk)
-            rows = np.concatenate(parts)
-            rows.sort()
-            yield group["doc_id"].to_numpy(), [column.copy() for column in rows.view("<u2").reshape(-1, 4).T[::-1]]
+class Unigrams:
+    """The lowest order, in which a word counts as often as it has different predecessors.
+
+    Only the words with short ids have their ``predecessors`` here. The others are counted in the shards that hold them.
+    ``floor`` is every word's even share of what the discounts set aside, and all that a new word gets.
+    """
+
+    predecessors: np.ndarray
+    discounts: np.ndarray
+    total: int
+    floor: float
+
+    def counts(self, word: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+        """The count of each word that has a short id, and ``otherwise`` for the rest."""
+        return np.where(is_short(word), self.predecessors.take(word, mode="clip"), otherwise)
+
+    def probability(self, counts: np.ndarray) -> np.ndarray:
+        """That of words with these counts."""
+        return (counts - self.discounts.take(counts, mode="clip")) / max(self.total, 1) + self.floor
 
 
 @dataclass(frozen=True)
@@ -72,6 +62,7 @@ class ContextShards:
 
     A frequent middle word is spread over ``ways`` shards by the first word, and its bigrams go to all of them. A shard
     that still draws more than its share of the text has several ``copies``, among which the documents are divided.
+    The last of ``ways`` is 1, for all words with long ids.
     """
 
     ways: np.ndarray
@@ -79,26 +70,33 @@ class ContextShards:
 
     def of_context(self, middle: np.ndarray, first: np.ndarray) -> np.ndarray:
         """The shard of each context, before copying."""
-        home = (mix(np.arange(len(self.ways), dtype=np.uint64)) % len(self.copies)).astype(np.uint32)
-        return (home[middle] + first % self.ways[middle]) % np.uint32(len(self.copies))
+        home = _hash_shard([middle], len(self.copies))
+        return (home + first % self.ways.take(middle, mode="clip")) % len(self.copies)
+
+    def in_wave(self, number: int, waves: int) -> ContextShards:
+        """The same shards, of which only one in ``waves`` has any copy. Nothing is dealt to the others."""
+        return ContextShards(self.ways, self.copies * (np.arange(len(self.copies)) % waves == number))
 
     def one_copy(self, shard: np.ndarray, turn: int) -> np.ndarray:
         """The copy of each shard that is to answer."""
-        return (bounds_of(self.copies)[:-1] + turn % self.copies)[shard]
+        return (bounds_of(self.copies)[:-1] + turn % self.copies.clip(1))[shard]
 
     def deal_trigrams(self, middle: np.ndarray, first: np.ndarray, word: np.ndarray, count: np.ndarray) -> dict:
         """Send trigram counts to every copy of their context's shard."""
-        return self._to_all_copies(self.of_context(middle, first), [middle, first, word], count)
+        return self._to_all_copies(self.of_context(middle, first), [middle, first, word], [count])
 
-    def deal_bigrams(self, middle: np.ndarray, word: np.ndarray, count: np.ndarray) -> dict:
+    def deal_bigrams(self, middle: np.ndarray, word: np.ndarray, *counts: np.ndarray) -> dict:
         """Send bigram counts to every shard that has a context with their middle word."""
-        ways = self.ways[middle].astype(np.int64)
-        row = owners(ways)
-        return self._to_all_copies(self.of_context(middle[row], ranges(0, ways)), [middle[row], word[row]], count[row])
+        ways = self.ways.take(middle, mode="clip")
+        middle, word, *counts = (column.repeat(ways) for column in (middle, word, *counts))
+        return self._to_all_copies(self.of_context(middle, ranges(0, ways)), [middle, word], counts)
 
-    def _to_all_copies(self, shard: np.ndarray, keys: packed.Columns, count: np.ndarray) -> dict:
-        row, copy = owners(self.copies[shard]), ranges(self.one_copy(shard, 0), self.copies[shard])
-        return packed.deal(copy, [column[row] for column in keys], [count[row]])
+    def _to_all_copies(self, shard: np.ndarray, keys: packed.Columns, counts: packed.Columns) -> dict:
+        due = np.flatnonzero(self.copies[shard])
+        dealt = packed.deal(shard[due], [column[due] for column in keys], [column[due] for column in counts])
+        shard = np.array(dealt["shard"], np.int64)
+        blocks = [dealt["block"][row] for row in owners(self.copies[shard])]
+        return {"shard": ranges(self.one_copy(shard, 0), self.copies[shard]), "block": blocks}
 
 
 @dataclass(frozen=True)
@@ -106,41 +104,43 @@ class TrigramModel:
     """A fitted model; see :func:`fit_trigram_model`.
 
     ``trigrams`` holds how often each one occurs, and ``bigrams`` after how many different words; both are stored
-    tables of packed blocks. ``unigrams`` is the probability of each id, and ``discounts[order - 1]`` what is taken
-    from counts of 0, 1, 2 and more.
+    tables of packed blocks. ``discounts[order - 1]`` is what is taken from counts of 0, 1, 2 and more.
     """
 
-    vocabulary: Vocabulary
+    word_ids: WordIds
     trigrams: DataFrame
     bigrams: DataFrame
-    unigrams: np.ndarray
+    unigrams: Unigrams
     discounts: np.ndarray
 
-    def perplexity(self, docs: DataFrame, key: str = "doc_id", text: str = "text", waves: int = 2) -> DataFrame:
+    def perplexity(self, docs: DataFrame, key: str = "doc_id", text: str = "text", waves: int = 3) -> DataFrame:
         """Per ``doc_id``: its ``n_tokens`` (the words and the end) and the ``perplexity`` of a token.
 
         Rows that share an id are scored together. The join has about ``spark.sql.shuffle.partitions`` shards and takes
-        some three bytes of shuffle space per word. All documents are scored, but in ``waves``, each of which frees that
-        space for the next.
+        some six bytes of shuffle space per word. All shards are joined, but in ``waves``: each reads the texts again,
+        and frees that space for the next.
         """
         texts, shards = id_and_text(docs, key, text), self._context_shards(shuffle_partitions(docs.sparkSession))
-        wave = F.pmod(F.xxhash64("doc_id"), F.lit(waves))
-        return union_all(stored(self._score(texts.where(wave == number), shards)) for number in range(waves))
+        costs = union_all(stored(self._costs(texts, shards.in_wave(number, waves))) for number in range(waves))
+        return stored(_perplexities(packed.sum_shards(costs, n_keys=1)))
+
+    def _costs(self, texts: DataFrame, shards: ContextShards) -> DataFrame:
+        """Blocks of ``doc_id``, cost and number of tokens, over the trigrams that these shards answer for."""
+        spark, tasks, unigrams, discounts = texts.sparkSession, len(shards.copies), self.unigrams, self.discounts
+
+        def with_word_counts(middle: np.ndarray, word: np.ndarray, count: np.ndarray) -> dict:
+            same_word = pd.factorize(word)[0]
+            return shards.deal_bigrams(middle, word, count, unigrams.counts(word, np.bincount(same_word)[same_word]))
 
-    def _score(self, texts: DataFrame, shards: ContextShards) -> DataFrame:
-        spark, tasks = texts.sparkSession, len(shards.copies)
         trigrams = packed.redeal(self.trigrams, shards.deal_trigrams).withColumn("order", F.lit(3))
-        bigrams = packed.redeal(self.bigrams, shards.deal_bigrams).withColumn("order", F.lit(2))
-        questions = _questions(texts, spark.sparkContext.broadcast(self.vocabulary), shards)
-        unigrams, discounts, rare_words = self.unigrams, self.discounts, self.vocabulary.n_rare_words + 1
+        bigrams = packed.redeal(self.bigrams, with_word_counts).withColumn("order", F.lit(2))
+        questions = _questions(texts, spark.sparkContext.broadcast(self.word_ids), shards)
 
         def join(counts: pa.Table, asked: pa.Table) -> pa.Table:
-            bigram, trigram = (_Level(counts, order, discounts[order - 1]) for order in (2, 3))
-            answers = [np.zeros((3, 0), np.int64)]
+            shard, answers = _Shard(counts, unigrams, discounts), [np.zeros((3, 0), np.int64)]
             for block, ids in zip(asked["block"], asked["doc_ids"]):
                 middle, first, word, document = packed.unpack(block.as_py())
-                likelihood = trigram.smooth([middle, first, word], bigram.smooth([middle, word], unigrams[word]))
-                likelihood[word == RARE] /= rare_words
+                likelihood = shard.factors(middle, first, word)
                 cost = np.bincount(document, np.rint(-_COST_UNITS_PER_NAT * np.log(likelihood))).astype(np.int64)
                 answers.append(np.stack([*packed.unpack(ids.as_py()), cost, np.bincount(document)]))
             doc_ids, *totals = np.concatenate(answers, axis=1)
@@ -148,11 +148,11 @@ class TrigramModel:
             return pa.table(packed.deal(_hash_shard(keys, tasks), keys, totals), counts.select([0, 1]).schema)
 
         joined = trigrams.union(bigrams).groupBy("shard").cogroup(questions.groupBy("shard"))
-        return _perplexities(packed.sum_shards(joined.applyInArrow(join, packed.BLOCKS), n_keys=1))
+        return packed.sum_shards(joined.applyInArrow(join, packed.BLOCKS), n_keys=1)
 
     def _context_shards(self, tasks: int) -> ContextShards:
-        shares = self.vocabulary.uses / max(self.vocabulary.uses.sum(), 1)
-        single = ContextShards(np.ceil(4 * tasks * shares).clip(1, tasks).astype(np.uint32), np.ones(tasks, np.int64))
+        shares = np.pad(self.word_ids.uses, 1) / max(self.word_ids.all_uses, 1)
+        single = ContextShards(np.ceil(4 * tasks * shares).clip(1, tasks).astype(np.int64), np.ones(tasks, np.int64))
 
         def loads(batch: pa.RecordBatch) -> np.ndarray:
             blocks = (packed.unpack(block.as_py()) for block in batch[0])
@@ -164,40 +164,42 @@ class TrigramModel:
 
 def fit_trigram_model(
     docs: DataFrame,
-    vocabulary_size: int = MAX_VOCABULARY,
     key: str = "doc_id",
     text: str = "text",
-    shard_words: int = 1_000_000,
+    shard_words: int = 500_000,
+    short_ids: int = MAX_SHORT_IDS,
 ) -> TrigramModel:
     """Count the trigrams of all texts, in a shard for every ``shard_words`` words.
 
-    Words are separated by white space, with A to Z in lower case. The ``vocabulary_size`` most frequent ones that
-    occur more than once get an id. All others form one class, whose probability is divided evenly among those that
-    were seen and one more share for a new word. Without any text, a word and the end are equally likely.
+    Words are separated by white space, with A to Z in lower case. Each is counted as itself, even if it occurs once;
+    the number of ``short_ids`` changes how the work is spread, but no probability. All words that were never seen are
+    scored as one more word. Without any text, a word and the end are equally likely.
     """
-    if not 0 <= vocabulary_size <= MAX_VOCABULARY:
-        raise ValueError(f"The vocabulary may have up to {MAX_VOCABULARY} words.")
     texts = id_and_text(docs, key, text)
-    vocabulary = _fit_vocabulary(texts, vocabulary_size)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    shards = max(1, math.ceil(vocabulary.uses.sum() / shard_words))
-
-    def count(*keys: np.ndarray) -> dict:
-        keys, counts = packed.sum_by_key(keys, [np.ones(len(keys[0]), np.uint8)])
-        return packed.deal(_hash_shard(keys, shards), keys, counts)
+    word_ids = fit_word_ids(texts, short_ids)
+    shared = docs.sparkSession.sparkContext.broadcast(word_ids)
+    shards = max(1, math.ceil(word_ids.all_uses / shard_words))
 
     def count_trigrams(batches: Batches) -> Iterator[dict]:
-        return (count(*columns[:3]) for _, columns in shared.value.trigrams(batches))
+        for _, (*keys, document) in shared.value.trigrams(batches):
+            keys, counts = packed.sum_by_key(keys, [np.ones_like(document)])
+            yield packed.deal(_hash_shard(keys, shards), keys, counts)
+
+    def count_continuations(middle: np.ndarray, _first: np.ndarray, word: np.ndarray, count: np.ndarray) -> dict:
+        (middle, word), counts = packed.sum_by_key([middle, word], [np.ones_like(count)])
+        # All bigrams that end in the same infrequent word share a block, which thus tells its number of predecessors.
+        return packed.deal(_hash_shard([middle * is_short(word), word], shards), [middle, word], counts)
 
     trigrams = stored(packed.sum_shards(map_batches(texts, count_trigrams, packed.BLOCKS), n_keys=3))
-    continuations = packed.redeal(trigrams, lambda middle, _first, word, _count: count(middle, word))
-    bigrams = stored(packed.sum_shards(continuations, n_keys=2))
+    bigrams = stored(packed.sum_shards(packed.redeal(trigrams, count_continuations), n_keys=2))
 
-    _, trigram_spectrum = _census(trigrams, len(vocabulary.uses))
-    contexts, bigram_spectrum = _census(bigrams, len(vocabulary.uses))
-    discounts = np.array([estimate_discounts(own) for own in (_spectrum(contexts), bigram_spectrum, trigram_spectrum)])
-    kept = (contexts - discounts[0].take(contexts, mode="clip")) / max(contexts.sum(), 1)
-    return TrigramModel(vocabulary, trigrams, bigrams, kept + (1 - kept.sum()) / len(kept), discounts)
+    *_, trigram_spectrum = _census(trigrams, len(word_ids.uses) + 1)
+    predecessors, long_spectrum, bigram_spectrum = _census(bigrams, len(word_ids.uses) + 1)
+    word_spectrum, total = _spectrum(predecessors) + long_spectrum, int(bigram_spectrum.sum())
+    discounts = np.array([estimate_discounts(own[:4]) for own in (word_spectrum, bigram_spectrum, trigram_spectrum)])
+    set_aside = word_spectrum @ discounts[0].take(np.arange(1, 6), mode="clip") / total if total else 1
+    unigrams = Unigrams(predecessors, discounts[0], total, set_aside / (max(word_spectrum.sum(), 1) + 1))
+    return TrigramModel(word_ids, trigrams, bigrams, unigrams, discounts)
 
 
 def estimate_discounts(spectrum: np.ndarray) -> tuple[float, ...]:
@@ -213,84 +215,115 @@ def estimate_discounts(spectrum: np.ndarray) -> tuple[float, ...]:
     return _FALLBACK_DISCOUNTS
 
 
+class _Index:
+    """Gives each distinct key among some rows a number; ``of_row`` has that of every row."""
+
+    def __init__(self, keys: packed.Columns):
+        self.of_row, distinct = pd.factorize(_hashed(keys))
+        self._distinct = pd.Index(distinct)
+
+    def find(self, keys: packed.Columns) -> np.ndarray:
+        """The number of each of these keys, or -1 if no row has it."""
+        return self._distinct.get_indexer(_hashed(keys))
+
+    def column(self, of_rows: np.ndarray, absent: float) -> np.ndarray:
+        """A value that rows with equal keys agree on, by number, with ``absent`` at -1."""
+        values = np.full(len(self._distinct) + 1, absent, of_rows.dtype)
+        values[self.of_row] = of_rows
+        return values
+
+
 class _Level:
     """The counts of one order in a shard, which has all the n-grams of each of its contexts."""
 
-    def __init__(self, counts: pa.Table, order: int, discounts: np.ndarray):
-        blocks = counts["block"].filter(pa.array(counts["order"].to_numpy() == order))
-        *keys, count = packed.unpack_all(blocks) or np.zeros((order + 1, 0), np.uint16)
-        keys, (count,) = packed.sum_by_key(keys, [count])
-        bounds, discount = run_bounds(*keys[:-1]), discounts.take(count, mode="clip")
-        total = np.add.reduceat(count, bounds[:-1])
-        self._grams = packed.joined_key(keys)
-        self._kept = (count - discount) / np.repeat(total, np.diff(bounds))
-        self._contexts = self._grams[bounds[:-1]] >> 16
-        self._left_over = np.add.reduceat(discount, bounds[:-1]) / total
+    def __init__(self, keys: packed.Columns, count: np.ndarray, discounts: np.ndarray):
+        self.grams, self.contexts = _Index(keys), _Index(keys[:-1])
+        context, discount = self.contexts.of_row, discounts.take(count, mode="clip")
+        total = np.bincount(context, count)[context]
+        self._kept = self.grams.column((count - discount) / total, 0)
+        self._left_over = self.contexts.column(np.bincount(context, discount)[context] / total, 1)
 
     def smooth(self, keys: packed.Columns, lower_order: np.ndarray) -> np.ndarray:
         """The discounted share of each n-gram, plus what its context has left over times the next lower order."""
-        grams = packed.joined_key(keys)
-        left_over = _look_up(self._contexts, self._left_over, grams >> 16, 1.0)
-        return _look_up(self._grams, self._kept, grams, 0.0) + left_over * lower_order
+        return self._kept[self.grams.find(keys)] + self._left_over[self.contexts.find(keys[:-1])] * lower_order
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), default)
-    place = np.searchsorted(keys[:-1], wanted)
-    return np.where(keys[place] == wanted, values[place], default)
+class _Shard:
+    """The part of the model that answers for some contexts."""
 
+    def __init__(self, counts: pa.Table, unigrams: Unigrams, discounts: np.ndarray):
+        def of_order(order: int) -> packed.Columns:
+            blocks = counts["block"].filter(pa.array(counts["order"].to_numpy() == order))
+            return packed.unpack_all(blocks) or np.zeros((4, 0), np.int64)
 
-def _hash_shard(keys: packed.Columns, shards: int) -> np.ndarray:
-    return (mix(packed.joined_key(keys).view(np.uint64)) >> np.uint64(32)).astype(np.uint32) % np.uint32(shards)
+        *keys, count, word_count = of_order(2)
+        self._unigrams, self._bigrams = unigrams, _Level(keys, count, discounts[1])
+        self._word_counts = self._bigrams.grams.column(word_count, 0)
+        *keys, count = of_order(3)
+        self._trigrams = _Level(keys, count, discounts[2])
+        # An infrequent middle word has all its contexts here, one for each of its predecessors.
+        self._middles = _Index([self._trigrams.contexts.column(keys[0], 0)[:-1]])
+        self._middle_counts = np.append(np.bincount(self._middles.of_row), 0)
 
+    def factors(self, middle: np.ndarray, first: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """A number for each trigram, such that those of a text multiply to its probability.
 
-def _fit_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
-    def count_words(batches: Batches) -> Iterator[dict]:
-        for group in chunks(batches, _GROUP_BYTES, _GROUP_ROWS):
-            hashes = np.concatenate([Words.between_spaces(chunk["text"]).hashes for chunk in chunks([group])])
-            yield dict(zip(("word", "uses"), np.unique(hashes.view(np.int64), return_counts=True)))
+        A word's own probability is known here only if its bigram was seen. If not, it is a plain factor of the result.
+        So it is always divided out, and multiplied back in by the next trigram, whose middle word it is. The end of a
+        text is made up for by its start, which has the same id.
+        """
+        alone = self._unigrams.probability(self._word_counts[self._bigrams.grams.find([middle, word])])
+        in_context = self._trigrams.smooth([middle, first, word], self._bigrams.smooth([middle, word], alone))
+        middle_count = self._unigrams.counts(middle, self._middle_counts[self._middles.find([middle])])
+        return in_context / alone * self._unigrams.probability(middle_count)
+
+
+def _hashed(keys: packed.Columns) -> np.ndarray:
+    hashes = GOLDEN
+    for column in keys:
+        hashes = mix(hashes + column.view(np.uint64))
+    return hashes
 
-    partial_counts = map_batches(texts, count_words, "word bigint, uses bigint")
-    counts = stored(partial_counts.groupBy("word").agg(F.sum("uses").alias("uses")))
-    # Of n words in all, at most sqrt(2n) counts can differ. They tell how frequent a word must be to have a chance.
-    uses, words = np.array(sorted(counts.groupBy("uses").count().collect(), reverse=True), np.int64).reshape(-1, 2).T
-    least_uses = int(uses[words.cumsum() >= size].max(initial=2))
-    top = counts.where(F.col("uses") >= least_uses).orderBy(F.desc("uses"), "word").limit(size).toArrow()
-    own_uses = top["uses"].to_numpy()
-    all_uses = np.concatenate([[0, uses @ words - own_uses.sum()], own_uses])
-    return Vocabulary(pd.Index(top["word"].to_numpy().view(np.uint64)), all_uses, int(words.sum()) - len(top))
+
+def _hash_shard(keys: packed.Columns, shards: int) -> np.ndarray:
+    return (_hashed(keys) >> np.uint64(32)).astype(np.uint32) % np.uint32(shards)
 
 
 def _spectrum(counts: np.ndarray) -> np.ndarray:
-    return np.bincount(counts.clip(0, 5), minlength=6)[1:5]
+    """How many of the counts are 1, 2, 3, 4 and more."""
+    return np.bincount(counts.clip(0, 5), minlength=6)[1:]
+
 
+def _census(table: DataFrame, short_ids: int) -> list[np.ndarray]:
+    """How many n-grams end in each short id, the spectrum of that number over the long ids, and that of the counts."""
 
-def _census(table: DataFrame, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
-    """How many n-grams of a table end in each word, and how many have a count of 1, 2, 3 and 4."""
+    def of_block(word: np.ndarray, count: np.ndarray) -> np.ndarray:
+        short, long = word[is_short(word)], np.unique_counts(word[~is_short(word)]).counts
+        return np.concatenate([np.bincount(short, minlength=short_ids), _spectrum(long), _spectrum(count)])
 
     def tally(batch: pa.RecordBatch) -> np.ndarray:
-        blocks = (packed.unpack(block.as_py()) for block in batch[0])
-        return sum(np.append(np.bincount(word, minlength=n_ids), _spectrum(count)) for *_, word, count in blocks)
+        return sum(of_block(*packed.unpack(block.as_py())[-2:]) for block in batch[0])
 
     totals = summarise(table.select("block"), tally)
-    return tuple(np.split(np.zeros(n_ids + 4, np.int64) if totals is None else totals, [n_ids]))
+    return np.split(np.zeros(short_ids + 10, np.int64) if totals is None else totals, [short_ids, short_ids + 5])
 
 
-def _questions(texts: DataFrame, vocabulary: Broadcast, shards: ContextShards) -> DataFrame:
+def _questions(texts: DataFrame, word_ids: Broadcast, shards: ContextShards) -> DataFrame:
     """The trigrams of all texts by shard, each with its document's place in the block's list of ``doc_ids``."""
 
     def ask(batches: Batches) -> Iterator[dict]:
-        for doc_ids, columns in vocabulary.value.trigrams(batches):
+        for doc_ids, columns in word_ids.value.trigrams(batches):
             turn = int(_hash_shard([doc_ids[:1]], 2**31)[0])
-            rows = []
-            for shard, (*trigram, document) in packed.by_shard(
-                shards.one_copy(shards.of_context(*columns[:2]), turn), columns
-            ):
+            home, rows = shards.of_context(*columns[:2]), []
+            due = np.flatnonzero(shards.copies[home])
+            due = due[np.argsort(packed.sort_key([column[due] for column in columns[:3]]), kind="stable")]
+            dealt = packed.by_shard(shards.one_copy(home[due], turn), [column[due] for column in columns])
+            for shard, (*trigram, document) in dealt:
                 is_present = np.bincount(document, minlength=len(doc_ids)) > 0
                 place = (is_present.cumsum() - 1).astype(np.uint16)[document]
                 rows.append((shard, packed.pack([*trigram, place]), packed.pack([doc_ids[is_present]])))
-            yield dict(zip(("shard", "block", "doc_ids"), zip(*rows)))
+            if rows:
+                yield dict(zip(("shard", "block", "doc_ids"), zip(*rows)))
 
     return map_batches(texts, ask, f"{packed.BLOCKS}, doc_ids binary")
 

@@ -1,4 +1,4 @@
-"""Tables of small integers that cross a shuffle in compressed blocks.
+"""Tables of mostly small integers that cross a shuffle in compressed blocks.
 
 An n-gram is a few bytes of information, but some thirty as a row of Spark's. Here a task sorts its rows, deals them
 to shards, and sends each shard's share as one binary cell: delta coded, split into byte planes and compressed.
@@ -21,6 +21,9 @@ Columns = Sequence[np.ndarray]
 
 BLOCKS = "shard int, block binary"
 
+# Numbers from this one up are held apart, so that a few long ones do not widen all the others.
+SHORT_LIMIT = 2**16 - 1
+
 # Byte planes hold few real repeats, and chance ones cost more than they save, so the search for them is cut short.
 _ENTROPY_CODING = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_FAST, hash_log=6, min_match=7)
 
@@ -35,15 +38,14 @@ def pack(keys: Columns, values: Columns = ()) -> bytes:
         parts += [column[restarts], steps[~restarts]]
         restarts |= steps != 0
     compress = zstandard.ZstdCompressor(compression_params=_ENTROPY_CODING).compress
-    planes = [(part.dtype.str, [compress(plane) for plane in _byte_planes(part)]) for part in (*parts, *values)]
-    return pickle.dumps((len(keys), planes))
+    return pickle.dumps((len(keys), [_compressed(part, compress) for part in (*parts, *values)]))
 
 
 def unpack(block: bytes) -> list[np.ndarray]:
     """The keys and then the values of a block."""
     n_keys, stored_parts = pickle.loads(block)
     decompress = zstandard.ZstdDecompressor().decompress
-    parts = [_from_byte_planes(list(map(decompress, planes)), np.dtype(dtype)) for dtype, planes in stored_parts]
+    parts = [_decompressed(*part, decompress) for part in stored_parts]
     keys, restarts = [], np.arange(len(parts[0]) + len(parts[1])) == 0
     for fresh, steps in zip(parts[: 2 * n_keys : 2], parts[1::2]):
         all_steps, starts = np.zeros(len(restarts), steps.dtype), np.flatnonzero(restarts)
@@ -82,18 +84,25 @@ def redeal(blocks: DataFrame, of_columns: Callable[..., dict]) -> DataFrame:
     return map_batches(blocks, work, BLOCKS)
 
 
-def joined_key(keys: Columns) -> np.ndarray:
-    """One number that sorts as the keys do. Together they may have 63 bits, or be a single column."""
-    joined = keys[0].astype(np.int64)
-    for column in keys[1:]:
-        joined <<= 8 * column.itemsize
-        joined |= column
+def sort_key(keys: Columns) -> np.ndarray:
+    """One number per row that sorts as its keys do. If there are several, none may be negative."""
+    if len(keys) == 1:
+        return keys[0]
+    joined = np.zeros(len(keys[0]), np.int64)
+    for column in keys:
+        ranks, is_long = column.astype(np.int64), column >= SHORT_LIMIT
+        ranks[is_long] = SHORT_LIMIT + np.unique_inverse(ranks[is_long]).inverse_indices
+        bits = int(ranks.max(initial=0)).bit_length()
+        if int(joined.max(initial=0)).bit_length() + bits > 63:
+            joined = np.unique_inverse(joined).inverse_indices
+        joined <<= bits
+        joined |= ranks
     return joined
 
 
 def sum_by_key(keys: Columns, values: Columns) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """The distinct keys in sorted order, and the sums of the values of each."""
-    joined = joined_key(keys)
+    joined = sort_key(keys)
     order = np.argsort(joined, kind="stable")
     starts = run_bounds(joined[order])[:-1]
     sums = [np.add.reduceat(column[order], starts, dtype=np.int64) for column in values]
@@ -110,15 +119,28 @@ def sum_shards(blocks: DataFrame, n_keys: int) -> DataFrame:
     return blocks.groupBy("shard").applyInArrow(add_up, BLOCKS)
 
 
-def _byte_planes(column: np.ndarray) -> list[bytes]:
-    """The lowest byte of every number, then the next, and so on up to the highest that is not always 0."""
-    numbers = np.ascontiguousarray(column).view(f"<u{column.itemsize}")
-    used = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
-    return [numbers.view(np.uint8)[byte :: column.itemsize].tobytes() for byte in range(used)]
+def _compressed(column: np.ndarray, compress: Callable) -> tuple[str, list[bytes], list[bytes]]:
+    """A column's type, the planes of its numbers up to ``SHORT_LIMIT``, and those of the ones that reach it."""
+    numbers = column.astype("<u8")
+    short, long = np.minimum(numbers, SHORT_LIMIT), numbers[numbers >= SHORT_LIMIT]
+    return column.dtype.str, list(map(compress, _byte_planes(short))), list(map(compress, _byte_planes(long)))
+
+
+def _decompressed(dtype: str, short: list[bytes], long: list[bytes], decompress: Callable) -> np.ndarray:
+    numbers = _from_byte_planes(list(map(decompress, short)))
+    if long:
+        numbers[numbers == SHORT_LIMIT] = _from_byte_planes(list(map(decompress, long)))
+    return numbers.astype(dtype)
+
+
+def _byte_planes(numbers: np.ndarray) -> list[bytes]:
+    """The lowest byte of every 64-bit number, then the next, and so on up to the highest that is not always 0."""
+    used = max(1, -(-int(numbers.max()).bit_length() // 8)) if len(numbers) else 0
+    return [numbers.view(np.uint8)[byte::8].tobytes() for byte in range(used)]
 
 
-def _from_byte_planes(planes: list[bytes], dtype: np.dtype) -> np.ndarray:
-    column = np.zeros(len(planes[0]), dtype)
+def _from_byte_planes(planes: list[bytes]) -> np.ndarray:
+    numbers = np.zeros(len(planes[0]) if planes else 0, "<u8")
     for byte, plane in enumerate(planes):
-        column.view(np.uint8)[byte :: dtype.itemsize] = np.frombuffer(plane, np.uint8)
-    return column
+        numbers.view(np.uint8)[byte::8] = np.frombuffer(plane, np.uint8)
+    return numbers

@@ -14,8 +14,7 @@ TRUSTED = [*(prose(seed, 150, ("aa", "bb")[seed % 2]) for seed in range(30)), "l
 
 def direct_perplexity(trusted: list[str]):
     """The textbook recursion, on dictionaries."""
-    uses = Counter(word for text in trusted for word in text.encode().lower().split())
-    known = {word for word, count in uses.items() if count > 1}
+    known = {word for text in trusted for word in text.encode().lower().split()}
 
     def trigrams(text):
         tokens = ["|", "|", *(word if word in known else "?" for word in text.encode().lower().split()), "|"]
@@ -40,8 +39,7 @@ def direct_perplexity(trusted: list[str]):
     assert sum(probability((b"la", b"la", word)) for word in (*known, "|", "?")) == pytest.approx(1)
 
     def perplexity(text):
-        shares = [probability(gram) / (len(uses) - len(known) + 1 if gram[2] == "?" else 1) for gram in trigrams(text)]
-        return math.exp(-np.log(shares).mean())
+        return math.exp(-np.log([probability(gram) for gram in trigrams(text)]).mean())
 
     return perplexity
 
@@ -72,6 +70,14 @@ def test_perplexities_are_the_textbooks_and_each_language_has_its_own_threshold(
     assert found.kept.tolist() == (found.perplexity <= found.threshold).tolist()
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_words_beyond_the_short_ids_are_counted_as_themselves(spark):
+    texts = [prose(100, 400), TRUSTED[1], "one", "never seen", "la la one"]
+    few_short_ids = fit_trigram_model(table(spark, numbered(TRUSTED)), shard_words=1500, short_ids=5)
+    found, perplexity = by_id(few_short_ids.perplexity(table(spark, numbered(texts)))), direct_perplexity(TRUSTED)
+    assert [found[n].perplexity for n in range(len(texts))] == pytest.approx(list(map(perplexity, texts)), rel=1e-3)
+
+
 def test_no_documents_give_no_rows(spark, model):
     assert classify_quality(table(spark, [], lang=[]), model).isEmpty()
 
