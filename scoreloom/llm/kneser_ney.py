@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm import packed
-from scoreloom.llm.arrays import GOLDEN, bounds_of, mix, owners, ranges
+from scoreloom.llm.arrays import GOLDEN, bounds_of, owners, ranges
 from scoreloom.llm.storage import stored
 from scoreloom.llm.texts import Batches, id_and_text, map_batches
 from scoreloom.llm.word_ids import MAX_SHORT_IDS, WordIds, fit_word_ids, is_short
@@ -70,13 +70,20 @@ class ContextShards:
 
     def of_context(self, middle: np.ndarray, first: np.ndarray) -> np.ndarray:
         """The shard of each context, before copying."""
-        home = _hash_shard([middle], len(self.copies))
-        return (home + first % self.ways.take(middle, mode="clip")) % len(self.copies)
+        shard = _scattered([middle])
+        shard += first.astype(np.uint32) % self.ways.take(middle, mode="clip")
+        shard %= np.uint32(len(self.copies))
+        return shard
 
     def in_wave(self, number: int, waves: int) -> ContextShards:
         """The same shards, of which only one in ``waves`` has any copy. Nothing is dealt to the others."""
         return ContextShards(self.ways, self.copies * (np.arange(len(self.copies)) % waves == number))
 
+    def due(self, shard: np.ndarray, columns: packed.Columns) -> list[np.ndarray]:
+        """The shard and the columns of the rows whose shard has a copy."""
+        rows = np.flatnonzero((self.copies > 0).take(shard))
+        return [column.take(rows) for column in (shard, *columns)]
+
     def one_copy(self, shard: np.ndarray, turn: int) -> np.ndarray:
         """The copy of each shard that is to answer."""
         return (bounds_of(self.copies)[:-1] + turn % self.copies.clip(1))[shard]
@@ -87,13 +94,13 @@ class ContextShards:
 
     def deal_bigrams(self, middle: np.ndarray, word: np.ndarray, *counts: np.ndarray) -> dict:
         """Send bigram counts to every shard that has a context with their middle word."""
-        ways = self.ways.take(middle, mode="clip")
+        ways = self.ways.take(middle, mode="clip").astype(np.int64)
         middle, word, *counts = (column.repeat(ways) for column in (middle, word, *counts))
         return self._to_all_copies(self.of_context(middle, ranges(0, ways)), [middle, word], counts)
 
     def _to_all_copies(self, shard: np.ndarray, keys: packed.Columns, counts: packed.Columns) -> dict:
-        due = np.flatnonzero(self.copies[shard])
-        dealt = packed.deal(shard[due], [column[due] for column in keys], [column[due] for column in counts])
+        shard, *columns = self.due(shard, [*keys, *counts])
+        dealt = packed.deal(shard, columns[: len(keys)], columns[len(keys) :])
         shard = np.array(dealt["shard"], np.int64)
         blocks = [dealt["block"][row] for row in owners(self.copies[shard])]
         return {"shard": ranges(self.one_copy(shard, 0), self.copies[shard]), "block": blocks}
@@ -152,7 +159,7 @@ class TrigramModel:
 
     def _context_shards(self, tasks: int) -> ContextShards:
         shares = np.pad(self.word_ids.uses, 1) / max(self.word_ids.all_uses, 1)
-        single = ContextShards(np.ceil(4 * tasks * shares).clip(1, tasks).astype(np.int64), np.ones(tasks, np.int64))
+        single = ContextShards(np.ceil(4 * tasks * shares).clip(1, tasks).astype(np.uint32), np.ones(tasks, np.int64))
 
         def loads(batch: pa.RecordBatch) -> np.ndarray:
             blocks = (packed.unpack(block.as_py()) for block in batch[0])
@@ -218,9 +225,12 @@ def estimate_discounts(spectrum: np.ndarray) -> tuple[float, ...]:
 class _Index:
     """Gives each distinct key among some rows a number; ``of_row`` has that of every row."""
 
-    def __init__(self, keys: packed.Columns):
-        self.of_row, distinct = pd.factorize(_hashed(keys))
-        self._distinct = pd.Index(distinct)
+    def __init__(self, keys: packed.Columns, expect_distinct: bool = False):
+        hashes = pd.Index(_hashed(keys))
+        if expect_distinct and hashes.is_unique:
+            self.of_row, self._distinct = np.arange(len(hashes)), hashes
+        else:
+            self.of_row, self._distinct = hashes.factorize()
 
     def find(self, keys: packed.Columns) -> np.ndarray:
         """The number of each of these keys, or -1 if no row has it."""
@@ -237,15 +247,15 @@ class _Level:
     """The counts of one order in a shard, which has all the n-grams of each of its contexts."""
 
     def __init__(self, keys: packed.Columns, count: np.ndarray, discounts: np.ndarray):
-        self.grams, self.contexts = _Index(keys), _Index(keys[:-1])
+        self.grams, self.contexts = _Index(keys, expect_distinct=True), _Index(keys[:-1])
         context, discount = self.contexts.of_row, discounts.take(count, mode="clip")
         total = np.bincount(context, count)[context]
         self._kept = self.grams.column((count - discount) / total, 0)
         self._left_over = self.contexts.column(np.bincount(context, discount)[context] / total, 1)
 
-    def smooth(self, keys: packed.Columns, lower_order: np.ndarray) -> np.ndarray:
-        """The discounted share of each n-gram, plus what its context has left over times the next lower order."""
-        return self._kept[self.grams.find(keys)] + self._left_over[self.contexts.find(keys[:-1])] * lower_order
+    def smooth(self, grams: np.ndarray, contexts: packed.Columns, lower_order: np.ndarray) -> np.ndarray:
+        """The discounted share of each numbered n-gram, plus what its context has left over times the lower order."""
+        return self._kept.take(grams) + self._left_over.take(self.contexts.find(contexts)) * lower_order
 
 
 class _Shard:
@@ -272,21 +282,28 @@ class _Shard:
         So it is always divided out, and multiplied back in by the next trigram, whose middle word it is. The end of a
         text is made up for by its start, which has the same id.
         """
-        alone = self._unigrams.probability(self._word_counts[self._bigrams.grams.find([middle, word])])
-        in_context = self._trigrams.smooth([middle, first, word], self._bigrams.smooth([middle, word], alone))
+        bigram, trigram = self._bigrams.grams.find([middle, word]), self._trigrams.grams.find([middle, first, word])
+        alone = self._unigrams.probability(self._word_counts.take(bigram))
+        in_context = self._trigrams.smooth(trigram, [middle, first], self._bigrams.smooth(bigram, [middle], alone))
         middle_count = self._unigrams.counts(middle, self._middle_counts[self._middles.find([middle])])
         return in_context / alone * self._unigrams.probability(middle_count)
 
 
 def _hashed(keys: packed.Columns) -> np.ndarray:
-    hashes = GOLDEN
-    for column in keys:
-        hashes = mix(hashes + column.view(np.uint64))
+    hashes = keys[0].view(np.uint64) * GOLDEN
+    for column in keys[1:]:
+        hashes += column.view(np.uint64)
+        hashes *= GOLDEN
     return hashes
 
 
+def _scattered(keys: packed.Columns) -> np.ndarray:
+    """The highest 31 bits of each hash, which depend on all bits of the keys."""
+    return _hashed(keys).view("<u4")[1::2] >> 1
+
+
 def _hash_shard(keys: packed.Columns, shards: int) -> np.ndarray:
-    return (_hashed(keys) >> np.uint64(32)).astype(np.uint32) % np.uint32(shards)
+    return _scattered(keys) % np.uint32(shards)
 
 
 def _spectrum(counts: np.ndarray) -> np.ndarray:
@@ -314,11 +331,9 @@ def _questions(texts: DataFrame, word_ids: Broadcast, shards: ContextShards) ->
     def ask(batches: Batches) -> Iterator[dict]:
         for doc_ids, columns in word_ids.value.trigrams(batches):
             turn = int(_hash_shard([doc_ids[:1]], 2**31)[0])
-            home, rows = shards.of_context(*columns[:2]), []
-            due = np.flatnonzero(shards.copies[home])
-            due = due[np.argsort(packed.sort_key([column[due] for column in columns[:3]]), kind="stable")]
-            dealt = packed.by_shard(shards.one_copy(home[due], turn), [column[due] for column in columns])
-            for shard, (*trigram, document) in dealt:
+            home, *columns = shards.due(shards.of_context(*columns[:2]), columns)
+            order, rows = np.argsort(packed.sort_key(columns[:3]), kind="stable"), []
+            for shard, (*trigram, document) in packed.by_shard(shards.one_copy(home, turn), columns, order):
                 is_present = np.bincount(document, minlength=len(doc_ids)) > 0
                 place = (is_present.cumsum() - 1).astype(np.uint16)[document]
                 rows.append((shard, packed.pack([*trigram, place]), packed.pack([doc_ids[is_present]])))

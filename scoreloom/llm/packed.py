@@ -61,12 +61,15 @@ def unpack_all(blocks: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     return [np.concatenate(parts) for parts in zip(*(unpack(block.as_py()) for block in blocks))]
 
 
-def by_shard(shard: np.ndarray, columns: Columns) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """Each shard that has rows, with its share of the columns in their old order."""
-    order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
-    bounds = run_bounds(shard[order]).tolist()
+def by_shard(
+    shard: np.ndarray, columns: Columns, order: np.ndarray | None = None
+) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Each shard that has rows, with its share of the columns in the given ``order``, or else in their old one."""
+    shard = shard.astype(np.min_scalar_type(shard.max(initial=0)))
+    rows = shard.argsort(kind="stable") if order is None else order.take(shard.take(order).argsort(kind="stable"))
+    bounds = run_bounds(shard.take(rows)).tolist()
     for first, end in zip(bounds, bounds[1:]):
-        yield int(shard[order[first]]), [column[order[first:end]] for column in columns]
+        yield int(shard[rows[first]]), [column.take(rows[first:end]) for column in columns]
 
 
 def deal(shard: np.ndarray, keys: Columns, values: Columns) -> dict:
@@ -121,26 +124,28 @@ def sum_shards(blocks: DataFrame, n_keys: int) -> DataFrame:
 
 def _compressed(column: np.ndarray, compress: Callable) -> tuple[str, list[bytes], list[bytes]]:
     """A column's type, the planes of its numbers up to ``SHORT_LIMIT``, and those of the ones that reach it."""
-    numbers = column.astype("<u8")
-    short, long = np.minimum(numbers, SHORT_LIMIT), numbers[numbers >= SHORT_LIMIT]
+    numbers = column.view(f"<u{column.itemsize}")
+    short, places = numbers.astype("<u2"), np.flatnonzero(numbers >= SHORT_LIMIT)
+    short[places], long = SHORT_LIMIT, numbers.take(places)
     return column.dtype.str, list(map(compress, _byte_planes(short))), list(map(compress, _byte_planes(long)))
 
 
 def _decompressed(dtype: str, short: list[bytes], long: list[bytes], decompress: Callable) -> np.ndarray:
-    numbers = _from_byte_planes(list(map(decompress, short)))
+    low = _from_byte_planes(list(map(decompress, short)), np.dtype("<u2"))
+    column = low.astype(dtype)
     if long:
-        numbers[numbers == SHORT_LIMIT] = _from_byte_planes(list(map(decompress, long)))
-    return numbers.astype(dtype)
+        column[np.flatnonzero(low == SHORT_LIMIT)] = _from_byte_planes(list(map(decompress, long)), column.dtype)
+    return column
 
 
 def _byte_planes(numbers: np.ndarray) -> list[bytes]:
-    """The lowest byte of every 64-bit number, then the next, and so on up to the highest that is not always 0."""
+    """The lowest byte of every number, then the next, and so on up to the highest that is not always 0."""
     used = max(1, -(-int(numbers.max()).bit_length() // 8)) if len(numbers) else 0
-    return [numbers.view(np.uint8)[byte::8].tobytes() for byte in range(used)]
+    return [numbers.view(np.uint8)[byte :: numbers.itemsize].copy().tobytes() for byte in range(used)]
 
 
-def _from_byte_planes(planes: list[bytes]) -> np.ndarray:
-    numbers = np.zeros(len(planes[0]) if planes else 0, "<u8")
+def _from_byte_planes(planes: list[bytes], dtype: np.dtype) -> np.ndarray:
+    column = np.zeros(len(planes[0]) if planes else 0, dtype)
     for byte, plane in enumerate(planes):
-        numbers.view(np.uint8)[byte::8] = np.frombuffer(plane, np.uint8)
-    return numbers
+        column.view(np.uint8)[byte :: dtype.itemsize] = np.frombuffer(plane, np.uint8)
+    return column
