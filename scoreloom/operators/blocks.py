@@ -1,6 +1,6 @@
 """A table as cached NumPy blocks, for fits that make many passes and get a model-sized summary from each.
 
-This is the only module that computes on RDDs. An iterative fit makes hundreds of short passes over the same rows,
+These blocks are the only RDDs in the library. An iterative fit makes hundreds of short passes over the same rows,
 and a cached RDD spares each of them query planning and the conversion of rows to arrays. For a single pass, use
 :func:`scoreloom.operators.summaries.summarise`.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import accumulate, groupby
 from typing import Any, Generic, TypeVar
 
@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.randomness import row_seed
-from scoreloom.operators.summaries import MERGE_FAN_IN, Summary
-from scoreloom.runtime import settle_worker, shared_folder, ship_package
+from scoreloom.operators.passes import RepeatedPass, map_promptly, one_pass
+from scoreloom.operators.summaries import Summary
+from scoreloom.runtime import shared_folder, ship_package
 
 Block = TypeVar("Block")
 State = TypeVar("State")
@@ -95,16 +96,16 @@ class Blocks(Generic[Block]):
         self, of_block: Callable[[Block], Summary], merge: Callable[[Summary, Summary], Summary] = add_parts
     ) -> Summary:
         """One pass: summarise each block and merge the summaries, in a tree unless the tasks are few."""
-        return _one_pass(self.rdd, self.tasks, of_block, merge)
+        return one_pass(self.rdd, self.tasks, of_block, merge)
 
     def with_states(self, initial: Callable[[Block], State]) -> BlockStates[Block, State]:
-        """Give each block a state."""
-        return BlockStates(self, self.rdd.map(initial))
+        """Give each block a state, for a long series of brief passes."""
+        return BlockStates(self, self.rdd.map(initial), RepeatedPass(self.spark.sparkContext))
 
     def with_numbered_states(
         self, initial: Callable[[int, Block], State], size: Callable[[Block], int]
     ) -> BlockStates[Block, State]:
-        """Like :meth:`with_states`, but ``initial`` is first told how many rows the blocks before this one have."""
+        """Give each block a state; ``initial`` is first told how many rows the blocks before this one have."""
         task_sizes = self.rdd.mapPartitions(lambda blocks: [sum(map(size, blocks))]).collect()
         task_starts = list(accumulate(task_sizes, initial=0))
 
@@ -124,8 +125,8 @@ class BlockStates(Generic[Block, State]):
     updates the loss of an executor makes Spark repeat.
     """
 
-    def __init__(self, blocks: Blocks[Block], states: RDD):
-        self._blocks, self._updates = blocks, 0
+    def __init__(self, blocks: Blocks[Block], states: RDD, make_pass: Callable = one_pass):
+        self._blocks, self._make_pass, self._updates = blocks, make_pass, 0
         self._outdated: list[RDD] = []
         self._hold(states)
 
@@ -140,17 +141,18 @@ class BlockStates(Generic[Block, State]):
         self, of_block: Callable[[Block, State], Summary], merge: Callable[[Summary, Summary], Summary] = add_parts
     ) -> Summary:
         """One pass over the blocks together with their states."""
-        merged = _one_pass(self._pairs, self._blocks.tasks, partial(_on_pair, of_block), merge)
+        merged = self._make_pass(self._pairs, self._blocks.tasks, partial(_on_pair, of_block), merge)
         self._release_outdated()
         return merged
 
     def update(self, change: Callable[[Block, State], State]) -> None:
-        """Replace every state by a changed one. The next pass does the work."""
+        """Replace every state by a changed one. The next pass does the work, unless a checkpoint is due."""
         self._outdated.append(self._states)
-        self._hold(self._pairs.map(partial(_on_pair, change)))
+        self._hold(self._pairs.mapPartitions(partial(map_promptly, partial(_on_pair, change))))
         self._updates += 1
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
             self._states.checkpoint()
+            self._states._jrdd.count()
 
     def _hold(self, states: RDD) -> None:
         self._states = _kept(states)
@@ -177,18 +179,5 @@ def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.concat_batches(list(same_block))
 
 
-def _one_pass(rdd: RDD, tasks: int, of_item: Callable, merge: Callable[[Summary, Summary], Summary]) -> Summary:
-    summaries = rdd.mapPartitionsWithIndex(partial(_summarise_task, of_item, merge))
-    if tasks <= MERGE_FAN_IN:
-        return reduce(merge, summaries.collect())
-    return summaries.treeReduce(merge, depth=math.ceil(math.log(tasks, MERGE_FAN_IN)))
-
-
-def _summarise_task(of_item: Callable, merge: Callable, _task: int, items: Iterator) -> list:
-    settle_worker()
-    summaries = map(of_item, items)
-    return [reduce(merge, summaries, first) for first in summaries]
-
-
 def _on_pair(function: Callable, pair: tuple) -> Any:
     return function(*pair)

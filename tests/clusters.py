@@ -1,11 +1,12 @@
 """Making the local session behave as other clusters do."""
 
 from contextlib import contextmanager
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 from uuid import uuid4
 
 from pyspark import SparkContext
 
+from scoreloom.models.ensembles.boosting import _Run
 from scoreloom.operators.blocks import BlockStates
 
 _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -36,3 +37,17 @@ def cancel_next_job(spark, monkeypatch) -> None:
             context.setLocalProperty("spark.jobGroup.id", None)
 
     monkeypatch.setattr(BlockStates, "summarise", cancelled_pass)
+
+
+def grown_trees(monkeypatch) -> Mock:
+    """Something that is called for every tree that a booster completes from now on."""
+    absorb, counter = _Run.absorb, Mock()
+
+    def absorb_and_count(run, histograms):
+        before = len(run.trees)
+        absorb(run, histograms)
+        if len(run.trees) > before:
+            counter()
+
+    monkeypatch.setattr(_Run, "absorb", absorb_and_count)
+    return counter
