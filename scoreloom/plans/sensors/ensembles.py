@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.features.numbers import VectorScaler
-from scoreloom.models import stock
 from scoreloom.models.ensembles.bagging import Bagging
+from scoreloom.models.ensembles.class_trees import BinnedTree
 from scoreloom.models.svm import LinearSvm
 from scoreloom.operators.columns import union_all
 from scoreloom.operators.splits import DEFAULT_SEED, class_labels, class_number
@@ -29,7 +29,7 @@ _RESULT = f"base_model string, {KEY} bigint, {ACTIVITY} int, probabilities array
 def standard_bases() -> dict[str, Estimator]:
     """A Gini tree of depth 5, which gives probabilities, and support vector machines, which give only a class."""
     return {
-        "tree": stock.gini_tree(CLASS_NO, max_depth=5),
+        "tree": BinnedTree(KEY, CLASS_NO, max_depth=5),
         "svm": LinearSvm(KEY, CLASS_NO, costs=[0.1], folds=0, scaling="none"),
     }
 
