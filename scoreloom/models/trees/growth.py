@@ -5,62 +5,65 @@ child appends ``0`` for left or ``1`` for right. One set of jobs splits all larg
 Below the root, a node of at most ``task_cells`` feature values is handed to one task, which finishes its branch.
 The nodes stay a table throughout, because a tree without limits grows with its data.
 
-The rows are never written again. Every pass reads them as they were given and routes them through the splits that
-have been found, with one look-up per level.
+The root reads the rows as they were given. If further levels need the cluster, each row's node is stored beside its
+vector (see :mod:`scoreloom.models.trees.placed`), so the vectors are never written again and no plan grows with depth.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from scoreloom.models.trees.level import split_level, value_buckets
+from scoreloom.models.trees.placed import PlacedRows, node_key, stored_apart
 from scoreloom.models.trees.subtree import NODE_COLUMNS, NODE_FIELDS, Rules, grow_branch
 from scoreloom.operators.columns import union_all
 from scoreloom.operators.filters import count_rows
-from scoreloom.runtime import checkpoint, lookup_table, ship_package, shuffle_partitions
+from scoreloom.runtime import cached, checkpoint, lookup_table, ship_package, shuffle_partitions, written
 
 
 def grow(rows: DataFrame, rules: Rules, width: int, task_cells: int) -> DataFrame:
     """The checkpointed table of all nodes of all trees."""
     task_rows = task_cells // width
-    buckets = value_buckets(rows)
     is_small, is_large = F.col("pending").between(1, task_rows), F.col("pending") > task_rows
-    finished, small_nodes, routed = [], 0, rows.withColumn("pending", F.lit(task_rows + 1))
-    while True:
-        nodes = split_level(routed.where(is_large).drop("pending"), rules, buckets)
-        inner = nodes.where("feature IS NOT NULL")
-        sides = inner.selectExpr("tree", "node", "posexplode(children) AS (side, child)")
-        children = sides.selectExpr("tree", "node || side AS node", "child.*")
-        finished += [nodes.select(NODE_COLUMNS), children.where("pending = 0").drop("pending")]
-        counts = count_rows(children, {"small": is_small, "large": is_large})
-        small_nodes += counts["small"]
-        routed = _one_level_down(routed, inner, rules, stays=is_small)
-        if not counts["large"]:
-            break
-    if small_nodes:
-        finished.append(_finish_branches(routed.drop("pending"), rules))
-    return checkpoint(union_all(finished))
-
-
-def _one_level_down(rows: DataFrame, inner: DataFrame, rules: Rules, stays: Column) -> DataFrame:
-    """Move the rows of the ``inner`` nodes to their children. Of the others, only those that ``stays`` marks go on."""
-    splits = inner.selectExpr("tree", "node", "feature", "threshold", "left_codes", "children.pending AS sizes")
-    is_split = F.isnotnull("feature")
-    moved = rows.join(lookup_table(splits), ["tree", "node"], "left")
-    moved = moved.withColumn("node", F.when(is_split, child_of(rules)).otherwise(F.col("node")))
-    pending = F.when(is_split, F.expr("sizes[int(right(node, 1))]")).when(stays, F.col("pending"))
-    return moved.withColumn("pending", pending).where("pending > 0").select(rows.columns)
+    with ExitStack() as at_root, ExitStack() as below_root:
+        live = PlacedRows(at_root.enter_context(cached(rows)))
+        buckets, finished, parked = value_buckets(rows), [], []
+        while True:
+            nodes = split_level(live, rules, buckets)
+            inner = nodes.where("feature IS NOT NULL")
+            sides = inner.selectExpr("tree", "node", "posexplode(children) AS (side, child)")
+            children = sides.selectExpr("tree", "node || side AS node", "child.*")
+            finished += [nodes.select(NODE_COLUMNS), children.where("pending = 0").drop("pending")]
+            counts = count_rows(children, {"small": is_small, "large": is_large})
+            if counts["large"] and live.vectors is None:
+                live = below_root.enter_context(stored_apart(rows))
+                at_root.close()
+            moved = _one_level_down(live, inner, rules)
+            moved = written(moved) if counts["large"] else moved
+            if counts["small"]:
+                parked.append(moved.where(is_small))
+            if not counts["large"]:
+                break
+            live = live.at(moved.where(is_large).drop("pending"))
+        if parked:
+            finished.append(_finish_branches(live.at(union_all(parked)).whole().select(rows.columns), rules))
+        return checkpoint(union_all(finished))
 
 
-def child_of(rules: Rules) -> Column:
-    """The child of ``node`` that a row belongs to, once the row is joined to the node's split."""
+def _one_level_down(rows: PlacedRows, inner: DataFrame, rules: Rules) -> DataFrame:
+    """The places in the children of the ``inner`` nodes, with each child's ``pending`` rows. Leaves keep none."""
+    splits = inner.select(node_key().alias("node_key"), "feature", "threshold", "left_codes", "children.pending")
     below = "<=" if rules.threshold_goes_left else "<"
     goes_left = f"coalesce(array_contains(left_codes, get(x, feature)), get(x, feature) {below} threshold)"
-    return F.expr(f"concat(node, if({goes_left}, '0', '1'))")
+    sided = rows.joined(lookup_table(splits)).withColumn("side", F.expr(f"if({goes_left}, 0, 1)"))
+    moved = sided.withColumns({"node": F.expr("node || side"), "pending": F.expr("pending[side]")})
+    return moved.where("pending > 0").select(*rows.places.columns, "pending")
 
 
 def _finish_branches(rows: DataFrame, rules: Rules) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.vectors import to_matrix
+from scoreloom.models.trees.placed import PlacedRows
 from scoreloom.models.trees.splits import TIE_TOLERANCE, scatter, with_impurity
 from scoreloom.models.trees.subtree import NODE_COLUMNS, Rules
 from scoreloom.operators.ordering import first_of_best, running_sums
@@ -33,18 +34,16 @@ def value_buckets(rows: DataFrame) -> Bucketizer:
     return Bucketizer(splits=edges.tolist(), inputCol="value", outputCol="bucket")
 
 
-def split_level(rows: DataFrame, rules: Rules, buckets: Bucketizer) -> DataFrame:
+def split_level(rows: PlacedRows, rules: Rules, buckets: Bucketizer) -> DataFrame:
     """One row per node of this level, with its split and its two ``children`` if it has any.
 
     A child has ``n_rows``, ``sums`` and the number of its table rows that are ``pending``, none if it is a leaf.
     """
-    # A hash skips null fields, so the text form of a tree's key is hashed as well.
-    rows = rows.withColumn("node_key", F.xxhash64("tree", F.col("tree").cast("string"), "node"))
-    splittable = rows.where("length(node) <= max_depth")
+    splittable = rows.whole().where("length(node) <= max_depth")
     cuts = checkpoint(_promising(_cuts_between_buckets(splittable, rules, buckets), rules))
     spans = lookup_table(_open_spans(cuts, rules))
     if not spans.isEmpty():
-        cuts = cuts.unionByName(_cuts_inside(splittable, spans, rules, buckets), allowMissingColumns=True)
+        cuts = cuts.unionByName(_cuts_inside(rows, spans, rules, buckets), allowMissingColumns=True)
     return checkpoint(_nodes(rows, lookup_table(_best_cuts(cuts, rules)), rules))
 
 
@@ -100,13 +99,13 @@ def _open_spans(cuts: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _cuts_inside(rows: DataFrame, spans: DataFrame, rules: Rules, buckets: Bucketizer) -> DataFrame:
+def _cuts_inside(rows: PlacedRows, spans: DataFrame, rules: Rules, buckets: Bucketizer) -> DataFrame:
     """Every cut between adjacent values within the spans."""
     terms = _terms(rules)
-    spanned = rows.join(spans, "node_key").withColumn("value", F.get("x", "feature"))
+    spanned = rows.joined(spans).withColumn("value", F.get("x", "feature"))
     values = spanned.where("value BETWEEN start AND stop")
     # A bucket of a huge node is too much for one task, so it is shared out in parts of equal width.
-    parts = 8 * shuffle_partitions(rows.sparkSession)
+    parts = 8 * shuffle_partitions(spans.sparkSession)
     part = F.expr(f"coalesce(width_bucket(value, start, stop, {parts}), 0) AS part")
     cells = buckets.transform(values.groupBy(*_FEATURE_OF_NODE, part, "value").agg(*_aggregates(rules)))
     sums, share = {name: F.col(name) for name in terms}, F.col("bucket") + F.col("part")
@@ -123,12 +122,12 @@ def _best_cuts(cuts: DataFrame, rules: Rules) -> DataFrame:
     return best.where(_has_large_leaves()).select(*_FEATURE_OF_NODE, "value", "next_value", "mean_target")
 
 
-def _nodes(rows: DataFrame, best_cuts: DataFrame, rules: Rules) -> DataFrame:
+def _nodes(rows: PlacedRows, best_cuts: DataFrame, rules: Rules) -> DataFrame:
     """Count each node's rows by the side or category that its best cut gives them."""
     is_categorical, value = _is_categorical(rules), F.get("x", "feature")
     side = F.when(is_categorical, value).when(value <= F.col("value"), F.col("value")).otherwise(F.col("next_value"))
     node = ["tree", "node", "max_depth", "feature", "value", "next_value", "mean_target"]
-    sides = rows.join(best_cuts, "node_key", "left").groupBy(*node, side.alias("side")).agg(
+    sides = rows.joined(best_cuts, "left").groupBy(*node, side.alias("side")).agg(
         *_aggregates(rules), F.count("*").alias("stored"), F.min("y").alias("low"), F.max("y").alias("high")
     )
     is_in_prefix = F.array(_mean_target(rules), "side") <= F.array("mean_target", "value")

@@ -4,25 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.features.base import Learner, Step
-from scoreloom.features.categories import MAX_LEVELS, Level, level_code, sorted_levels
+from scoreloom.features.categories import Level, level_code, sorted_levels
 from scoreloom.functions.numeric import finite
 from scoreloom.functions.sql import array_literal
-from scoreloom.functions.vectors import map_vectors, to_matrix
-from scoreloom.models.trees.growth import child_of, grow
+from scoreloom.models.trees.descent import descend
+from scoreloom.models.trees.growth import grow
 from scoreloom.models.trees.subtree import Rules
-from scoreloom.operators.columns import name_at, require_columns, union_all
+from scoreloom.operators.columns import name_at, require_columns
 from scoreloom.operators.splits import class_labels, class_number
-from scoreloom.runtime import MAX_BROADCAST_ROWS, cached, checkpoint, is_small, lookup_table
 
 REAL, CATEGORICAL = "real", "categorical"
 TASK_CELLS = 2_000_000
@@ -85,8 +80,7 @@ class DecisionTree(Learner):
             _setting(self.max_depth, _NO_DEPTH_LIMIT).alias("max_depth"),
             _setting(self.min_leaf, 1).alias("min_leaf"),
         )
-        with cached(rows):
-            nodes = grow(rows, rules, len(self.features), self.task_cells or TASK_CELLS)
+        nodes = grow(rows, rules, len(self.features), self.task_cells or TASK_CELLS)
         return TreeModel(nodes, list(self.features), levels, classes, offset, rules, self.by)
 
     def _target(self, labelled: DataFrame) -> tuple[list, float, Column]:
@@ -107,8 +101,9 @@ class DecisionTree(Learner):
 class TreeModel(Step):
     """Adds ``prediction``, ``leaf_depth`` and, for classes, their ``probability`` in the order of ``classes``.
 
-    A leaf predicts its mean, or its majority with the smallest class on ties. Up to ``max_shipped_nodes`` nodes are
-    sent to every task if their bytes allow. Larger trees stay a table, which the rows descend with one join per level.
+    A leaf predicts its mean, or its majority with the smallest class on ties. A row whose group has no tree gets
+    nulls. Up to ``max_shipped_nodes`` nodes are sent to every task if their bytes allow. Larger trees stay a table, and
+    the rows are shuffled once to meet it.
     """
 
     nodes: DataFrame
@@ -118,7 +113,7 @@ class TreeModel(Step):
     offset: float
     rules: Rules
     by: Sequence[str] = ()
-    max_shipped_nodes: int = MAX_BROADCAST_ROWS
+    max_shipped_nodes: int | None = None
 
     def describe(self) -> DataFrame:
         """One readable row per node. ``node_id`` is 1 for the root and 2k and 2k + 1 for the children of k."""
@@ -144,11 +139,7 @@ class TreeModel(Step):
             _feature_vector(self.features, self.levels).alias("x"),
         )
         nodes = self.nodes.withColumn("leaf", F.array_prepend(_node_value(), (F.length("node") - 1).cast("double")))
-        shipped = nodes.toArrow() if is_small(nodes, self.max_shipped_nodes) else None
-        if shipped:
-            arrived = self._descend_in_tasks(rows, shipped)
-        else:
-            arrived = self._descend_by_joins(rows, nodes)
+        arrived = descend(rows, nodes, self.rules, self.max_shipped_nodes)
         value = F.slice("_leaf", 2, max(1, len(self.classes)))
         added = {"prediction": self._prediction(value), "leaf_depth": F.col("_leaf")[0].cast("int")}
         if self.classes:
@@ -158,70 +149,7 @@ class TreeModel(Step):
     def _prediction(self, value: Column) -> Column:
         if not self.classes:
             return value[0] + self.offset
-        return F.element_at(F.lit(list(self.classes)), F.array_position(value, F.array_max(value)).cast("int"))
-
-    def _descend_in_tasks(self, rows: DataFrame, nodes: pa.Table) -> DataFrame:
-        spark = rows.sparkSession
-        numbered = nodes.append_column("root", pa.array(np.arange(len(nodes))))
-        roots = spark.createDataFrame(numbered.filter(pc.equal(nodes["node"], "1")).select(["tree", "root"]))
-        walk = partial(_walk, _NodeArrays.of(nodes), self.rules)
-        leaf = map_vectors(spark, "x", walk, "array<double>", F.coalesce("root", F.lit(0)))
-        rooted = rows.join(F.broadcast(roots), "tree", "left")
-        return rooted.select("row", F.when(F.isnotnull("root"), leaf).alias("leaf"))
-
-    def _descend_by_joins(self, rows: DataFrame, nodes: DataFrame) -> DataFrame:
-        levels = nodes.agg(F.max(F.length("node"))).first()[0] or 1
-        rows, arrived = rows.withColumn("node", F.lit("1")), []
-        for length in range(1, levels + 1):
-            level = lookup_table(nodes.where(F.length("node") == length))
-            step = {"leaf": F.when(F.isnull("feature"), F.col("leaf")), "node": child_of(self.rules)}
-            moved = rows.join(level, ["tree", "node"], "left").withColumns(step)
-            moved = checkpoint(moved.select(*rows.columns, "leaf", F.isnull("feature").alias("arrived")))
-            arrived.append(moved.where("arrived").select("row", "leaf"))
-            rows = moved.where("NOT arrived").select(rows.columns)
-        return union_all(arrived)
-
-
-class _NodeArrays(NamedTuple):
-    """Nodes by number. A leaf is its own child; ``left_keys`` lists the (node, category) pairs that go left."""
-
-    feature: np.ndarray
-    threshold: np.ndarray
-    children: np.ndarray
-    left_keys: np.ndarray
-    leaf: np.ndarray
-
-    @classmethod
-    def of(cls, nodes: pa.Table) -> _NodeArrays:
-        names = list(zip(map(str, nodes["tree"].to_pylist()), nodes["node"].to_pylist()))
-        number = {name: index for index, name in enumerate(names)}
-        children = [[number.get((tree, path + side), own) for side in "01"] for (tree, path), own in number.items()]
-        codes = nodes["left_codes"].combine_chunks()
-        return cls(
-            nodes["feature"].fill_null(0).to_numpy(),
-            nodes["threshold"].to_numpy(),
-            np.array(children),
-            _category_key(pc.list_parent_indices(codes).to_numpy(), codes.flatten().to_numpy()),
-            to_matrix(nodes["leaf"].combine_chunks()),
-        )
-
-
-def _walk(nodes: _NodeArrays, rules: Rules, x: np.ndarray, roots: np.ndarray) -> np.ndarray:
-    """Move every row from the root of its tree down to a leaf."""
-    at, moving = roots.copy(), np.arange(len(x))
-    while len(moving):
-        here = at[moving]
-        value, threshold = x[moving, nodes.feature[here]], nodes.threshold[here]
-        goes_left = value <= threshold if rules.threshold_goes_left else value < threshold
-        if rules.categorical:
-            goes_left |= np.isnan(threshold) & np.isin(_category_key(here, value), nodes.left_keys)
-        at[moving] = nodes.children[here, 1 - goes_left]
-        moving = moving[at[moving] != here]
-    return nodes.leaf[at]
-
-
-def _category_key(node: np.ndarray, code: np.ndarray) -> np.ndarray:
-    return node * (MAX_LEVELS + 1.0) + code
+        return F.get(F.lit(list(self.classes)), F.array_position(value, F.array_max(value)).cast("int") - 1)
 
 
 def _tree_key(by: Sequence[str]) -> Column:

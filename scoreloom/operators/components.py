@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.runtime import checkpoint, lookup_table, ship_package
+from scoreloom.runtime import checkpoint, lookup_table, ship_package, written
 
 EDGES_PER_TASK = 2_000_000
 
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         merge = checkpoint(neighbours.groupBy("vertex").agg(F.min_by("neighbour", priority).alias("merged")))
         for end in "ab":
             edges = edges.join(merge.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
-        edges = checkpoint(_simple_graph(edges))
+        edges = written(_simple_graph(edges))
         merges.append(merge)
 
     ship_package(edges.sparkSession)

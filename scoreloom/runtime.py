@@ -9,6 +9,7 @@ import operator
 import os
 import shutil
 import threading
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager, nullcontext
@@ -92,6 +93,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table, for what a long loop hands from one iteration to the next.
+
+    A checkpoint inherits the optimizer's estimate of its size. Joins multiply those, so after some tens of iterations
+    the estimate alone has more digits than memory holds. A table has its real size.
+    """
+    path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in executor storage for the length of a ``with`` block, unless a caller already does."""
@@ -125,26 +137,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def worker_threads(spark: SparkSession) -> Iterator[Callable[..., list[Any]]]:
-    """A :func:`side_by_side` that keeps its threads for the length of a ``with`` block, for use in a tight loop."""
-    callers = []
-
-    def together(*actions: Callable[[], Any]) -> list[Any]:
-        if len(actions) == 1:
-            return [actions[0]()]
-        # Each action needs a copy of its own of this thread's job group and other local properties.
-        callers.extend(inheritable_thread_target(spark)(operator.call) for _ in actions[len(callers) :])
-        return list(pool.map(operator.call, callers, actions))
-
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        yield together
-
-
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
-    with worker_threads(spark) as together:
-        return together(*actions)
+    if len(actions) == 1:
+        return [actions[0]()]
+    # Each action needs a copy of its own of this thread's job group and other local properties.
+    callers = [inheritable_thread_target(spark)(operator.call) for _ in actions]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return list(pool.map(operator.call, callers, actions))
 
 
 @contextmanager

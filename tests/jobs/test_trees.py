@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from scoreloom.models.trees import growth, tree
+from scoreloom.models.trees import descent, growth, tree
 from scoreloom.plans.trees import categorical, loans, shapes
 from scoreloom.plans.trees.splits import approx_best_splits
 from scoreloom.sources.saved_models import load_model
@@ -24,6 +24,20 @@ def levels_on_the_cluster(monkeypatch):
     assert levels.call_count >= 3
 
 
+@pytest.fixture(params=["as_sized", "as_if_large"])
+def either_size(request, monkeypatch):
+    """Also force the stored places of deep levels, and the cut into a top and branches of large trees."""
+    stored, cut = Mock(wraps=growth.stored_apart), Mock(wraps=descent.apply_by_piece)
+    monkeypatch.setattr(growth, "stored_apart", stored)
+    monkeypatch.setattr(descent, "apply_by_piece", cut)
+    if request.param == "as_if_large":
+        monkeypatch.setattr(tree, "TASK_CELLS", 300)
+        monkeypatch.setattr(descent, "SHIPPED_NODES", 40)
+        monkeypatch.setattr(descent, "BRANCH_ROWS", 50)
+    yield
+    assert stored.called == cut.called == (request.param == "as_if_large")
+
+
 def labelled(data, table):
     rows = read(data, table.name)
     rows = rows[rows[table.label].isin(table.classes)].reset_index(drop=True)
@@ -78,6 +92,7 @@ def test_mushroom_holdout(spark, data, tmp_path):
     assert_same(reused.selectExpr("specimen_id", "prediction AS predicted"), expected[["specimen_id", "predicted"]])
 
 
+@pytest.mark.usefixtures("either_size")
 def test_encoding_comparison(spark, small_data):
     result = to_pandas(categorical.tree_encoding_comparison(spark, small_data)).set_index("dataset")
     for table in (categorical.MUSHROOMS, categorical.BOARD_GAMES):
@@ -91,6 +106,7 @@ def test_encoding_comparison(spark, small_data):
     assert result.stock_accuracy.between(0.5, 1).all()
 
 
+@pytest.mark.usefixtures("either_size")
 def test_regularization_sweep(spark, data):
     limits = {
         "unlimited": {},
