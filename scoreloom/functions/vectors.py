@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,11 @@ def dot(name: str, weights: Sequence[float]) -> Column:
     return F.expr(" + ".join(f"({group})" for group in groups) or "0D")
 
 
+def vector_mean(name: str) -> Column:
+    """The mean of a group's vectors, as an aggregate that is summed in each task before the shuffle."""
+    return vector_to_array(Summarizer.mean(array_to_vector(F.col(name))))
+
+
 def to_matrix(vectors: pa.Array) -> np.ndarray:
     """View a non-empty Arrow column of vectors as a matrix. Null elements become NaN."""
     lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)

@@ -1,26 +1,44 @@
 """Ward agglomeration over small groups of rows.
 
-Merging single rows takes time and memory that grow with the square of the table. The rise in squared error that a
-merge causes depends only on the sizes and centres of the two sides, so the cluster first reduces the rows to small
-groups, and only those are merged. By default their number grows with the square root of the rows.
+Merging single rows takes time that grows with the square of the table. The rise in squared error that a merge causes
+depends only on the sizes and centres of the two sides, so the rows are first reduced to small groups, and only those
+are merged. By default their number grows with the square root of the rows, without a ceiling.
+
+K-means gives a bounded number of cells. Where more groups are wanted, each cell is divided among seeds drawn from its
+own rows. Seeds and groups stay tables, and a row is only compared with the cells and with the seeds of its own cell.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scoreloom.features.base import Learner
+from scoreloom.functions.vectors import to_matrix, vector_mean
+from scoreloom.models.clustering import kmeans
+from scoreloom.models.clustering.agglomeration import cut_hierarchy, ward_merges
 from scoreloom.models.clustering.kmeans import NearestCenter, PointBlock, micro_clusters, points_of, squared_distances
 from scoreloom.operators.blocks import Blocks
-from scoreloom.operators.splits import DEFAULT_SEED
+from scoreloom.operators.pieces import apply_by_piece
+from scoreloom.operators.splits import DEFAULT_SEED, class_number
+from scoreloom.runtime import checkpoint, small_frame
+
+_HASH_RANGE = 2**52
+_DISTANCES_PER_CHUNK = 2**22
 
 
 @dataclass(eq=False)
 class Ward(Learner):
-    """Merge up to ``groups`` small groups into ``clusters``, always taking the least rise in squared error."""
+    """Merge about ``groups`` small groups into ``clusters``, always taking the least rise in squared error.
+
+    With as many groups as rows, that is exact Ward clustering.
+    """
 
     key: str
     clusters: int
@@ -29,21 +47,78 @@ class Ward(Learner):
 
     def _fit(self, dataset: DataFrame) -> NearestCenter:
         with points_of(dataset, self.key, self.seed) as points:
-            return ward(points, self.clusters, self.groups)
-
-
-def ward(points: Blocks[PointBlock], clusters: int, groups: int | None = None) -> NearestCenter:
-    """Fit :class:`Ward` on points that are already cached."""
-    group_centers, sizes = micro_clusters(points, groups)
-    centers, labels = group_centers.copy(), np.arange(len(sizes))
-    rise = squared_distances(centers, centers) * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
-    np.fill_diagonal(rise, np.inf)
-    for _ in range(len(sizes) - clusters):
-        kept, merged = sorted(np.unravel_index(rise.argmin(), rise.shape))
-        centers[kept] = np.average(centers[[kept, merged]], axis=0, weights=sizes[[kept, merged]])
-        sizes[kept] += sizes[merged]
-        labels[labels == merged] = kept
-        rise[merged] = rise[:, merged] = np.inf
-        to_others = squared_distances(centers, centers[kept]) * sizes * sizes[kept] / (sizes + sizes[kept])
-        rise[kept] = rise[:, kept] = np.where(np.isinf(rise[kept]), np.inf, to_others)
-    return NearestCenter(group_centers, np.unique(labels, return_inverse=True)[1])
+            return ward(dataset, points, self.clusters, self.groups, self.seed)
+
+
+@dataclass(eq=False)
+class NearestSeed(NearestCenter):
+    """Finds a row's cell among the ``centers``, and then its nearest among that cell's ``seeds``.
+
+    The seeds are a table ``(cell, features, label)``, and ``label`` is a place in ``labels``.
+    """
+
+    seeds: DataFrame = field(kw_only=True)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        rows = _in_cells(dataset.select(F.struct("*").alias("row"), "features"), self.centers)
+        label = F.lit(self.labels.tolist())[F.col("label")].cast("int")
+        labelled = _with_seed_label(rows, self.seeds).withColumn("row", F.col("row").withField(self.column, label))
+        return labelled.select("row.*")
+
+
+def ward(
+    rows: DataFrame, points: Blocks[PointBlock], clusters: int, groups: int | None = None, seed: int = DEFAULT_SEED
+) -> NearestCenter:
+    """Fit :class:`Ward` to ``rows`` that are already cached as ``points``."""
+    fewest, most_cells = kmeans.SUMMARY_GROUPS
+    groups = groups or max(fewest, int(8 * math.sqrt(points.summarise(lambda block: len(block.vectors)))))
+    centers, sizes = micro_clusters(points, min(groups, most_cells))
+    described = zip(range(len(sizes)), sizes.astype(int), centers.tolist())
+    cells = small_frame(rows.sparkSession, described, "id bigint, size bigint, center array<double>")
+    if groups <= most_cells:
+        roots = sorted(cut_hierarchy(cells, ward_merges(cells), clusters).collect())
+        return NearestCenter(centers, np.unique([root for _, root in roots], return_inverse=True)[1])
+
+    vectors = _in_cells(rows.select("features"), centers)
+    seeds = checkpoint(_seeds(vectors, cells, _seed_shares(sizes, groups), seed))
+    members = _with_seed_label(vectors, seeds).groupBy(F.col("label").alias("id"))
+    small = checkpoint(members.agg(F.count("*").alias("size"), vector_mean("features").alias("center")))
+    rooted = checkpoint(cut_hierarchy(small, ward_merges(small), clusters))
+    roots = sorted(row.root for row in rooted.select("root").distinct().collect())
+    labelled = seeds.join(rooted.toDF("label", "root"), "label").withColumn("label", class_number("root", roots))
+    return NearestSeed(centers, np.arange(len(roots)), seeds=checkpoint(labelled.select(seeds.columns)))
+
+
+def _in_cells(rows: DataFrame, centers: np.ndarray) -> DataFrame:
+    return NearestCenter(centers, np.arange(len(centers)), column="cell").transform(rows)
+
+
+def _seed_shares(sizes: np.ndarray, groups: int) -> np.ndarray:
+    """The share of each cell's rows that become seeds: equally many in every cell, as far as it has rows for them."""
+    quotas = np.append(0, np.unique(sizes))
+    return np.interp(groups, np.minimum.outer(quotas, sizes).sum(axis=1), quotas) / sizes
+
+
+def _seeds(vectors: DataFrame, cells: DataFrame, shares: np.ndarray, seed: int) -> DataFrame:
+    """Every cell's centre and a share of its distinct vectors, each with a hash as its ``label``."""
+    label = F.xxhash64(F.lit(seed), "cell", "features")
+    drawn = vectors.where(F.pmod(label, F.lit(_HASH_RANGE)) < F.lit(shares.tolist())[F.col("cell")] * _HASH_RANGE)
+    both = drawn.select("cell", "features").union(cells.selectExpr("int(id)", "center"))
+    return both.withColumn("label", label).dropDuplicates(["label"])
+
+
+def _with_seed_label(rows: DataFrame, seeds: DataFrame) -> DataFrame:
+    unlabelled = rows.withColumn("label", F.lit(None).cast(seeds.schema["label"].dataType))
+    return apply_by_piece(unlabelled, seeds, ["cell"], _load_seeds)
+
+
+def _load_seeds(seeds: pa.Table) -> Callable[[pa.RecordBatch], dict[str, pa.Array]]:
+    def label_rows(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        vectors = to_matrix(batch["features"]) - spots[0]
+        chunks = np.array_split(vectors, 1 + len(vectors) * len(spots) // _DISTANCES_PER_CHUNK)
+        nearest = [squared_distances(chunk, spots - spots[0]).argmin(axis=1) for chunk in chunks]
+        return {"label": labels.take(np.concatenate(nearest))}
+
+    seeds = seeds.sort_by("label")
+    spots, labels = to_matrix(seeds["features"].combine_chunks()), seeds["label"].combine_chunks()
+    return label_rows

@@ -45,7 +45,7 @@ def sensor_activity_clustering(
 
     Clusters are numbered by their smallest window. The output folder gets the activity by k-means cluster table, the
     ``agreement`` of both clusterings with the activities, and each activity's ``concentration`` in a single cluster.
-    Ward starts from ``ward_groups`` small groups; by default 8 times the square root of the windows, from 400 to 2,000.
+    Ward starts from ``ward_groups`` small groups; by default 8 times the square root of the windows, at least 400.
     """
     delivered, output = all_windows(spark, data), Output(spark, "sensor_activity_clustering", output_dir)
     with _reduced(delivered, EXPLAINED_VARIANCE) as (components, windows), points_of(windows, KEY) as points:
@@ -53,7 +53,7 @@ def sensor_activity_clustering(
         by_kmeans, by_ward = side_by_side(
             spark,
             lambda: best_kmeans(points, [count], KMEANS_STARTS)[0].numbered_by(windows, KEY),
-            lambda: ward(points, count, ward_groups).numbered_by(windows, KEY),
+            lambda: ward(windows, points, count, ward_groups).numbered_by(windows, KEY),
         )
         grouped = replace(by_kmeans, column="kmeans_cluster").transform(windows)
         grouped = replace(by_ward, column="ward_cluster").transform(grouped)
