@@ -8,7 +8,8 @@ descent has to visit the rows again.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from abc import abstractmethod
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -22,7 +23,7 @@ from scoreloom.features.base import Learner, Step
 from scoreloom.features.numbers import center_and_scale
 from scoreloom.functions.numeric import clip
 from scoreloom.functions.randomness import uniform_draws
-from scoreloom.functions.vectors import dot, to_matrix
+from scoreloom.functions.vectors import dot, map_vectors, to_matrix
 from scoreloom.operators.blocks import Blocks
 from scoreloom.operators.moments import Moments, moments
 from scoreloom.operators.splits import DEFAULT_SEED
@@ -32,6 +33,12 @@ SOLVERS = ("exact", "gradient", "minibatch")
 MIN_STEPS = 12
 LOSS_TOLERANCE = 1e-4
 _RANK_TOLERANCE = 1e-12
+_MIN_LEVERAGE_GAP = 1e-8
+# The coefficients of this many descents fit the processor's cache.
+_DESCENTS_PER_CHUNK = 512
+
+# Takes rows ``[features, label]`` and predicts each by a model of all the other rows of their table.
+LeftOut = Callable[[np.ndarray], np.ndarray]
 
 
 def with_label(features: str, label: str) -> Column:
@@ -155,6 +162,38 @@ class SquaredError:
             history.append(DescentState(loss, intercept, weights))
         return history
 
+    def ridge_without_each(self, alpha: float) -> LeftOut:
+        """Leave-one-out for :meth:`ridge`, unclipped.
+
+        No model is refitted: leaving a row out divides its residual by one minus its leverage. The exception is a row
+        that alone decides some weight of an unpenalised model; there are at most as many as features.
+        """
+        model, inverse = self.ridge(alpha), self.penalised_inverse(alpha)
+
+        def left_out(matrix: np.ndarray) -> np.ndarray:
+            features, labels = matrix[:, :-1], matrix[:, -1]
+            deviations = (features - self.rows.mean[:-1]) / self.scale
+            gap = 1 - 1 / self.rows.count - np.einsum("ij,ij->i", deviations @ inverse, deviations)
+            predicted = labels - (labels - model.predict(features)) / np.maximum(gap, _MIN_LEVERAGE_GAP)
+            for index in np.flatnonzero(gap < _MIN_LEVERAGE_GAP):
+                predicted[index] = self.over(self.rows.without(matrix[index])).ridge(alpha).predict(features[index])
+            return predicted
+
+        return left_out
+
+    def descend_without_each(self, rate: float, max_steps: int = 1000, tolerance: float = LOSS_TOLERANCE) -> LeftOut:
+        """Leave-one-out for :meth:`descend`, unclipped. Every row has a whole descent that stops by its own losses."""
+        center, scale = np.append(self.center, 0), np.append(self.scale, 1)
+        mean, others = np.append(1, (self.rows.mean - center) / scale), self.rows.count - 1
+        products = np.pad(self.rows.scatter / np.outer(scale, scale), (1, 0)) + self.rows.count * np.outer(mean, mean)
+
+        def left_out(matrix: np.ndarray) -> np.ndarray:
+            rows = np.column_stack([np.ones(len(matrix)), (matrix - center) / scale])
+            chunks = np.array_split(rows, math.ceil(len(rows) / _DESCENTS_PER_CHUNK))
+            return np.concatenate([_descend_each(own, products, others, rate, max_steps, tolerance) for own in chunks])
+
+        return left_out
+
     def model_after(self, history: Sequence[DescentState], bounds: Sequence[float] | None = None) -> LinearModel:
         """The model at the last recorded state of a descent, with the losses on the way."""
         _, intercept, weights = history[-1] if history else (None, 0.0, np.zeros_like(self.scale))
@@ -172,6 +211,31 @@ class SquaredError:
         return float(loss), 2 * (covariances[:-1] / self.scale + bias * self._scaled_mean()), float(2 * bias)
 
 
+@np.errstate(all="ignore")
+def _descend_each(
+    rows: np.ndarray, products: np.ndarray, others: int, rate: float, max_steps: int, tolerance: float
+) -> np.ndarray:
+    """Descents side by side, one for each row ``[1, features, label]``, on all rows' ``products`` less its own."""
+    # With a fixed coefficient of -1 on the label, one product gives the residuals.
+    coefficients, products = np.zeros_like(rows), products / others
+    coefficients[:, -1] = -1
+    predicted, is_running, last_loss = np.zeros(len(rows)), np.ones(len(rows), bool), np.zeros(len(rows))
+    residuals = -rows[:, -1]
+    for step in range(1, max_steps + 1):
+        slopes = coefficients @ products - rows * (residuals / others)[:, None]
+        loss = np.einsum("ij,ij->i", slopes, coefficients)
+        is_running &= np.isfinite(loss)
+        coefficients -= 2 * rate * slopes
+        coefficients[:, -1] = -1
+        residuals = np.einsum("ij,ij->i", rows, coefficients)
+        np.copyto(predicted, residuals + rows[:, -1], where=is_running)
+        is_running &= (step < MIN_STEPS) | (np.abs(loss - last_loss) >= tolerance)
+        last_loss = loss
+        if not is_running.any():
+            break
+    return predicted
+
+
 def minibatch_descents(
     df: DataFrame,
     key: str,
@@ -230,15 +294,44 @@ def _has_settled(history: Sequence[DescentState], tolerance: float) -> bool:
 
 
 @dataclass(eq=False)
-class LinearRegression(Learner):
+class MomentLearner(Learner):
+    """A learner that needs nothing of its rows but the moments of ``[features, label]``.
+
+    A subclass only writes :meth:`fit_moments`. It is then fitted in one pass, and for leave-one-out validation each
+    task refits it for its own rows, from the moments of the others.
+    """
+
+    label: str
+    features: str = "features"
+
+    @abstractmethod
+    def fit_moments(self, rows: Moments) -> LinearModel:
+        """The model of rows with these moments. Any fitted stage will do that can also ``predict`` a matrix."""
+
+    def left_out_prediction(self, dataset: DataFrame) -> Column | None:
+        """Each row's prediction by a fit to all other rows, from one pass for the moments."""
+
+        def left_out(matrix: np.ndarray) -> np.ndarray:
+            return np.concatenate([self.fit_moments(overall.without(row)).predict(row[None, :-1]) for row in matrix])
+
+        overall = self._moments(dataset)
+        return map_vectors(dataset.sparkSession, with_label(self.features, self.label), left_out, "double")
+
+    def _fit(self, dataset: DataFrame) -> LinearModel:
+        return self.fit_moments(self._moments(dataset))
+
+    def _moments(self, dataset: DataFrame) -> Moments:
+        return SquaredError.measure(dataset, self.label, "none", self.features).rows
+
+
+@dataclass(eq=False)
+class LinearRegression(MomentLearner):
     """Fit a :class:`LinearModel` to a vector column with one of the ``SOLVERS``.
 
     ``alpha`` is the ridge penalty of the exact solver; the descents are not penalised. ``max_steps`` counts epochs for
     the mini-batch solver, which shuffles by the unique ``key``. A ``tolerance`` of 0 turns early stopping off.
     """
 
-    label: str
-    features: str = "features"
     solver: str = "exact"
     alpha: float = 0.0
     scaling: str = "none"
@@ -250,18 +343,64 @@ class LinearRegression(Learner):
     key: str | None = None
     seed: int = DEFAULT_SEED
 
+    def left_out_prediction(self, dataset: DataFrame) -> Column | None:
+        """Each row's prediction by a fit to all other rows, from one pass for the moments.
+
+        Mini-batch descent and min-max scaling need more than the other rows' moments, and give ``None``.
+        """
+        if self.solver not in ("exact", "gradient") or self.scaling == "min_max":
+            return None
+        if self.scaling != "none":
+            return super().left_out_prediction(dataset)
+        error = SquaredError.measure(dataset, self.label, self.scaling, self.features)
+        if self.solver == "exact":
+            left_out = error.ridge_without_each(self.alpha)
+        else:
+            left_out = error.descend_without_each(self.learning_rate, self.max_steps, self.tolerance)
+        bounds, vectors = self.bounds or (-np.inf, np.inf), with_label(self.features, self.label)
+        return map_vectors(dataset.sparkSession, vectors, lambda rows: np.clip(left_out(rows), *bounds), "double")
+
+    def fit_moments(self, rows: Moments) -> LinearModel:
+        """The model of the exact solver or of full gradient descent."""
+        error = SquaredError.scaled(rows, self.scaling)
+        if self.solver == "exact":
+            return replace(error.ridge(self.alpha, self.bounds), features=self.features)
+        history = error.descend(self.learning_rate, self.max_steps, self.tolerance)
+        return replace(error.model_after(history, self.bounds), features=self.features)
+
     def _fit(self, dataset: DataFrame) -> LinearModel:
         if self.solver not in SOLVERS:
             raise ValueError(f"Unknown solver {self.solver!r}; choose from {', '.join(SOLVERS)}.")
-        if self.solver == "minibatch" and self.key is None:
+        if self.solver != "minibatch":
+            return super()._fit(dataset)
+        if self.key is None:
             raise ValueError("The mini-batch solver needs a key column to shuffle by.")
         error = SquaredError.measure(dataset, self.label, self.scaling, self.features)
-        if self.solver == "exact":
-            return replace(error.ridge(self.alpha, self.bounds), features=self.features)
-        if self.solver == "gradient":
-            history = error.descend(self.learning_rate, self.max_steps, self.tolerance)
-        else:
-            vectors = with_label(self.features, self.label)
-            limits = self.max_steps, self.batch_size, self.tolerance, self.seed
-            (history,) = minibatch_descents(dataset, self.key, vectors, error, [self.learning_rate], *limits)
+        vectors = with_label(self.features, self.label)
+        limits = self.max_steps, self.batch_size, self.tolerance, self.seed
+        (history,) = minibatch_descents(dataset, self.key, vectors, error, [self.learning_rate], *limits)
         return replace(error.model_after(history, self.bounds), features=self.features)
+
+
+@dataclass(eq=False)
+class MeanBaseline(Learner):
+    """Predict the mean ``label`` for every row, clipped to ``bounds`` if given: what any real model has to beat."""
+
+    label: str
+    bounds: Sequence[float] | None = None
+
+    def left_out_prediction(self, dataset: DataFrame) -> Column:
+        """The mean of all other rows."""
+        count, mean = self._count_and_mean(dataset)
+        others = mean + F.try_divide(mean - F.coalesce(self.label, F.lit(mean)), F.lit(count - 1))
+        low, high = self.bounds or (-math.inf, math.inf)
+        return F.when(others < low, low).when(others > high, high).otherwise(others)
+
+    def _fit(self, dataset: DataFrame) -> LinearModel:
+        return LinearModel(np.empty(0), self._count_and_mean(dataset)[1], np.empty(0), np.empty(0), self.bounds)
+
+    def _count_and_mean(self, dataset: DataFrame) -> tuple[int, float]:
+        count, mean = dataset.agg(F.count(self.label), F.avg(F.col(self.label).cast("double"))).first()
+        if not count:
+            raise ValueError("There are no rows to fit.")
+        return count, mean

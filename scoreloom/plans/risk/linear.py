@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.features.base import Assemble, SelectFeatures
-from scoreloom.features.numbers import MedianImputer
+from scoreloom.features.numbers import MedianImputer, VectorScaler
+from scoreloom.functions.numeric import clip
 from scoreloom.models.cross_validation import kfold_errors
-from scoreloom.models.linear import LinearRegression, SquaredError, minibatch_descents, with_label
+from scoreloom.models.leave_one_out import leave_one_out
+from scoreloom.models.linear import LinearRegression, MeanBaseline, SquaredError, minibatch_descents, with_label
 from scoreloom.models.linear_study import HOLDOUT_FOLD, LinearStudy, first_least, mean_and_std
+from scoreloom.operators.columns import stack
 from scoreloom.operators.metrics import regression_scores
 from scoreloom.operators.quantiles import column_quantiles
 from scoreloom.operators.splits import DEFAULT_SEED, fold_number, holdout
 from scoreloom.plans import job
 from scoreloom.plans.loans.tables import KEY, RISK, applications, with_plausible_risk
-from scoreloom.runtime import side_by_side, small_frame
+from scoreloom.runtime import for_many_passes, side_by_side, small_frame
 from scoreloom.sources.output import Output
 from scoreloom.sources.schemas import LOAN_NUMBERS
 from scoreloom.sources.tables import Data
@@ -125,6 +129,42 @@ def leave_one_out_errors(spark: SparkSession, data: Data, output_dir: str | None
     return errors
 
 
+def standard_regressors() -> dict[str, Estimator]:
+    """Full gradient descent, least squares and the mean, each on ``features`` that are already scaled."""
+    return {
+        "gradient_descent": LinearRegression(RISK, solver="gradient"),
+        "least_squares": LinearRegression(RISK),
+        "mean_baseline": MeanBaseline(RISK),
+    }
+
+
+@job
+def any_model_leave_one_out(
+    spark: SparkSession, data: Data, output_dir: str | None = None, models: Mapping[str, Estimator] | None = None
+) -> DataFrame:
+    """Every application's error under each of some models, when that model is trained on all the other applications.
+
+    ``models`` learn ``risk_score`` from ``features``; by default they are the :func:`standard_regressors`. The features
+    and the bounds that predictions are clipped to are fixed once, over all applications. The table ``spread`` in the
+    output folder has each model's mean and population deviation of the squared errors.
+    """
+    loans, output = with_plausible_risk(applications(spark, data)), Output(spark, "any_model_leave_one_out", output_dir)
+    models = models or standard_regressors()
+    preparation, bounds = side_by_side(
+        spark,
+        lambda: Pipeline(stages=[numeric_preparation(), VectorScaler("z_score")]).fit(loans),
+        lambda: column_quantiles(loans, RISK, CLIP_QUANTILES),
+    )
+    with for_many_passes(preparation.transform(loans)) as rows:
+        scored = side_by_side(spark, *(partial(leave_one_out, model, rows, KEY, RISK) for model in models.values()))
+        clipped = stack(dict(zip(models, scored)), "model_name").withColumn("predicted", clip("predicted", *bounds))
+        squared = F.pow(F.col(RISK) - F.col("predicted"), 2).alias("squared_error")
+        errors = output.table("errors", clipped.select("model_name", KEY, RISK, "predicted", squared))
+    mean, std = F.avg("squared_error").alias("mean"), F.stddev_pop("squared_error").alias("std")
+    output.table("spread", errors.groupBy("model_name").agg(mean, std))
+    return errors
+
+
 @job
 def cross_validation_summary(spark: SparkSession, data: Data, folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """The mean and spread of a clipped ridge model's squared error, by five folds and by leaving one row out."""

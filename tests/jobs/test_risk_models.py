@@ -127,6 +127,20 @@ def test_scaling_comparison(spark, data, rows):
     assert_same(linear.normalization_comparison(spark, data), with_best(table, "mse"))
 
 
+def test_leave_one_out_of_three_models_equals_refitting(spark, data, rows, tmp_path):
+    errors = to_pandas(linear.any_model_leave_one_out(spark, data, tmp_path))
+    predicted = errors.pivot(index="loan_id", columns="model_name", values="predicted").loc[rows.loans.loan_id]
+    assert list(predicted) == ["gradient_descent", "least_squares", "mean_baseline"] and len(errors) == 3 * len(rows.y)
+    for row in [*range(3), *np.argsort(-np.square(rows.x).sum(axis=1))[:3]]:
+        x, y = rows.part(np.arange(len(rows.y)) != row)
+        models = [brute.descend(x, y, 0.01)[-1][1:], brute.ridge(x, y, 0), (np.zeros(x.shape[1]), y.mean())]
+        expected = np.clip([rows.x[row] @ weights + intercept for weights, intercept in models], *rows.bounds)
+        assert predicted.iloc[row].tolist() == pytest.approx(expected)
+    np.testing.assert_allclose(errors.squared_error, np.square(errors.risk_score - errors.predicted))
+    spread = errors.groupby("model_name").squared_error.agg(mean="mean", std=lambda own: own.std(ddof=0))
+    assert_same(pd.read_parquet(tmp_path / "spread"), spread.reset_index())
+
+
 def test_leave_one_out_equals_refitting(spark, data, rows, tmp_path):
     errors = to_pandas(linear.leave_one_out_errors(spark, data, tmp_path)).set_index("loan_id").loc[rows.loans.loan_id]
     for row in [*range(10), *np.argsort(-np.square(rows.x).sum(axis=1))[:10]]:
