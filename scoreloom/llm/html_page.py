@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-import functools
+import hashlib
 import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
+from scoreloom.llm.html_marks import Mark, traits_of
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
@@ -16,7 +18,6 @@ _MARKUP = re.compile(
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Python refuses to read a number of thousands of digits, and no such number is a character.
 _OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
 
@@ -24,7 +25,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _IMPLIED = frozenset("html head body".split())
 _CONTAINERS = frozenset("main article section div td".split())
-_FURNITURE = frozenset("nav header footer aside form menu dialog button select template svg".split())
+_CONTROLS = frozenset("button select template svg".split())
 _BLOCKS = _CONTAINERS | frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption tr th blockquote pre figure figcaption address details "
     "summary fieldset hr nav header footer aside form menu dialog".split()
@@ -32,51 +33,54 @@ _BLOCKS = _CONTAINERS | frozenset(
 # Elements whose end tag is optional, and the parents within which a new one ends the one before.
 _SIBLINGS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr",), "th": ("tr",)}
 
-# Words in a class, id or role that mark what surrounds an article, and those that mark the article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb "
-    "breadcrumbs pagination header masthead footer contentinfo sidebar aside complementary widget related share "
-    "social cookie cookies consent notice alert popup modal newsletter subscribe signup login comment comments "
-    "reply replies".split()
-)
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-
 # A container counts the text of those inside it at this rate, so the tightest one around most of the text wins.
 # Sections, and the parts of an article element, belong together and count for more.
 _NESTED_SHARE, _PART_SHARE = 0.5, 0.8
-_SLIGHT_SHARE = 0.25
+# A mark never deletes the text of the containers inside it. It only makes them less likely to be the article.
+_WEIGHTS = {Mark.NONE: 1.0, Mark.FAINT: 0.25, Mark.LIKELY: 0.25, Mark.CERTAIN: 0.01}
+_MANY_LINKS = 0.5
+# The start of a longer path is replaced by its hash, so that deep pages take linear time.
+_SPELLED_PATH_LENGTH = 400
 
 
-@dataclass(slots=True)
-class Container:
-    """An element that may hold the article: its generalised path, its score, and its range of the page's blocks."""
+@dataclass(slots=True, eq=False)
+class Region:
+    """A container or a piece of furniture: its generalised path, its range of the page's blocks, and its score."""
 
+    tag: str
     path: str
-    parent: Container | None
-    bonus: float
+    parent: Region | None
     first: int
+    mark: Mark = Mark.NONE
+    bonus: float = 1.0
+    share: float = 1.0
     end: int = 0
+    length: int = 0
+    link_length: int = 0
     score: float = 0.0
+    has_title: bool = False
+    weight: float = 1.0
+    is_candidate: bool = True
+    # The innermost furniture that it is or lies in.
+    fence: Region | None = None
 
 
 class _Element(NamedTuple):
     tag: str
-    container: Container
-    is_furniture: bool
+    region: Region
+    is_muted: bool
 
 
 class Page:
-    """The blocks of text that are not marked as menus, adverts and the like, and the containers around them."""
-
-    _MAX_PATH_LENGTH = 2000
+    """All blocks of text, and the regions around them."""
 
     def __init__(self, html: str):
-        self.blocks: list[str] = []
-        self.containers = [Container("body", None, 1.0, 0)]
-        self._open = [_Element("", self.containers[0], False)]
+        self._blocks: list[tuple[str, Region]] = []
+        self._regions = [Region("body", "body", None, 0)]
+        self._open = [_Element("", self._regions[0], False)]
         self._open_tags: Counter[str] = Counter()
         self._texts: list[str] = []
-        self._link_length = 0
+        self._link_length, self._block_region = 0, self._regions[0]
 
         parts = _MARKUP.split(html)
         self._add_text(parts[0])
@@ -90,46 +94,61 @@ class Page:
         self._end_block()
         while len(self._open) > 1:
             self._pop()
-        self.containers[0].end = len(self.blocks)
+        self._regions[0].end = len(self._blocks)
+        self._weigh_regions()
 
-    def best_container(self) -> Container:
-        """The container with the most text outside links, favouring those that are marked as content."""
-        return max(self.containers, key=lambda container: container.score * container.bonus)
+    def best_container(self) -> Region:
+        """The container with the most text outside links and furniture, widened to the article around it.
+
+        Those that are marked as content count for more, and those in furniture for less. Beside an article element,
+        furniture never wins. On a tie, the container that begins first does.
+        """
+        candidates = [region for region in self._regions if region.is_candidate]
+        stated = max((region for region in candidates if region.tag == "article"), key=_weight, default=None)
+        if stated and (stated.score or not stated.length):
+            inside = range(stated.first, stated.end)
+            candidates = [region for region in candidates if region.weight >= stated.weight or region.first in inside]
+        return _widened(max(candidates, key=lambda region: region.score * region.bonus * region.weight))
 
     def text_at(self, path: str) -> str:
-        """The blocks inside the containers with this path, one to a line.
+        """The blocks of the containers with this path, one to a line, without the furniture inside those.
 
-        Cells and divisions without a class share a path whatever they hold, so the slight ones of those are left out.
+        A container that has nothing but links, beside one that has more, is a menu.
         """
-        chosen = [container for container in self.containers if container.path == path]
-        if chosen and path.endswith((">div", ">td")):
-            least = _SLIGHT_SHARE * max(container.score for container in chosen)
-            chosen = [container for container in chosen if container.score >= least]
-        return "\n".join(block for container in chosen for block in self.blocks[container.first : container.end])
+        chosen = [region for region in self._regions if region.path == path and region.is_candidate]
+        chosen = [region for region in chosen if region.score and region.mark != Mark.FAINT] or chosen
+        blocks = ((block, own.fence) for own in chosen for block in self._blocks[own.first : own.end])
+        return "\n".join(text for (text, region), fence in blocks if region.fence is fence)
 
     def _start_tag(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCKS:
+        is_block = tag in _BLOCKS
+        if is_block:
             self._end_tag("p")
             if tag in _SIBLINGS:
                 self._end_sibling(_SIBLINGS[tag])
         if tag == "br":
             self._add_text(" ")
-        if tag in _VOID or tag in _IMPLIED or attributes.endswith("/") and tag not in _BLOCKS:
+        if tag in _VOID or tag in _IMPLIED or attributes.endswith("/") and not is_block:
             return
-        _, container, inside_furniture = self._open[-1]
-        step, is_furniture, bonus = _describe(tag, attributes, self._open_tags["article"] > 0)
-        if tag in _CONTAINERS and len(container.path) < self._MAX_PATH_LENGTH:
-            container = Container(f"{container.path}>{step}", container, bonus, len(self.blocks))
-            self.containers.append(container)
-        # Some sites wrap the whole page in a form or a sidebar layout; the main element is content even there.
-        self._open.append(_Element(tag, container, is_furniture or inside_furniture and tag != "main"))
+        (_, region, is_muted), in_article = self._open[-1], self._open_tags["article"] > 0
+        step, mark, bonus = traits_of(tag, attributes, in_article or self._open_tags["main"] > 0)
+        if tag in _CONTAINERS or mark > (Mark.NONE if is_block else Mark.FAINT):
+            share = _PART_SHARE if tag == "section" or in_article else _NESTED_SHARE
+            region = Region(tag, _extended(region.path, step), region, len(self._blocks), mark, bonus, share)
+            self._regions.append(region)
+        # Furniture in the middle of a block is left out at once. Whole blocks are kept until the article is known.
+        if is_block:
+            is_muted = is_muted and any(self._open_tags[control] for control in _CONTROLS)
+        else:
+            is_muted = is_muted or tag in _CONTROLS or mark > Mark.FAINT
+        self._open.append(_Element(tag, region, is_muted))
         self._open_tags[tag] += 1
 
     def _end_tag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
         # The stray end tag of an inline element does not close the blocks that were opened after it.
-        while self._open_tags[tag] and (tag in _BLOCKS or tag in _FURNITURE or self._open[-1].tag not in _BLOCKS):
+        while self._open_tags[tag] and (tag in _BLOCKS or tag in _CONTROLS or self._open[-1].tag not in _BLOCKS):
             if self._pop() == tag:
                 break
 
@@ -139,46 +158,64 @@ class Page:
                 self._pop()
 
     def _pop(self) -> str:
-        tag, container, _ = self._open.pop()
+        tag, region, _ = self._open.pop()
         self._open_tags[tag] -= 1
-        if container is not self._open[-1].container:
-            container.end = len(self.blocks)
-            is_part = tag == "section" or self._open_tags["article"]
-            container.parent.score += container.score * (_PART_SHARE if is_part else _NESTED_SHARE)
+        if region is not self._open[-1].region:
+            region.end = len(self._blocks)
+            region.parent.length += region.length
+            region.parent.link_length += region.link_length
+            if region.mark == Mark.FAINT and region.link_length <= _MANY_LINKS * region.length:
+                region.mark = Mark.NONE
+            if not region.mark:
+                region.parent.score += region.score * (region.share if tag in _CONTAINERS else 1)
+                region.parent.has_title |= region.has_title
         return tag
 
     def _add_text(self, text: str) -> None:
-        if not self._open[-1].is_furniture:
+        if not self._open[-1].is_muted:
             decoded = unescape(_OVERLONG_REFERENCE.sub("&#xFFFD;", text)) if "&" in text else text
             self._texts.append(decoded)
-            self._link_length += len(decoded) if self._open_tags["a"] else 0
+            self._link_length += len(" ".join(decoded.split())) + 1 if self._open_tags["a"] else 0
+            self._block_region = self._open[-1].region
 
     def _end_block(self) -> None:
         if self._texts:
-            block = " ".join("".join(self._texts).split())
+            block, region = " ".join("".join(self._texts).split()), self._block_region
             if block:
-                self.blocks.append(block)
-                self._open[-1].container.score += max(len(block) - self._link_length, 0)
+                self._blocks.append((block, region))
+                linked = min(self._link_length, len(block))
+                region.length, region.link_length = region.length + len(block), region.link_length + linked
+                region.score += len(block) - linked
+                region.has_title |= self._open_tags["h1"] > 0
             self._texts, self._link_length = [], 0
 
+    def _weigh_regions(self) -> None:
+        """In certain furniture, only a container that is marked as content can still be the article."""
+        in_certain: set[Region] = set()
+        for region in self._regions[1:]:
+            region.fence = region if region.mark else region.parent.fence
+            if region.tag != "main":
+                region.weight = region.parent.weight * _WEIGHTS[region.mark]
+                if region.mark == Mark.CERTAIN or region.parent in in_certain:
+                    in_certain.add(region)
+            holds_text = region.tag in _CONTAINERS or region.tag == "form" and region.has_title
+            region.is_candidate = holds_text and (region.bonus > 1 or region not in in_certain)
+
+
+def _weight(region: Region) -> tuple[float, float]:
+    return region.weight, region.score
 
-def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, float]:
-    """An element's step in a path, whether it is page furniture, and the factor on its score."""
-    found = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    is_hidden = "hidden" in found or "display:none" in found.get("style", "").replace(" ", "")
-    return _judge(tag, found.get("class", ""), f"{found.get('id', '')} {found.get('role', '')}", is_hidden, in_article)
 
+def _widened(best: Region) -> Region:
+    """The article element around a container, or else the content container that adds the title to it."""
+    around = [best]
+    while around[-1].parent and not around[-1].mark:
+        around.append(around[-1].parent)
+    titled = (region for region in around if region.has_title and (region is best or region.bonus > 1))
+    return next((region for region in around if region.tag == "article"), None) or next(titled, best)
 
-@functools.lru_cache(maxsize=4096)
-def _judge(tag: str, classes: str, id_and_role: str, is_hidden: bool, in_article: bool) -> tuple[str, bool, float]:
-    def layout_names(names: str) -> list[str]:
-        """Without those that tell a state or a topic, such as has-sidebar or tag-cookies."""
-        return [name for name in names.split() if not re.match("(has|is|no|with|tag|category)[-_]", name)]
 
-    spelled = " ".join(layout_names(f"{classes} {id_and_role}"))
-    words = {word.lower() for word in re.findall("[A-Z]+(?![a-z])|[A-Z]?[a-z]+", spelled)}
-    marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE
-    # An article's own header holds its title.
-    is_furniture = is_hidden or bool(marks - {"header"} if in_article else marks) and tag != "main"
-    step = ".".join([tag, *sorted({re.sub(r"\d+", "#", name.lower()) for name in layout_names(classes)})])
-    return step, is_furniture, 2.0 if tag == "article" else 1.4 if tag == "main" or words & _CONTENT_WORDS else 1.0
+def _extended(path: str, step: str) -> str:
+    if len(path) > _SPELLED_PATH_LENGTH:
+        path = hashlib.blake2b(path.encode(), digest_size=12).hexdigest()
+    return f"{path}>{step}"

@@ -2,7 +2,8 @@
 
 Every page scores its containers and votes for the path of the best one, such as ``body>div.post-#>article``: tags and
 classes, with numbers generalised. Spark counts the votes per host. Each page is then read again and gives the text
-under its host's winning path, which is right even where something else on the page is longer than the article.
+under its host's winning path, which is right even where something else on the page is longer than the article. Only
+then is furniture taken out, and only inside that container, so no name on a frame around the article can lose it.
 """
 
 from __future__ import annotations
@@ -51,8 +52,8 @@ def extract_main_text(
     becomes one space, and blocks are joined by a line break.
 
     Null or empty HTML gives an empty text, broken HTML is read as far as it goes, and a page without a URL decides
-    alone. A repeated row votes and is returned each time. Pages are shuffled only if there are too many hosts to
-    broadcast their paths, and Spark then splits the large ones.
+    alone. A repeated row votes and is returned each time. Of containers that tie, a page votes for the first. Pages
+    are shuffled only if there are too many hosts to broadcast their paths, and Spark then splits the large ones.
     """
 
     def extract(chunk: pa.RecordBatch) -> dict:
