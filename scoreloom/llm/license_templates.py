@@ -14,28 +14,58 @@ _NAMES = {
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "CC0-1.0": ["CC0 1.0"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
-    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
+}
+# The Creative Commons licenses are the combinations of these terms in each version.
+_CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+_CC_COMBINATIONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_CC_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
+
+
+def _creative_commons_names(terms: str, version: str) -> list[str]:
+    spelled = "-".join(_CC_TERMS[term] for term in terms.split("-"))
+    spelled = spelled if version == "4.0" else spelled.replace("NoDerivatives", "NoDerivs")
+    return [f"CC {terms} {version}", f"a Creative Commons {spelled} {version} {_CC_VERSIONS[version]} License"]
+
+
+_NAMES |= {
+    f"CC-{terms}-{version}": _creative_commons_names(terms, version)
+    for version in _CC_VERSIONS
+    for terms in _CC_COMBINATIONS
 }
 _NOTICE_VERBS = ("Licensed", "Released", "Distributed")
 
 # The grants and standard headers of the licenses, as their stewards publish them.
 _BSD_GRANT = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-    "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
-    "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
+    "the following conditions are met: Redistributions of source code must retain the above copyright notice, "
+    "this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the "
     "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
     "materials provided with the distribution."
 )
-_GNU_HEADER = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
-    "License as published by the Free Software Foundation, either version {} of the License, or (at your option) any "
-    "later version."
+# Each GNU license's name, version and date, and the headers and the title in which they appear.
+_GNU_LICENSES = {
+    "GPL-1.0": ("General", "1", "February 1989"),
+    "GPL-2.0": ("General", "2", "June 1991"),
+    "GPL-3.0": ("General", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General", "3", "19 November 2007"),
+}
+_GNU_GRANT = "is free software: you can redistribute it and/or modify it under the terms of the GNU {0} Public License"
+_BY_THE_FOUNDATION = "as published by the Free Software Foundation"
+_GNU_WORDINGS = (
+    f"{_GNU_GRANT} {_BY_THE_FOUNDATION}, either version {{1}} of the License, or (at your option) any later version.",
+    f"{_GNU_GRANT} {_BY_THE_FOUNDATION}, version {{1}}.",
+    f"{_GNU_GRANT} version {{1}} {_BY_THE_FOUNDATION}.",
+    "GNU {0} Public License, Version {1}, {2}",
 )
+# How the full texts of other licenses begin.
+_TITLES = {
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "MPL-2.0": "Mozilla Public License Version 2.0. 1. Definitions",
+    "CC0-1.0": "Creative Commons Legal Code, CC0 1.0 Universal",
+}
 _PASSAGES = {
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
     "MIT": (
@@ -52,7 +82,7 @@ _PASSAGES = {
     ),
     "BSD-2-Clause": _BSD_GRANT,
     "BSD-3-Clause": (
-        f"{_BSD_GRANT} 3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+        f"{_BSD_GRANT} Neither the name of the copyright holder nor the names of its contributors may be used to "
         "endorse or promote products derived from this software without specific prior written permission."
     ),
     "ISC": (
@@ -63,16 +93,22 @@ _PASSAGES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at"
     ),
-    "GPL-2.0": _GNU_HEADER.format("General", "2"),
-    "GPL-3.0": _GNU_HEADER.format("General", "3"),
-    "LGPL-2.1": _GNU_HEADER.format("Lesser General", "2.1"),
-    "LGPL-3.0": _GNU_HEADER.format("Lesser General", "3"),
-    "AGPL-3.0": _GNU_HEADER.format("Affero General", "3"),
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
-# Pairs of a license and one of its templates.
-COMMON_LICENSES = (
+_WORDINGS = (
     *_PASSAGES.items(),
+    *_TITLES.items(),
+    *((spdx, wording.format(*parts)) for spdx, parts in _GNU_LICENSES.items() for wording in _GNU_WORDINGS),
     *((spdx, f"{verb} under {name}") for spdx, names in _NAMES.items() for name in names for verb in _NOTICE_VERBS),
 )
+
+# Pairs of a license and one of its templates.
+COMMON_LICENSES = (*_WORDINGS, *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(_WORDINGS)))
+
+# Words that turn one license into another: the parts of version numbers, and names and qualifiers.
+VERSION_WORDS = "0 1 2 3 4 5 6 7 8 9 v1 v2 v3"
+QUALIFIERS = (
+    "lesser library affero gpl lgpl agpl mit isc bsd apache mozilla "
+    "nc sa nd noncommercial commercial sharealike alike noderivatives noderivs derivatives derivative"
+)

@@ -2,7 +2,8 @@
 
 Each template is reduced to fingerprints by winnowing (Schleimer et al., 2003), and these go into an inverted index.
 Fingerprints that a document hits at nearly the same shift make a candidate. A local alignment, kept to a band around
-those shifts, then tells how much of the template is there, and where.
+those shifts, then tells how much of the template is there, and where. Related licenses differ in a word or two, so a
+match must also have exactly the template's versions and qualifiers.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from scoreloom.llm.license_templates import COMMON_LICENSES
+from scoreloom.llm.license_templates import COMMON_LICENSES, QUALIFIERS, VERSION_WORDS
 from scoreloom.llm.texts import id_and_text, map_texts
 from scoreloom.llm.words import PhraseIndex, Words, phrase_hashes
 from scoreloom.runtime import MAX_BROADCAST_BYTES
@@ -52,6 +53,10 @@ def scan_licenses(
     matches that overlap, the one with the best alignment stays; ties go to the higher coverage, then to the earlier
     template. A text without matches has empty lists and coverage 0, and a repeated row is returned each time.
 
+    However high its coverage, a passage does not match if it lacks, adds or changes one of the ``QUALIFIERS``, such as
+    NonCommercial or Lesser, or has another version than the template. So a license without a template is not reported
+    as its nearest relative. Full license texts are recognised by their title or grant.
+
     This is one pass without a shuffle. The templates go to every task and may take 32 MB.
     """
     if sum(len(wording) for _, wording in templates) > MAX_BROADCAST_BYTES:
@@ -76,6 +81,10 @@ class LicenseScanner:
     def __init__(self, templates: Sequence[tuple[str, str]], min_coverage: float):
         self._licenses, self._min_coverage = [name for name, _ in templates], min_coverage
         self._templates = Words.without_punctuation(pa.array([text for _, text in templates], pa.string())).by_text()
+        versions, qualifiers = Words.without_punctuation(pa.array([VERSION_WORDS, QUALIFIERS])).by_text()
+        # Where a template names no version, digits are mere numbers of clauses.
+        unversioned, versioned = frozenset(qualifiers.tolist()), frozenset([*qualifiers.tolist(), *versions.tolist()])
+        self._decisive = [versioned if np.isin(words, versions).any() else unversioned for words in self._templates]
         origins = [(number, offset) for number, words in enumerate(self._templates) for offset in winnow(words)]
         self._index = PhraseIndex([self._templates[n][offset : offset + FINGERPRINT_WORDS] for n, offset in origins])
         self._template_of, self._offset_of = np.array(origins, np.int64).reshape(-1, 2).T
@@ -85,7 +94,7 @@ class LicenseScanner:
         words, found = Words.without_punctuation(texts), []
         for text, number, shifts in self._candidates(words):
             template = self._templates[number]
-            for alignment in self._occurrences(template, words.hashes, *words.bounds[text : text + 2], shifts):
+            for alignment in self._occurrences(number, words.hashes, *words.bounds[text : text + 2], shifts):
                 found.append((-alignment.score, -alignment.matched / len(template), number, *alignment[2:], text))
 
         is_taken, matches = np.zeros(len(words.hashes), bool), [[] for _ in range(len(texts))]
@@ -108,17 +117,21 @@ class LicenseScanner:
                 covered = text, number, shift + drift
                 yield text, number, range(shift - drift, shift + 2 * drift + 1)
 
-    def _occurrences(self, template: np.ndarray, words: np.ndarray, first: int, end: int, shifts: range) -> Iterator:
+    def _occurrences(self, number: int, words: np.ndarray, first: int, end: int, shifts: range) -> Iterator:
         """The best alignment in the band that covers enough, then likewise in the words before and after it."""
+        template, is_decisive = self._templates[number], self._decisive[number].__contains__
         needed, wording = self._min_coverage * len(template), template.tolist()
+        decisive = list(filter(is_decisive, wording))
         stretches = [(max(int(first), shifts.start), min(int(end), shifts.stop + len(template)))]
         while stretches:
             first, end = stretches.pop()
             stretch = words[first:end].tolist()
-            if sum(map(set(stretch).__contains__, wording)) >= needed:
+            present = set(stretch)
+            if present.issuperset(decisive) and sum(map(present.__contains__, wording)) >= needed:
                 best = align(wording, stretch, range(shifts.start - first, shifts.stop - first))
                 if best.matched >= max(needed, 1):
-                    yield best._replace(first=first + best.first, last=first + best.last)
+                    if list(filter(is_decisive, stretch[best.first : best.last + 1])) == decisive:
+                        yield best._replace(first=first + best.first, last=first + best.last)
                     stretches += [(first, first + best.first), (first + best.last + 1, end)]
 
 
