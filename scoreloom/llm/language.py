@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.sql import array_literal
 from scoreloom.llm.storage import stored
-from scoreloom.llm.texts import chunks, id_and_text, map_texts, sample_per_label
+from scoreloom.llm.texts import chunks, id_and_text, map_texts, sample_per_label, within_bytes
 from scoreloom.llm.words import SPACE, letters_and_digits
 from scoreloom.operators.summaries import summarise
 
@@ -37,13 +37,15 @@ _NEAREST = "doc_id bigint, label string, language int, size_class int, lang_pred
 class LanguageSettings:
     """How an identifier is fitted.
 
-    Only the centroids come from a sample, of at most ``sample_per_language`` whole texts in one task per language. A
-    text is rejected if its cosine falls short of the usual one for its language and size by the share ``tolerance``.
+    Only the centroids come from a sample, of at most ``sample_per_language`` whole texts with at most
+    ``sample_bytes``, in one task per language. A text is rejected if its cosine falls short of the usual one for its
+    language and size by the share ``tolerance``.
     """
 
     centroids_per_language: int = 4
     sample_per_language: int = 1000
     tolerance: float = 2 / 3
+    sample_bytes: int = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -157,6 +159,7 @@ def _fit_centroids(labelled: DataFrame, settings: LanguageSettings) -> Centroids
         return pa.table({"label": sample["label"][: len(found)], "centroid": pa.array(found, pa.binary())})
 
     sample = sample_per_label(labelled, labelled, settings.sample_per_language).distinct()
+    sample = within_bytes(sample, settings.sample_bytes)
     rows = sorted(sample.groupBy("label").applyInArrow(cluster, "label string, centroid binary").collect())
     languages = sorted({row.label for row in rows})
     vectors = np.array([np.frombuffer(row.centroid, np.float32) for row in rows])

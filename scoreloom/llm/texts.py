@@ -76,3 +76,10 @@ def sample_per_label(texts: DataFrame, labels: DataFrame, size: int) -> DataFram
     shortlist = counted.where(ticket * F.col("count") < 2 * size + 100).drop("count").distinct()
     ranked = shortlist.withColumn("draw", F.row_number().over(Window.partitionBy("label").orderBy(ticket, "doc_id")))
     return texts.select("doc_id", "text").join(lookup_table(ranked.where(F.col("draw") <= size)), "doc_id")
+
+
+def within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """Each label's first draws of a :func:`sample_per_label`, as long as their whole texts fit into ``max_bytes``."""
+    size = F.octet_length("text")
+    so_far = F.sum(size).over(Window.partitionBy("label").orderBy("draw"))
+    return sample.where(size <= max_bytes).withColumn("fits", so_far <= max_bytes).where("fits").drop("fits")

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -22,6 +24,28 @@ def test_clusters_of_unit_vectors():
     np.testing.assert_allclose(spherical_kmeans(vectors, 3), [[1, 0, 0], [0, 0.5**0.5, 0.5**0.5]], atol=1e-6)
 
 
+def test_scores_equal_plain_tf_idf_cosines_and_the_sample_keeps_to_its_bytes(spark):
+    def counts(text):
+        data, vector = f" {text} ".encode(), np.zeros(2**14)
+        for gram, count in Counter(data[at : at + n] for n in (2, 3, 4) for at in range(len(data) - n + 1)).items():
+            code = int.from_bytes(gram.rjust(4, b"\0"), "little") | 4 - len(gram)
+            vector[(code ^ code >> 15) * 0x9E3779B1 % 2**32 >> 18] += count
+        return vector
+
+    def unit(vectors):
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    # The first two texts count for the frequencies, but are too long for the sample.
+    texts = [prose(n, 3000 if n < 2 else 10 + n, SCRIPTS[n % 2]) for n in range(20)]
+    x = np.array(list(map(counts, texts)))
+    vectors = unit(np.sqrt(x) * (1 - np.log((2 + (x > 0).sum(axis=0)) / 22)))
+    cosines = vectors @ unit(np.array([vectors[2::2].sum(axis=0), vectors[3::2].sum(axis=0)])).T
+    settings = LanguageSettings(centroids_per_language=1, sample_bytes=5000)
+    found = sorted(identify_languages(table(spark, numbered(texts), lang=["a", "b"] * 10), settings).collect())
+    assert [row.lang_pred for row in found] == ["ab"[nearest] for nearest in cosines.argmax(axis=1)]
+    assert [row.score for row in found] == pytest.approx(cosines.max(axis=1), abs=1e-5)
+
+
 def test_held_out_texts_of_any_length_and_script_are_recognised(spark, identifier):
     texts = [prose(200 + n, 200_000 if n == 4 else 4 + 5 * n, SCRIPTS[n % 3]) for n in range(30)]
     found = by_id(identifier.predict(table(spark, numbered([*texts, texts[9].upper().replace(" ", " ### 7 ")]))))
