@@ -12,6 +12,8 @@ import numpy as np
 Weights = dict[str, np.ndarray]
 
 _READING_ORDERS = (slice(None), slice(None, None, -1))
+# Smaller powers lead to subnormal numbers, which processors handle many times more slowly.
+LEAST_EXPONENT = -25
 
 
 def initial_weights(inputs: int, hidden: int, random: np.random.Generator) -> Weights:
@@ -99,7 +101,7 @@ def _states(weights: Weights, inputs: np.ndarray, tapes: tuple[list, list] | Non
 def _pool(weights: Weights, states: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, ...]:
     """The logits, the attention on each step, and the output that each step would give alone."""
     energy = np.where(is_word, weights["attention"] @ states, -np.inf)
-    attention = np.exp(energy - energy.max(axis=0))
+    attention = np.exp(np.maximum(energy - energy.max(axis=0), LEAST_EXPONENT)) * is_word
     attention /= attention.sum(axis=0)
     values = weights["output"] @ states
     return (attention * values).sum(axis=0) + weights["output_bias"], attention, values

@@ -2,32 +2,38 @@
 
 A word enters the network as an embedding of itself and of its characters, so new forms of a known insult are still
 recognised. Attention pools each window into one logit, and a document is as toxic as its worst window. Only documents
-have labels, so training follows the gradient of that worst window (multiple-instance learning).
+have labels, so training pools their windows with a soft maximum, which it sharpens epoch by epoch: at first every
+window learns, and in the end only the worst (multiple-instance learning).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm import recurrent
 from scoreloom.llm.arrays import bounds_of, owners, ranges
-from scoreloom.llm.texts import id_and_text, map_texts, sample_per_label
-from scoreloom.llm.word_vectors import EMBEDDING_SIZE, Embeddings, Spellings
+from scoreloom.llm.texts import id_and_text, map_texts, sample_per_label, within_bytes
+from scoreloom.llm.word_vectors import EMBEDDING_SIZE, DualAveraging, Embeddings, Spellings
 from scoreloom.llm.words import Words
 
 WINDOW_WORDS = 64
 WINDOW_STRIDE = 48
-HIDDEN_UNITS = 8
+HIDDEN_UNITS = 12
 
 _PADDING = -1
 _WINDOWS_AT_ONCE = 1024
-_BATCH_OF_CLASS = (24, 8)
-_NETWORK_RATE, _EMBEDDING_RATE = 0.03, 0.05
+_BATCHES_PER_EPOCH = 40
+_NETWORK_RATE = 0.02
+_CLASS_WEIGHTS = (0.75, 0.25)
+_FINAL_SHARPNESS = 32.0
+# No gradient is taken through windows whose slope is below this share of the steepest in their batch.
+_NEGLIGIBLE_SLOPE = 1e-3
 # Training allows for this share of harmless texts being labelled toxic, so that it does not learn those by heart.
 _LABEL_NOISE = 0.02
 
@@ -69,7 +75,8 @@ def fit_toxicity_model(
     label: str = "toxic",
     sample_documents: int = 1000,
     sample_bytes: int = 3 * 2**20,
-    steps: int = 200,
+    epochs: int = 6,
+    warm_start: bool = True,
     seed: int = 0,
     key: str = "doc_id",
     text: str = "text",
@@ -77,22 +84,25 @@ def fit_toxicity_model(
     """Train on the documents whose ``label`` in ``labels`` is 0 or 1; other labels and unlabelled rows are ignored.
 
     The network is fitted in one process on a bounded sample of whole texts: per class, at most ``sample_documents``
-    that together have at most ``sample_bytes``. Copies of a text count once. The sample and the ``steps`` of descent
-    follow from the ids and the ``seed`` alone. If only one class has words to learn from, every text with words gets
-    that class as its score, and 0 if neither has.
+    that together have at most ``sample_bytes``. Copies of a text count once. The sample and its order in each of the
+    ``epochs`` follow from the ids and the ``seed`` alone. If only one class has words to learn from, every text with
+    words gets that class as its score, and 0 if neither has.
+
+    From random embeddings, the network needs a few hundred toxic examples. A ``warm_start`` from the word counts of
+    the two classes lets it do with a few dozen.
     """
     texts = id_and_text(docs, key, text)
     marks = labels.select(F.col(key).cast("bigint").alias("doc_id"), F.col(label).try_cast("double").alias("label"))
     drawn = sample_per_label(texts, marks.where("label IN (0, 1)").join(texts, "doc_id", "left_semi"), sample_documents)
-    size = F.octet_length("text")
-    distinct = drawn.where(size <= sample_bytes).groupBy("label", "text").agg(F.min("draw").alias("draw"))
-    sized = distinct.withColumn("bytes_so_far", F.sum(size).over(Window.partitionBy("label").orderBy("draw")))
-    sample = sized.where(F.col("bytes_so_far") <= sample_bytes).toArrow()
+    sample = within_bytes(drawn.groupBy("label", "text").agg(F.min("draw").alias("draw")), sample_bytes).toArrow()
     sample = sample.sort_by([(name, "ascending") for name in ("label", "draw", "text")])
-    return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), steps, np.random.default_rng(seed))
+    random = np.random.default_rng(seed)
+    return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), epochs, warm_start, random)
 
 
-def train(texts: pa.Array, classes: np.ndarray, steps: int, random: np.random.Generator) -> ToxicityModel:
+def train(
+    texts: pa.Array, classes: np.ndarray, epochs: int, warm_start: bool, random: np.random.Generator
+) -> ToxicityModel:
     """Fit the network and its embeddings to texts of the classes 0 and 1 by mini-batch descent on the log loss."""
     words = Words.without_punctuation(texts)
     spellings, codes = Spellings.of_distinct(words)
@@ -104,29 +114,57 @@ def train(texts: pa.Array, classes: np.ndarray, steps: int, random: np.random.Ge
     uses = np.zeros((2, len(spellings.whole)))
     for own, first, end in zip(classes.astype(int), words.bounds, words.bounds[1:]):
         uses[own, codes[first:end]] += 1
-    embeddings = Embeddings.initial(spellings, uses, random)
+    embeddings = Embeddings.initial(spellings, uses, warm_start, random)
     spellings, first_window = embeddings.number(spellings), bounds_of(counts)
     weights = recurrent.initial_weights(2 * EMBEDDING_SIZE, HIDDEN_UNITS, random)
-    optimiser, targets = recurrent.Adam(weights), np.repeat(np.float32([0, 1]), _BATCH_OF_CLASS)
-
-    for pace in np.linspace(1, 0.1, steps).tolist():
-        batch = np.concatenate([random.choice(own, size) for own, size in zip(members, _BATCH_OF_CLASS)])
-        candidates, bounds = windows[ranges(first_window[batch], counts[batch])], bounds_of(counts[batch])
-        used, renumbered = _compact(spellings, candidates)
-        logits = _logits(weights, embeddings.vectors(used), renumbered)
-        worst = [first + logits[first:end].argmax() for first, end in zip(bounds, bounds[1:])]
-
-        used, renumbered = _compact(spellings, candidates[worst])
-        logits, backward = recurrent.logits_and_backward(weights, *_inputs(embeddings.vectors(used), renumbered))
-        scores = recurrent.sigmoid(logits)
-        truly_toxic = targets * scores / (scores + _LABEL_NOISE * (1 - scores))
-        gradients, d_inputs = backward((scores - truly_toxic) / len(batch))
-        optimiser.step(gradients, pace * _NETWORK_RATE)
-        d_vectors = [np.bincount(renumbered.T.ravel() + 1, own.ravel())[1:] for own in d_inputs.transpose(1, 0, 2)]
-        embeddings.descend(used, pace * _EMBEDDING_RATE * np.float32(d_vectors))
+    of_network, of_embeddings = recurrent.Adam(weights), DualAveraging(embeddings.table)
+
+    for read, by_class in _batches(members, epochs, random):
+        batch, sizes = np.concatenate(by_class), list(map(len, by_class))
+        used, renumbered = _compact(spellings, windows[ranges(first_window[batch], counts[batch])])
+        vectors, sharpness = embeddings.vectors(used), _FINAL_SHARPNESS ** (read / epochs)
+        pooled, shares = _soft_maximum(_logits(weights, vectors, renumbered), counts[batch], sharpness)
+        scores = recurrent.sigmoid(pooled)
+        truly_toxic = classes[batch] * scores / (scores + _LABEL_NOISE * (1 - scores))
+        slopes = (scores - truly_toxic) * np.divide(_CLASS_WEIGHTS, sizes).repeat(sizes)
+        gradients, d_vectors = _gradients(weights, vectors, renumbered, slopes.repeat(counts[batch]) * shares)
+        of_network.step(gradients, _NETWORK_RATE * (1 - 0.9 * read / epochs))
+        of_embeddings.step(embeddings.gradient(used, d_vectors), read)
     return ToxicityModel(embeddings, weights)
 
 
+def _batches(members: list[np.ndarray], epochs: int, random: np.random.Generator) -> Iterator[tuple[float, tuple]]:
+    """Each batch's texts by class, with the epochs read after it. A very small class is repeated to be in them all."""
+    for epoch in range(epochs):
+        shuffled = (np.resize(random.permutation(own), max(len(own), _BATCHES_PER_EPOCH)) for own in members)
+        for number, by_class in enumerate(zip(*(np.array_split(own, _BATCHES_PER_EPOCH) for own in shuffled)), 1):
+            yield epoch + number / _BATCHES_PER_EPOCH, by_class
+
+
+def _gradients(
+    weights: recurrent.Weights, vectors: np.ndarray, windows: np.ndarray, slopes: np.ndarray
+) -> tuple[recurrent.Weights, np.ndarray]:
+    """The gradients in the weights and in the words' vectors, given a loss's ``slopes`` in the windows' logits."""
+    steep = np.flatnonzero(np.abs(slopes) >= _NEGLIGIBLE_SLOPE * np.abs(slopes).max())
+    gradients, d_vectors = dict.fromkeys(weights, 0), np.zeros(vectors.shape)
+    for part in np.split(steep, range(_WINDOWS_AT_ONCE, len(steep), _WINDOWS_AT_ONCE)):
+        _, backward = recurrent.logits_and_backward(weights, *_inputs(vectors, windows[part]))
+        d_weights, d_inputs = backward(slopes[part].astype(np.float32))
+        gradients = {name: total + d_weights[name] for name, total in gradients.items()}
+        for total, own in zip(d_vectors, d_inputs.transpose(1, 0, 2)):
+            total += np.bincount(windows[part].T.ravel() + 1, own.ravel(), len(total) + 1)[1:]
+    return gradients, d_vectors
+
+
+def _soft_maximum(logits: np.ndarray, counts: np.ndarray, sharpness: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each text a value between the mean and the maximum of its windows' logits, and its slope in each of them."""
+    starts = bounds_of(counts)[:-1]
+    highest = np.maximum.reduceat(logits, starts)
+    terms = np.exp(np.maximum(sharpness * (logits - highest.repeat(counts)), recurrent.LEAST_EXPONENT))
+    totals = np.add.reduceat(terms, starts)
+    return highest + np.log(totals / counts) / sharpness, terms / totals.repeat(counts)
+
+
 def cut_windows(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Overlapping windows that cover all words of each text, the last one padded, and how many each text has."""
     lengths = np.diff(bounds)

@@ -8,14 +8,18 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from scoreloom.llm.arrays import bounds_of, owners, ranges
+from scoreloom.llm.arrays import bounds_of, ranges
 from scoreloom.llm.words import Words
 
 GRAM_BYTES = (4, 6, 8)
-EMBEDDING_SIZE = 4
+EMBEDDING_SIZE = 6
 MIN_USES = 3
 
 _PRIOR_USES = 4
+_INITIAL_SPREAD = 0.02
+_RATE = 0.04
+# An embedding leaves its start once its summed gradient is this many standard errors away from 0.
+_EVIDENCE = 1.2
 
 
 class Spellings(NamedTuple):
@@ -53,21 +57,23 @@ class Embeddings:
     table: np.ndarray
 
     @classmethod
-    def initial(cls, spellings: Spellings, uses: np.ndarray, random: np.random.Generator) -> Embeddings:
-        """Embeddings for the features that recur, given how many documents of class 0 and 1 use each word (2 x words).
+    def initial(
+        cls, spellings: Spellings, uses: np.ndarray, warm_start: bool, random: np.random.Generator
+    ) -> Embeddings:
+        """Random embeddings for the features that recur, given how many documents of class 0 and 1 use each word.
 
-        The first dimension starts at the log-count ratio of the classes (Wang and Manning, 2012) if that is too high
-        to be chance among so many features. With few examples, descent alone would memorise rare words instead.
+        With ``warm_start``, the first dimension also gets the log-count ratio of the classes (Wang and Manning, 2012)
+        if that is too high to be chance among so many features.
         """
         codes, features = pd.factorize(np.concatenate([spellings.whole, spellings.grams]), size_hint=2**16)
         counts = np.array([np.bincount(codes, np.append(own, np.repeat(own, spellings.sizes))) for own in uses])
         recurs = counts.sum(axis=0) >= MIN_USES
-        counts, shares = counts[:, recurs], uses.sum(axis=1, keepdims=True) / uses.sum()
-        surprise = (counts * np.log(counts.clip(1e-9) / (shares * counts.sum(axis=0)))).sum(axis=0)
-        negative, positive = np.log(counts / shares + _PRIOR_USES)
-
-        table = random.normal(0, 0.01, (EMBEDDING_SIZE, counts.shape[1]))
-        table[0] = np.where(surprise > np.log1p(counts.shape[1]), (positive - negative).clip(0), 0)
+        table = random.normal(0, _INITIAL_SPREAD, (EMBEDDING_SIZE, recurs.sum()))
+        if warm_start:
+            counts, shares = counts[:, recurs], uses.sum(axis=1, keepdims=True) / uses.sum()
+            surprise = (counts * np.log(counts.clip(1e-9) / (shares * counts.sum(axis=0)))).sum(axis=0)
+            negative, positive = np.log(counts / shares + _PRIOR_USES)
+            table[0] += np.where(surprise > np.log1p(counts.shape[1]), (positive - negative).clip(0), 0)
         return cls(pd.Index(features[recurs]), np.pad(table, ((0, 0), (0, 1))).astype(np.float32))
 
     def number(self, spellings: Spellings) -> Spellings:
@@ -76,16 +82,33 @@ class Embeddings:
         return Spellings(whole, grams, spellings.sizes)
 
     def vectors(self, numbered: Spellings) -> np.ndarray:
-        """A column for each word: its own embedding, above the maximum of those of its n-grams."""
-        starts = bounds_of(numbered.sizes)[:-1]
-        pooled = [np.maximum.reduceat(row.take(numbered.grams), starts) for row in self.table]
-        return np.concatenate([self.table[:, numbered.whole], pooled])
-
-    def descend(self, numbered: Spellings, steps: np.ndarray) -> None:
-        """Subtract ``steps`` from the :meth:`vectors` of these words, through the embeddings that made them."""
-        word, pooled = owners(numbered.sizes), self.vectors(numbered)[EMBEDDING_SIZE:]
-        for row, highest, of_word, of_grams in zip(self.table, pooled, steps, steps[EMBEDDING_SIZE:]):
-            won = row[numbered.grams] == highest[word]
-            np.subtract.at(row, numbered.grams[won], (of_grams / np.bincount(word[won]))[word[won]].astype(row.dtype))
-            np.subtract.at(row, numbered.whole, of_word)
-        self.table[:, -1] = 0
+        """A column for each word: its own embedding, above the scaled sum of those of its n-grams."""
+        sums = np.add.reduceat(self.table.take(numbered.grams, axis=1), bounds_of(numbered.sizes)[:-1], axis=1)
+        return np.concatenate([self.table[:, numbered.whole], sums / np.sqrt(numbered.sizes, dtype=np.float32)])
+
+    def gradient(self, numbered: Spellings, d_vectors: np.ndarray) -> np.ndarray:
+        """The gradient in the table, given that in the :meth:`vectors` of these words."""
+        of_grams = (d_vectors[EMBEDDING_SIZE:] / np.sqrt(numbered.sizes)).repeat(numbered.sizes, axis=1)
+        columns, slopes = np.append(numbered.whole, numbered.grams), np.hstack([d_vectors[:EMBEDDING_SIZE], of_grams])
+        known = columns >= 0
+        return np.float32([np.bincount(columns[known], row[known], self.table.shape[1]) for row in slopes])
+
+
+class DualAveraging:
+    """Adaptive dual averaging with an L1 penalty (Xiao, 2010; Duchi et al., 2011). It changes the table in place.
+
+    Most words are rare, and plain descent would learn the training texts by heart from those. Here an embedding only
+    moves by what its summed gradient has beyond chance, which takes many documents that pull the same way.
+    """
+
+    def __init__(self, table: np.ndarray):
+        self._table, self._start = table, table.copy()
+        self._sums, self._squares = np.zeros_like(table), np.full(table.shape[1], 1e-20, table.dtype)
+
+    def step(self, gradient: np.ndarray, epochs: float) -> None:
+        """Take in a gradient. Reading a text again is no new evidence, so the penalty grows with the ``epochs``."""
+        self._sums += gradient
+        self._squares += np.square(gradient).sum(axis=0)
+        scores = self._sums / np.sqrt(self._squares)
+        kept = 1 - _EVIDENCE * max(epochs, 1) ** 0.5 / np.linalg.norm(scores, axis=0).clip(1e-6)
+        self._table[:] = self._start - _RATE * scores * kept.clip(0)

@@ -1,9 +1,14 @@
+import math
+import zlib
+
 import numpy as np
 import pytest
 
 from scoreloom.llm import recurrent
 from scoreloom.llm.toxicity import WINDOW_WORDS, cut_windows, fit_toxicity_model
+from tests import brute
 from tests.llm.corpus import by_id, numbered, prose, table, with_odd_rows
+from tests.tables import read
 
 # Made-up insults: a stem with many endings.
 INSULTS = [f"grobz{first}{second}" for first in "aeiou" for second in "lmnrs"]
@@ -34,6 +39,43 @@ def test_gradients_equal_finite_differences():
         assert change == pytest.approx((gradient * step).sum(), rel=1e-3)
 
 
+def test_the_forward_pass_equals_a_network_written_unit_by_unit():
+    def read_in_order(side, words):
+        state, states = [0.0, 0.0], []
+        for word in words:
+            driven = [math.sumprod(row, word) + own[0] for row, own in zip(weights["input"][side], biases[side])]
+            recalled = [math.sumprod(row, state) for row in weights["recurrent"][side]]
+            gates = [1 / (1 + math.exp(-driven[unit] - recalled[unit])) for unit in range(4)]
+            new = [math.tanh(driven[4 + unit] + gates[2 + unit] * recalled[4 + unit]) for unit in range(2)]
+            states.append(state := [(1 - gates[unit]) * state[unit] + gates[unit] * new[unit] for unit in range(2)])
+        return states
+
+    random = np.random.default_rng(1)
+    weights = {name: random.normal(size=own.shape) for name, own in recurrent.initial_weights(3, 2, random).items()}
+    words, biases = random.normal(size=(6, 3)), weights["bias"]
+    states = [ahead + back for ahead, back in zip(read_in_order(0, words), read_in_order(1, words[::-1])[::-1])][:4]
+    attention = [math.exp(math.sumprod(weights["attention"], state)) for state in states]
+    pooled = np.average([math.sumprod(weights["output"], state) for state in states], weights=attention)
+    found = recurrent.window_logits(weights, words[:, :, None], np.arange(6)[:, None] < 4)
+    assert found == pytest.approx(pooled + weights["output_bias"])
+
+
+def test_classes_that_differ_in_nothing_but_the_order_of_two_words(spark):
+    texts = [f"{prose(n // 2, 4)} {['you grobz', 'grobz you'][n % 2]} {prose(5000 + n // 2, 4)}" for n in range(1000)]
+    docs = table(spark, numbered(texts))
+    scored = by_id(fit_toxicity_model(docs, labels(spark, [0, 1] * 400)).score(docs))
+    assert np.mean([scored[n].predicted == n % 2 for n in range(800, 1000)]) > 0.97
+
+
+def test_the_network_learns_from_random_embeddings(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    docs, marks = spark.read.parquet(f"{folder}/documents.parquet"), read(folder, "labels")[["doc_id", "toxic"]]
+    held_out = marks.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 0)
+    model = fit_toxicity_model(docs, spark.createDataFrame(marks[~held_out]), warm_start=False)
+    test = model.score(docs.join(spark.createDataFrame(marks[held_out]), "doc_id")).toPandas().merge(marks)
+    assert brute.roc_auc(test.toxic, test.score) > 0.9
+
+
 def test_windows_overlap_and_cover_every_word_of_their_own_text():
     windows, counts = cut_windows(np.arange(330), np.array([0, 0, 1, 65, 130, 330]))
     assert counts.tolist() == [0, 1, 1, 2, 4] and windows.shape == (8, WINDOW_WORDS)
