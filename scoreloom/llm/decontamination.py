@@ -3,24 +3,35 @@
 An item that may have ``k`` word edits is cut into ``k + 1`` pieces. By the pigeonhole principle, one of them is intact
 in any occurrence. So only the neighbourhood of exact piece hits has to be verified, which the bit-parallel edit
 distance of Myers (1999) does. No occurrence within the budget is missed.
+
+Any ``k + 1`` disjoint pieces will do, so an item's are moved away from phrases that many items share, such as the stem
+of a question. And a neighbourhood that lacks more than ``k`` of the item's words is dismissed before it is verified.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
-from functools import reduce
+from functools import cache, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.llm.arrays import bounds_of, owners, ranges
 from scoreloom.llm.storage import stored
 from scoreloom.llm.texts import id_and_text, map_texts
-from scoreloom.llm.words import PhraseIndex, Words
-
+from scoreloom.llm.words import PhraseIndex, Words, phrase_hashes
+
+# A piece that occurs more often than this among the items is a stock phrase.
+_MAX_USES = 4
+_LONGEST_STOCK_PHRASE = 12
+_PIECES_CHOSEN_TOGETHER = 16
+_WORD_CLASSES = 256
+_WINDOWS_AT_ONCE = 4096
 _MATCHES = "doc_id bigint, matches array<struct<item_id: bigint, edits: int, start: bigint, end: bigint>>"
 
 
@@ -72,15 +83,21 @@ class ItemMatcher:
     """The pieces of a block of benchmark items, ready to be looked for."""
 
     def __init__(self, item_ids: Sequence[int], texts: pa.Array, error_rate: float):
-        self._item_ids, self._items = item_ids, Words.without_punctuation(texts).by_text()
+        @cache
+        def uses(length: int) -> np.ndarray:
+            _, phrase, counts = np.unique(phrase_hashes(words.hashes, length), return_inverse=True, return_counts=True)
+            return counts.astype(np.float32)[phrase]
+
+        words = Words.without_punctuation(texts)
+        self._item_ids, self._items = item_ids, words.by_text()
+        self._word_classes, self._first_words = (words.hashes % _WORD_CLASSES).astype(np.uint8), words.bounds
         self._lengths = np.array([len(item) for item in self._items], np.int64)
         self._budgets = np.array([int(Fraction(str(error_rate)) * len(item)) for item in self._items], np.int64)
         pieces, origins = [], []
         for number in np.flatnonzero(self._lengths):
-            count = self._budgets[number] + 1
-            cuts = np.arange(count + 1) * self._lengths[number] // count
-            pieces.extend(np.split(self._items[number], cuts[1:-1]))
-            origins.extend((number, offset) for offset in cuts[:-1])
+            spans = choose_pieces(words.bounds[number], self._lengths[number], self._budgets[number] + 1, uses)
+            pieces.extend(self._items[number][start:end] for start, end in spans)
+            origins.extend((number, start) for start, _ in spans)
         self._index = PhraseIndex(pieces)
         self._item_of_piece, self._offset_of_piece = np.array(origins, np.int64).reshape(-1, 2).T
 
@@ -110,7 +127,48 @@ class ItemMatcher:
         text, item, first, last = text[order], item[order], first[order], last[order]
         opens = np.ones(len(text), bool)
         opens[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (first[1:] > last[:-1])
-        return zip(text[opens].tolist(), item[opens].tolist(), first[opens].tolist(), last[np.roll(opens, -1)].tolist())
+        windows = np.array([text[opens], item[opens], first[opens], last[np.roll(opens, -1)]])
+        for start in range(0, windows.shape[1], _WINDOWS_AT_ONCE):
+            some = windows[:, start : start + _WINDOWS_AT_ONCE]
+            yield from some[:, self._have_enough_words(words, *some[1:])].T.tolist()
+
+    def _have_enough_words(self, words: Words, item: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Each word of an item that a window lacks takes an edit. Telling words only by class can just miss some."""
+        is_present, lengths = np.zeros((len(item), _WORD_CLASSES), bool), self._lengths[item]
+        is_present[owners(last - first), words.hashes[ranges(first, last - first)] % _WORD_CLASSES] = True
+        is_lacking = ~is_present[owners(lengths), self._word_classes[ranges(self._first_words[item], lengths)]]
+        return np.add.reduceat(is_lacking, bounds_of(lengths)[:-1], dtype=np.int64) <= self._budgets[item]
+
+
+def choose_pieces(first: int, length: int, count: int, uses: Callable[[int], np.ndarray]) -> list[tuple[int, int]]:
+    """The start and end of ``count`` disjoint pieces of an item: equally long, unless that gives a stock phrase.
+
+    ``uses(n)`` tells for each word of all items how often the ``n`` words from there occur; this item begins at
+    ``first``. Then the pieces with the fewest uses are found by dynamic programming. A shorter piece counts for more,
+    because it also turns up by chance more often.
+    """
+    even, usual = list(pairwise((np.arange(count + 1) * length // count).tolist())), length // count
+    if usual > _LONGEST_STOCK_PHRASE or all(uses(end - start)[first + start] <= _MAX_USES for start, end in even):
+        return even
+    if count > _PIECES_CHOSEN_TOGETHER:
+        middle = even[count // 2][0]
+        later = choose_pieces(first + middle, length - middle, count - count // 2, uses)
+        return choose_pieces(first, middle, count // 2, uses) + [(middle + start, middle + end) for start, end in later]
+    sizes = range(max(1, usual - 2), min(length, usual + 4) + 1)
+    costs = {size: uses(size)[first : first + length - size + 1] * 8.0 ** max(usual - size, 0) for size in sizes}
+    least, tables = np.zeros(length + 1), []
+    for _ in range(count):
+        # By the size and the end of one more piece, the least cost of it and all before it.
+        tables.append(np.full((len(sizes), length + 1), np.inf))
+        for size, by_start in costs.items():
+            tables[-1][size - sizes.start, size:] = least[:-size] + by_start
+        least = np.minimum.accumulate(tables[-1].min(axis=0))
+    pieces, start = [], length
+    for table in reversed(tables):
+        row, end = divmod(int(table[:, : start + 1].argmin()), start + 1)
+        start = end - sizes[row]
+        pieces.insert(0, (start, end))
+    return pieces
 
 
 def closest_ending(pattern: Sequence[int], sequence: Sequence[int]) -> tuple[int, int]:

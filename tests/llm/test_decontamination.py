@@ -1,8 +1,12 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from scoreloom.llm.decontamination import ItemMatcher, closest_ending, find_contamination
+from scoreloom.llm import decontamination
+from scoreloom.llm.decontamination import ItemMatcher, choose_pieces, closest_ending, find_contamination
+from scoreloom.llm.words import Words
 from tests.llm.corpus import edited, numbered, prose, table, with_odd_rows
 
 
@@ -40,6 +44,25 @@ def test_pieces_lose_no_match_within_the_budget():
             assert distances_by_end(items[match["item_id"]], passage, start_anywhere=False)[-1] == match["edits"]
 
 
+def test_chosen_pieces_are_disjoint_and_as_many_as_asked_for():
+    random = np.random.default_rng(2)
+    for length in [*range(1, 30), 3000]:
+        count = int(random.integers(1, length + 1))
+        ends = np.array(choose_pieces(5, length, count, lambda _: random.integers(1, 50, 3005)))
+        assert len(ends) == count and (np.diff(ends) > 0).all() and (np.diff([0, *ends.ravel(), length]) >= 0).all()
+
+
+def test_a_stem_that_all_items_share_starts_no_verification(monkeypatch):
+    items = [f"Which of the following is {prose(n, 15)}?" for n in range(2000)]
+    matcher, verify = ItemMatcher(range(2000), pa.array(items), error_rate=0.2), Mock(wraps=closest_ending)
+    monkeypatch.setattr(decontamination, "closest_ending", verify)
+    stem_only, half_an_item = f"which of the following is {prose(1, 400, 'bb')}", " ".join(items[3].split()[:12])
+    assert not len(matcher._index.find(Words.without_punctuation(pa.array([stem_only])))[0])
+    assert matcher.match(pa.array([stem_only, half_an_item])) == [[], []] and not verify.called
+    (found,) = matcher.match(pa.array([edited(items[7], [6, 10, 14, 18])]))
+    assert [(match["item_id"], match["edits"]) for match in found] == [(7, 4)]
+
+
 @pytest.mark.parametrize("block_bytes", [10**6, 150])
 def test_items_are_found_up_to_their_budget_whatever_the_case_and_punctuation(spark, block_bytes):
     first, second, long = prose(1, 20), prose(2, 30, "bb"), prose(3, 200_000)
