@@ -5,6 +5,7 @@
 3. Representatives that share a band are compared by their sketches. Those that may reach the threshold form
    neighbourhoods.
 4. Only the texts in a neighbourhood are brought together, once, and their links are confirmed on the full sets.
+   An exact bound on the difference of two sets first dismisses the pairs that lie a little below the threshold.
 """
 
 from __future__ import annotations
@@ -106,14 +107,24 @@ def _sketch_test(threshold: float, members: pa.Table) -> Callable[[np.ndarray, n
 def _set_test(threshold: float, width: int, members: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     may_be_similar, least = _sketch_test(threshold, members), Fraction(str(threshold))
     sets = [own for chunk in chunks(members.to_batches()) for own in sketches.shingle_sets(chunk["text"], width)]
+    sizes, maps = np.array(list(map(len, sets))), sketches.parity_maps(sets)
+
+    def differ_little(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        differing = np.bitwise_count(maps[left] ^ maps[right]).sum(axis=1)
+        return differing * (1 + threshold) <= (sizes[left] + sizes[right]) * (1 - threshold + 1e-9)
 
     def is_link(left: np.ndarray, right: np.ndarray) -> bool:
-        shared = len(left) and int(np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right))
+        shared = _shared_members(left, right)
         return shared > 0 and least.denominator * shared >= least.numerator * (len(left) + len(right) - shared)
 
     def are_similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         passed = may_be_similar(left, right)
+        passed[passed] = differ_little(left[passed], right[passed])
         passed[passed] = [is_link(sets[a], sets[b]) for a, b in zip(left[passed].tolist(), right[passed].tolist())]
         return passed
 
     return are_similar
+
+
+def _shared_members(left: np.ndarray, right: np.ndarray) -> int:
+    return len(left) and int(np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right))

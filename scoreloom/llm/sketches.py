@@ -8,7 +8,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
-from scoreloom.llm.arrays import GOLDEN, bounds_of, mix
+from scoreloom.llm.arrays import GOLDEN, bounds_of, mix, owners
 from scoreloom.llm.words import Words, phrase_hashes
 
 SAMPLES = 512
@@ -19,6 +19,7 @@ MISS_PROBABILITY = 1e-6
 
 _MAX_BANDS = 48
 _MARGIN_DEVIATIONS = 5.5
+_PARITY_BITS_PER_MEMBER = 4
 _SEEDS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64) * GOLDEN)
 _MULTIPLIERS = _SEEDS.astype(np.uint32) | 1
 
@@ -78,6 +79,18 @@ def estimated_similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return 1 + SKETCH_BITS / (4 * SAMPLES) * np.log(np.maximum(1 - 2 * odd_bits / SKETCH_BITS, 1e-9))
 
 
+def parity_maps(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """Let every member of a whole set flip one bit. Two sets differ in at least as many members as their maps in bits.
+
+    The maps are wide enough for the average set that this bound is nearly the exact number for similar sets.
+    """
+    sizes = np.array([len(members) for members in sets])
+    width, members = 1 + int(_PARITY_BITS_PER_MEMBER * sizes.mean()) // 64, np.concatenate(sets)
+    maps, cells = np.zeros((len(sets), width), np.uint64), (members >> 6) % width
+    np.bitwise_xor.at(maps.ravel(), owners(sizes) * width + cells.astype(np.int64), np.uint64(1) << (members & 63))
+    return maps
+
+
 def lowest_estimate(similarity: float) -> float:
     """An estimate that a pair of this similarity falls below less than once in a million times."""
     differing = 2 * SAMPLES * (1 - similarity)
