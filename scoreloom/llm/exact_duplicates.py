@@ -28,7 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.llm.storage import create_file, new_folder, open_file, stored, unique_path
+from scoreloom.llm.storage import create_file, new_folder, open_file, qualified, stored, unique_path
 from scoreloom.llm.texts import Batches, chunks, id_and_text, map_batches, map_texts
 from scoreloom.runtime import collect_at_most, shuffle_partitions, small_frame
 
@@ -117,7 +117,7 @@ class HashIndex:
         just_split = [(n,) for n, bucket in enumerate(directory.buckets) if bucket.file and bucket not in old]
         work = arrivals.unionByName(small_frame(spark, just_split, "owner int"), allowMissingColumns=True)
         by_owner = work.repartitionById(2**depth, "owner").sortWithinPartitions("owner", "key")
-        merge = partial(_merge_ranges, shared, self.folder, self.bucket_bytes)
+        merge = partial(_merge_ranges, shared, qualified(self.spark, self.folder), self.bucket_bytes)
         written = _collect_buckets(stored(map_batches(by_owner, merge, _BUCKETS)))
 
         replaced = {directory.number_of(bucket.span().start) for bucket in written}

@@ -18,6 +18,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return unique_path(shared_folder(spark), purpose)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host under which Spark finds it. Without those, a task would take it for local."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
+
+
 def unique_path(folder: str, stem: str, suffix: str = "") -> str:
     """A path that no other run or task attempt writes to, so that a lost attempt cannot spoil a finished file."""
     return f"{folder}/{stem}-{uuid.uuid4().hex}{suffix}"

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreloom.llm.arrays import as_binary
-from scoreloom.llm.storage import create_file, open_file, stored, unique_path
+from scoreloom.llm.storage import create_file, open_file, qualified, stored, unique_path
 from scoreloom.llm.texts import Batches, id_and_text, map_batches
 from scoreloom.llm.tokens import encode_documents, encoder_of, share_tokenizer
 
@@ -48,7 +48,7 @@ def write_token_files(
     a repeated row is written again, and an empty table gives no files. The texts are shuffled once, by range; there
     is a file for each shuffle partition.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    definition, folder = share_tokenizer(docs.sparkSession, tokenizer_path), qualified(docs.sparkSession, folder)
 
     def write(batches: Batches) -> Iterator[dict]:
         first = next(batches, None)
@@ -72,6 +72,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     The ids, end id included, are little-endian unsigned 32-bit integers. Each file is streamed by a task of its own.
     """
+    folder = qualified(spark, folder)
 
     def read(batches: Batches) -> Iterator[dict]:
         for row in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
