@@ -14,7 +14,7 @@ from scoreloom.llm.kneser_ney import fit_trigram_model
 from scoreloom.llm.language import identify_languages
 from scoreloom.llm.licenses import scan_licenses
 from scoreloom.llm.near_duplicates import near_duplicates
-from scoreloom.llm.packing import pack_pieces
+from scoreloom.llm.packing import assemble_sequences, pack_pieces
 from scoreloom.llm.quality import classify_quality
 from scoreloom.llm.selection import with_ids
 from scoreloom.llm.storage import new_folder
@@ -101,10 +101,15 @@ def packed_sequences(spark: SparkSession, data: Data, tokenizer_dir: str | None
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes in sequences of 4,096 tokens, with a checksum of its ids."""
-    pieces = token_pieces(docs, _tokenizer(tokenizer_dir, "word_bpe_49k.json"), end_id=1, max_tokens=SEQUENCE_TOKENS)
+    pieces = _pieces(docs, tokenizer_dir)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_sequences(docs: DataFrame, plan: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences of a :func:`packing_plan`, filled with their token ids."""
+    return assemble_sequences(plan, _pieces(docs, tokenizer_dir))
+
+
 JOBS = (
     quality_by_perplexity,
     toxicity_scores,
@@ -123,6 +128,10 @@ def _texts(spark: SparkSession, data: Data, table: str) -> DataFrame:
     return spread(load(spark, data, table))
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return token_pieces(docs, _tokenizer(tokenizer_dir, "word_bpe_49k.json"), end_id=1, max_tokens=SEQUENCE_TOKENS)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
 
