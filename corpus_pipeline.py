@@ -2,6 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
 return rows of ``docs`` unchanged, extra columns included. Rows without a ``doc_id`` go, and an empty table stays empty.
+A null text is an empty one, and texts are read whole however long they are.
 """
 
 from __future__ import annotations
@@ -14,35 +15,53 @@ from scoreloom.llm.decontamination import find_contamination
 from scoreloom.llm.exact_duplicates import exact_duplicates
 from scoreloom.llm.language import identify_languages
 from scoreloom.llm.near_duplicates import near_duplicates
-from scoreloom.llm.queries import packing_plan
+from scoreloom.llm.queries import packing_plan, training_sequences
 from scoreloom.llm.selection import one_row_per_id, without_ids
 from scoreloom.llm.storage import new_folder, stored
-from scoreloom.runtime import build_session, spread
+from scoreloom.runtime import build_session, log, spread
 from scoreloom.sources.tables import load
 
 
 def drop_rejected_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the rows that have a ``lang``, and drop texts that are near none or have no letter."""
+    """Learn the languages from the rows that have a ``lang``, and drop texts that are near none or have no letter.
+
+    Repeated rows stay or go together. If no row has a ``lang``, nothing can be judged, and all stay with a warning.
+    """
+    if "lang" not in docs.columns or docs.where("doc_id IS NOT NULL AND lang IS NOT NULL").isEmpty():
+        log.warning("No document has a lang to learn from, so none is dropped for its language.")
+        return docs.where("doc_id IS NOT NULL")
     return without_ids(docs, identify_languages(spread(docs)).where("rejected"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in the case of A to Z, keep one row: the one with the largest id."""
+    """Of texts that differ at most in the case of A to Z, keep one row: the one with the largest id.
+
+    Empty texts are copies of each other, and of a repeated row one stays.
+    """
     return one_row_per_id(without_ids(docs, exact_duplicates(docs).where("NOT kept")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group that a similarity of 0.8 in five-word shingles links, keep the document with the smallest id."""
+    """Of each group that a similarity of 0.8 in five-word shingles links, keep the document with the smallest id.
+
+    Texts without words are linked with nothing and stay. Repeated rows stay or go together.
+    """
     return without_ids(docs, near_duplicates(spread(docs), threshold=0.8).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``, even a lightly edited one."""
+    """Drop the documents that hold an item of the table ``benchmark``, even a lightly edited one.
+
+    Texts without words hold no item and stay. Repeated rows stay or go together.
+    """
     return without_ids(docs, find_contamination(spread(docs), load(spark, sf_dir, "benchmark")).where("contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place their pieces in sequences of 4,096 tokens."""
+    """Tokenise the documents and place their pieces in sequences of 4,096 tokens.
+
+    An empty text is one piece that holds the end id. A repeated row is placed each time, and ties go by id.
+    """
     return packing_plan(spread(docs))
 
 
@@ -59,11 +78,13 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to the table ``documents`` and return the last one's result.
 
     Each result is written as Parquet under its stage's name and read again, so a lost executor costs part of one
-    stage at most. ``output_dir`` defaults to a new folder under ``spark.checkpoint.dir``.
+    stage at most. The table ``sequences`` then gets the token ids of the packed sequences. ``output_dir`` defaults to a
+    new folder under ``spark.checkpoint.dir``.
     """
     folder, docs = output_dir or new_folder(spark, "corpus"), load(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        kept, docs = docs, stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
+    stored(training_sequences(spread(kept), docs), f"{folder}/sequences")
     return docs
 
 
