@@ -46,8 +46,8 @@ STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Local TCP often adds a 40 ms delay to a short Python task, and iterative fits run thousands of those. On a cluster
-# this setting also needs a short spark.python.unix.domain.socket.dir, so it is left to the operator there.
+# Local TCP often adds a 40 ms delay to a short Python task. On a cluster this setting also needs a short
+# spark.python.unix.domain.socket.dir, so it is left to the operator there. Iterative fits avoid the delay either way.
 LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true", "spark.sql.shuffle.partitions": "8"}
 
 MAX_BROADCAST_ROWS = 200_000
