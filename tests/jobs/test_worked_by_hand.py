@@ -18,7 +18,20 @@ TYPES = {
     "submission_template": schemas.TEMPLATE_TYPES,
     "outside_scores": schemas.SCORE_TYPES,
     "mushrooms": dict.fromkeys(("edibility", *schemas.MUSHROOM_TRAITS), "string"),
-    "sensor_windows": {"split_name": "string", "activity": "int", "device_guess": "int"},
+    "loan_requests": schemas.REQUEST_TYPES,
+    "students": {**dict.fromkeys(schemas.STUDY_MEASURES, "double"), "uns": "int"},
+    "shape_points": {"shape": "string", "x1": "double", "x2": "double", "class_label": "int"},
+    "lineitem": {
+        **dict.fromkeys(("l_orderkey", "l_suppkey", "l_partkey"), "bigint"),
+        **dict.fromkeys(("l_quantity", "l_extendedprice"), "double"),
+    },
+    "sensor_windows": {
+        "split_name": "string",
+        "subject_id": "bigint",
+        "activity": "int",
+        "device_guess": "int",
+        "features": "array<double>",
+    },
 }
 
 
@@ -241,3 +254,220 @@ def test_exploring_the_approvals(given, rows_of):
         ("annual_income|loan_amount", "49|0", 2),
     }
     assert len(report) == 24 * 24 + 6
+
+
+def test_derived_features_follow_iso_weeks_and_are_null_where_undefined(given, rows_of):
+    given(
+        "loan_applications",
+        loan_id=[1, 2],
+        application_date=["2021-01-03", "2023-02-29"],
+        credit_score=[10, 1e200],
+        monthly_income=[4, -1],
+        annual_income=[49, nan],
+        total_debt_to_income_ratio=[0.5, 0],
+        interest_rate=[0.25, inf],
+        loan_amount=[200, 200],
+        monthly_loan_payment=[15, 15],
+    )
+    given("loan_requests", loan_id=[1, 2], application_date=["2024-12-30", " 2024-12-30"], credit_score=[-2, None])
+    assert rows_of("loan_derived_features") == {
+        ("train", 1, 2021, 1, 53, 3, 6, 100, 1000, 16, 2401, 40, 5, 50, 4, 3),
+        ("train", 2, *[None] * 7, 1, None, -1e200, 0, None, None, None),
+        ("test", 1, 2024, 12, 1, 30, 0, 4, -8, *[None] * 7),
+        ("test", 2, *[None] * 14),
+    }
+
+
+def test_a_numeric_profile_interpolates_and_a_gap_is_no_zero(given, rows_of):
+    given(
+        "loan_applications",
+        loan_amount=[1, 2, 4, 9, inf],
+        age=[30, None, None, None, None],
+        legacy_fee=[0, -0.0, 0, 0, 0],
+        dependents=[0, 0, 0, 0, None],
+    )
+    found = {name: tuple(values) for name, *values in rows_of("loan_numeric_profile")}
+    assert len(found) == 24
+    assert found["loan_amount"] == (4, 1, 4, round((38 / 3) ** 0.5, 6), 1, 1.75, 3, 5.25, 9, False)
+    assert found["age"] == (1, 4, 30, None, 30, 30, 30, 30, 30, False)
+    assert found["legacy_fee"] == (5, 0, 0, 0, 0, 0, 0, 0, 0, True)
+    assert found["dependents"] == (4, 1, 0, 0, 0, 0, 0, 0, 0, False)
+    assert found["risk_score"] == (0, 5, *[None] * 7, False)
+
+
+def test_a_column_profile_tells_texts_apart_but_not_the_two_zeros(given, rows_of):
+    given("health_survey", gender=["Male", "male", "", None, "Male"], age=[0.0, -0.0, nan, -inf, 40])
+    found = {name: tuple(values) for name, *values in rows_of("health_column_profile")}
+    assert set(found) == set(schemas.HEALTH_TYPES)
+    assert found["gender"] == (1, "categorical", 5, 1, 0.2, 3)
+    assert found["age"] == (2, "numeric", 5, 2, 0.4, 2)
+    assert found["income_level"] == (26, "categorical", 5, 5, 1, 0)
+
+
+def test_each_pair_of_measures_uses_its_own_complete_rows(given, rows_of):
+    given(
+        "health_survey",
+        stress_level=[1, 2, 3, 4],
+        cognitive_function=[4, 2, 3, 1],
+        height_cm=[1, 2, 3, nan],
+        weight_kg=[1, 3, 2, 9],
+        vision_sharpness=[5, 5, 5, None],
+        hearing_ability=[0, 10, 10, 70],
+    )
+    mind, body = ("stress_level", "cognitive_function"), ("height_cm", "weight_kg")
+    senses = "vision_sharpness", "hearing_ability"
+    assert rows_of("health_pair_correlations") == {
+        (*mind, 4, -0.8, "negative"),
+        (*body, 3, 0.5, "positive"),
+        (*senses, 3, None, "weak"),
+    }
+    cells = {
+        mind: [(0, 49, 1), (16, 16, 1), (33, 33, 1), (49, 0, 1)],
+        body: [(0, 0, 1), (25, 49, 1), (49, 25, 1)],
+        senses: [(0, 0, 1), (0, 49, 2)],
+    }
+    assert rows_of("health_scatter_density") == {(*pair, *cell) for pair in cells for cell in cells[pair]}
+
+
+def test_each_shape_has_its_own_grid(given, rows_of):
+    given(
+        "shape_points",
+        shape=["ring"] * 5 + ["dot"],
+        x1=[0, 1.9, 2, 100, 900, 7],
+        x2=[-5, -5, 0, 5, nan, 7],
+        class_label=[0, 0, None, 1, 1, 2],
+    )
+    assert rows_of("shape_scatter_density") == {
+        ("ring", 0, 0, 0, 2),
+        ("ring", 1, 25, -1, 1),
+        ("ring", 49, 49, 1, 1),
+        ("dot", 0, 0, 2, 1),
+    }
+
+
+def test_classes_share_their_bins_and_the_lowest_of_equal_splits_is_best(given, rows_of):
+    given("students", stg=[0, 1, 2, 4, 99], scg=[3, 3, 3, nan, 0], uns=[1, 0, 0, 1, 2])
+    assert rows_of("student_class_histograms") == {
+        *[("stg", 0, 1, 1), ("stg", 12, 0, 1), ("stg", 25, 0, 1), ("stg", 49, 1, 1)],
+        *[("scg", 0, 0, 2), ("scg", 0, 1, 1)],
+    }
+    assert rows_of("student_gini_curves") == {
+        ("stg", 1, 3, 0.5, -0.333333, True),
+        ("stg", 2, 2, 1.5, -0.5, False),
+        ("stg", 3, 1, 3, -0.333333, False),
+    }
+
+
+def test_percentage_errors_skip_a_target_of_zero(given, rows_of):
+    given("loan_applications", loan_id=[1, 2, 3, 4], risk_score=[0, 10, 20, 150])
+    given(
+        "outside_scores",
+        loan_id=[1, 2, 3, 3, 4, 5, 2, 2],
+        model_name=[*"aaaaaabb"],
+        predicted_risk=[3, 10, 14, nan, 1, 1, 12, 12],
+    )
+    assert rows_of("regression_metrics") == {("a", 3, 15, 3, 0.775, 15), ("b", 2, 4, 2, 0, 20)}
+
+
+def test_tied_scores_count_half_and_make_one_point_of_the_curve(given, rows_of):
+    given("loan_applications", loan_id=[1, 2, 3, 4, 5], loan_approved=[1, 1, 0, 0, 2])
+    given(
+        "outside_scores",
+        loan_id=[1, 2, 3, 4, 5, 3],
+        model_name=[*"aaaaab"],
+        approval_prob=[0.9, 0.5, 0.5, 0.1, 0.7, 0.2],
+    )
+    assert rows_of("classification_metrics") == {
+        ("a", 4, 0.75, 0.666667, 1, 0.8, 0.875, 0.916667),
+        ("b", 1, 1, 0, 0, 0, None, None),
+    }
+    assert rows_of("score_threshold_curve") == {
+        ("a", 0, None, 0, 0, 0, 0, 1),
+        ("a", 1, 0.9, 1, 0, 0.5, 0, 1),
+        ("a", 2, 0.5, 2, 1, 1, 0.5, 0.666667),
+        ("a", 3, 0.1, 2, 2, 1, 1, 0.5),
+        ("b", 0, None, 0, 0, None, 0, 1),
+        ("b", 1, 0.2, 0, 1, None, 1, 0),
+    }
+
+
+def test_missing_amounts_sort_last_and_ties_go_by_id(given, rows_of):
+    given("loan_applications", loan_id=[9, 4, 7, 2, 5], loan_amount=[10, 10, -3, -inf, None])
+    assert rows_of("loans_sorted_by_amount") == {(7, -3, 1), (4, 10, 2), (9, 10, 3), (2, None, 4), (5, None, 5)}
+
+
+def test_a_matrix_product_adds_repeated_lines_and_keeps_sums_that_cancel(given, rows_of):
+    given(
+        "lineitem",
+        l_orderkey=[1, 1, 1, 2, 3],
+        l_suppkey=[10, 10, 20, 10, 30],
+        l_partkey=[7, 7, 8, 7, None],
+        l_quantity=[1, 2, nan, -3, 1],
+        l_extendedprice=[4, 6, 5, 10, 1],
+    )
+    assert rows_of("sparse_matrix_product") == {(10, 7, 0), (10, 8, 15)}
+
+
+def test_each_filter_has_its_own_rule_for_limits_and_missing_targets(given, rows_of):
+    given("loan_applications", loan_id=[1, 2, 3, 4, 5, 6], risk_score=[-100, 0, 10, 20, 150, nan])
+    # The quartiles are 0 and 20, so the fences stand at -30 and 50.
+    assert rows_of("target_outlier_flags") == {
+        (1, True, False, False, False, False, False, False),
+        (2, True, True, True, False, True, True, False),
+        (3, True, True, True, True, True, True, False),
+        (4, True, True, True, False, True, True, False),
+        (5, True, True, False, False, False, False, False),
+        (6, True, True, False, False, False, True, False),
+    }
+
+
+def test_agreement_ignores_the_names_of_groups(given, rows_of):
+    given(
+        "sensor_windows",
+        subject_id=[1, 1, 1, 1, 2, 2, 2, 2, 3, 3, 4],
+        activity=[1, 1, 2, 2, 1, 1, 2, 2, 1, 1, None],
+        device_guess=[9, 9, 1, 1, 1, 2, 1, 2, 4, None, 1],
+    )
+    assert rows_of("partition_agreement") == {(1, 4, 1), (2, 4, -0.5), (3, 1, 1)}
+
+
+def test_equally_strong_features_rank_by_name_and_constant_ones_not_at_all(given, rows_of):
+    given(
+        "loan_applications",
+        risk_score=[1, 2, 3, 4, 150],
+        loan_amount=[2, 4, 6, nan, 0],
+        credit_score=[8, 6, 4, 2, 0],
+        age=[4, 2, 3, 1, 0],
+        legacy_fee=[0, 0, 0, 0, 1],
+        loan_purpose=["Car", "Car", "Home", "Home", "Boat"],
+    )
+    assert rows_of("top_correlated_features") == {
+        ("credit_score", 1, 4, -1),
+        ("loan_amount", 2, 3, 1),
+        ("loan_purpose_Home", 3, 4, round(0.8**0.5, 6)),
+        ("age", 4, 4, -0.8),
+    }
+
+
+def test_failed_checks_are_counted_and_stop_nothing(given, rows_of):
+    given(
+        "loan_applications",
+        risk_score=[1, inf, None],
+        loan_approved=[1, 2, None],
+        application_date=["2024-02-29", "2023-02-29", None],
+    )
+    given("loan_requests", loan_id=[1, 2])
+    given("submission_template", loan_id=[2, 3])
+    whole = [0.0] * schemas.SENSOR_WIDTH
+    given("sensor_windows", features=[whole, whole[1:], [nan, *whole[1:]], None], activity=[1, 6, 7, None])
+    assert rows_of("input_validation_report") == {
+        ("risk_present", 3, 2, False),
+        ("label_binary", 2, 1, False),
+        ("both_classes", 2, 1, False),
+        ("date_valid", 2, 1, False),
+        ("template_length", 1, 0, True),
+        ("template_ids_known", 2, 1, False),
+        ("request_ids_listed", 2, 1, False),
+        ("sensor_shape", 4, 3, False),
+        ("sensor_label", 4, 2, False),
+    }
