@@ -21,6 +21,7 @@ from scoreloom.functions.numeric import is_finite
 from scoreloom.functions.sql import literal
 from scoreloom.operators.columns import union_all
 from scoreloom.operators.components import connected_components
+from scoreloom.operators.joins import salted_join
 from scoreloom.runtime import checkpoint, lookup_table, ship_package, shuffle_partitions
 
 NOISE = -1
@@ -60,7 +61,8 @@ def dbscan(
     enclosed = lookup_table(whole.groupBy("a_cell", "a").agg(F.sum("b_points").alias("reached")))
     counted = _count_neighbours(sites, enclosed, touching).withColumn("core", F.col("n_neighbours") >= min_points)
     labelled = _label_sites(checkpoint(counted), whole, enclosed, touching, space)
-    return points.join(labelled, space.axes).select(*df.columns, "n_neighbours", "role", "cluster_id")
+    clustered = salted_join(points, labelled, space.axes, sizes=sites.select(*space.axes, "weight"))
+    return clustered.select(*df.columns, "n_neighbours", "role", "cluster_id")
 
 
 class _Space:

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from scoreloom.runtime import lookup_table, ship_package
-
-ROWS_PER_COPY = 1_000_000
+from scoreloom.operators.joins import COPY, busy_keys, with_copies
+from scoreloom.runtime import ship_package
 
 # Takes the parts of one piece, and gives what turns a batch of its rows into the new values of some of their columns.
 Loader = Callable[[pa.Table], Callable[[pa.RecordBatch], dict[str, pa.Array]]]
@@ -29,13 +28,9 @@ def apply_by_piece(rows: DataFrame, parts: DataFrame, keys: Sequence[str], load:
     ship_package(rows.sparkSession)
     keyed_rows = rows.select(_digest(keys), F.struct("*").alias("row"))
     keyed_parts = parts.select(_digest(keys), F.struct("*").alias("part"))
-    demand = keyed_rows.groupBy("piece").agg(F.ceil(F.count("*") / ROWS_PER_COPY).alias("copies"))
-    busy, copies = lookup_table(demand.where("copies > 1")), F.coalesce("copies", F.lit(1))
-    both = keyed_rows.join(busy, "piece", "left").withColumn("copy", F.spark_partition_id() % copies).unionByName(
-        keyed_parts.join(busy, "piece", "left").withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))),
-        allowMissingColumns=True,
-    )
-    met = both.select(F.xxhash64("piece", "copy").alias("meeting"), F.isnull("part").alias("is_row"), "part", "row")
+    dealt, copied = with_copies(keyed_rows, keyed_parts, busy_keys(keyed_rows.groupBy("piece").count()))
+    both = dealt.unionByName(copied, allowMissingColumns=True)
+    met = both.select(F.xxhash64("piece", COPY).alias("meeting"), F.isnull("part").alias("is_row"), "part", "row")
     schema = StructType([StructField(field.name, field.dataType, True, field.metadata) for field in rows.schema])
     in_order = met.repartition("meeting").sortWithinPartitions("meeting", "is_row")
     return in_order.mapInArrow(partial(_apply_in_task, load), schema)

@@ -1,7 +1,6 @@
 """Judging the outside models against the true labels. Every score counts, repeated ones too.
 
-Applications are unique by id, so where one loan has a large share of the scores, Spark's adaptive skew handling can
-split that loan's side of the join over many tasks.
+Where one loan has a large share of the scores, they are dealt over many tasks, each with a copy of its application.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from scoreloom.functions.numeric import is_finite
 from scoreloom.models import stock
 from scoreloom.operators import metrics
 from scoreloom.operators.columns import without_non_finite
+from scoreloom.operators.joins import salted_join
 from scoreloom.plans import job
 from scoreloom.plans.loans.tables import APPROVED, KEY, RISK, applications, decided, with_plausible_risk
 from scoreloom.runtime import checkpoint, side_by_side, small_frame
@@ -76,12 +76,12 @@ def metric_parity_report(spark: SparkSession, data: Data) -> DataFrame:
 
 def _approval_pairs(spark: SparkSession, data: Data) -> DataFrame:
     scores = load(spark, data, "outside_scores").where(is_finite(PROBABILITY))
-    return scores.join(decided(applications(spark, data)), KEY)
+    return salted_join(scores, decided(applications(spark, data)), [KEY])
 
 
 def _risk_pairs(spark: SparkSession, data: Data) -> DataFrame:
     scores = load(spark, data, "outside_scores").where(is_finite(PREDICTED_RISK))
-    return scores.join(with_plausible_risk(applications(spark, data)), KEY)
+    return salted_join(scores, with_plausible_risk(applications(spark, data)), [KEY])
 
 
 def _both_ways(pairs: DataFrame, own: Callable, standard: Callable, names: Sequence[str]) -> list[tuple]:

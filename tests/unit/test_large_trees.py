@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from scoreloom import runtime
 from scoreloom.models.trees import descent, growth
 from scoreloom.models.trees.tree import CATEGORICAL, REAL, DecisionTree
-from scoreloom.operators import pieces
+from scoreloom.operators import joins
 from tests import brute
 from tests.tables import assert_same
 
@@ -55,7 +55,7 @@ def test_a_cut_tree_predicts_the_same_with_one_shuffle_per_cut(spark, monkeypatc
     expected = model.transform(new).orderBy("id").collect()
 
     monkeypatch.setattr(descent, "BRANCH_ROWS", branch_rows)
-    monkeypatch.setattr(pieces, "ROWS_PER_COPY", 25)
+    monkeypatch.setattr(joins, "ROWS_PER_COPY", 25)
     monkeypatch.setattr(runtime, "checkpoint", Mock(wraps=runtime.checkpoint))
     scored = replace(model, max_shipped_nodes=shipped).transform(new)
     assert len(re.findall(r"\bExchange", plan_of(scored))) == shuffles
@@ -70,7 +70,7 @@ def test_the_rows_of_a_busy_piece_spread_over_tasks(spark, monkeypatch):
         total, task = sum(parts["term"].to_pylist()), TaskContext.get().partitionId()
         return lambda batch: {"total": pa.array([total] * len(batch)), "task": pa.array([task] * len(batch))}
 
-    monkeypatch.setattr(pieces, "ROWS_PER_COPY", 100)
+    monkeypatch.setattr(joins, "ROWS_PER_COPY", 100)
     rows = spark.range(1000, numPartitions=8).selectExpr("if(id < 990, 0, id % 3) AS key", "-1L AS total", "0L AS task")
     parts = spark.range(400).selectExpr("id % 2 AS key", "id AS term")
     found = pieces.apply_by_piece(rows, parts, ["key"], load).toPandas()
