@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import re
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyarrow import NativeFile, fs
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +16,33 @@ from scoreloom.runtime import shared_folder
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+_writers_lock = threading.Lock()
+# For each session that is writing, the value of the setting that each of its writers found.
+_writers: dict[SparkSession, list[str]] = {}
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``."""
-    return unique_path(shared_folder(spark), purpose)
+    """An unused path under ``spark.checkpoint.dir``. Inside a :func:`scratch_space`, it lasts as long as that does."""
+    path = unique_path(shared_folder(spark), purpose)
+    _scratch_folders.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that this thread's operators make in a ``with`` block when it ends.
+
+    Their results read those tables, so write them to a path of your own inside the block. Such a path is never removed.
+    """
+    folders = []
+    outer = _scratch_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for location in map(spark._jvm.org.apache.hadoop.fs.Path, folders):
+            location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -32,15 +59,27 @@ def unique_path(folder: str, stem: str, suffix: str = "") -> str:
 def stored(df: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``df`` as a new Parquet table and read it back. That cuts its lineage, so its shuffle files are freed."""
     spark = df.sparkSession
-    path, before = path or new_folder(spark, "table"), spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    path = path or new_folder(spark, "table")
+    with _freeing_shuffle_files(spark):
         df.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Spark has this setting only for a whole session, so the last of overlapping writers gives back the user's."""
+    with _writers_lock:
+        _writers.setdefault(spark, []).append(spark.conf.get(_FREE_SHUFFLE_FILES))
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            spark.conf.set(_FREE_SHUFFLE_FILES, _writers[spark].pop())
+            if not _writers[spark]:
+                del _writers[spark]
+
+
 def create_file(path: str) -> NativeFile:
     """Open a new file for writing, from inside a task."""
     system, location = _resolve(path)

@@ -1,4 +1,10 @@
-from scoreloom.llm.storage import qualified
+from contextlib import ExitStack
+
+import pytest
+
+from scoreloom.llm import storage
+from scoreloom.llm.storage import qualified, scratch_space, stored
+from scoreloom.runtime import path_exists
 
 
 def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path):
@@ -12,3 +18,28 @@ def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path
         assert qualified(spark, "/data/out") == "viewfs://cluster/data/out"
     finally:
         settings.set("fs.defaultFS", before)
+
+
+def test_a_scratch_space_removes_only_the_tables_that_it_named(spark, tmp_path):
+    def exist(*tables) -> list[bool]:
+        return [path_exists(spark, table.inputFiles()[0]) for table in tables]
+
+    earlier = stored(spark.range(3))
+    with pytest.raises(OSError), scratch_space(spark):
+        outer = stored(earlier)
+        with scratch_space(spark):
+            inner = stored(outer)
+            result = stored(inner, f"{tmp_path}/result")
+        assert exist(outer, inner) == [True, False]
+        raise OSError
+    assert exist(earlier, outer, result) == [True, False, True] and result.count() == 3
+
+
+def test_overlapping_writers_leave_the_session_as_they_found_it(spark):
+    spark.conf.set(storage._FREE_SHUFFLE_FILES, "false")
+    with ExitStack() as first, ExitStack() as second:
+        for writer in (first, second):
+            writer.enter_context(storage._freeing_shuffle_files(spark))
+        first.close()
+        assert spark.conf.get(storage._FREE_SHUFFLE_FILES) == "true"
+    assert spark.conf.get(storage._FREE_SHUFFLE_FILES) == "false"
