@@ -13,11 +13,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
-from functools import cache, reduce
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from scoreloom.llm.arrays import bounds_of, owners, ranges
 from scoreloom.llm.storage import stored
 from scoreloom.llm.texts import id_and_text, map_texts
 from scoreloom.llm.words import PhraseIndex, Words, phrase_hashes
+from scoreloom.operators.columns import union_all
 
 # A piece that occurs more often than this among the items is a stock phrase.
 _MAX_USES = 4
@@ -32,7 +34,7 @@ _LONGEST_STOCK_PHRASE = 12
 _PIECES_CHOSEN_TOGETHER = 16
 _WORD_CLASSES = 256
 _WINDOWS_AT_ONCE = 4096
-_MATCHES = "doc_id bigint, matches array<struct<item_id: bigint, edits: int, start: bigint, end: bigint>>"
+_MATCHES = "doc_id bigint, matches array<struct<item_id: bigint, edits: int, start: bigint, end: bigint, words: int>>"
 
 
 def find_contamination(
@@ -48,37 +50,43 @@ def find_contamination(
     """Per row: ``doc_id``, whether it is ``contaminated``, by how many items (``n_items``), and the ``matches``.
 
     An item of ``n`` words matches a passage that is at most ``floor(error_rate * n)`` word edits away, ignoring case
-    and punctuation. A match has the ``item_id``, the fewest ``edits``, and the ``start`` and ``end`` (code points from
-    0, the end excluded) of the first passage with so few. Texts and items without words match nothing, a repeated
-    item counts once, and a repeated row is returned each time.
+    and punctuation. A match has the ``item_id``, the fewest ``edits``, the ``start`` and ``end`` (code points from 0,
+    the end excluded) of the first passage with so few, and the item's number of ``words``: a very short item, such as
+    "Yes.", also occurs by chance. Texts and items without words match nothing, a repeated item counts once, and a
+    repeated row is returned each time.
 
     The items go to the documents, which are never shuffled. A benchmark of more than ``block_bytes`` goes in blocks
-    of about that size, with one pass over the documents for each.
+    of about that size, with one pass over the documents for each. A block is released before the next is sent.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("The error rate must be at least 0 and below 1.")
     texts, items = id_and_text(docs, key, text), id_and_text(benchmark, item_key, item_text).distinct()
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / block_bytes)
 
-    def matches_of(block: int) -> DataFrame:
+    def send(block: int) -> Broadcast:
         some = items.where(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)) == block).toArrow()
         matcher = ItemMatcher(some["doc_id"].to_pylist(), some["text"].combine_chunks(), error_rate)
-        shared = docs.sparkSession.sparkContext.broadcast(matcher)
-
-        def match(chunk: pa.RecordBatch) -> dict:
-            return {"doc_id": chunk["doc_id"], "matches": shared.value.match(chunk["text"])}
-
-        return map_texts(texts, match, _MATCHES)
-
-    found = matches_of(0)
-    if blocks > 1:
-        hits = reduce(DataFrame.union, (stored(matches_of(n).where("size(matches) > 0")) for n in range(1, blocks)))
-        more = hits.distinct().groupBy("doc_id").agg(F.flatten(F.collect_list("matches")).alias("more"))
+        return docs.sparkSession.sparkContext.broadcast(matcher)
+
+    hits = []
+    for matcher in map(send, range(1, blocks)):
+        hits.append(stored(_matches(texts, matcher).where("size(matches) > 0")))
+        matcher.destroy()
+    found = _matches(texts, send(0))
+    if hits:
+        more = union_all(hits).distinct().groupBy("doc_id").agg(F.flatten(F.collect_list("matches")).alias("more"))
         merged = "array_sort(concat(matches, coalesce(more, array()))) AS matches"
         found = found.join(more, "doc_id", "left").selectExpr("doc_id", merged)
     return found.selectExpr("doc_id", "size(matches) > 0 AS contaminated", "size(matches) AS n_items", "matches")
 
 
+def _matches(texts: DataFrame, matcher: Broadcast) -> DataFrame:
+    def match(chunk: pa.RecordBatch) -> dict:
+        return {"doc_id": chunk["doc_id"], "matches": matcher.value.match(chunk["text"])}
+
+    return map_texts(texts, match, _MATCHES)
+
+
 class ItemMatcher:
     """The pieces of a block of benchmark items, ready to be looked for."""
 
@@ -110,10 +118,10 @@ class ItemMatcher:
             pair = text, self._item_ids[item]
             if edits <= self._budgets[item] and (pair not in best or edits < best[pair][0]):
                 _, length = closest_ending(pattern[::-1], window[:end][::-1])
-                best[pair] = edits, *words.span(first + end - length, first + end - 1)
+                best[pair] = edits, *words.span(first + end - length, first + end - 1), len(pattern)
         matches = [[] for _ in range(len(texts))]
-        for (text, item_id), (edits, start, end) in sorted(best.items()):
-            matches[text].append({"item_id": item_id, "edits": edits, "start": start, "end": end})
+        for (text, item_id), (edits, start, end, length) in sorted(best.items()):
+            matches[text].append({"item_id": item_id, "edits": edits, "start": start, "end": end, "words": length})
         return matches
 
     def _windows(self, words: Words) -> Iterator[tuple[int, int, int, int]]:

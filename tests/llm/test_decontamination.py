@@ -79,12 +79,25 @@ def test_items_are_found_up_to_their_budget_whatever_the_case_and_punctuation(sp
     assert len(found) == len(rows) and all(row.contaminated == (row.n_items > 0) == bool(row.matches) for row in found)
     between = len(texts[3]) - len(first)
     assert {row.doc_id: row.matches for row in found if row.contaminated} == {
-        0: [(1, 0, 1, len(texts[0]) - 1)],
-        1: [(1, 4, 4, len(texts[1]))],
-        3: [(1, 0, between, len(texts[3])), (2, 0, len(long) + 1, between - 1)],
+        0: [(1, 0, 1, len(texts[0]) - 1, 20)],
+        1: [(1, 4, 4, len(texts[1]), 20)],
+        3: [(1, 0, between, len(texts[3]), 20), (2, 0, len(long) + 1, between - 1, 30)],
     }
 
 
+def test_only_one_block_of_a_large_benchmark_stays_on_the_executors(spark, monkeypatch):
+    def record(value):
+        sent.append(broadcast(value))
+        return sent[-1]
+
+    broadcast, sent = spark.sparkContext.broadcast, []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", record)
+    items = numbered([prose(n, 20) for n in range(6)])
+    found = find_contamination(table(spark, items), benchmark(spark, items), block_bytes=300)
+    assert len(sent) > 1 and sum(block._jbroadcast.isValid() for block in sent) == 1
+    assert all([match.item_id for match in row.matches] == [row.doc_id] for row in found.collect())
+
+
 def test_either_table_may_be_empty(spark):
     some = numbered(["a b c"])
     assert find_contamination(table(spark, []), benchmark(spark, some)).isEmpty()
