@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.llm.storage import create_file, new_folder, open_file, qualified, stored, unique_path
 from scoreloom.llm.texts import Batches, chunks, id_and_text, map_batches, map_texts
+from scoreloom.operators.joins import salted_join
 from scoreloom.runtime import collect_at_most, shuffle_partitions, small_frame
 
 KEY_BITS = 62
@@ -134,14 +135,16 @@ class HashIndex:
     def look_up(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """``doc_id, keep_id, group_size, kept, text_sha256`` per row; the middle three are null for an unknown text.
 
-        Rows meet their entry by its digest, so no text moves, and Spark splits the join of a very frequent one.
+        Rows meet their entry by its digest, so no text moves. The entry of a very large group goes to many tasks.
         """
 
         def digests(chunk: pa.RecordBatch) -> dict:
             return {"doc_id": chunk["doc_id"], "digest": [hashlib.sha256(body).digest() for body in _bodies(chunk)]}
 
         rows = map_texts(id_and_text(docs, key, text), digests, "doc_id bigint, digest binary")
-        found = rows.join(self.entries(), "digest", "left").withColumn("text_sha256", F.lower(F.hex("digest")))
+        entries = self.entries().select("digest", "keep_id", "group_size")
+        found = salted_join(rows, entries, ["digest"], "left", entries.drop("keep_id"))
+        found = found.withColumn("text_sha256", F.lower(F.hex("digest")))
         return found.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "text_sha256")
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from scoreloom.llm.html_page import Page
 from scoreloom.llm.storage import stored
 from scoreloom.llm.texts import id_and_text, map_texts, whole_text
-from scoreloom.runtime import lookup_table
+from scoreloom.operators.joins import salted_join
+from scoreloom.runtime import is_small
 
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
@@ -53,7 +54,7 @@ def extract_main_text(
 
     Null or empty HTML gives an empty text, broken HTML is read as far as it goes, and a page without a URL decides
     alone. A repeated row votes and is returned each time. Of containers that tie, a page votes for the first. Pages
-    are shuffled only if there are too many hosts to broadcast their paths, and Spark then splits the large ones.
+    are shuffled only if there are too many hosts to broadcast their paths, and large hosts are then salted.
     """
 
     def extract(chunk: pa.RecordBatch) -> dict:
@@ -62,8 +63,12 @@ def extract_main_text(
         sizes = [len(text) for text in texts]
         return {"page_id": chunk["doc_id"], "url": chunk["url"], "text": texts, "n_chars": sizes, "path": used}
 
-    winners = stored(host_paths(pages, key=key, url=url, html=html)) if paths is None else paths
-    rows = _with_host(pages, key, url, html).join(lookup_table(winners.select("host", "paths")), "host", "left")
+    voted = host_paths(pages, key=key, url=url, html=html) if paths is None else paths
+    rows, winners = _with_host(pages, key, url, html), stored(voted.select("host", "paths"))
+    if is_small(winners):
+        rows = rows.join(F.broadcast(winners), "host", "left")
+    else:
+        rows = salted_join(rows, winners, ["host"], "left")
     return map_texts(rows, extract, "page_id bigint, url string, text string, n_chars bigint, path string")
 
 

@@ -25,10 +25,13 @@ from scoreloom.llm import sketches
 from scoreloom.llm.linking import link_within_groups
 from scoreloom.llm.storage import stored
 from scoreloom.llm.texts import chunks, id_and_text, map_texts
-from scoreloom.runtime import broadcast_if_small, lookup_table
+from scoreloom.operators.joins import salted_join
+from scoreloom.runtime import broadcast_if_small, shuffle_partitions
 
 _SIGNATURES = "doc_id bigint, n_shingles bigint, n_bytes bigint, digest binary, bands array<bigint>, sketch binary"
 _BYTES_PER_WEIGHT = 4096
+# A hash join spares a sort but cannot spill, so it is used only while a task's share of the buckets is small.
+_MAX_HASHED_BUCKETS = 500_000
 
 
 def near_duplicates(
@@ -55,9 +58,9 @@ def near_duplicates(
     texts = id_and_text(docs, key, text)
     signatures = stored(map_texts(texts, partial(_sign, shingle_words, *sketches.banding(threshold)), _SIGNATURES))
 
-    equal_sets = signatures.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id"), F.count("*"))
-    repeated = equal_sets.toDF("digest", "first_copy", "copies").where("copies > 1").drop("copies")
-    rows = signatures.join(lookup_table(repeated), "digest", "left")
+    first_copy = F.expr("min(doc_id) FILTER (WHERE n_shingles > 0) AS first_copy")
+    repeated = stored(signatures.groupBy("digest").agg(first_copy, F.count("*").alias("copies")).where("copies > 1"))
+    rows = salted_join(signatures, repeated.drop("copies"), ["digest"], "left", repeated.drop("first_copy"))
     rows = rows.withColumn("representative", F.coalesce("first_copy", "doc_id"))
     representatives = rows.where("doc_id = representative AND n_shingles > 0")
 
@@ -66,7 +69,8 @@ def near_duplicates(
     by_set = partial(_set_test, threshold, shingle_words)
     components = link_within_groups(_with_texts(neighbourhoods, signatures, texts), by_set, block_documents)
 
-    labelled = rows.join(components.withColumnRenamed("doc_id", "representative"), "representative", "left")
+    sizes = repeated.selectExpr("first_copy AS representative", "copies")
+    labelled = salted_join(rows, components.toDF("representative", "component"), ["representative"], "left", sizes)
     named = labelled.selectExpr("doc_id", "n_shingles", "coalesce(component, representative) AS component_id")
     return named.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
@@ -88,7 +92,8 @@ def _shared_buckets(representatives: DataFrame) -> DataFrame:
     """The members of the buckets that have more than one. Most have not, so sketches are attached only afterwards."""
     members = representatives.select("doc_id", F.explode("bands").alias("group"))
     shared = stored(members.groupBy("group").count().where("count > 1").select("group"))
-    candidates = members.join(shared.hint("shuffle_hash"), "group", "left_semi")
+    are_few = shared.count() <= _MAX_HASHED_BUCKETS * shuffle_partitions(shared.sparkSession)
+    candidates = members.join(shared.hint("shuffle_hash") if are_few else shared, "group", "left_semi")
     return stored(candidates.join(representatives.selectExpr("doc_id", "sketch", "1 AS weight"), "doc_id"))
 
 
