@@ -10,14 +10,14 @@ fall back on the same bigrams next to each other.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm import packed
@@ -127,9 +127,12 @@ class TrigramModel:
         some six bytes of shuffle space per word. All shards are joined, but in ``waves``: each reads the texts again,
         and frees that space for the next.
         """
-        texts, shards = id_and_text(docs, key, text), self._context_shards(shuffle_partitions(docs.sparkSession))
-        costs = union_all(stored(self._costs(texts, shards.in_wave(number, waves))) for number in range(waves))
-        return stored(_perplexities(packed.sum_shards(costs, n_keys=1)))
+        return _perplexities(self.costs_by_wave(id_and_text(docs, key, text), waves))
+
+    def costs_by_wave(self, texts: DataFrame, waves: int) -> list[DataFrame]:
+        """Stored blocks that add up to each document's cost and number of tokens."""
+        shards = self._context_shards(shuffle_partitions(texts.sparkSession))
+        return [stored(self._costs(texts, shards.in_wave(number, waves))) for number in range(waves)]
 
     def _costs(self, texts: DataFrame, shards: ContextShards) -> DataFrame:
         """Blocks of ``doc_id``, cost and number of tokens, over the trigrams that these shards answer for."""
@@ -209,6 +212,41 @@ def fit_trigram_model(
     return TrigramModel(word_ids, trigrams, bigrams, unigrams, discounts)
 
 
+@dataclass(frozen=True)
+class CrossFittedModel:
+    """For each fold of texts, a model of the trusted text in all other folds; see :func:`cross_fit_trigram_model`."""
+
+    models: Sequence[TrigramModel]
+
+    def perplexity(self, docs: DataFrame, key: str = "doc_id", text: str = "text", waves: int = 2) -> DataFrame:
+        """As :meth:`TrigramModel.perplexity`, with ``waves`` for each fold."""
+        texts, fold = id_and_text(docs, key, text), text_fold(len(self.models))
+        by_fold = (model.costs_by_wave(texts.where(fold == own), waves) for own, model in enumerate(self.models))
+        return _perplexities(wave for costs in by_fold for wave in costs)
+
+
+def cross_fit_trigram_model(
+    docs: DataFrame, folds: int = 2, key: str = "doc_id", text: str = "text", **settings
+) -> CrossFittedModel:
+    """The model for a corpus that holds its own trusted documents: no text is scored by counts that include it.
+
+    A model finds its training text hundreds of times less surprising than equally good new text. So all texts, trusted
+    or not, are dealt into ``folds``, and each is scored with the counts of the other folds, which makes perplexities
+    comparable. More folds give each model more text, and every trusted text is counted ``folds - 1`` times. The
+    ``settings`` are those of :func:`fit_trigram_model`.
+    """
+    if folds < 2:
+        raise ValueError("Cross-fitting needs at least two folds.")
+    texts = id_and_text(docs, key, text)
+    others = (texts.where(text_fold(folds) != own) for own in range(folds))
+    return CrossFittedModel([fit_trigram_model(training, **settings) for training in others])
+
+
+def text_fold(folds: int) -> Column:
+    """The fold of each row. It depends on the ``text`` alone, so exact copies cannot vouch for each other."""
+    return F.pmod(F.xxhash64("text"), F.lit(folds))
+
+
 def estimate_discounts(spectrum: np.ndarray) -> tuple[float, ...]:
     """The discounts for counts of 0, 1, 2 and more, from how many n-grams have a count of 1, 2, 3 and 4.
 
@@ -343,9 +381,10 @@ def _questions(texts: DataFrame, word_ids: Broadcast, shards: ContextShards) ->
     return map_batches(texts, ask, f"{packed.BLOCKS}, doc_ids binary")
 
 
-def _perplexities(totals: DataFrame) -> DataFrame:
+def _perplexities(costs: Iterable[DataFrame]) -> DataFrame:
     def unpacked(batches: Batches) -> Iterator[dict]:
         for doc_ids, cost, tokens in (packed.unpack(block.as_py()) for batch in batches for block in batch["block"]):
             yield {"doc_id": doc_ids, "n_tokens": tokens, "perplexity": np.exp(cost / tokens / _COST_UNITS_PER_NAT)}
 
-    return map_batches(totals, unpacked, "doc_id bigint, n_tokens bigint, perplexity double")
+    totals = packed.sum_shards(union_all(costs), n_keys=1)
+    return stored(map_batches(totals, unpacked, "doc_id bigint, n_tokens bigint, perplexity double"))

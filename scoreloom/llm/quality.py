@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.kneser_ney import TrigramModel
+from scoreloom.llm.kneser_ney import CrossFittedModel, TrigramModel
 from scoreloom.llm.storage import stored
 from scoreloom.llm.texts import id_and_text
 from scoreloom.operators.quantiles import grouped_quantiles
@@ -14,7 +14,7 @@ from scoreloom.runtime import lookup_table
 
 def classify_quality(
     docs: DataFrame,
-    model: TrigramModel,
+    model: TrigramModel | CrossFittedModel,
     quantile: float = 0.9,
     key: str = "doc_id",
     text: str = "text",
@@ -24,8 +24,8 @@ def classify_quality(
 
     The threshold is the exact ``quantile``, interpolated linearly, of the perplexities of all rows of the language.
     Rows up to and on it are kept. Rows with a null language form a language of their own. A text without words has no
-    perplexity and is not kept. A repeated row counts and is returned each time. Documents that the model was trained
-    on are familiar to it, so they rank first and are kept.
+    perplexity and is not kept. A repeated row counts and is returned each time. If the trusted documents are among
+    ``docs``, pass a cross-fitted model: a plain one knows them by heart, which would lower the thresholds.
     """
     if not 0 <= quantile <= 1:
         raise ValueError("The quantile must lie from 0 to 1.")

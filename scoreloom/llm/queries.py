@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scoreloom.llm.decontamination import find_contamination
 from scoreloom.llm.exact_duplicates import exact_duplicates
 from scoreloom.llm.html_text import extract_main_text
-from scoreloom.llm.kneser_ney import fit_trigram_model
+from scoreloom.llm.kneser_ney import cross_fit_trigram_model
 from scoreloom.llm.language import identify_languages
 from scoreloom.llm.licenses import scan_licenses
 from scoreloom.llm.near_duplicates import near_duplicates
@@ -40,10 +40,10 @@ WINDOW copies AS (PARTITION BY body)
 
 
 def quality_by_perplexity(spark: SparkSession, data: Data) -> DataFrame:
-    """Each document's perplexity under a model of those labelled as good, and whether that is low enough."""
+    """Each document's perplexity under a model of other ones labelled as good, and whether that is low enough."""
     docs = _texts(spark, data, "documents")
     trusted = with_ids(docs, load(spark, data, "labels").where("quality = 1"))
-    return classify_quality(docs, fit_trigram_model(trusted))
+    return classify_quality(docs, cross_fit_trigram_model(trusted))
 
 
 def toxicity_scores(spark: SparkSession, data: Data) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from scoreloom.llm.kneser_ney import estimate_discounts, fit_trigram_model
+from scoreloom.llm.kneser_ney import cross_fit_trigram_model, estimate_discounts, fit_trigram_model, text_fold
 from scoreloom.llm.quality import classify_quality
 from tests.llm.corpus import WORDLESS, by_id, numbered, prose, table, with_odd_rows
 
@@ -78,6 +78,18 @@ def test_words_beyond_the_short_ids_are_counted_as_themselves(spark):
     assert [found[n].perplexity for n in range(len(texts))] == pytest.approx(list(map(perplexity, texts)), rel=1e-3)
 
 
+def test_a_cross_fitted_model_scores_each_text_with_the_counts_of_the_other_fold(spark):
+    texts = [*TRUSTED, TRUSTED[0], prose(100, 80), prose(101, 250_000)]
+    docs = table(spark, numbered(texts))
+    fold = dict(docs.select("text", text_fold(2)).collect())
+    perplexity = [direct_perplexity([text for text in TRUSTED if fold[text] != own]) for own in range(2)]
+    found = by_id(cross_fit_trigram_model(table(spark, numbered(TRUSTED)), shard_words=1500).perplexity(docs))
+    expected = [perplexity[fold[text]](text) for text in texts]
+    assert [found[n].perplexity for n in range(len(texts))] == pytest.approx(expected, rel=1e-3)
+    with pytest.raises(ValueError, match="two folds"):
+        cross_fit_trigram_model(docs, folds=1)
+
+
 def test_no_documents_give_no_rows(spark, model):
     assert classify_quality(table(spark, [], lang=[]), model).isEmpty()
 
