@@ -17,10 +17,13 @@ from scoreloom.llm.language import identify_languages
 from scoreloom.llm.near_duplicates import near_duplicates
 from scoreloom.llm.queries import packing_plan, training_sequences
 from scoreloom.llm.selection import one_row_per_id, without_ids
-from scoreloom.llm.storage import new_folder, stored
+from scoreloom.llm.storage import new_folder, scratch_space, stored
 from scoreloom.runtime import build_session, log, spread
 from scoreloom.sources.tables import load
 
+# A shorter benchmark item, such as "Yes.", is an everyday phrase and says nothing about a text that holds it.
+MIN_ITEM_WORDS = 3
+
 
 def drop_rejected_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that have a ``lang``, and drop texts that are near none or have no letter.
@@ -52,9 +55,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the table ``benchmark``, even a lightly edited one.
 
-    Texts without words hold no item and stay. Repeated rows stay or go together.
+    Items of one or two words drop nothing. Texts without words hold no item and stay. Repeated rows stay or go
+    together.
     """
-    return without_ids(docs, find_contamination(spread(docs), load(spark, sf_dir, "benchmark")).where("contaminated"))
+    found = find_contamination(spread(docs), load(spark, sf_dir, "benchmark"))
+    return without_ids(docs, found.where(f"exists(matches, item -> item.words >= {MIN_ITEM_WORDS})"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,12 +83,13 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to the table ``documents`` and return the last one's result.
 
     Each result is written as Parquet under its stage's name and read again, so a lost executor costs part of one
-    stage at most. The table ``sequences`` then gets the token ids of the packed sequences. ``output_dir`` defaults to a
-    new folder under ``spark.checkpoint.dir``.
+    stage at most, and the stage's intermediate tables are removed. The table ``sequences`` then gets the token ids of
+    the packed sequences. ``output_dir`` defaults to a new folder under ``spark.checkpoint.dir``.
     """
     folder, docs = output_dir or new_folder(spark, "corpus"), load(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        kept, docs = docs, stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        with scratch_space(spark):
+            kept, docs = docs, stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
     stored(training_sequences(spread(kept), docs), f"{folder}/sequences")
     return docs
 
