@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from scoreloom import runtime
 from scoreloom.models.trees import descent, growth
 from scoreloom.models.trees.tree import CATEGORICAL, REAL, DecisionTree
-from scoreloom.operators import joins
+from scoreloom.operators import joins, pieces
 from tests import brute
 from tests.tables import assert_same
 
