@@ -1,7 +1,8 @@
 """A word trigram model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
 The vocabulary is open: the counts cover every word of all training text, and stay in sharded tables. To score a
-corpus, its trigrams and the counts are dealt to the same shards by their context and joined there.
+corpus, its trigrams and the counts are dealt to the same shards by their context and joined there. More trusted text
+makes more shards, and a larger corpus more copies of each, so neither side of a task's join grows with the data.
 
 Trigrams are held as ``(middle, first, word)``, so that sorting brings each context together, and the contexts that
 fall back on the same bigrams next to each other.
@@ -10,7 +11,7 @@ fall back on the same bigrams next to each other.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm import packed
-from scoreloom.llm.arrays import GOLDEN, bounds_of, owners, ranges
+from scoreloom.llm.arrays import GOLDEN, bounds_of, ranges
 from scoreloom.llm.storage import stored
 from scoreloom.llm.texts import Batches, id_and_text, map_batches
 from scoreloom.llm.word_ids import MAX_SHORT_IDS, WordIds, fit_word_ids, is_short
@@ -29,6 +30,12 @@ from scoreloom.operators.columns import union_all
 from scoreloom.operators.summaries import summarise
 from scoreloom.runtime import shuffle_partitions
 
+# A task of the join holds the counts of about so many trusted words, and the trigrams of about so much text.
+TRUSTED_WORDS_PER_SHARD = 4_000_000
+TEXT_BYTES_PER_COPY = 32 * 2**20
+# Up to this many shards are made only to keep the cores busy. More would cut the texts' blocks needlessly small.
+_SHARDS_FOR_CORES = 64
+
 # Log probabilities are summed as integers, which gives the same total in any order.
 _COST_UNITS_PER_NAT = 1024
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
@@ -61,7 +68,7 @@ class ContextShards:
     """Which shard answers for a context.
 
     A frequent middle word is spread over ``ways`` shards by the first word, and its bigrams go to all of them. A shard
-    that still draws more than its share of the text has several ``copies``, among which the documents are divided.
+    that draws more text than its share, or than a task should hold, has several ``copies`` that divide the documents.
     The last of ``ways`` is 1, for all words with long ids.
     """
 
@@ -89,21 +96,23 @@ class ContextShards:
         return (bounds_of(self.copies)[:-1] + turn % self.copies.clip(1))[shard]
 
     def deal_trigrams(self, middle: np.ndarray, first: np.ndarray, word: np.ndarray, count: np.ndarray) -> dict:
-        """Send trigram counts to every copy of their context's shard."""
-        return self._to_all_copies(self.of_context(middle, first), [middle, first, word], [count])
+        """Send trigram counts to their context's shard."""
+        return self._deal(self.of_context(middle, first), [middle, first, word], [count])
 
     def deal_bigrams(self, middle: np.ndarray, word: np.ndarray, *counts: np.ndarray) -> dict:
         """Send bigram counts to every shard that has a context with their middle word."""
         ways = self.ways.take(middle, mode="clip").astype(np.int64)
         middle, word, *counts = (column.repeat(ways) for column in (middle, word, *counts))
-        return self._to_all_copies(self.of_context(middle, ranges(0, ways)), [middle, word], counts)
+        return self._deal(self.of_context(middle, ranges(0, ways)), [middle, word], counts)
+
+    def to_all_copies(self, dealt: DataFrame) -> DataFrame:
+        """Repeat each block of counts for every copy of its shard."""
+        bounds = f"array({', '.join(map(str, bounds_of(self.copies).tolist()))})"
+        return dealt.withColumn("shard", F.expr(f"explode(sequence({bounds}[shard], {bounds}[shard + 1] - 1))"))
 
-    def _to_all_copies(self, shard: np.ndarray, keys: packed.Columns, counts: packed.Columns) -> dict:
+    def _deal(self, shard: np.ndarray, keys: packed.Columns, counts: packed.Columns) -> dict:
         shard, *columns = self.due(shard, [*keys, *counts])
-        dealt = packed.deal(shard, columns[: len(keys)], columns[len(keys) :])
-        shard = np.array(dealt["shard"], np.int64)
-        blocks = [dealt["block"][row] for row in owners(self.copies[shard])]
-        return {"shard": ranges(self.one_copy(shard, 0), self.copies[shard]), "block": blocks}
+        return packed.deal(shard, columns[: len(keys)], columns[len(keys) :])
 
 
 @dataclass(frozen=True)
@@ -123,20 +132,32 @@ class TrigramModel:
     def perplexity(self, docs: DataFrame, key: str = "doc_id", text: str = "text", waves: int = 3) -> DataFrame:
         """Per ``doc_id``: its ``n_tokens`` (the words and the end) and the ``perplexity`` of a token.
 
-        Rows that share an id are scored together. The join has about ``spark.sql.shuffle.partitions`` shards and takes
-        some six bytes of shuffle space per word. All shards are joined, but in ``waves``: each reads the texts again,
-        and frees that space for the next.
+        Rows that share an id are scored together. The join is sized from the model and the texts, and takes some six
+        bytes of shuffle space per word. All shards are joined, but in ``waves``: each reads the texts again, and frees
+        that space for the next.
         """
-        return _perplexities(self.costs_by_wave(id_and_text(docs, key, text), waves))
+        texts = id_and_text(docs, key, text)
+        return _perplexities([(self, texts)], _text_bytes(texts), waves)
 
-    def costs_by_wave(self, texts: DataFrame, waves: int) -> list[DataFrame]:
-        """Stored blocks that add up to each document's cost and number of tokens."""
-        shards = self._context_shards(shuffle_partitions(texts.sparkSession))
-        return [stored(self._costs(texts, shards.in_wave(number, waves))) for number in range(waves)]
+    def context_shards(self, text_bytes: float) -> ContextShards:
+        """The shards and copies that score so much text."""
+        for_cores = min(shuffle_partitions(self.trigrams.sparkSession), _SHARDS_FOR_CORES)
+        tasks = max(for_cores, math.ceil(self.word_ids.all_uses / TRUSTED_WORDS_PER_SHARD))
+        shares = np.pad(self.word_ids.uses, 1) / max(self.word_ids.all_uses, 1)
+        single = ContextShards(np.ceil(4 * tasks * shares).clip(1, tasks).astype(np.uint32), np.ones(tasks, np.int64))
 
-    def _costs(self, texts: DataFrame, shards: ContextShards) -> DataFrame:
-        """Blocks of ``doc_id``, cost and number of tokens, over the trigrams that these shards answer for."""
-        spark, tasks, unigrams, discounts = texts.sparkSession, len(shards.copies), self.unigrams, self.discounts
+        def loads(batch: pa.RecordBatch) -> np.ndarray:
+            blocks = (packed.unpack(block.as_py()) for block in batch[0])
+            return sum(np.bincount(single.of_context(*context), count, tasks) for *context, _, count in blocks)
+
+        load = summarise(self.trigrams.select("block"), loads)
+        times_mean = np.ones(tasks) if load is None else (load / load.mean()).clip(1)
+        for_size = np.ceil(times_mean * text_bytes / tasks / TEXT_BYTES_PER_COPY)
+        return ContextShards(single.ways, np.maximum(times_mean, for_size).astype(np.int64))
+
+    def costs(self, texts: DataFrame, shards: ContextShards, tasks: int) -> DataFrame:
+        """``doc_id``, cost and number of tokens over the trigrams that these shards answer for, in ``tasks`` blocks."""
+        spark, unigrams, discounts = texts.sparkSession, self.unigrams, self.discounts
 
         def with_word_counts(middle: np.ndarray, word: np.ndarray, count: np.ndarray) -> dict:
             same_word = pd.factorize(word)[0]
@@ -157,20 +178,9 @@ class TrigramModel:
             keys, totals = packed.sum_by_key([doc_ids], totals)
             return pa.table(packed.deal(_hash_shard(keys, tasks), keys, totals), counts.select([0, 1]).schema)
 
-        joined = trigrams.union(bigrams).groupBy("shard").cogroup(questions.groupBy("shard"))
+        joined = shards.to_all_copies(trigrams.union(bigrams)).groupBy("shard").cogroup(questions.groupBy("shard"))
         return packed.sum_shards(joined.applyInArrow(join, packed.BLOCKS), n_keys=1)
 
-    def _context_shards(self, tasks: int) -> ContextShards:
-        shares = np.pad(self.word_ids.uses, 1) / max(self.word_ids.all_uses, 1)
-        single = ContextShards(np.ceil(4 * tasks * shares).clip(1, tasks).astype(np.uint32), np.ones(tasks, np.int64))
-
-        def loads(batch: pa.RecordBatch) -> np.ndarray:
-            blocks = (packed.unpack(block.as_py()) for block in batch[0])
-            return sum(np.bincount(single.of_context(*context), count, tasks) for *context, _, count in blocks)
-
-        load = summarise(self.trigrams.select("block"), loads)
-        return single if load is None else ContextShards(single.ways, (load // load.mean()).clip(1).astype(np.int64))
-
 
 def fit_trigram_model(
     docs: DataFrame,
@@ -221,8 +231,8 @@ class CrossFittedModel:
     def perplexity(self, docs: DataFrame, key: str = "doc_id", text: str = "text", waves: int = 2) -> DataFrame:
         """As :meth:`TrigramModel.perplexity`, with ``waves`` for each fold."""
         texts, fold = id_and_text(docs, key, text), text_fold(len(self.models))
-        by_fold = (model.costs_by_wave(texts.where(fold == own), waves) for own, model in enumerate(self.models))
-        return _perplexities(wave for costs in by_fold for wave in costs)
+        parts = [(model, texts.where(fold == own)) for own, model in enumerate(self.models)]
+        return _perplexities(parts, _text_bytes(texts), waves)
 
 
 def cross_fit_trigram_model(
@@ -381,10 +391,22 @@ def _questions(texts: DataFrame, word_ids: Broadcast, shards: ContextShards) ->
     return map_batches(texts, ask, f"{packed.BLOCKS}, doc_ids binary")
 
 
-def _perplexities(costs: Iterable[DataFrame]) -> DataFrame:
+def _text_bytes(texts: DataFrame) -> int:
+    """Each document also counts for its id and its end, so that very many empty ones are spread as well."""
+    return texts.agg(F.sum(F.octet_length("text") + F.lit(16).cast("bigint"))).first()[0] or 0
+
+
+def _perplexities(parts: Sequence[tuple[TrigramModel, DataFrame]], text_bytes: int, waves: int) -> DataFrame:
+    """Score about equal parts of a corpus of ``text_bytes``, each with its own model."""
+
     def unpacked(batches: Batches) -> Iterator[dict]:
         for doc_ids, cost, tokens in (packed.unpack(block.as_py()) for batch in batches for block in batch["block"]):
             yield {"doc_id": doc_ids, "n_tokens": tokens, "perplexity": np.exp(cost / tokens / _COST_UNITS_PER_NAT)}
 
+    tasks = max(shuffle_partitions(parts[0][1].sparkSession), math.ceil(text_bytes / TEXT_BYTES_PER_COPY))
+    costs = []
+    for model, texts in parts:
+        shards = model.context_shards(text_bytes / len(parts))
+        costs += [stored(model.costs(texts, shards.in_wave(number, waves), tasks)) for number in range(waves)]
     totals = packed.sum_shards(union_all(costs), n_keys=1)
     return stored(map_batches(totals, unpacked, "doc_id bigint, n_tokens bigint, perplexity double"))

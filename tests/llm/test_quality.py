@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from scoreloom.llm import kneser_ney
 from scoreloom.llm.kneser_ney import cross_fit_trigram_model, estimate_discounts, fit_trigram_model, text_fold
 from scoreloom.llm.quality import classify_quality
 from tests.llm.corpus import WORDLESS, by_id, numbered, prose, table, with_odd_rows
@@ -90,6 +91,24 @@ def test_a_cross_fitted_model_scores_each_text_with_the_counts_of_the_other_fold
         cross_fit_trigram_model(docs, folds=1)
 
 
+def test_shards_follow_the_trusted_text_and_copies_the_corpus(model, monkeypatch):
+    small, large = model.context_shards(1), model.context_shards(2**40)
+    assert len(small.copies) == len(large.copies) and small.copies.sum() <= 2 * len(small.copies)
+    assert 1 <= large.copies.sum() * kneser_ney.TEXT_BYTES_PER_COPY / 2**40 <= 2
+    monkeypatch.setattr(kneser_ney, "TRUSTED_WORDS_PER_SHARD", 100)
+    assert len(model.context_shards(1).copies) == math.ceil(model.word_ids.all_uses / 100)
+
+
+def test_many_shards_and_copies_change_no_perplexity(spark, model, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "TRUSTED_WORDS_PER_SHARD", 600)
+    monkeypatch.setattr(kneser_ney, "TEXT_BYTES_PER_COPY", 300)
+    texts = [*(prose(200 + n, 80) for n in range(20)), "la " * 300, ""]
+    assert model.context_shards(sum(map(len, texts))).copies.min() > 1
+    found = by_id(model.perplexity(table(spark, numbered(texts)).repartition(6), waves=2))
+    expected = list(map(direct_perplexity(TRUSTED), texts))
+    assert [found[n].perplexity for n in range(len(texts))] == pytest.approx(expected, rel=1e-3)
+
+
 def test_no_documents_give_no_rows(spark, model):
     assert classify_quality(table(spark, [], lang=[]), model).isEmpty()
 
