@@ -23,18 +23,26 @@ def pretend_cores(spark, cores: int, batch_rows: int):
         spark.conf.unset(_BATCH_ROWS)
 
 
+@contextmanager
+def cancelled_jobs(spark):
+    """Have Spark's scheduler cancel every job that a ``with`` block starts, as it does when their group is killed."""
+    context, group = spark.sparkContext, uuid4().hex
+    context._jsc.sc().cancelJobGroupAndFutureJobs(group)
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def cancel_next_job(spark, monkeypatch) -> None:
     """Have Spark's scheduler cancel the next pass of an ensemble, as it does when someone kills the job."""
-    context, one_pass, group = spark.sparkContext, BlockStates.summarise, uuid4().hex
+    one_pass = BlockStates.summarise
 
     def cancelled_pass(self, *arguments):
         monkeypatch.setattr(BlockStates, "summarise", one_pass)
-        context._jsc.sc().cancelJobGroupAndFutureJobs(group)
-        context.setLocalProperty("spark.jobGroup.id", group)
-        try:
+        with cancelled_jobs(spark):
             return one_pass(self, *arguments)
-        finally:
-            context.setLocalProperty("spark.jobGroup.id", None)
 
     monkeypatch.setattr(BlockStates, "summarise", cancelled_pass)
 
