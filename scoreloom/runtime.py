@@ -11,7 +11,7 @@ import shutil
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from pathlib import Path
 from typing import Any
@@ -147,6 +147,15 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return list(pool.map(operator.call, callers, actions))
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, *actions: Callable[[], Any]) -> Iterator[Future[list[Any]]]:
+    """Run actions :func:`side_by_side` while the caller's ``with`` block goes on. The block's end waits for them."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        results = pool.submit(inheritable_thread_target(spark)(side_by_side), spark, *actions)
+        yield results
+        results.result()
+
+
 @contextmanager
 def interruptible(what: str) -> Iterator[None]:
     """End a ``with`` block early, and carry on after it, on a keyboard interrupt or when its Spark job is cancelled."""

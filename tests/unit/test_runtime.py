@@ -1,3 +1,5 @@
+from threading import Event
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -43,3 +45,18 @@ def test_an_inner_block_leaves_its_callers_cache_alone(spark):
             pass
         assert rows.storageLevel.useMemory
     assert not rows.storageLevel.useMemory
+
+
+def test_work_done_meanwhile_overlaps_the_block_and_keeps_its_job_description(spark):
+    context, block_has_begun = spark.sparkContext, Event()
+    context.setJobDescription("report")
+    actions = lambda: block_has_begun.wait(30), lambda: context.getLocalProperty("spark.job.description")
+    with runtime.meanwhile(spark, *actions) as results:
+        block_has_begun.set()
+    context.setJobDescription(None)
+    assert results.result(timeout=0) == [True, "report"]
+
+
+def test_a_failure_of_work_done_meanwhile_is_raised_when_the_block_ends(spark):
+    with pytest.raises(ZeroDivisionError), runtime.meanwhile(spark, lambda: 1 / 0):
+        pass
