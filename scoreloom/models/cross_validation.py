@@ -1,6 +1,7 @@
 """Cross-validation by refitting, for any ``pyspark.ml`` estimator whose model adds a ``prediction``.
 
-Linear models need no refits; see :class:`scoreloom.models.linear_study.LinearStudy`.
+Linear models need no refits; see :class:`scoreloom.models.linear_study.LinearStudy`. To hold out every single row in
+turn, use :func:`scoreloom.models.leave_one_out.leave_one_out`.
 """
 
 from __future__ import annotations
@@ -27,15 +28,6 @@ def kfold_errors(
     return small_frame(df.sparkSession, results, "fold int, n_rows bigint, mse double")
 
 
-def leave_one_out_errors(estimator: Estimator, df: DataFrame, key: str, label: str, refits: int) -> DataFrame:
-    """``(key, squared_error)`` for the first ``refits`` rows in key order, each under a model of all other rows."""
-    with cached(df) as rows:
-        keys = [row[0] for row in rows.select(key).orderBy(key).limit(refits).collect()]
-        scores = _held_out_scores(estimator, rows, label, [F.col(key) == value for value in keys])
-    results = [(value, mse) for value, (_, mse) in zip(keys, scores)]
-    return small_frame(df.sparkSession, results, df.select(key, F.lit(0.0).alias("squared_error")).schema)
-
-
 def _held_out_scores(estimator: Estimator, rows: DataFrame, label: str, holdouts: list[Column]) -> list[tuple]:
     def score(is_held_out: Column) -> tuple[int, float]:
         predicted = estimator.fit(rows.where(~is_held_out)).transform(rows.where(is_held_out))

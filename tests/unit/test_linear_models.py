@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scoreloom.features.base import Branches, NotFittedError
 from scoreloom.functions.randomness import row_seed, uniform_draws
 from scoreloom.models import svm
-from scoreloom.models.cross_validation import kfold_errors, leave_one_out_errors
+from scoreloom.models.cross_validation import kfold_errors
 from scoreloom.models.linear import LinearRegression
 from scoreloom.models.linear_study import LinearStudy
 from scoreloom.models.svm import LinearSvm
@@ -108,7 +108,9 @@ def test_folds_from_moments_equal_refits(spark, noisy_line):
 def test_leave_one_out_equals_refits_even_for_a_row_that_decides_a_weight_alone(spark, noisy_line):
     x, y = noisy_line
     rows = table(spark, np.column_stack([x, np.arange(len(y)) == 1]), y).withColumn("fold", F.lit(0))
-    refitted = [row.squared_error for row in leave_one_out_errors(LinearRegression("y"), rows, "id", "y", 3).collect()]
+    models = [LinearRegression("y").fit(rows.where(f"id != {key}")) for key in range(3)]
+    held_out = [model.transform(rows.where(f"id = {key}")).first() for key, model in enumerate(models)]
+    refitted = [(row.y - row.prediction) ** 2 for row in held_out]
     direct = LinearStudy.of(rows, "id", "y").leave_one_out(0).orderBy("id").take(3)
     assert [row.squared_error for row in direct] == pytest.approx(refitted)
     assert LinearStudy.of(rows.where("id = 0"), "id", "y").leave_one_out(1).first()[2:] == (None, None)
