@@ -7,7 +7,7 @@ the windows are full. From then on the threshold is the least score that could s
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -24,6 +24,8 @@ _HIGHEST = 2**63 - 1
 # The thresholds that an anchor tries in turn, as shares of its highest possible score. After them it has none.
 _THRESHOLD_SHARES = np.array([0.7, 0.5, 0.3, 0.15, 0.0])
 
+_Rounding = Callable[[pa.Array], np.ndarray]
+
 
 def mine_hard_negatives(
     anchors: DataFrame,
@@ -53,12 +55,12 @@ def mine_hard_negatives(
 
     def usable(df: DataFrame) -> DataFrame:
         own = df.select(F.col(key).cast("bigint"), label, vector).toDF("id", "label", "vector")
-        own = own.where(F.isnotnull("id") & F.isnotnull("label") & has_finite_entries("vector"))
-        return own.withColumn("vector", F.transform("vector", lambda entry: F.floor(entry.cast("double") * scale)))
+        return own.where(F.isnotnull("id") & F.isnotnull("label") & has_finite_entries("vector"))
 
     def best_in_windows(asking: DataFrame, lows: Column, highs: Column, count: int, same_label: bool) -> DataFrame:
         queries = asking.select(*anchors.columns, lows.alias("lows"), highs.alias("highs"))
-        return tiling.search(queries, rows, partial(_search_tile, count, same_label, tiling.width), count, "bigint")
+        in_tile = partial(_search_tile, count, same_label, partial(_whole_numbers, tiling.width, scale))
+        return tiling.search(queries, rows, in_tile, count, "bigint")
 
     anchors, rows = usable(anchors), usable(rows)
     tiling = Tiling.of(anchors, rows, positives * (negatives + 1))
@@ -84,10 +86,16 @@ def _shares(share: float, round_up: bool = False) -> Column:
     return F.expr(f"transform(filter(positive_scores, score -> score >= 0), score -> {rounded})")
 
 
+def _whole_numbers(width: int, scale: float, vectors: pa.Array) -> np.ndarray:
+    """Vectors are rounded only in their tile, so single-precision ones cross the shuffle at half the size."""
+    scaled = scale * padded(vectors.cast(pa.list_(pa.float64()), safe=False), width, np.float64)
+    return np.floor(scaled).clip(-(2**62), 2**62).astype(np.int64)
+
+
 def _search_tile(
-    count: int, same_label: bool, width: int, anchors: pa.RecordBatch, blocks: Iterator[pa.RecordBatch]
+    count: int, same_label: bool, rounded: _Rounding, anchors: pa.RecordBatch, blocks: Iterator[pa.RecordBatch]
 ) -> ShortLists:
-    windows = _Windows(anchors, count, same_label, width)
+    windows = _Windows(anchors, count, same_label, rounded)
     for block in blocks:
         windows.fill_from(block)
     return windows.best
@@ -96,8 +104,8 @@ def _search_tile(
 class _Windows:
     """The windows of a tile's anchors, and the ``best`` rows that have been found in each."""
 
-    def __init__(self, anchors: pa.RecordBatch, count: int, same_label: bool, width: int):
-        self._known_labels, self._same_label, self._width = anchors["label"].unique(), same_label, width
+    def __init__(self, anchors: pa.RecordBatch, count: int, same_label: bool, rounded: _Rounding):
+        self._known_labels, self._same_label, self._rounded = anchors["label"].unique(), same_label, rounded
         self._ids, self._labels, vectors = self._read(anchors)
         self._anchors = Normed.of(vectors)
         n_windows = anchors["lows"].value_lengths().to_numpy()
@@ -127,7 +135,7 @@ class _Windows:
 
     def _read(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         labels = pc.index_in(batch["label"], self._known_labels).fill_null(-1).to_numpy()
-        return batch["id"].to_numpy(), labels, padded(batch["vector"], self._width, np.int64)
+        return batch["id"].to_numpy(), labels, self._rounded(batch["vector"])
 
     def _least_wanted(self, anchors: np.ndarray) -> np.ndarray:
         return np.maximum(self._lows[anchors], self.best.floors.reshape(self._lows.shape)[anchors]).min(axis=1)
