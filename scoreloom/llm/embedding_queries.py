@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.functions.vectors import from_matrix, to_matrix
 from scoreloom.llm.hard_negatives import mine_hard_negatives
 from scoreloom.llm.neighbours import nearest_neighbours
-from scoreloom.llm.whitening import fit_whitening
+from scoreloom.llm.texts import Batches, map_batches
+from scoreloom.llm.whitening import Whitening, fit_whitening
 from scoreloom.sources.tables import Data, load
 
 # What embedding_neighbours returns, in DuckDB SQL.
@@ -54,14 +60,19 @@ def whitening_report(rows: DataFrame, components: int) -> DataFrame:
     variance, and ``identity_error`` says how far the covariance of the ``whitened`` values is from the identity.
     """
     model = fit_whitening(rows, components=components)
-    count, sums = F.lit(model.count).cast("bigint"), F.lit(model.sums).cast("array<bigint>")
-    gaps = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(count, entry), total))
-    deviation = F.aggregate(gaps, F.expr("0L"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
-    whitened = model.transform(rows).select("vec_id", "whitened", deviation.alias("deviation"))
+
+    def whiten(batches: Batches) -> Iterator[dict]:
+        for usable in filter(len, (batch.filter(model.accepts(batch["embedding"])) for batch in batches)):
+            vectors = to_matrix(usable["embedding"])
+            values = from_matrix(model.whiten(vectors))
+            yield {"vec_id": usable["vec_id"], "deviation": _deviations(model, vectors), "whitened": values}
+
+    embeddings = rows.selectExpr("bigint(vec_id) AS vec_id", "embedding")
+    whitened = map_batches(embeddings, whiten, "vec_id bigint, deviation bigint, whitened array<double>")
     return whitened.select("vec_id", "deviation", F.posexplode_outer("whitened")).where("pos IS NOT NULL").select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
-        count.alias("n"),
+        F.lit(model.count).cast("bigint").alias("n"),
         "deviation",
         F.col("col").alias("whitened"),
         F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
@@ -69,4 +80,12 @@ def whitening_report(rows: DataFrame, components: int) -> DataFrame:
     )
 
 
+def _deviations(model: Whitening, vectors: np.ndarray) -> pa.Array:
+    """Arithmetic modulo 2**64 is exact for every result that fits, and a floating-point estimate tells which do."""
+    sums = np.array([total % 2**64 for total in model.sums], np.uint64)
+    wrapped = np.square(vectors.astype(np.uint64) * np.uint64(model.count) - sums).sum(axis=1).view(np.int64)
+    estimate = np.square(model.count * model.centre(vectors)).sum(axis=1)
+    return pa.array(wrapped, mask=(wrapped < 0) | (estimate > 1.5 * 2**63))
+
+
 JOBS = (embedding_neighbours, whitened_embeddings, hard_negative_triples)

@@ -1,7 +1,8 @@
 """Whitening embeddings: centring them, and scaling their principal components to unit variance.
 
 One pass sums the vectors, and a second their centred products. Tasks send only sums, which are merged in a tree, so no
-vector is shuffled and the driver holds a single covariance matrix.
+vector is shuffled and the driver holds a single covariance matrix. Those tasks also sort out the unusable vectors: as
+a filter in the plan, each condition would compute a derived vector column once more.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,18 +44,27 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.variances / self.total_variance
 
+    def accepts(self, vectors: pa.Array) -> np.ndarray:
+        """Which of some vectors are finite and of the fitted length."""
+        return _usable_widths(vectors) == len(self.sums)
+
+    def centre(self, vectors: np.ndarray) -> np.ndarray:
+        """The rows of a matrix, less the fitted mean."""
+        return _centred(vectors, self.count, self.sums)
+
     def whiten(self, vectors: np.ndarray) -> np.ndarray:
         """The whitened components of the rows of a matrix."""
-        return _centred(vectors, self.count, self.sums) @ (self.axes / np.sqrt(self.variances))
+        return self.centre(vectors) @ (self.axes / np.sqrt(self.variances))
 
     def transform(self, df: DataFrame, vector: str = "embedding", output: str = "whitened") -> DataFrame:
         """The rows with a finite vector of the fitted length, and its components as ``output``, new or replaced."""
         whitened = map_vectors(df.sparkSession, vector, self.whiten, "array<double>")
-        return _of_width(df, vector, len(self.sums)).withColumn(output, whitened)
+        is_accepted = has_finite_entries(vector) & (F.size(vector) == len(self.sums)) & F.lit(self.count > 0)
+        return df.where(is_accepted).withColumn(output, whitened)
 
     def identity_error(self, df: DataFrame, vector: str = "embedding") -> float | None:
         """The largest entry, in size, of the whitened rows' covariance minus the identity; ``None`` if it has none."""
-        covariance = _covariance(_of_width(df.select(vector), vector, len(self.sums)), self.whiten)
+        covariance = _covariance(df.select(vector), len(self.sums), self.whiten)
         return float(np.abs(covariance - np.eye(len(covariance))).max()) if covariance.size else None
 
 
@@ -66,23 +77,28 @@ def fit_whitening(df: DataFrame, vector: str = "embedding", components: int | No
     or copies of a single vector, give no components. Equal variances get any orthonormal axes that span their space.
     """
     vectors = df.select(vector)
-    totals = summarise(vectors.where(has_finite_entries(vector) & (F.size(vector) > 0)), _totals, _add_totals)
+    totals = summarise(vectors, _totals, _add_totals)
     if not totals:
         return Whitening(0, [], np.empty((0, 0)), np.empty(0), 0.0)
     count, *sums = totals[max(sorted(totals), key=lambda width: totals[width][0])]
-    covariance = _covariance(_of_width(vectors, vector, len(sums)), partial(_centred, count=count, sums=sums))
+    covariance = _covariance(vectors, len(sums), partial(_centred, count=count, sums=sums))
     variances, axes = eigenpairs(covariance)
     kept = np.flatnonzero(variances > _MIN_VARIANCE_SHARE * variances[0])[:components]
     return Whitening(count, sums, axes[:, kept], variances[kept], float(covariance.trace()))
 
 
-def _of_width(df: DataFrame, vector: str, width: int) -> DataFrame:
-    return df.where(has_finite_entries(vector) & (F.size(vector) == width) & F.lit(width > 0))
+def _usable_widths(vectors: pa.Array) -> np.ndarray:
+    """The length of each vector, or -1 if it is null or empty, or holds anything but finite numbers."""
+    lengths = vectors.value_lengths().fill_null(0).to_numpy()
+    is_finite = pc.is_finite(vectors.flatten()).fill_null(False).to_numpy(zero_copy_only=False)
+    widths = np.where(lengths > 0, lengths, -1)
+    widths[lengths.cumsum().searchsorted(np.flatnonzero(~is_finite), side="right")] = -1
+    return widths
 
 
 def _totals(batch: pa.RecordBatch) -> _Totals:
-    widths, totals = batch[0].value_lengths().to_numpy(), {}
-    for width in np.unique(widths).tolist():
+    widths, totals = _usable_widths(batch[0]), {}
+    for width in np.unique(widths[widths > 0]).tolist():
         matrix = to_matrix(batch[0].filter(widths == width))
         if matrix.dtype.kind == "i":
             high, low = (half.sum(axis=0).astype(object) for half in np.divmod(matrix.astype(np.int64), 2**32))
@@ -104,13 +120,16 @@ def _centred(vectors: np.ndarray, count: int, sums: list[int | float]) -> np.nda
     return vectors - np.array(sums, float) / count
 
 
-def _covariance(vectors: DataFrame, centre: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The covariance of what ``centre`` makes of the vectors. Any mean that rounding leaves them is taken out too."""
+def _covariance(vectors: DataFrame, width: int, centre: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The covariance of what ``centre`` makes of the usable vectors of a length, less any mean that rounding leaves."""
 
-    def products(batch: pa.RecordBatch) -> np.ndarray:
-        extended = np.column_stack([np.ones(len(batch)), centre(to_matrix(batch[0]))])
+    def products(batch: pa.RecordBatch) -> np.ndarray | int:
+        usable = batch[0].filter(_usable_widths(batch[0]) == width)
+        if not len(usable):
+            return 0
+        extended = np.column_stack([np.ones(len(usable)), centre(to_matrix(usable))])
         return extended.T @ extended
 
     sums = summarise(vectors, products)
-    moments = np.ones((1, 1)) if sums is None else sums / sums[0, 0]
+    moments = sums / sums[0, 0] if isinstance(sums, np.ndarray) else np.ones((1, 1))
     return moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:])

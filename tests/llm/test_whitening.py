@@ -83,3 +83,13 @@ def test_no_variance_gives_no_components(spark, rows):
 def test_the_job_gives_unit_covariance(spark, small_data):
     whitened = np.stack(embedding_queries.whitened_embeddings(spark, small_data).toPandas().whitened)
     np.testing.assert_allclose(np.cov(whitened.T, bias=True), np.eye(64), atol=1e-12)
+
+
+def test_deviations_are_exact_up_to_64_bits_and_null_beyond(spark):
+    edge = 379_625_062
+    steps = [0, 0, edge, -edge, edge + 1, -edge - 1, 2**29, -(2**29)]
+    rows = [(number, [2**62 + step, -7]) for number, step in enumerate(steps)]
+    table = spark.createDataFrame([*rows, (8, [1, None]), (9, None), (10, [])], "vec_id long, embedding array<long>")
+    found = embedding_queries.whitening_report(table.coalesce(2), 1).orderBy("vec_id").collect()
+    assert (8 * edge) ** 2 < 2**63 < (8 * edge + 8) ** 2
+    assert [row.deviation for row in found] == [0, 0, (8 * edge) ** 2, (8 * edge) ** 2, None, None, None, None]
