@@ -33,8 +33,6 @@ from scoreloom.runtime import shuffle_partitions
 # A task of the join holds the counts of about so many trusted words, and the trigrams of about so much text.
 TRUSTED_WORDS_PER_SHARD = 4_000_000
 TEXT_BYTES_PER_COPY = 32 * 2**20
-# Up to this many shards are made only to keep the cores busy. More would cut the texts' blocks needlessly small.
-_SHARDS_FOR_CORES = 64
 
 # Log probabilities are summed as integers, which gives the same total in any order.
 _COST_UNITS_PER_NAT = 1024
@@ -141,8 +139,8 @@ class TrigramModel:
 
     def context_shards(self, text_bytes: float) -> ContextShards:
         """The shards and copies that score so much text."""
-        for_cores = min(shuffle_partitions(self.trigrams.sparkSession), _SHARDS_FOR_CORES)
-        tasks = max(for_cores, math.ceil(self.word_ids.all_uses / TRUSTED_WORDS_PER_SHARD))
+        for_model = math.ceil(self.word_ids.all_uses / TRUSTED_WORDS_PER_SHARD)
+        tasks = max(shuffle_partitions(self.trigrams.sparkSession), for_model)
         shares = np.pad(self.word_ids.uses, 1) / max(self.word_ids.all_uses, 1)
         single = ContextShards(np.ceil(4 * tasks * shares).clip(1, tasks).astype(np.uint32), np.ones(tasks, np.int64))
 
