@@ -47,7 +47,7 @@ class BinnedTree(Learner):
         limits, trees = TreeLimits(self.max_depth, min_leaf=self.min_leaf), []
         with (
             binned(numbered, self.key, self.label, self.max_bins, self.seed, len(classes)) as rows,
-            draws.weights(rows.blocks, rows.count, BinnedBlock.row_count) as weights,
+            draws.weights(rows.blocks, rows.count, BinnedBlock.row_counts) as weights,
         ):
             cells = len(classes) * (1 + sum(map(len, rows.thresholds))) * min(2 ** (self.max_depth - 1), rows.count)
             while len(trees) < draws.members:
@@ -116,5 +116,5 @@ def _class_counts(
 ) -> Histograms:
     """A row adds to its own class alone, so each class of a node is summed like a node of its own."""
     places = places + n_nodes * block.labels.take(rows).astype(np.intp)
-    (counts,) = bin_sums(block.codes, rows, places, n_classes * n_nodes, [weights])
+    (counts,) = bin_sums(block.codes.of_rows(rows), places, n_classes * n_nodes, [weights])
     return Histograms(counts.reshape(n_classes, n_nodes, -1))
