@@ -1,10 +1,12 @@
+import pickle
+import tracemalloc
 from unittest.mock import Mock
 
 import numpy as np
 
 from scoreloom.models.ensembles import boosting
 from scoreloom.models.ensembles.binning import BinCodes, BinnedBlock, BinnedRows, bin_numbers
-from scoreloom.models.ensembles.growth import node_histograms, on_grid
+from scoreloom.models.ensembles.growth import Histograms, node_histograms, on_grid
 
 # Twenty measures, a constant, and three one-hot flags that share a column of codes.
 RANDOM = np.random.default_rng(0)
@@ -32,3 +34,16 @@ def test_a_pass_draws_only_the_rows_of_the_nodes_that_it_measures(monkeypatch):
     for _ in range(2):
         run.absorb(*boosting._measure([run.next_question()], block, {}))
     assert [len(call.args[0]) for call in draws.call_args_list] == [len(X), labels.sum()]
+
+
+def test_the_histograms_of_all_tasks_are_unpacked_into_one_set_of_cells():
+    random = np.random.default_rng(1)
+    sums = on_grid(random.uniform(-9, 9, (12, 2, 40, 1001))) * (random.random((12, 1, 40, 1001)) < 0.05)
+    sent = [pickle.dumps(Histograms(of_task)) for of_task in sums]
+    tracemalloc.start()
+    first, *others = map(pickle.loads, sent)
+    merged, (_, peak) = sum(others, first).sums, tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_array_equal(merged, sums.sum(axis=0))
+    np.testing.assert_array_equal(pickle.loads(pickle.dumps(first + others[0])).sums, sums[0] + sums[1])
+    assert peak < 2 * merged.nbytes
