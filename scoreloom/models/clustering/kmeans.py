@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
@@ -27,6 +27,8 @@ INERTIA_TOLERANCE = 1e-6
 _SUMMARY_TOLERANCE = 1e-3
 # Unless a number is asked for, n rows are summarised by 8 * sqrt(n) groups, within these limits.
 SUMMARY_GROUPS = (400, 2000)
+# So many distances, and the few arrays derived from them, fit the processor's cache.
+_DISTANCES_PER_SLICE = 2**16
 
 
 class PointBlock(NamedTuple):
@@ -60,6 +62,12 @@ def squared_distances(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return np.maximum(distances, 0, out=distances).reshape(len(vectors), *centers.shape[:-1])
 
 
+def by_slices(function: Callable[[np.ndarray], np.ndarray], vectors: np.ndarray, n_centers: int) -> np.ndarray:
+    """Apply a function that compares each vector with ``n_centers`` centres, to a few vectors at a time."""
+    step = math.ceil(_DISTANCES_PER_SLICE / n_centers)
+    return np.concatenate([function(part) for part in np.split(vectors, range(step, len(vectors), step))])
+
+
 @dataclass(eq=False)
 class NearestCenter(Step):
     """Adds to each row the ``labels`` entry of the centre nearest to its ``features``."""

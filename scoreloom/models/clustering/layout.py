@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.features.base import Learner, Step
 from scoreloom.functions.vectors import map_vectors
-from scoreloom.models.clustering.kmeans import micro_clusters, points_of, squared_distances
+from scoreloom.models.clustering.kmeans import by_slices, micro_clusters, points_of, squared_distances
 from scoreloom.operators.splits import DEFAULT_SEED
 
 # Steps, exaggeration of the attraction, and momentum in the two phases of laying out the landmarks.
@@ -44,6 +44,9 @@ class LandmarkMap(Step):
 
     def place(self, matrix: np.ndarray) -> np.ndarray:
         """Start each vector of a batch at its nearest landmark and descend its own divergence."""
+        return by_slices(self._place_slice, matrix, len(self.landmarks))
+
+    def _place_slice(self, matrix: np.ndarray) -> np.ndarray:
         distances = squared_distances(matrix, self.landmarks)
         wanted = _affinities(distances, self.perplexity)
         spots = self.spots[wanted.argmax(axis=1)]
