@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from scoreloom.functions.numeric import is_finite
 from scoreloom.runtime import checkpoint, lookup_table, shuffle_partitions
 
 TILE_SIDE = 1_000
+# A task holds its entries and their products in hash tables, where they take many times their size in a shuffle.
+TERMS_PER_TASK = 1_000_000
 
 
 def sparse_matrix(df: DataFrame, row: str, column: str, value: str) -> DataFrame:
@@ -21,28 +25,56 @@ def multiply(left: DataFrame, right: DataFrame, tile_side: int = TILE_SIDE) -> D
     """The matrix product, with an entry wherever a row and a column share an inner index.
 
     An inner index contributes the outer product of its entries on both sides. If any has more than ``tile_side``
-    entries on one side, such products are cut into tiles which go to different tasks.
+    entries on one side, such products are cut into tiles which go to different tasks. The number of tasks follows from
+    the number of entries and of their products.
     """
     a = left.selectExpr("column_id AS inner_id", "row_id", "value AS a")
     b = right.selectExpr("row_id AS inner_id", "column_id", "value AS b")
-    if _heavy_indices(a, b, tile_side).isEmpty():
+    n_entries, n_terms, longest = _index_sizes(a, b).selectExpr(
+        "coalesce(sum(n_a + n_b), 0)", "coalesce(sum(double(n_a) * n_b), 0)", "coalesce(max(greatest(n_a, n_b)), 0)"
+    ).first()
+    if longest <= tile_side:
         # One shuffle of each side serves both the sums and the join.
-        terms = _summed(a.repartition("inner_id")).join(_summed(b.repartition("inner_id")), "inner_id")
+        tasks = _tasks_for(n_entries + n_terms)
+        deal = [tasks, "inner_id"] if tasks > left.sparkSession.sparkContext.defaultParallelism else ["inner_id"]
+        terms = _summed(a.repartition(*deal)).join(_summed(b.repartition(*deal)), "inner_id")
     else:
         a, b = checkpoint(_summed(a)), checkpoint(_summed(b))
         heavy, tile = lookup_table(_heavy_indices(a, b, tile_side)), ["inner_id", "a_band", "b_band"]
         a_tiles = _in_tiles(a.join(heavy, "inner_id", "left"), "row_id", own="a", other="b")
         b_tiles = _in_tiles(b.join(heavy, "inner_id", "left"), "column_id", own="b", other="a")
-        tasks = shuffle_partitions(left.sparkSession)
+        # Repeated entries have become one, which may leave far fewer products.
+        n_terms = _index_sizes(a, b).selectExpr("sum(double(n_a) * n_b)").first()[0]
+        tasks = max(shuffle_partitions(left.sparkSession), _tasks_for(n_entries + n_terms))
         terms = a_tiles.repartition(tasks, *tile).join(b_tiles.repartition(tasks, *tile), tile)
+    if n_terms > TERMS_PER_TASK * shuffle_partitions(left.sparkSession) and _is_scattered(a, b, n_terms):
+        terms = terms.repartition(_tasks_for(n_terms), "row_id", "column_id")
     return terms.groupBy("row_id", "column_id").agg(F.sum(F.col("a") * F.col("b")).alias("value"))
 
 
+def _tasks_for(terms: float) -> int:
+    return math.ceil(terms / TERMS_PER_TASK)
+
+
+def _index_sizes(a: DataFrame, b: DataFrame) -> DataFrame:
+    """The number of entries that each inner index has on either side."""
+    sides = a.selectExpr("inner_id", "1 AS in_a", "0 AS in_b").union(b.selectExpr("inner_id", "0", "1"))
+    return sides.groupBy("inner_id").agg(F.sum("in_a").alias("n_a"), F.sum("in_b").alias("n_b"))
+
+
+def _is_scattered(a: DataFrame, b: DataFrame, n_terms: float) -> bool:
+    """Whether terms may be shuffled unsummed: there are cells enough for them, and none can get too many for a task."""
+    (n_rows, longest_row), (n_columns, longest_column) = (
+        side.groupBy(index).count().agg(F.count("*"), F.max("count")).first()
+        for side, index in ((a, "row_id"), (b, "column_id"))
+    )
+    return n_rows * n_columns >= n_terms and min(longest_row, longest_column) <= TERMS_PER_TASK
+
+
 def _heavy_indices(a: DataFrame, b: DataFrame, tile_side: int) -> DataFrame:
     """The inner indices that need more than one tile, with the number of bands that each side is cut into."""
-    sides = a.selectExpr("inner_id", "1 AS in_a", "0 AS in_b").union(b.selectExpr("inner_id", "0", "1"))
-    bands = [F.expr(f"greatest(ceil(sum(in_{side}) / {tile_side}), 1) AS {side}_bands") for side in "ab"]
-    return sides.groupBy("inner_id").agg(*bands).where("a_bands > 1 OR b_bands > 1")
+    bands = [f"greatest(ceil(n_{side} / {tile_side}), 1) AS {side}_bands" for side in "ab"]
+    return _index_sizes(a, b).selectExpr("inner_id", *bands).where("a_bands > 1 OR b_bands > 1")
 
 
 def _summed(entries: DataFrame) -> DataFrame:
