@@ -84,11 +84,14 @@ class NearestCenter(Step):
         order += sorted(set(self.labels.tolist()) - set(order))
         return replace(self, labels=np.array([order.index(label) for label in self.labels]))
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        def nearest(matrix: np.ndarray) -> np.ndarray:
-            return self.labels[squared_distances(matrix, self.centers).argmin(axis=1)].astype(np.int32)
+    def nearest_labels(self, matrix: np.ndarray) -> np.ndarray:
+        """The labels for a batch of vectors inside a task."""
+        nearest = by_slices(lambda x: squared_distances(x, self.centers).argmin(axis=1), matrix, len(self.centers))
+        return self.labels[nearest].astype(np.int32)
 
-        return dataset.withColumn(self.column, map_vectors(dataset.sparkSession, "features", nearest, "int"))
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        labels = map_vectors(dataset.sparkSession, "features", self.nearest_labels, "int")
+        return dataset.withColumn(self.column, labels)
 
 
 @dataclass(eq=False)

@@ -2,6 +2,7 @@ import tracemalloc
 
 import numpy as np
 
+from scoreloom.models.clustering.kmeans import NearestCenter, squared_distances
 from scoreloom.models.clustering.layout import LandmarkMap
 
 RANDOM = np.random.default_rng(0)
@@ -22,3 +23,9 @@ def test_a_batch_is_placed_without_holding_all_its_distances():
     spots, peak = with_peak_bytes(layout.place)
     assert peak < BYTES_OF_ALL_DISTANCES / 2
     np.testing.assert_allclose(spots[::100], [layout.place(vector[None])[0] for vector in VECTORS[::100]], atol=1e-6)
+
+
+def test_a_batch_finds_its_centres_without_holding_all_its_distances():
+    labels, peak = with_peak_bytes(NearestCenter(CENTERS, np.arange(len(CENTERS)) % 7).nearest_labels)
+    assert peak < BYTES_OF_ALL_DISTANCES / 2
+    np.testing.assert_array_equal(labels, squared_distances(VECTORS, CENTERS).argmin(axis=1) % 7)
