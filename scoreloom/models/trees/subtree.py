@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,68 +41,103 @@ class Rules:
         return [f"sum_{index}" for index in range(max(1, self.n_classes))]
 
 
+class _Cells(NamedTuple):
+    """Distinct values, ascending within each ``feature``, and the place among them ``of_row [row, feature]``."""
+
+    feature: np.ndarray
+    value: np.ndarray
+    of_row: np.ndarray
+
+    @classmethod
+    def of(cls, x: np.ndarray) -> _Cells:
+        values, places = zip(*(np.unique(column, return_inverse=True) for column in x.T))
+        sizes = np.array(list(map(len, values)))
+        of_row = np.column_stack(places) + (sizes.cumsum() - sizes)
+        return cls(np.arange(len(sizes)).repeat(sizes), np.concatenate(values), of_row)
+
+    def of_rows(self, rows: np.ndarray) -> _Cells:
+        """The cells that some of the rows fill."""
+        of_row, is_filled = self.of_row.take(rows, axis=0), np.zeros(len(self.value), bool)
+        is_filled[of_row.ravel()] = True
+        filled, renumbered = np.flatnonzero(is_filled), np.empty(len(is_filled), np.intp)
+        renumbered[filled] = np.arange(len(filled))
+        return _Cells(self.feature.take(filled), self.value.take(filled), renumbered.take(of_row))
+
+    def sums(self, term: np.ndarray, group: np.ndarray | None = None, n_groups: int = 1) -> np.ndarray:
+        """The sums ``[group, cell]`` of a term that each row has."""
+        cells = self.of_row if group is None else self.of_row + len(self.value) * group[:, None]
+        terms = term.repeat(cells.shape[1])
+        return np.bincount(cells.ravel(), terms, n_groups * len(self.value)).reshape(n_groups, -1)
+
+
 def grow_branch(rules: Rules, rows: pa.Table) -> pa.Table:
-    """All nodes under the node that these rows belong to, that node included."""
-    x, y, weight = to_matrix(rows["x"].combine_chunks()), rows["y"].to_numpy(), rows["weight"].to_numpy()
+    """All nodes under the node that these rows belong to, that node included. Their values are sorted only once."""
+    x, y, weight = to_matrix(rows["x"].combine_chunks()), rows["y"].to_numpy(), rows["weight"].to_numpy().astype(float)
     max_depth, min_leaf = rows["max_depth"][0].as_py(), rows["min_leaf"][0].as_py()
-    target = np.eye(rules.n_classes)[y.astype(int)] if rules.n_classes else y[:, None]
+    y = y.astype(np.intp) if rules.n_classes else y
 
-    nodes, waiting = [], [(rows["node"][0].as_py(), np.arange(len(y)))]
+    # A waiting node is some members of its parent's rows.
+    nodes, waiting = [], [(rows["node"][0].as_py(), np.arange(len(y)), _Cells.of(x), y, weight)]
     while waiting:
-        path, members = waiting.pop()
-        w, t = weight[members], target[members]
-        node = {"node": path, "n_rows": int(w.sum()), "sums": (w @ t).tolist()}
+        path, members, cells, y, weight = waiting.pop()
+        y, weight = y.take(members), weight.take(members)
+        sums = np.bincount(y, weight, rules.n_classes) if rules.n_classes else weight @ y[:, None]
+        node = {"node": path, "n_rows": int(weight.sum()), "sums": sums.tolist()}
         nodes.append(node)
-        if len(path) > max_depth or node["n_rows"] < rules.min_split or (y[members] == y[members[0]]).all():
+        if len(path) > max_depth or node["n_rows"] < max(rules.min_split, 2 * min_leaf) or (y == y[0]).all():
             continue
-        found = _best_split(rules, x[members], t, w, min_leaf)
+        cells = cells.of_rows(members)
+        found = _best_split(rules, cells, y, weight, min_leaf)
         if found:
             split, goes_left = found
             node.update(split)
-            waiting += [(path + "0", members[goes_left]), (path + "1", members[~goes_left])]
+            sides = (path + "0", np.flatnonzero(goes_left)), (path + "1", np.flatnonzero(~goes_left))
+            # The smaller side is grown first, so that few parents' rows are held however deep the branch is.
+            waiting += [(*side, cells, y, weight) for side in sorted(sides, key=lambda side: -len(side[1]))]
     tree = rows["tree"].take(np.zeros(len(nodes), np.int32))
     return pa.Table.from_pylist(nodes, NODE_FIELDS).add_column(0, "tree", tree)
 
 
 def _best_split(
-    rules: Rules, x: np.ndarray, target: np.ndarray, weight: np.ndarray, min_leaf: int
+    rules: Rules, cells: _Cells, y: np.ndarray, weight: np.ndarray, min_leaf: int
 ) -> tuple[dict, np.ndarray] | None:
-    """Score the cuts of all features at once. They are listed by feature, then in the order of their ties."""
-    n, categorical = weight.sum(), list(rules.categorical)
-    keys, deviation = x.T.copy(), target - weight @ target / n
-    if categorical and not rules.one_hot:
-        keys[categorical] = _rank_by_mean_target(keys[categorical].astype(int), target[:, -1], weight)
-    order = np.argsort(keys, axis=1)
-    ordered = np.take_along_axis(keys, order, axis=1)
-    features, places = np.nonzero(np.column_stack([ordered[:, :-1] < ordered[:, 1:], np.ones(len(keys), bool)]))
-    left = np.array([term[order].cumsum(axis=1)[features, places] for term in (weight, *(weight * deviation.T))])
+    """Score the cut after every cell at once. They are listed by feature, then in the order of their ties."""
+    n, features, order = weight.sum(), cells.feature, np.arange(len(cells.value))
+    if rules.n_classes:
+        sums, unit = cells.sums(weight, y, rules.n_classes), 1.0
+        own = np.concatenate([sums.sum(axis=0, keepdims=True), sums])
+    else:
+        deviation = y - weight @ y / n
+        own, unit = np.concatenate([cells.sums(weight), cells.sums(weight * deviation)]), weight @ deviation**2 / n
+    is_categorical = np.zeros(cells.of_row.shape[1], bool)
+    is_categorical[list(rules.categorical)] = True
+    if rules.categorical and not rules.one_hot:
+        mean_target = (own[-1] if rules.n_classes else cells.sums(weight * y)[0]) / np.maximum(own[0], 1)
+        order = np.lexsort((np.where(is_categorical.take(features), mean_target, 0), features))
+        own = own.take(order, axis=1)
+
+    left, bounds = own.cumsum(axis=1), np.searchsorted(features, np.arange(len(is_categorical) + 1))
+    means = left[1:, bounds[1] - 1, None] / n
+    left[:, bounds[1] :] -= left.take(bounds[1:-1] - 1, axis=1).repeat(bounds[2:] - bounds[1:-1], axis=1)
     if rules.one_hot:
-        follows_category = np.flatnonzero((features[1:] == features[:-1]) & np.isin(features[1:], categorical)) + 1
-        left[:, follows_category] -= left[:, follows_category - 1]
+        left = np.where(is_categorical.take(features), own, left)
 
     smaller_side = np.minimum(left[0], n - left[0])
     allowed = np.flatnonzero(smaller_side >= (1 if rules.veto_small_leaves else max(min_leaf, 1)))
     if not len(allowed):
         return None
-    n_left, *imbalances = left[:, allowed]
-    gain = np.square(imbalances).sum(axis=0) / (n_left * (n - n_left))
-    unit = 1.0 if rules.n_classes else weight @ np.square(deviation[:, 0]) / n
+    left = left.take(allowed, axis=1)
+    gain = np.square(left[1:] - means * left[0]).sum(axis=0) / (left[0] * (n - left[0]))
     best = allowed[np.argmax(gain >= gain.max() - TIE_TOLERANCE * unit)]
     if smaller_side[best] < min_leaf:
         return None
 
-    feature, low = int(features[best]), ordered[features[best], places[best]]
-    if feature in categorical:
-        goes_left = keys[feature] == low if rules.one_hot else keys[feature] <= low
-        return {"feature": feature, "left_codes": np.unique(x[goes_left, feature]).tolist()}, goes_left
-    high = ordered[feature, places[best] + 1]
+    feature = int(features[best])
+    if is_categorical[feature]:
+        is_left = np.zeros(len(order), bool)
+        is_left[order[best if rules.one_hot else bounds[feature] : best + 1]] = True
+        return {"feature": feature, "left_codes": cells.value[is_left].tolist()}, is_left[cells.of_row[:, feature]]
+    low, high = cells.value[best : best + 2]
     middle = low / 2 + high / 2
     threshold = middle if low < middle < high else low if rules.threshold_goes_left else high
-    return {"feature": feature, "threshold": float(threshold)}, keys[feature] <= low
-
-
-def _rank_by_mean_target(codes: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Replace the codes ``[feature, row]`` by numbers that order a feature's categories by mean target, then code."""
-    cells = codes + (codes.max() + 1) * np.arange(len(codes))[:, None]
-    totals, sizes = (np.bincount(cells.ravel(), np.tile(term, len(codes))) for term in (weight * target, weight))
-    return np.argsort(np.argsort(totals / np.maximum(sizes, 1), kind="stable"))[cells]
+    return {"feature": feature, "threshold": float(threshold)}, cells.of_row[:, feature] <= best
