@@ -7,9 +7,12 @@ import os
 import string
 from array import array
 from collections.abc import Iterator
+from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
@@ -21,6 +24,9 @@ from scoreloom.llm.texts import Batches, chunks, id_and_text, map_batches
 _CHUNK_BYTES = 2 * 2**20
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED_WORD = 32
+_WORDS_PER_CALL = 256
+# A space and a few visible Latin, Greek or Cyrillic characters. A text of such words is cut into just those words.
+_PLAIN_WORD = r"^ [!-~\x{C0}-\x{24F}\x{3AC}-\x{3CE}\x{400}-\x{481}]{1,64}$"
 
 _OTHER, _LETTER, _SIGN, _STOP, _GAP = range(5)
 _KINDS = {
@@ -59,27 +65,40 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         words = as_binary(np.frombuffer(joined, np.uint8), cuts).view(pa.string()).dictionary_encode()
 
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        encoded = self._encode_words(words.dictionary)
         sizes, codes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4, words.indices.to_numpy()
         lengths = sizes.take(codes)
         ids = np.frombuffer(b"".join(encoded), np.uint32).take(ranges(bounds_of(sizes).take(codes), lengths))
         return ids, bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, distinct: pa.Array) -> list[bytes]:
         if len(self._known) > _REMEMBERED_WORDS:
             # Frequent words are met first, so the later half is the one to forget.
             for _ in range(len(self._known) // 2):
                 self._known.popitem()
-        encoded = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(new), 256):
-            places = new[first : first + 256]
-            results = self._tokenizer.encode_batch_fast([words[place] for place in places], add_special_tokens=False)
-            for place, result in zip(places, results):
-                encoded[place] = array("I", result.ids).tobytes()
-                if len(words[place]) <= _LONGEST_REMEMBERED_WORD:
-                    self._known[words[place]] = encoded[place]
-        return encoded
+        words = distinct.to_numpy(zero_copy_only=False)
+        encoded = np.fromiter(map(self._known.get, words.tolist()), object, len(words))
+        new = np.flatnonzero(np.equal(encoded, None))
+        is_plain = pc.match_substring_regex(distinct.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain = is_plain & self.by_word
+        for places, encode in ((new[is_plain], self._encode_as_one_text), (new[~is_plain], self._encode_each)):
+            for first in range(0, len(places), _WORDS_PER_CALL):
+                some = places[first : first + _WORDS_PER_CALL]
+                encoded[some] = np.fromiter(encode(words[some].tolist()), object, len(some))
+        short = new[pc.utf8_length(distinct).to_numpy()[new] <= _LONGEST_REMEMBERED_WORD]
+        self._known.update(zip(words[short].tolist(), encoded[short].tolist()))
+        return encoded.tolist()
+
+    def _encode_each(self, words: list[str]) -> list[bytes]:
+        results = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [array("I", result.ids).tobytes() for result in results]
+
+    def _encode_as_one_text(self, words: list[str]) -> list[bytes]:
+        """Setting up an input costs the tokenizer more than a word does, so plain words share one."""
+        result = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        starts = np.fromiter(map(itemgetter(0), result.offsets), np.int64, len(result))
+        ids, bounds = array("I", result.ids).tobytes(), 4 * np.searchsorted(starts, bounds_of(list(map(len, words))))
+        return [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:

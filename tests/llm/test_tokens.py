@@ -1,5 +1,6 @@
 import functools
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -67,3 +68,14 @@ def test_files_give_back_every_document_in_order_and_any_sequence_without_a_copy
 def test_no_documents_give_no_files(spark, tokenizer_dir, tmp_path):
     assert write_token_files(table(spark, []), str(tmp_path), f"{tokenizer_dir}/byte_bpe_50k.json", 2).isEmpty()
     assert read_documents(spark, str(tmp_path)).isEmpty() and not list(tmp_path.glob("*.arrows"))
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_share_the_inputs_of_the_tokenizer(tokenizer_dir, name):
+    path = f"{tokenizer_dir}/{name}"
+    letters = map(chr, [*range(0x21, 0x2C), *range(0xC0, 0x250), *range(0x3AC, 0x3CF), *range(0x400, 0x482)])
+    text = "".join(f" {letter} {letter}x's İ{letter} <|endoftext|>{letter}" for letter in letters)
+    encoder = Encoder(Path(path).read_text())
+    encoder._tokenizer = watched = Mock(wraps=encoder._tokenizer)
+    assert encoder.encode(pa.array([text]))[0].tolist() == both_ways(path)[1].encode(text, add_special_tokens=False).ids
+    assert watched.encode.call_count < 10 and not watched.encode_batch_fast.called
