@@ -1,10 +1,12 @@
 import pickle
 import tracemalloc
+from types import SimpleNamespace
 from unittest.mock import Mock
 
 import numpy as np
+import pytest
 
-from scoreloom.models.ensembles import boosting
+from scoreloom.models.ensembles import binning, boosting, growth
 from scoreloom.models.ensembles.binning import BinCodes, BinnedBlock, BinnedRows, bin_numbers
 from scoreloom.models.ensembles.growth import Histograms, node_histograms, on_grid
 
@@ -47,3 +49,34 @@ def test_the_histograms_of_all_tasks_are_unpacked_into_one_set_of_cells():
     np.testing.assert_array_equal(merged, sums.sum(axis=0))
     np.testing.assert_array_equal(pickle.loads(pickle.dumps(first + others[0])).sums, sums[0] + sums[1])
     assert peak < 2 * merged.nbytes
+
+
+@pytest.fixture
+def additions(monkeypatch):
+    """Is called whenever terms are added to cells."""
+    counted = Mock(wraps=np.add)
+    monkeypatch.setattr(growth, "np", SimpleNamespace(**vars(np) | {"add": counted}))
+    return counted.at
+
+
+@pytest.mark.parametrize(("step", "n_nodes", "most_additions"), [(1, 1, 5), (2, 3, 6), (9, 300, 21)])
+def test_many_rows_are_added_once_for_several_columns(additions, step, n_nodes, most_additions):
+    thresholds = [np.arange(1, 4) / 4] * 20 + THRESHOLDS[20:]
+    rows, bins = np.arange(0, len(X), step), bin_numbers(X, thresholds)
+    places, channels = np.arange(len(rows)) % n_nodes, on_grid(X[rows, :2].T - 0.5)
+    cells = [bins[rows, f] == above + 1 for f, cuts in enumerate(thresholds) for above in range(len(cuts))]
+    expected = (channels[:, None] * (places == np.arange(n_nodes)[:, None])) @ np.transpose([*cells, rows >= 0])
+    codes, among = BinCodes.of(X, thresholds).narrowed(rows)
+    np.testing.assert_array_equal(node_histograms(codes, places, n_nodes, list(channels), rows=among).sums, expected)
+    assert additions.call_count <= most_additions
+
+
+def test_blocks_are_joined_up_to_a_size_and_only_with_those_of_the_same_columns(monkeypatch):
+    x = X.copy()
+    x[-1, -3:] = 1
+    parts = [BinnedBlock(ids, ids % 2, BinCodes.of(x[ids], THRESHOLDS)) for ids in np.arange(len(x)).reshape(8, -1)]
+    monkeypatch.setattr(binning, "_LONG_BLOCK_ROWS", 3000)
+    joined = list(binning.long_blocks(iter(parts)))
+    assert [block.row_counts() for block in joined] == [[1000] * 3, [1000] * 3, [1000], [1000]]
+    for block in joined:
+        np.testing.assert_array_equal(block.codes.matrix, BinCodes.of(x[block.row_seeds], THRESHOLDS).matrix)
