@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
+from scoreloom.functions.randomness import uniform_draws
 from scoreloom.models.ensembles import binning, boosting, growth
 from scoreloom.models.ensembles.binning import BinCodes, BinnedBlock, BinnedRows, bin_numbers
 from scoreloom.models.ensembles.growth import Histograms, node_histograms, on_grid
@@ -80,3 +81,25 @@ def test_blocks_are_joined_up_to_a_size_and_only_with_those_of_the_same_columns(
     assert [block.row_counts() for block in joined] == [[1000] * 3, [1000] * 3, [1000], [1000]]
     for block in joined:
         np.testing.assert_array_equal(block.codes.matrix, BinCodes.of(x[block.row_seeds], THRESHOLDS).matrix)
+
+
+def new_run(settings):
+    labels = (X[:, :5].sum(axis=1) > 2.5).astype(int)
+    run = boosting._Run(0, settings, BinnedRows(THRESHOLDS, None, len(X), labels.sum(), 0), [])
+    return run, BinnedBlock(np.arange(len(X)), labels, BinCodes.of(X, THRESHOLDS))
+
+
+def test_the_scores_of_large_tasks_are_stored_before_many_trees_are_applied_again():
+    run, block = new_run(boosting.BoostingSettings(max_depth=4))
+    while len(run.trees) < 4:
+        run.absorb(*boosting._measure([run.next_question()], block, {}))
+    small, large = (boosting._Team([run], None, task_rows) for task_rows in (10_000, 3_000_000))
+    assert large.is_behind([run]) and not small.is_behind([run])
+    run.hand_over_trees()
+    assert not large.is_behind([run])
+
+
+def test_rows_are_drawn_by_the_splitmix_sequence():
+    from_zero = [0xE220A8397B1DCDAF, 0x6E789E6AA1B965F4, 0x06C45D188009454F]
+    draws = uniform_draws(np.zeros(1, np.int64), np.arange(1, 4))
+    assert draws.tolist() == [((bits >> 12) + 0.5) / 2**52 for bits in from_zero]
