@@ -103,3 +103,24 @@ def test_rows_are_drawn_by_the_splitmix_sequence():
     from_zero = [0xE220A8397B1DCDAF, 0x6E789E6AA1B965F4, 0x06C45D188009454F]
     draws = uniform_draws(np.zeros(1, np.int64), np.arange(1, 4))
     assert draws.tolist() == [((bits >> 12) + 0.5) / 2**52 for bits in from_zero]
+
+
+def test_counts_and_curvatures_take_no_more_additions_than_counts_alone(additions):
+    calls = []
+    for method in ("residual", "newton_leaves"):
+        additions.reset_mock()
+        run, block = new_run(boosting.BoostingSettings(method))
+        boosting._measure([run.next_question()], block, {})
+        calls.append(additions.call_count)
+    assert calls[0] == calls[1]
+
+
+@pytest.mark.parametrize("n_rows", [2**18 - 1, 2**18, 2**20])
+@pytest.mark.parametrize("last_probability", [0.5, 0.3])
+def test_counts_and_curvatures_stay_exact_in_the_largest_blocks(n_rows, last_probability):
+    def summed(channels):
+        return Histograms(np.sum(channels, axis=1))
+
+    p = np.append(np.full(n_rows - 1, 0.5), last_probability)
+    found = boosting._histograms(summed, ("count", "curvature"), np.ones(n_rows), p)
+    assert found.sums.tolist() == [on_grid(1 - p).sum(), n_rows, on_grid(p * (1 - p)).sum()]
