@@ -38,7 +38,9 @@ def descend(rows: DataFrame, nodes: DataFrame, rules: Rules, max_shipped: int |
     is_top = F.col("n_rows") > BRANCH_ROWS**cut
     top, branches = nodes.where(is_top), nodes.where(~is_top)
     below_top = descend(rows, top, rules, max_shipped, cut + 1)
-    return apply_by_piece(below_top, _with_first_node(branches, top), ["tree", "at"], partial(_load_branch, rules))
+    waiting = below_top.withColumn("leaf", F.coalesce("leaf", F.array()))
+    ended = apply_by_piece(waiting, _with_first_node(branches, top), ["tree", "at"], partial(_load_branch, rules))
+    return ended.withColumn("leaf", F.when(F.size("leaf") > 0, F.col("leaf")))
 
 
 def _through_shipped(rows: DataFrame, nodes: pa.Table, rules: Rules) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from scoreloom.functions.vectors import to_matrix
+from scoreloom.functions.vectors import from_matrix, to_matrix
 from scoreloom.models.trees.splits import TIE_TOLERANCE
 
 NODE_FIELDS = pa.schema(
@@ -22,6 +23,8 @@ NODE_FIELDS = pa.schema(
     }
 )
 NODE_COLUMNS = ["tree", *NODE_FIELDS.names]
+# A node is grown a level at a time if its levels cannot have more sums than this, one per class and feature value.
+_MAX_LEVEL_SUMS = 2**18
 
 
 @dataclass(frozen=True)
@@ -78,6 +81,7 @@ def grow_branch(rules: Rules, rows: pa.Table) -> pa.Table:
 
     # A waiting node is some members of its parent's rows.
     nodes, waiting = [], [(rows["node"][0].as_py(), np.arange(len(y)), _Cells.of(x), y, weight)]
+    by_levels = []
     while waiting:
         path, members, cells, y, weight = waiting.pop()
         y, weight = y.take(members), weight.take(members)
@@ -87,6 +91,9 @@ def grow_branch(rules: Rules, rows: pa.Table) -> pa.Table:
         if len(path) > max_depth or node["n_rows"] < max(rules.min_split, 2 * min_leaf) or (y == y[0]).all():
             continue
         cells = cells.of_rows(members)
+        if not rules.categorical and 0 < rules.n_classes * cells.of_row.size <= _MAX_LEVEL_SUMS:
+            by_levels += _levels(rules, nodes.pop()["node"], cells, y, weight, max_depth, min_leaf)
+            continue
         found = _best_split(rules, cells, y, weight, min_leaf)
         if found:
             split, goes_left = found
@@ -94,8 +101,83 @@ def grow_branch(rules: Rules, rows: pa.Table) -> pa.Table:
             sides = (path + "0", np.flatnonzero(goes_left)), (path + "1", np.flatnonzero(~goes_left))
             # The smaller side is grown first, so that few parents' rows are held however deep the branch is.
             waiting += [(*side, cells, y, weight) for side in sorted(sides, key=lambda side: -len(side[1]))]
-    tree = rows["tree"].take(np.zeros(len(nodes), np.int32))
-    return pa.Table.from_pylist(nodes, NODE_FIELDS).add_column(0, "tree", tree)
+    table = pa.Table.from_pylist(nodes, NODE_FIELDS)
+    if by_levels:
+        table = pa.concat_tables([table, _Nodes(*map(np.concatenate, zip(*by_levels))).table()])
+    return table.add_column(0, "tree", rows["tree"].take(np.zeros(len(table), np.int32)))
+
+
+class _Nodes(NamedTuple):
+    """Nodes with their ``sums [node, class]`` and their splits of real features. A leaf has the ``feature`` -1."""
+
+    path: np.ndarray
+    sums: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+
+    def table(self) -> pa.Table:
+        split = [pa.array(field, mask=self.feature < 0) for field in (self.feature, self.threshold)]
+        columns = [self.path, self.sums.sum(axis=1).astype(np.int64), from_matrix(self.sums), *split]
+        return pa.table([*columns, pa.nulls(len(self.path))], NODE_FIELDS.names).cast(NODE_FIELDS)
+
+
+def _levels(
+    rules: Rules, path: str, cells: _Cells, y: np.ndarray, weight: np.ndarray, max_depth: int, min_leaf: int
+) -> Iterator[_Nodes]:
+    """A node that may split and all below it, for classes and real features. The nodes of a level split together.
+
+    Most nodes have a handful of rows, and would spend their time on calls instead of arithmetic. Here the ``feature``
+    of the cells counts on from one node to the next, so that a single set of arrays holds a whole level.
+    """
+    width, node = cells.of_row.shape[1], np.zeros(len(y), np.intp)
+    paths, sums = np.array([path], object), np.bincount(y, weight, rules.n_classes)[:, None]
+    while len(paths):
+        best, is_split, left = _best_cuts(rules, cells, cells.sums(weight, y, rules.n_classes), sums, min_leaf)
+        feature = cells.feature.take(best) % width
+        threshold = _threshold(rules, cells.value.take(best), cells.value.take(best + 1, mode="clip"))
+        yield _Nodes(paths, sums.T, np.where(is_split, feature, -1), threshold)
+
+        # All left children come first, and then all right ones.
+        goes_right = cells.of_row.take(np.arange(0, len(y) * width, width) + feature.take(node)) > best.take(node)
+        node = node + len(paths) * goes_right
+        paths, sums = np.concatenate([paths + "0", paths + "1"]), np.hstack([left, sums - left])
+        n, exists = sums.sum(axis=0), np.tile(is_split, 2)
+        is_large = n >= max(rules.min_split, 2 * min_leaf)
+        goes_on = exists & is_large & (sums.max(axis=0) < n) & (len(paths[0]) <= max_depth)
+        leaves = np.flatnonzero(exists & ~goes_on)
+        yield _Nodes(paths[leaves], sums.T[leaves], np.full(len(leaves), -1), np.zeros(len(leaves)))
+
+        stays, number = goes_on.take(node), goes_on.cumsum() - 1
+        rows = np.concatenate([np.flatnonzero(stays & ~goes_right), np.flatnonzero(stays & goes_right)])
+        features = (number[:, None] * width + np.arange(width)).reshape(2, -1).take(cells.feature, axis=1)
+        of_row = cells.of_row + (len(cells.value) * goes_right).repeat(width).reshape(-1, width)
+        cells = _Cells(features.ravel(), np.tile(cells.value, 2), of_row).of_rows(rows)
+        node, y, weight = number.take(node.take(rows)), y.take(rows), weight.take(rows)
+        paths, sums = paths[goes_on], sums[:, goes_on]
+
+
+def _best_cuts(rules: Rules, cells: _Cells, own: np.ndarray, sums: np.ndarray, min_leaf: int) -> tuple[np.ndarray, ...]:
+    """Per node of a level: the cell that its best cut comes after, whether it is made, and the sums left of it."""
+    n, width = sums.sum(axis=0), cells.of_row.shape[1]
+    bounds = np.searchsorted(cells.feature, np.arange(len(n) * width + 1))
+    starts, sizes = bounds[:-1:width], np.diff(bounds[::width])
+    # The cells of each feature add up to their node's sums, so this starts the running sums anew.
+    own[:, bounds[1:-1]] -= sums.repeat(width, axis=1)[:, :-1]
+    left = own.cumsum(axis=1)
+    n_left = left.sum(axis=0)
+    n_right = n.repeat(sizes) - n_left
+    gain = np.square(left - (sums / n).repeat(sizes, axis=1) * n_left).sum(axis=0) / np.maximum(n_left * n_right, 1)
+    smaller_side = np.minimum(n_left, n_right)
+    gain[smaller_side < (1 if rules.veto_small_leaves else max(min_leaf, 1))] = -np.inf
+    greatest = np.maximum.reduceat(gain, starts)
+    tied = np.flatnonzero(gain >= (greatest - TIE_TOLERANCE).repeat(sizes))
+    best = tied.take(np.searchsorted(tied, starts))
+    return best, (greatest > -np.inf) & (smaller_side.take(best) >= min_leaf), left.take(best, axis=1)
+
+
+def _threshold(rules: Rules, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    middle = low / 2 + high / 2
+    return np.where((low < middle) & (middle < high), middle, low if rules.threshold_goes_left else high)
 
 
 def _best_split(
@@ -137,7 +219,5 @@ def _best_split(
         is_left = np.zeros(len(order), bool)
         is_left[order[best if rules.one_hot else bounds[feature] : best + 1]] = True
         return {"feature": feature, "left_codes": cells.value[is_left].tolist()}, is_left[cells.of_row[:, feature]]
-    low, high = cells.value[best : best + 2]
-    middle = low / 2 + high / 2
-    threshold = middle if low < middle < high else low if rules.threshold_goes_left else high
+    threshold = _threshold(rules, *cells.value[best : best + 2])
     return {"feature": feature, "threshold": float(threshold)}, cells.of_row[:, feature] <= best

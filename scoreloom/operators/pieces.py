@@ -24,6 +24,9 @@ def apply_by_piece(rows: DataFrame, parts: DataFrame, keys: Sequence[str], load:
 
     ``parts`` holds the pieces, each as a bounded number of table rows. Both sides are shuffled once. A piece that many
     rows need is copied, so that its rows spread over tasks, and rows stream past their piece without being held.
+
+    An array that is yet to be filled should be empty, not null: sending a run of null arrays to Python takes time that
+    grows with the square of its length.
     """
     ship_package(rows.sparkSession)
     keyed_rows = rows.select(_digest(keys), F.struct("*").alias("row"))
@@ -33,7 +36,13 @@ def apply_by_piece(rows: DataFrame, parts: DataFrame, keys: Sequence[str], load:
     met = both.select(F.xxhash64("piece", COPY).alias("meeting"), F.isnull("part").alias("is_row"), "part", "row")
     schema = StructType([StructField(field.name, field.dataType, True, field.metadata) for field in rows.schema])
     in_order = met.repartition("meeting").sortWithinPartitions("meeting", "is_row")
-    return in_order.mapInArrow(partial(_apply_in_task, load), schema)
+    sent = in_order.select("meeting", "is_row", _listed("part"), _listed("row"))
+    return sent.mapInArrow(partial(_apply_in_task, load), schema)
+
+
+def _listed(name: str) -> Column:
+    """A struct as a list of one, or of none for null, so that the arrays inside it are not sent as nulls."""
+    return F.when(F.isnotnull(name), F.array(name)).otherwise(F.array()).alias(name)
 
 
 def _digest(keys: Sequence[str]) -> Column:
@@ -50,7 +59,7 @@ def _apply_in_task(load: Loader, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
     held: dict[int, list[pa.RecordBatch]] = {}
     for (meeting, is_row), same in groupby(runs(), lambda run: (run["meeting"][0].as_py(), run["is_row"][0].as_py())):
-        contents = (pa.RecordBatch.from_struct_array(run["row" if is_row else "part"]) for run in same)
+        contents = (pa.RecordBatch.from_struct_array(run["row" if is_row else "part"].flatten()) for run in same)
         if not is_row:
             held = {meeting: list(contents)}
             continue

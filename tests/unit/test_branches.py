@@ -2,7 +2,9 @@ from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from scoreloom.models.trees import subtree
 from scoreloom.models.trees.subtree import Rules, grow_branch
 
 
@@ -17,3 +19,29 @@ def test_a_branch_sorts_each_feature_once_however_many_nodes_it_has(monkeypatch)
     leaves = [node for node in nodes if node["feature"] is None]
     assert sum(sort.call_count for sort in sorts.values()) == 2
     assert len(leaves) > 100 and sum(max(leaf["sums"]) for leaf in leaves) == 300
+
+
+def noisy_branch(max_depth: int, min_leaf: int) -> pa.Table:
+    """Weighted rows with many ties, and with missing values, which arrive as infinity."""
+    random = np.random.default_rng(1)
+    x = np.where(random.random((2000, 3)) < 0.05, np.inf, random.integers(0, [200, 12, 2], (2000, 3)))
+    columns = {"x": list(x), "y": random.integers(0, 3, 2000).astype(float), "weight": random.integers(1, 4, 2000)}
+    settings = {"tree": 0, "node": "101", "max_depth": max_depth, "min_leaf": min_leaf}
+    return pa.table(columns | {name: [value] * 2000 for name, value in settings.items()})
+
+
+def test_a_branch_sums_its_cells_once_per_level(monkeypatch):
+    sums = Mock(wraps=subtree._Cells.sums)
+    monkeypatch.setattr(subtree._Cells, "sums", lambda *arguments: sums(*arguments))
+    paths = grow_branch(Rules(3, (), False, 2, False, True), noisy_branch(999, 1))["node"].to_pylist()
+    assert sums.call_count <= max(map(len, paths)) < len(paths) / 20
+
+
+@pytest.mark.parametrize(("max_depth", "min_leaf"), [(999, 1), (999, 7), (6, 2), (3, 1), (2, 1)])
+@pytest.mark.parametrize("rules", [Rules(3, (), False, 2, False, True), Rules(4, (), False, 9, True, False)])
+def test_levels_give_the_same_branch_as_single_nodes(monkeypatch, rules, max_depth, min_leaf):
+    branches = []
+    for level_sums in (0, 3000, 10**9):
+        monkeypatch.setattr(subtree, "_MAX_LEVEL_SUMS", level_sums)
+        branches.append(grow_branch(rules, noisy_branch(max_depth, min_leaf)).sort_by("node"))
+    assert branches[0] == branches[1] == branches[2]

@@ -76,3 +76,21 @@ def test_the_rows_of_a_busy_piece_spread_over_tasks(spark, monkeypatch):
     found = pieces.apply_by_piece(rows, parts, ["key"], load).toPandas()
     assert found.value_counts(["key", "total"]).to_dict() == {(0, 39800): 994, (1, 40000): 3, (2, -1): 3}
     assert found.task.value_counts().max() < 500
+
+
+def test_rows_reach_their_branches_without_null_arrays(spark, monkeypatch):
+    def checked(load, batches):
+        def null_lists(column):
+            if pa.types.is_struct(column.type):
+                return sum(map(null_lists, column.flatten()))
+            return column.null_count + null_lists(column.flatten()) if pa.types.is_list(column.type) else 0
+
+        batches = list(batches)
+        if any(null_lists(batch.filter(batch["is_row"]).to_struct_array()) for batch in batches):
+            raise ValueError("Rows came with null arrays.")
+        return apply_in_task(load, batches)
+
+    rows = spark.range(200, numPartitions=1).selectExpr("double(id) AS x", "id DIV 20 % 2 AS y")
+    model, apply_in_task = DecisionTree({"x": REAL}, "y").fit(rows), pieces._apply_in_task
+    monkeypatch.setattr(pieces, "_apply_in_task", checked)
+    assert replace(model, max_shipped_nodes=0).transform(rows).where("prediction = y").count() == 200
