@@ -14,7 +14,7 @@ from scoreloom.features.base import Learner, Step
 from scoreloom.functions.vectors import map_vectors
 from scoreloom.models.ensembles.binning import BinnedBlock, Thresholds, binned
 from scoreloom.models.ensembles.draws import Draws
-from scoreloom.models.ensembles.growth import GrowingTree, Histograms, TreeLimits, bin_sums, grow_together
+from scoreloom.models.ensembles.growth import Counts, GrowingTree, Histograms, TreeLimits, bin_sums, grow_together
 from scoreloom.models.ensembles.model import Tree
 from scoreloom.operators.splits import DEFAULT_SEED, class_labels, class_number
 
@@ -116,5 +116,6 @@ def _class_counts(
 ) -> Histograms:
     """A row adds to its own class alone, so each class of a node is summed like a node of its own."""
     places = places + n_nodes * block.labels.take(rows).astype(np.intp)
-    (counts,) = bin_sums(block.codes.of_rows(rows), places, n_classes * n_nodes, [weights])
-    return Histograms(counts.reshape(n_classes, n_nodes, -1))
+    codes, among = block.codes.narrowed(rows)
+    (counts,) = bin_sums(codes, places, n_classes * n_nodes, [weights], rows=among)
+    return Counts(counts.reshape(n_classes, n_nodes, -1))

@@ -1,7 +1,10 @@
 """Ensembles whose members share one copy of the rows."""
 
+import pickle
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
+from functools import reduce
 from unittest.mock import patch
 
 import numpy as np
@@ -13,10 +16,11 @@ from pyspark.sql import functions as F
 from scoreloom.functions.randomness import row_seed
 from scoreloom.models.ensembles import class_trees
 from scoreloom.models.ensembles.bagging import Bagging
+from scoreloom.models.ensembles.binning import BinCodes, BinnedBlock
 from scoreloom.models.ensembles.class_trees import BinnedTree
 from scoreloom.models.ensembles.draws import Draws
 from scoreloom.models.svm import LinearSvm
-from scoreloom.operators.blocks import Blocks, BlockStates
+from scoreloom.operators.blocks import Blocks, BlockStates, add_parts
 from scoreloom.operators.splits import DEFAULT_SEED
 from scoreloom.sources.saved_models import load_model, save_model
 from tests import brute
@@ -96,3 +100,18 @@ def test_one_class_and_constant_features_give_a_single_leaf(spark):
     rows = spark.createDataFrame([(1, [2.0], "a"), (2, [2.0], "a"), (3, [2.0], None)], ["id", "features", "y"])
     scored = BinnedTree("id", "y").fit(rows).transform(rows).collect()
     assert [(row.probability, row.prediction) for row in scored] == [([1.0], "a")] * 3
+
+
+def test_a_task_sums_the_counts_of_a_forest_exactly_in_little_memory():
+    def of_forest(weight):
+        return [class_trees._class_counts(3, block, rows, rows % 8, 8, np.full(240, weight)) for _ in range(10)]
+
+    rows, x = np.arange(240), np.random.default_rng(1).random((240, 50))
+    block = BinnedBlock(rows, rows % 3, BinCodes.of(x, [np.arange(1, 32) / 32] * 50))
+    once = of_forest(1.0)[0].sums.astype(float)
+    tracemalloc.start()
+    merged, (_, peak) = reduce(add_parts, map(of_forest, [20.0] * 4)), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 10 * once.nbytes
+    np.testing.assert_array_equal(merged[0].sums, 80 * once)
+    np.testing.assert_array_equal(pickle.loads(pickle.dumps(merged[0] + of_forest(6500.0)[0])).sums, 6580 * once)
